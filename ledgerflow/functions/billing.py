@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import as_column, ascii_lower, matches
+from ledgerflow.functions.columns import as_column
+from ledgerflow.functions.text import ascii_lower, matches
 
 # Well-formed ids and names, the shipment codes, and the words that stand for each status.
 CLIENT_ID = "[A-Z][0-9]{5}"

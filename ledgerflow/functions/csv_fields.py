@@ -6,6 +6,8 @@ Splitting lines as a column lets a single scan cover any number of files and lay
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ NULL_MARKERS = (
     "-1.#QNAN",
 )
 
-_QUOTED = '"(?:[^"]++|"")*+"'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
 
 def is_blank(line: Column) -> Column:
@@ -41,13 +43,37 @@ def is_blank(line: Column) -> Column:
 
 def has_open_quote(line: Column) -> Column:
     """Whether the line has an odd number of double quotes, as an upload that was cut off does."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    return _count(line, '"') % 2 == 1
 
 
 def split_fields(line: Column) -> Column:
     """The line's fields, unquoted but untrimmed. Quotes inside an unquoted field are plain text."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+    unquoted = F.transform(_raw_fields(line), _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
+def count_fields(line: Column) -> Column:
+    return F.when(line.contains('"'), F.size(_raw_fields(line))).otherwise(_count(line, ",") + 1)
+
+
+def classify_fields(line: Column, patterns: Mapping[str, str], other: str) -> Column:
+    """One letter per field: the key of the first pattern that it matches once stripped, or `other`.
+
+    This is the hottest step of ingestion, so one regular expression does it for the whole line. A
+    replacement can only copy text, so a legend of all letters is first put on a line after each
+    field. The pattern that matches the field then reads on to its own letter, which is kept.
+    """
+    legend = "".join([*patterns, other])
+    closed, ending = F.concat(F.replace(line, F.lit("\n"), F.lit("\t")), F.lit(",")), f"\n{legend}\n"
+    unquoted = F.regexp_replace(closed, f'(?:"({_INSIDE_QUOTES})"|([^,]*+)),', f"$1$2{ending}")
+    fields = F.when(line.contains('"'), unquoted).otherwise(F.replace(closed, F.lit(","), F.lit(ending)))
+
+    padding = r"[\p{IsWhite_Space}&&[^\n]]*+"
+    choices = "|".join(
+        rf"(?:{pattern}){padding}\n{legend[:index]}"
+        for index, pattern in enumerate([*patterns.values(), r"[^\n]*+"])
+    )
+    return F.regexp_replace(fields, rf"{padding}(?:{choices})(.)[^\n]*+\n", "$1")
 
 
 def cell_value(field: Column) -> Column:
@@ -55,6 +81,14 @@ def cell_value(field: Column) -> Column:
     return F.when(~field.isin(*NULL_MARKERS), field)
 
 
+def _count(line: Column, character: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(character)))
+
+
+def _raw_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f'("{_INSIDE_QUOTES}"|[^,]*+),'))
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
+    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)

@@ -1,36 +1,53 @@
 """Calendar days from mixed spellings, independent of the session's time zone and parser policy.
 
-Each spelling is a regular expression. Text is handed to a date cast only after it has matched,
-so a value that is no date costs a few failed matches and never a thrown exception.
+All spellings are alternatives of one regular expression, so a value is matched once however many
+there are. Trying one parser after another would throw and catch an exception for every miss.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import as_column, ascii_lower, whole
+from ledgerflow.functions.columns import as_column
+from ledgerflow.functions.text import ascii_lower, whole
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 _PLACEHOLDER = re.compile(r"<(\w+)>")
 _PARTS = {
-    "Y": "[0-9]{4}",
+    "Y": "(?!0000)[0-9]{4}",
     "y": "[0-9]{2}",
-    "M": "[0-9]{1,2}",
+    "M": "1[0-2]|0?[1-9]",
     "Mon": f"(?i:{'|'.join(MONTHS)})",
-    "D": "[0-9]{1,2}",
-    "h": "[01]?[0-9]|2[0-3]",
+    "D": "[12][0-9]|3[01]|0?[1-9]",
+    "h": "2[0-3]|[01]?[0-9]",
     "m": "[0-5]?[0-9]",
     "s": "[0-5]?[0-9]",
     "sign": "[+-]",
     "zone_h": "[01][0-9]|2[0-3]",
     "zone_m": "[0-5][0-9]",
 }
+
+# The days that exist, as narrower parts: up to the 28th, the 30th, the 31st, and the leap day.
+_FOURTH = "(?:[02468][048]|[13579][26])"
+_EXISTING_DAYS = (
+    {"D": "1[0-9]|2[0-8]|0?[1-9]"},
+    {"D": "29|30", "M": "1[0-2]|0?[13-9]", "Mon": f"(?i:(?!feb)){_PARTS['Mon']}"},
+    {"D": "31", "M": "1[02]|0?[13578]", "Mon": "(?i:jan|mar|may|jul|aug|oct|dec)"},
+    {
+        "D": "29",
+        "M": "0?2",
+        "Mon": "(?i:feb)",
+        "Y": f"[0-9]{{2}}(?!00){_FOURTH}|(?!00){_FOURTH}00",
+        "y": _FOURTH,
+    },
+)
+
 _FIRST_TWO_DIGIT_YEAR = 1969
 _MINUTES_PER_DAY = 24 * 60
 _MICROS_PER_DAY = _MINUTES_PER_DAY * 60 * 1_000_000
@@ -38,46 +55,17 @@ _MICROS_PER_DAY = _MINUTES_PER_DAY * 60 * 1_000_000
 
 @dataclass(frozen=True)
 class DateForm:
-    """One spelling of a date: a regular expression with placeholders such as `<Y>` and `<Mon>`.
+    """One spelling of a date: a regular expression without capturing groups, but with placeholders.
 
-    The placeholders must be its only capturing groups.
+    They are `<Y>` or `<y>` for a year of four or two digits, `<M>` or `<Mon>`, `<D>`, the time
+    `<h>`, `<m>` and `<s>`, and its offset `<sign>`, `<zone_h>` and `<zone_m>`.
     """
 
     template: str
 
-    @property
-    def pattern(self) -> str:
-        return _PLACEHOLDER.sub(lambda found: f"({_PARTS[found[1]]})", self.template)
-
-    def fits(self, text: Column) -> Column:
-        return text.rlike(whole(self.pattern))
-
-    def day(self, text: Column) -> Column:
-        """The UTC day of text that fits this form; null if there is no such day."""
-        parts = _PLACEHOLDER.findall(self.template)
-
-        def part(name: str) -> Column:
-            return F.regexp_extract(text, whole(self.pattern), parts.index(name) + 1)
-
-        def minutes(hour: str, minute: str) -> Column:
-            return part(hour).cast("int") * 60 + part(minute).cast("int")
-
-        if "y" in parts:
-            years_on = F.pmod(part("y").cast("int") - _FIRST_TWO_DIGIT_YEAR, 100)
-            year = (years_on + _FIRST_TWO_DIGIT_YEAR).cast("string")
-        else:
-            # Spark has a year 0, but the calendar does not.
-            year = F.replace(part("Y"), F.lit("0000"), F.lit("none"))
-        if "Mon" in parts:
-            month = F.find_in_set(ascii_lower(part("Mon")), F.lit(",".join(MONTHS))).cast("string")
-        else:
-            month = part("M")
-        day = F.concat_ws("-", year, month, part("D")).try_cast("date")
-        if "sign" not in parts:
-            return day
-        offset = F.concat(part("sign"), F.lit("1")).cast("int") * minutes("zone_h", "zone_m")
-        days_moved = F.floor((minutes("h", "m") - offset) / _MINUTES_PER_DAY).cast("int")
-        return F.date_add(day, F.when(part("sign") == "", 0).otherwise(days_moved))
+    def pattern(self, parts: Mapping[str, str] = _PARTS, capture: bool = False) -> str:
+        opening = "(" if capture else "(?:"
+        return _PLACEHOLDER.sub(lambda found: f"{opening}{parts[found[1]]})", self.template)
 
 
 # The accepted spellings; a form's number is its position. Slashes are month first, dashes day first.
@@ -96,21 +84,29 @@ DATE_FORMS = (
 SWAPPABLE_FORMS = (1, 2, 8)
 
 
-def any_form(forms: Sequence[DateForm] = DATE_FORMS) -> str:
-    """One regular expression for text that has the shape of any of the forms."""
-    return "|".join(form.pattern for form in forms)
+def date_pattern(forms: Sequence[DateForm] = DATE_FORMS) -> str:
+    """A regular expression for exactly the texts that `parse_date` turns into a day."""
+    return "|".join(form.pattern(_PARTS | days) for days in _EXISTING_DAYS for form in forms)
 
 
 def parse_date(text: Column | str, forms: Sequence[DateForm] = DATE_FORMS) -> Column:
-    """The UTC day under the first form that gives one; null for other text and impossible days."""
-    text = as_column(text)
-    return F.coalesce(*(F.when(form.fits(text), form.day(text)) for form in forms))
+    """The UTC day under the first form that fits; null for other text and for impossible days."""
+    groups = [name for form in forms for name in _PLACEHOLDER.findall(form.template)]
+    any_form = whole("|".join(form.pattern(capture=True) for form in forms))
+    # The groups of the forms that did not match are empty, so each part can list all of its groups.
+    in_fixed_order = ",".join(
+        "".join(f"${number}" for number, name in enumerate(groups, start=1) if name == part)
+        for part in _PARTS
+    )
+    parts = F.split(F.regexp_replace(text, rf"{any_form}|(?s)\A.*", in_fixed_order), ",")
+    # Binding the parts to a lambda's argument keeps Spark from matching anew for each use.
+    return F.transform(F.array(parts), _day_from_parts)[0]
 
 
 def form_number(text: Column | str, forms: Sequence[DateForm] = DATE_FORMS) -> Column:
-    """The position of the first form whose shape the text has, whether or not the day exists."""
-    text = as_column(text)
-    return F.coalesce(*(F.when(form.fits(text), number) for number, form in enumerate(forms)))
+    """The position of the first form that the text fits, whether or not that day exists."""
+    fitting = (as_column(text).rlike(whole(form.pattern())) for form in forms)
+    return F.coalesce(*(F.when(fits, number) for number, fits in enumerate(fitting)))
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -128,3 +124,21 @@ def month_of(day: Column | str) -> Column:
 def year_month(day: Column | str) -> Column:
     """The month as reports print it, YYYY-MM."""
     return F.date_format(day, "yyyy-MM")
+
+
+def _day_from_parts(parts: Column) -> Column:
+    part = {name: parts[index] for index, name in enumerate(_PARTS)}
+
+    def minutes(hour: str, minute: str) -> Column:
+        return part[hour].cast("int") * 60 + part[minute].cast("int")
+
+    years_on = F.pmod(part["y"].cast("int") - _FIRST_TWO_DIGIT_YEAR, 100)
+    full_year = F.when(part["y"] != "", (years_on + _FIRST_TWO_DIGIT_YEAR).cast("string"))
+    month_no = F.find_in_set(ascii_lower(part["Mon"]), F.lit(",".join(MONTHS))).cast("string")
+    month = F.when(part["Mon"] != "", month_no).otherwise(part["M"])
+    day = F.concat_ws("-", full_year.otherwise(part["Y"]), month, part["D"]).try_cast("date")
+
+    offset = F.concat(part["sign"], F.lit("1")).cast("int") * minutes("zone_h", "zone_m")
+    days_moved = F.floor((minutes("h", "m") - offset) / _MINUTES_PER_DAY).cast("int")
+    in_utc = F.date_add(day, F.when(part["sign"] != "", days_moved).otherwise(0))
+    return F.when(part["D"] != "", in_utc)

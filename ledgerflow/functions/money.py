@@ -7,7 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import as_column, whole
+from ledgerflow.functions.columns import as_column
+from ledgerflow.functions.text import whole
 from ledgerflow.schema import MONEY
 
 NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"

@@ -7,6 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import as_column
+
 # The characters with the Unicode White_Space property. Spark's `trim` knows only the space.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
@@ -15,10 +17,6 @@ WHITE_SPACE = (
 _PADDING = r"\p{IsWhite_Space}*+"
 
 
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
 def strip(text: Column | str) -> Column:
     """The text without leading and trailing white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))

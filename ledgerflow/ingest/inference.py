@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.ingest.intake import Intake
-from ledgerflow.ingest.rules import ID_RULES, RULES, SCREENING_RULES, per_feed, rule_name
+from ledgerflow.ingest.rules import ID_RULES, RULES, SCREENING_RULES, per_feed, rule_of
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.schema import STANDARD_COLUMNS
+from ledgerflow.storage.scratch import checkpoint
 
 _FILE_COLUMNS = ("feed", "headers", "header_line_no")
 
@@ -32,16 +33,16 @@ def infer_layouts(intake: Intake) -> Lookup:
     - `counts`: for each column, `n_tested` and `n_passed`;
     - `screens`: the `column_no` and `rule` of each column that drops the rows that fail it.
     """
-    shapes = intake.row_shapes().drop("feed")
+    cells = _cells(intake.row_shapes())
     no_screens = F.array().cast("array<struct<column_no: int, rule: string>>")
-    pending = intake.read_files.select(*_FILE_COLUMNS, no_screens.alias("screens"))
-    passes = []
-    while not passes or not pending.rows.isEmpty():
-        passes.append(Lookup.of(_judge(shapes, pending), "file_path"))
-        pending = passes[-1].where(~F.col("is_settled")).select(*_FILE_COLUMNS, "screens")
-    settled = union_all(judged.rows.where("is_settled") for judged in passes).drop("is_settled")
-    # The first pass holds a row for every file, so its measured size also covers the union.
-    return replace(passes[0], rows=settled)
+    files = intake.read_files.select(*_FILE_COLUMNS, no_screens.alias("screens"))
+    # The first pass has a row for every file, so its measured size covers the later ones too.
+    first = Lookup.of(_judge(cells, files), "file_path")
+    passes = [first.rows]
+    while not (pending := passes[-1].where("NOT is_settled").select(*files.rows.columns)).isEmpty():
+        passes.append(checkpoint(_judge(cells, replace(first, rows=pending))))
+    settled = union_all(judged.where("is_settled") for judged in passes)
+    return replace(first, rows=_with_roles(settled.drop("is_settled")))
 
 
 def column_roles(layouts: Lookup) -> DataFrame:
@@ -59,55 +60,47 @@ def column_roles(layouts: Lookup) -> DataFrame:
     )
 
 
-def _judge(shapes: DataFrame, files: Lookup) -> DataFrame:
-    """The layouts of `files` on the assumption that their `screens` are right."""
-    counts = _count_columns(files.select("screens").join(shapes))
-    judged = files.join(counts).withColumnRenamed("screens", "assumed")
-    judged = judged.withColumn("fired", _fired()).withColumns(
-        {"screens": _screens(), "names": F.zip_with("fired", "headers", _final_name)}
-    )
-    is_settled = (F.col("screens") == F.col("assumed")).alias("is_settled")
-    return judged.select("*", _roles().alias("roles"), is_settled).drop("assumed", "names")
+def _cells(shapes: DataFrame) -> DataFrame:
+    """One row per shape and column, with the `letter` that the shape has there."""
+    cells = shapes.withColumn("column_no", F.explode(F.sequence(F.lit(1), "width")))
+    return cells.withColumn("letter", _letter_at(F.col("column_no"))).drop("feed")
 
 
-def _count_columns(shapes: DataFrame) -> DataFrame:
-    """Per file, an array that holds for each column the rows it sees and the rule that they meet."""
+def _judge(cells: DataFrame, files: Lookup) -> DataFrame:
+    """The findings for `files` on the assumption that their `screens` are right."""
+    judged = files.join(_count_columns(files.select("screens").join(cells)))
+    judged = judged.withColumn("fired", _fired()).withColumnRenamed("screens", "assumed")
+    judged = judged.withColumn("screens", _screens())
+    return judged.withColumn("is_settled", F.col("screens") == F.col("assumed")).drop("assumed")
 
-    def letter_at(column_no: Column) -> Column:
-        return F.substr("shape", column_no, F.lit(1))
 
-    def fails(screen: Column) -> Column:
-        return ~rule_name(letter_at(screen.column_no)).eqNullSafe(screen.rule)
+def _count_columns(cells: DataFrame) -> DataFrame:
+    """Per file, an array that holds for each column the rows it sees and the rule that they meet."""
 
-    dropped_at = F.get(F.filter("screens", fails), 0).column_no
-    shapes = shapes.withColumn("reach", F.coalesce(dropped_at, "width"))
-    cells = shapes.withColumn("column_no", F.explode(F.sequence(F.lit(1), "width"))).select(
-        "file_path",
-        "column_no",
-        letter_at(F.col("column_no")).alias("letter"),
-        F.when(F.col("column_no") <= F.col("reach"), F.col("n_rows")).otherwise(0).alias("n_rows"),
+    def drops_earlier(screen: Column) -> Column:
+        passes = rule_of(_letter_at(screen.column_no))["name"].eqNullSafe(screen.rule)
+        return (screen.column_no < F.col("column_no")) & ~passes
+
+    n_reaching = F.when(F.exists("screens", drops_earlier), 0).otherwise(F.col("n_rows"))
+    letters = cells.groupBy("file_path", "column_no", "letter").agg(F.sum(n_reaching).alias("n"))
+
+    # From here on a file has at most a row per column and rule, so it can stay in one task.
+    in_column = Window.partitionBy("file_path", "column_no")
+    letters = letters.repartition("file_path").withColumn("n_tested", F.sum("n").over(in_column))
+    rule = rule_of(F.col("letter"))
+    is_met = F.col("n") * 100 > F.col("n_tested") * rule["percent"]
+    columns = letters.groupBy("file_path", "column_no", "n_tested").agg(
+        F.max(F.when(is_met, rule["name"])).alias("rule"),
+        F.max(F.when(is_met, F.col("n"))).alias("n_passed"),
     )
-    columns = cells.groupBy("file_path", "column_no").agg(
-        F.sum("n_rows").alias("n_tested"),
-        *(
-            F.sum(F.when(F.col("letter") == rule.letter, F.col("n_rows"))).alias(rule.name)
-            for rule in RULES
-        ),
-    )
-    met = F.coalesce(
-        *(
-            F.when(
-                F.col(rule.name) * 100 > F.col("n_tested") * rule.percent,
-                F.struct(F.lit(rule.name).alias("rule"), F.col(rule.name).alias("n_passed")),
-            )
-            for rule in RULES
-        )
-    )
-    columns = columns.withColumn("met", met)
-    entry = F.struct("column_no", "n_tested", "met.rule", "met.n_passed")
+    entry = F.struct("column_no", "n_tested", "rule", "n_passed")
     return columns.groupBy("file_path").agg(F.sort_array(F.collect_list(entry)).alias("counts"))
 
 
+def _letter_at(column_no: Column) -> Column:
+    return F.substr("shape", column_no, F.lit(1))
+
+
 def _final_name(fired: Column, header: Column) -> Column:
     """A rule that fires renames its column after itself."""
     return F.coalesce(fired, header)
@@ -131,7 +124,7 @@ def _screens() -> Column:
     return F.filter(columns, lambda column: column.rule.isin(*SCREENING_RULES))
 
 
-def _roles() -> Column:
+def _with_roles(layouts: DataFrame) -> DataFrame:
     """Of the columns with one standard name, the leftmost so headed wins, or else the leftmost."""
     standard = per_feed(F.col("feed"), STANDARD_COLUMNS)
     kept_names = F.zip_with("names", "headers", lambda name, header: F.when(name == header, name))
@@ -141,4 +134,5 @@ def _roles() -> Column:
         winner = F.when(so_headed > 0, so_headed).otherwise(F.array_position("names", name))
         return F.when(F.array_contains(standard, name) & (winner == index + 1), name)
 
-    return F.transform("names", role)
+    named = layouts.withColumn("names", F.zip_with("fired", "headers", _final_name))
+    return named.withColumn("roles", F.transform("names", role)).drop("names")

@@ -73,7 +73,7 @@ def route_files(landing: Landing) -> DataFrame:
 def take_in(landing: Landing, shape: Callable[[Column, Column], Column] = rule_shape) -> Intake:
     """Tally the feed files' lines by shape. Only the tallies are shuffled, never the lines."""
     lines = _feed_lines(landing).withColumn("feed", feed_of(F.col("file_path")))
-    lines = lines.withColumn("shape", shape(F.col("fields"), F.col("feed")))
+    lines = lines.withColumn("shape", shape(F.col("line"), F.col("feed")))
     first = F.min(F.struct("line_no", "line")).alias("first")
     tallies = checkpoint(lines.groupBy("file_path", "shape").agg(*_tally(), first))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.csv_fields import cell_value
 from ledgerflow.functions.dates import SWAPPABLE_FORMS, form_number, parse_date, utc_day
 from ledgerflow.ingest.intake import Intake, data_lines, file_report, is_too_long
-from ledgerflow.ingest.rules import rule_name, rule_shape, rules_of
+from ledgerflow.ingest.rules import rule_of, rule_shape, rules_of
 from ledgerflow.ingest.standardize import role_index
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.sources.landing import Landing
@@ -38,7 +38,7 @@ def sampled_profile(intake: Intake, sample_size: int = 500, seed: int = 0) -> Da
     place = F.row_number().over(Window.partitionBy("file_path").orderBy("lot", "line_no"))
     drawn = rows.withColumn("place", place).where(F.col("place") <= sample_size)
     drawn = drawn.withColumns(
-        {"shape": rule_shape(F.col("fields"), F.col("feed")), "width": F.size("headers")}
+        {"shape": rule_shape(F.col("line"), F.col("feed")), "width": F.size("headers")}
     )
     shapes = drawn.groupBy("file_path", "feed", "shape", "width").agg(F.count("*").alias("n_rows"))
     return _shares(shapes).withColumnRenamed("n_rows", "n_sampled").drop("n_matches")
@@ -79,7 +79,7 @@ def date_format_census(landing: Landing, layouts: Lookup) -> DataFrame:
 
 def _shares(shapes: DataFrame) -> DataFrame:
     cells = shapes.withColumn("column_no", F.explode(F.sequence(F.lit(1), "width")))
-    cells = cells.withColumn("passed", rule_name(F.substr("shape", "column_no", F.lit(1))))
+    cells = cells.withColumn("passed", rule_of(F.substr("shape", "column_no", F.lit(1)))["name"])
     tests = cells.withColumn("rule_name", F.explode(rules_of(F.col("feed"))))
     n_matches = F.when(F.col("passed") == F.col("rule_name"), F.col("n_rows")).otherwise(0)
     counts = tests.groupBy("file_path", "column_no", "rule_name").agg(

@@ -6,15 +6,16 @@ Lines of equal shape are alike to every decision about a file, and even a huge f
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.billing import CLIENT_ID, CLIENT_NAME, INVOICE_ID, SHIPMENT_TYPE, STATUS
-from ledgerflow.functions.dates import any_form, parse_date
-from ledgerflow.functions.text import matches
+from ledgerflow.functions.columns import constant
+from ledgerflow.functions.csv_fields import classify_fields, count_fields
+from ledgerflow.functions.dates import date_pattern
 from ledgerflow.schema import CLIENTS, FEEDS, INVOICES
 
 NO_RULE = "."
@@ -22,61 +23,52 @@ NO_RULE = "."
 
 @dataclass(frozen=True)
 class Rule:
-    """A test for cells. It *fires* on a column if strictly more than `percent` of them pass."""
+    """A pattern for cells in each feed where the rule applies.
+
+    The rule *fires* on a column if strictly more than `percent` of its cells match.
+    """
 
     name: str
     letter: str
     patterns: Mapping[str, str]
     percent: int = 80
-    confirm: Callable[[Column], Column] | None = None
-
-    def test(self, cell: Column, feed: Column) -> Column:
-        """Whether the cell passes; false in a feed for which the rule has no pattern."""
-        passes = F.lit(False)
-        for name, pattern in self.patterns.items():
-            passes |= (feed == name) & matches(cell, pattern)
-        return passes & self.confirm(cell) if self.confirm else passes
 
 
 RULES = (
     Rule("invoice_id", "I", {INVOICES: INVOICE_ID}),
     Rule("client_id", "C", dict.fromkeys(FEEDS, CLIENT_ID)),
     Rule("shipment_type", "T", {INVOICES: SHIPMENT_TYPE}),
-    Rule("currency", "$", {CLIENTS: "(?i:USD)", INVOICES: "USD"}),
+    Rule("currency", "U", {CLIENTS: "(?i:USD)", INVOICES: "USD"}),
     Rule("status", "S", {CLIENTS: STATUS}),
     Rule("client_name", "N", dict.fromkeys(FEEDS, CLIENT_NAME)),
-    Rule(
-        "start_date",
-        "D",
-        dict.fromkeys(FEEDS, any_form()),
-        percent=40,
-        confirm=lambda cell: parse_date(cell).isNotNull(),
-    ),
+    # The lookahead spares amounts and free text the long list of alternatives.
+    Rule("start_date", "D", dict.fromkeys(FEEDS, rf"(?=\w++[-/ ])(?:{date_pattern()})"), percent=40),
 )
 
 # An id rule is skipped while some column bears its name. A screening rule drops the rows it fails.
 ID_RULES = ("invoice_id", "client_id")
-SCREENING_RULES = (*ID_RULES, "client_name")
+SCREENING_RULES = {"invoice_id": INVOICE_ID, "client_id": CLIENT_ID, "client_name": CLIENT_NAME}
 
 
-def rule_shape(fields: Column, feed: Column) -> Column:
-    """For each field, the letter of the rule that it passes: "ICD...T" for a typical invoice."""
+def rule_shape(line: Column, feed: Column) -> Column:
+    """For each field, the letter of the rule that it matches: "ICD...T" for a typical invoice."""
 
-    def letter(field: Column) -> Column:
-        passed = (F.when(rule.test(field, feed), rule.letter) for rule in RULES)
-        return F.coalesce(*passed, F.lit(NO_RULE))
+    def shape_in(name: str) -> Column:
+        patterns = {rule.letter: rule.patterns[name] for rule in RULES if name in rule.patterns}
+        return F.when(feed == name, classify_fields(line, patterns, NO_RULE))
 
-    return F.array_join(F.transform(fields, letter), "")
+    return F.coalesce(*map(shape_in, FEEDS))
 
 
-def plain_shape(fields: Column, feed: Column) -> Column:
+def plain_shape(line: Column, feed: Column) -> Column:
     """A shape that tells only the number of fields, for work that needs no rules."""
-    return F.repeat(F.lit(NO_RULE), F.size(fields))
+    return F.repeat(F.lit(NO_RULE), count_fields(line))
 
 
-def rule_name(letter: Column) -> Column:
-    """The name of the rule that a letter of a shape stands for, or null."""
-    return F.coalesce(*(F.when(letter == rule.letter, rule.name) for rule in RULES))
+def rule_of(letter: Column) -> Column:
+    """The `name` and `percent` of the rule that a letter of a shape stands for, or null."""
+    rules = {rule.letter: {"name": rule.name, "percent": rule.percent} for rule in RULES}
+    return constant(rules, "map<string, struct<name: string, percent: int>>")[letter]
 
 
 def rules_of(feed: Column) -> Column:
@@ -85,6 +77,6 @@ def rules_of(feed: Column) -> Column:
     return per_feed(feed, names)
 
 
-def per_feed(feed: Column, values: Mapping[str, list[str] | tuple[str, ...]]) -> Column:
+def per_feed(feed: Column, values: Mapping[str, Sequence[str]]) -> Column:
     """The array that `values` holds for a row's feed."""
-    return F.coalesce(*(F.when(feed == name, F.lit(list(own))) for name, own in values.items()))
+    return constant(values, "map<string, array<string>>")[feed]

@@ -13,9 +13,9 @@ from ledgerflow.functions.billing import known_shipment_type, normalize_name, no
 from ledgerflow.functions.csv_fields import cell_value
 from ledgerflow.functions.dates import parse_date
 from ledgerflow.functions.money import parse_amount
-from ledgerflow.functions.text import strip
+from ledgerflow.functions.text import matches, strip
 from ledgerflow.ingest.intake import data_lines, is_too_long
-from ledgerflow.ingest.rules import RULES, SCREENING_RULES
+from ledgerflow.ingest.rules import SCREENING_RULES
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.schema import AMOUNTS, STANDARD_COLUMNS
 from ledgerflow.sources.landing import Landing
@@ -38,7 +38,6 @@ def standardize(landing: Landing, layouts: Lookup, feed: str, trim_codes: bool =
     """
     columns = STANDARD_COLUMNS[feed]
     files = layouts.where(F.col("feed") == feed).select(
-        "feed",
         "headers",
         "header_line_no",
         "screens",
@@ -92,9 +91,8 @@ def _failed_screen() -> Column:
     def fails(screen: Column) -> Column:
         field = F.get("fields", screen.column_no - 1)
         tests = (
-            F.when(screen.rule == rule.name, rule.test(field, F.col("feed")))
-            for rule in RULES
-            if rule.name in SCREENING_RULES
+            F.when(screen.rule == rule, matches(field, pattern))
+            for rule, pattern in SCREENING_RULES.items()
         )
         return ~F.coalesce(*tests)
 

@@ -17,6 +17,7 @@ from ledgerflow.functions.money import or_zero, wide
 from ledgerflow.operators.frames import empty_table, union_all
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.schema import MODEL_COLUMNS, ddl
+from ledgerflow.storage.folders import literal_path
 from ledgerflow.storage.scratch import stage
 from ledgerflow.storage.versioned import VersionedTable
 
@@ -53,7 +54,7 @@ class MonthlyModel:
         holders = self._stored_months().groupBy("version").agg(F.collect_list("year_month"))
         parts = (
             self._spark.read.schema(_ROWS)
-            .parquet(f"{self._path}/data/{version}")
+            .parquet(literal_path(f"{self._path}/data/{version}"))
             .where(F.col("year_month").isin(months))
             for version, months in holders.collect()
         )

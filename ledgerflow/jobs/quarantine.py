@@ -12,18 +12,23 @@ from ledgerflow.ingest.standardize import rejected_lines
 from ledgerflow.sources.landing import Landing
 from ledgerflow.storage.parquet_tables import replace_table
 
+REJECTED_LINES = "Quarantine/Lines"
+ACCEPTED_EXPORT = "Outputs/Invoice_Export"
+REJECTED_EXPORT = "Quarantine/Invoice_Export"
 
-def quarantine_lines(landing: Landing, quarantine_dir: str) -> DataFrame:
-    """Replace the quarantine folder's table with the landing's rejected lines, and return them."""
-    return replace_table(rejected_lines(landing, infer_layouts(take_in(landing))), quarantine_dir)
 
+def quarantine_lines(landing: Landing, output_dir: str) -> DataFrame:
+    """Write the landing's rejected lines in place of the previous run's, and return them."""
+    rejected = rejected_lines(landing, infer_layouts(take_in(landing)))
+    return replace_table(rejected, f"{output_dir}/{REJECTED_LINES}")
 
-def split_invoice_export(export: DataFrame, accepted_dir: str, quarantine_dir: str) -> DataFrame:
+
+def split_invoice_export(export: DataFrame, output_dir: str) -> DataFrame:
     """Write an export's accepted rows typed and its rejected rows as they came, with the verdict.
 
     Returns all rows typed, from the two written tables.
     """
     is_accepted = F.col("verdict") == ACCEPTED
-    accepted = replace_table(validate_invoices(export).where(is_accepted), accepted_dir)
-    rejected = replace_table(with_verdict(export).where(~is_accepted), quarantine_dir)
+    accepted = replace_table(validate_invoices(export).where(is_accepted), f"{output_dir}/{ACCEPTED_EXPORT}")
+    rejected = replace_table(with_verdict(export).where(~is_accepted), f"{output_dir}/{REJECTED_EXPORT}")
     return accepted.unionByName(validate_invoices(rejected))

@@ -38,12 +38,18 @@ def client_segments(
         .drop("n_invoices")
     )
     spread = F.count("*") * sum(F.var_pop(share) for share in _SHARES.values())
-    habits, spread = checkpoint_and_measure(habits, spread)
-    if not spread:
+    overview = F.struct(F.count_distinct(*_SHARES.values()), spread)
+    habits, (n_points, spread) = checkpoint_and_measure(habits, overview)
+    # MLlib fails if it finds fewer distinct starting points than segments.
+    count = min(count, n_points)
+    if count < 2:
         return Scored(habits.withColumn("segment", F.lit(0)), {"unexplained_share": None})
 
     points = habits.withColumn("features", array_to_vector(F.array(*_SHARES.values())))
-    starts = (KMeans(k=count, seed=seed, maxIter=200, predictionCol="segment") for seed in range(attempts))
+    starts = (
+        KMeans(k=count, seed=seed, initSteps=count, maxIter=200, predictionCol="segment")
+        for seed in range(attempts)
+    )
     models = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return Scored(

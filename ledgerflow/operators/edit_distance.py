@@ -11,12 +11,14 @@ that share a signature are compared.
 
 from __future__ import annotations
 
-import json
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import constant
+from ledgerflow.session import shuffle_partitions
+
 SHORT_LENGTH = 48
 _SEGMENTS = 8
 
@@ -28,7 +30,9 @@ def similar_texts(
 
     Each input has one column of distinct texts and is read twice.
     """
-    probes, targets = probes.toDF("text"), targets.toDF("text")
+    # Texts are few and small next to their signatures, so Spark would leave them in few tasks.
+    tasks = shuffle_partitions(probes.sparkSession)
+    probes, targets = (side.toDF("text").repartition(tasks, "text") for side in (probes, targets))
     length = F.length("text")
     # The target's length decides the method, so a probe near the limit needs both.
     probes = _deletions(probes.where(length <= short_length + max_distance), max_distance).union(
@@ -62,8 +66,7 @@ def _segments(texts: DataFrame, count: int, growths: tuple[int, ...]) -> DataFra
     Segments are those of the target, whose length is the text's own less the total growth.
     """
     schema = "array<struct<growth: int, shifts: array<int>>>"
-    cases = F.from_json(F.lit(json.dumps(_segment_cases(count, growths))), schema)
-    rows = texts.select("text", F.inline(cases))
+    rows = texts.select("text", F.inline(constant(_segment_cases(count, growths), schema)))
     target_length = F.length("text") - F.col("growth")
 
     def boundary(index: int) -> Column:

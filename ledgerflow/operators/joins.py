@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import shuffle_partitions
 from ledgerflow.storage.scratch import checkpoint_and_measure
 
 BROADCAST_SETTING = "spark.ledgerflow.broadcastBytes"
@@ -110,7 +111,7 @@ def _overfull(counts: DataFrame) -> DataFrame:
 
     There are fewer such keys than partitions, which bounds their broadcast.
     """
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(counts.sparkSession)
     counts, total = checkpoint_and_measure(counts, F.sum("count"))
     tasks = F.ceil(F.col("count") * partitions / (total or 1))
     return counts.select("_key_hash", tasks.alias("_tasks")).where(F.col("_tasks") > 1)

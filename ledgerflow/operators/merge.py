@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import as_column
+from ledgerflow.functions.columns import as_column
 
 
 def first_value(field: str, order: Column | str) -> Column:

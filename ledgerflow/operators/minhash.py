@@ -17,6 +17,7 @@ from ledgerflow.storage.scratch import checkpoint
 _BANDS = 76
 _BAND_SIZE = 5
 _HASHES = _BANDS * _BAND_SIZE
+_CHUNK_SIZE = 20
 
 
 def similar_sets(members: DataFrame, min_similarity: float) -> DataFrame:
@@ -47,9 +48,14 @@ def similar_sets(members: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _signatures(members: DataFrame) -> DataFrame:
-    hashed = members.select("name", F.xxhash64("element").alias("element"))
-    minima = ", ".join(f"min(xxhash64({seed}, element))" for seed in range(_HASHES))
-    sets = hashed.groupBy("name").agg(F.expr(f"array({minima})").alias("signature"))
+    """The minima are taken in chunks, since Spark generates no code for hundreds of aggregates."""
+    chunks = F.explode(F.sequence(F.lit(1), F.lit(_HASHES // _CHUNK_SIZE))).alias("chunk")
+    hashed = members.withColumn("element", F.xxhash64("element")).select("*", chunks)
+    hashed = hashed.withColumn("element", F.xxhash64("element", "chunk"))
+    minima = F.array(*(F.min(F.xxhash64("element", F.lit(seed))) for seed in range(_CHUNK_SIZE)))
+    parts = hashed.groupBy("name", "chunk").agg(minima.alias("minima"))
+    signature = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "minima"))).minima)
+    sets = parts.groupBy("name").agg(signature.alias("signature"))
     return sets.withColumn("content", F.xxhash64("signature"))
 
 

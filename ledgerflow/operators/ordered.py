@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import join_on
 from ledgerflow.operators.merge import last_value
-from ledgerflow.storage.scratch import checkpoint
+from ledgerflow.storage.scratch import stage
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -105,7 +105,7 @@ def running(
     """
     sliced = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
     # The cuts come from a sample, so the slices are pinned before they are read more than once.
-    sliced = checkpoint(sliced.withColumn("_all", F.lit(True)))
+    sliced = stage(sliced.withColumn("_all", F.lit(True)))
     sliced = sliced.withColumn("_group", F.struct("_all", *by))
 
     carried = F.broadcast(_carried(sliced, by, F.struct(*order), measures))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import money_sum, or_zero, ratio, wide
+from ledgerflow.functions.money import money_sum, ratio, wide
 from ledgerflow.functions.text import ascii_upper, strip
 from ledgerflow.operators.frames import one_row_each, union_all
 from ledgerflow.operators.joins import Lookup, salted_join
@@ -58,51 +58,51 @@ def stage_metrics(invoice_records: DataFrame, client_records: DataFrame) -> Data
 def invoice_conflicts(records: DataFrame) -> DataFrame:
     """The fields on which an invoice's records disagree, with the winner and its first rival.
 
-    One aggregate finds the few disputed invoices; only their records are then looked at by field.
+    One cheap aggregate finds the few disputed invoices; only their records are taken apart.
     """
-    records = records.where(F.isnotnull("invoice_id"))
-    is_disputed = F.greatest(*(F.min(field) != F.max(field) for field in INVOICE_FIELDS))
-    disputed = _winners(records, is_disputed.alias("is_disputed")).where("merged.is_disputed")
-    values = Lookup.of(disputed, "invoice_id").join(records.select("record_id", *INVOICE_COLUMNS))
-
-    def rival(field: str) -> Column:
-        kept = F.col(f"merged.{field}")
-        entry = F.struct(
-            F.lit(field).alias("column_name"),
-            F.col(f"merged.{origin(field)}").alias("kept_record_id"),
-            kept.cast("string").alias("kept_value"),
-            F.col(field).cast("string").alias("value"),
-        )
-        return F.when(F.col(field) != kept, entry)
 
-    rivals = values.select("invoice_id", "record_id", F.inline(F.array(*map(rival, INVOICE_FIELDS))))
-    conflicts = (
-        rivals.where(F.isnotnull("value"))
-        .groupBy("invoice_id", "column_name", "kept_record_id", "kept_value")
-        .agg(
-            (F.count_distinct("value") + 1).alias("n_values"),
-            F.min("record_id").alias("rival_record_id"),
-            F.min_by("value", "record_id").alias("rival_value"),
-        )
+    def differs(field: str) -> Column:
+        digest = F.when(F.isnotnull(field), F.xxhash64(field))
+        return F.min(digest) != F.max(digest)
+
+    records = records.where(F.isnotnull("invoice_id"))
+    is_disputed = F.greatest(*map(differs, INVOICE_FIELDS)).alias("is_disputed")
+    disputed = records.groupBy("invoice_id").agg(is_disputed).where("is_disputed")
+    texts = (F.col(field).cast("string") for field in INVOICE_FIELDS)
+    values = checkpoint(
+        Lookup.of(disputed.select("invoice_id"), "invoice_id")
+        .join(records, "semi")
+        .select("invoice_id", "record_id", *texts)
+        .unpivot(["invoice_id", "record_id"], None, "column_name", "value")
+        .dropna()
+        .groupBy("invoice_id", "column_name", "value")
+        .agg(F.min("record_id").alias("record_id"))
     )
-    return conflicts.select(
-        "invoice_id",
-        "column_name",
-        "n_values",
-        "kept_record_id",
-        "kept_value",
-        "rival_record_id",
-        "rival_value",
+
+    field = ["invoice_id", "column_name"]
+    counts = values.groupBy(*field).agg(F.count("*").alias("n_values")).where("n_values > 1")
+    # Spark applies a limit on the rank before the shuffle too, so no task gets a whole invoice.
+    place = F.row_number().over(Window.partitionBy(*field).orderBy("record_id"))
+    first_two = values.withColumn("place", place).where(F.col("place") <= 2)
+    contest = first_two.groupBy(*field).agg(
+        F.min("record_id").alias("kept_record_id"),
+        F.min_by("value", "record_id").alias("kept_value"),
+        F.max("record_id").alias("rival_record_id"),
+        F.max_by("value", "record_id").alias("rival_value"),
     )
+    return counts.join(contest, field)
 
 
 def source_contribution(records: DataFrame) -> DataFrame:
     """Per delivery: how many of its values the merge took, found repeated, or overruled."""
-    winners = _winners(records, F.min("record_id").alias("first_record_id"))
+    first = F.min("record_id").alias("first_record_id")
+    traced = with_origins(records, INVOICE_FIELDS, "record_id")
+    winners = merge_traced(traced, "invoice_id", INVOICE_FIELDS, first)
+    winners = winners.select("invoice_id", F.struct(*winners.columns[1:]).alias("merged"))
     records = records.select("record_id", "source_file", *INVOICE_COLUMNS)
     judged = salted_join(records, winners, ["invoice_id"], "inner", null_safe=True)
 
-    def count_fields(test) -> Column:
+    def count_fields(test: Callable[[str], Column]) -> Column:
         return sum(F.count_if(test(field)) for field in INVOICE_FIELDS)
 
     supplied = count_fields(lambda field: F.col("record_id") == F.col(f"merged.{origin(field)}"))
@@ -178,10 +178,3 @@ def revenue_reconciliation(
         .agg(F.sum("n_records").alias("n_records"), F.sum("total").alias("total"))
     )
     return one_row_each(buckets, "bucket", F.lit(list(BUCKETS))).fillna(0)
-
-
-def _winners(records: DataFrame, *extras: Column) -> DataFrame:
-    """Per invoice, a struct `merged` with each field's winning value and its origin."""
-    traced = with_origins(records, INVOICE_FIELDS, "record_id")
-    invoices = merge_traced(traced, "invoice_id", INVOICE_FIELDS, *extras)
-    return invoices.select("invoice_id", F.struct(*invoices.columns[1:]).alias("merged"))

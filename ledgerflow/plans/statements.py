@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import or_zero, wide
-from ledgerflow.operators.joins import Lookup
+from ledgerflow.operators.joins import salted_join
 from ledgerflow.operators.ordered import RunningSum, position, running
 
 
@@ -27,7 +27,7 @@ def client_statements(invoices: DataFrame, recent_days: int = 90) -> DataFrame:
     days = entries.groupBy("client_id", "start_date").agg(F.sum("total").alias("recent"))
     last_days = Window.partitionBy("client_id").orderBy(F.unix_date("start_date"))
     days = days.withColumn("recent", F.sum("recent").over(last_days.rangeBetween(1 - recent_days, 0)))
-    lines = Lookup.of(days, "client_id", "start_date").join(entries)
+    lines = salted_join(entries, days, ["client_id", "start_date"], "inner")
     return lines.select(
         "invoice_id",
         "client_id",

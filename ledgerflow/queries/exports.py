@@ -35,9 +35,4 @@ def validate_invoice_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Type the invoice export, and write its accepted and its rejected rows apart."""
-    output_dir = output_folder(spark, output_dir)
-    return split_invoice_export(
-        invoice_export(spark, data_dir),
-        accepted_dir=f"{output_dir}/Outputs/Invoice_Export",
-        quarantine_dir=f"{output_dir}/Quarantine/Invoice_Export",
-    )
+    return split_invoice_export(invoice_export(spark, data_dir), output_folder(spark, output_dir))

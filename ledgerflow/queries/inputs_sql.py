@@ -85,8 +85,9 @@ dates AS (
                 CASE WHEN len(part[y]) = 4 THEN '' WHEN part[y] >= '69' THEN '19' ELSE '20' END
                     || part[y] || ' ' || part[m] || ' ' || part[d],
                 ['%Y %m %d', '%Y %b %d'])
-            + to_minutes(CASE WHEN zone.sign = '' THEN 0 ELSE part[4]::INT * 60 + part[5]::INT
-                - (zone.sign || '1')::INT * (zone.h::INT * 60 + zone.m::INT) END))::DATE AS day
+            + to_minutes(coalesce(part[4]::INT * 60 + part[5]::INT
+                - try_cast(zone.sign || zone.h AS INT) * 60
+                - try_cast(zone.sign || zone.m AS INT), 0)))::DATE AS day
         FROM date_parts)
     WHERE day IS NOT NULL)"""
 

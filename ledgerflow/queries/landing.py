@@ -132,8 +132,7 @@ def quarantine_rejected_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every line that loading or cleaning drops to a quarantine folder, with the reason."""
-    quarantine_dir = f"{output_folder(spark, output_dir)}/Quarantine/Lines"
-    return quarantine_lines(read_archive(spark, data_dir), quarantine_dir)
+    return quarantine_lines(read_archive(spark, data_dir), output_folder(spark, output_dir))
 
 
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ SELECT * FROM charges JOIN (
     FROM charges GROUP BY ALL) USING (client_id, shipment_type)
 WHERE n_invoices >= 10 AND total > 10 * median_total::DECIMAL(30, 2)"""
 
-OVERUSED_IDS = """
+APPROX_OVERUSED_IDS = """
 SELECT column_name, id_value, count(*) AS n_records
 FROM invoice_records UNPIVOT (id_value FOR column_name IN (invoice_id, client_id))
 GROUP BY ALL HAVING n_records * 1000 > (SELECT count(*) FROM invoice_records)"""

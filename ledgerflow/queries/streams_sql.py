@@ -16,26 +16,26 @@ from ledgerflow.queries.inputs_sql import (
 )
 from ledgerflow.queries.landing_sql import WITH_LANDING
 
-LANDING_INVOICES = f"""{WITH_LANDING}
+STREAM_LANDING_INVOICES = f"""{WITH_LANDING}
 SELECT invoice_id, {firsts(INVOICE_FIELDS, "file_path, line_no")},
     count(DISTINCT file_path) AS n_files
 FROM invoice_rows GROUP BY invoice_id"""
 
-DISTINCT_RECORDS = f"SELECT DISTINCT invoice_id, {INVOICE_FIELDS} FROM invoice_records"
+STREAM_DISTINCT_RECORDS = f"SELECT DISTINCT invoice_id, {INVOICE_FIELDS} FROM invoice_records"
 
-BILLING_MODEL = f"""WITH {LEDGER}
+STREAM_BILLING_MODEL = f"""WITH {LEDGER}
 SELECT m.*,
     (SELECT min(received_at) FROM client_records WHERE client_id = m.client_id) > (
         SELECT min(received_at) FROM invoice_records
         WHERE invoice_id IS NOT DISTINCT FROM m.invoice_id) AS waited
 FROM model m"""
 
-MONTHLY_REVENUE = f"""WITH {LEDGER}
+STREAM_MONTHLY_REVENUE = f"""WITH {LEDGER}
 SELECT {YEAR_MONTH} AS year_month, shipment_type, count(*) AS n_invoices, {total()} AS total,
     {total(f"{WIDE_TOTAL} * {DISCOUNT_RATE}", 3)} AS discounted_total
 FROM invoices GROUP BY 1, 2"""
 
-SAVINGS_ALERTS = f"""
+STREAM_SAVINGS_ALERTS = f"""
 WITH counted AS (
     SELECT client_id, {utc_day("received_at")} AS day, {WIDE_TOTAL} * (1 - {OFFER_RATE}) AS saved
     FROM invoice_records
@@ -48,7 +48,7 @@ day_ends AS (
 SELECT * FROM day_ends WHERE savings > 500000
 QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY alert_date) = 1"""
 
-FEED_HEALTH = f"""
+STREAM_FEED_HEALTH = f"""
 SELECT {utc_day("received_at")} - days_back::INT AS window_start, count(*) AS n_records,
     count(*) FILTER (NOT {matches("invoice_id", INVOICE_ID)}) AS n_bad_invoice_id,
     count(*) FILTER (NOT {matches("client_id", CLIENT_ID)}) AS n_bad_client_id,
@@ -56,7 +56,7 @@ SELECT {utc_day("received_at")} - days_back::INT AS window_start, count(*) AS n_
     count(*) FILTER ({utc_day("received_at")} - start_date > 30) AS n_late
 FROM (SELECT *, unnest(range(7)) AS days_back FROM invoice_records) GROUP BY 1"""
 
-BILLING_SPELLS = """
+STREAM_BILLING_SPELLS = """
 WITH days AS (
     SELECT *, start_date - lag(start_date) OVER (PARTITION BY client_id ORDER BY start_date) AS gap
     FROM (SELECT DISTINCT client_id, start_date FROM invoice_records)

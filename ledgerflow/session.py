@@ -5,7 +5,8 @@ No result depends on them, so the library also runs in a session that it did not
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One batch of a stream generates more classes than the default of 100, and the next reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,3 +32,20 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. The master and the cluster's size come from `spark-submit`."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("ledgerflow").config(map=settings).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a tuning setting another default for the length of a block."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.frames import use_all_cores
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.schema import FEEDS
+from ledgerflow.session import unless_configured
 from ledgerflow.sources.tables import read_table
 from ledgerflow.storage.folders import Folder, literal_path
 from ledgerflow.storage.scratch import stage
@@ -76,15 +77,17 @@ def read_folder(spark: SparkSession, folder: str, only: Sequence[str] | None = N
         files = files.where(F.col("file_path").isin(*only))
         wanted &= delivered_name(uri, root).isin(*only)
 
-    scanned = stage(
-        text.where(wanted).select(
-            uri.alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
+    scanned = text.where(wanted).select(
+        uri.alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
     )
+    # Spark counts each file as 4 MB when it plans tasks. Among thousands of small files that leaves
+    # most tasks nearly empty and all the work of a large file to a few.
+    with unless_configured(spark, "spark.sql.files.openCostInBytes", "64k"):
+        scanned = stage(scanned)
     splits = Lookup.of(_number_splits(scanned, root), "uri", "split")
     line_no = (F.col("row_id") + F.col("id_to_line_no")).alias("line_no")
     lines = splits.select("file_path", "id_to_line_no").join(scanned)

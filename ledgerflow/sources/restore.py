@@ -19,7 +19,7 @@ from ledgerflow.operators.ordered import position, running
 from ledgerflow.sources.landing import PIECE_MARK, PIECE_NAME, Landing
 from ledgerflow.storage.folders import Folder
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 100_000
 
 # Paths that Spark would hide, reject or try to decompress, or that would lead out of the folder.
 _AWKWARD_PATH = (

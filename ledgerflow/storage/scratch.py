@@ -6,7 +6,7 @@ import tempfile
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerflow.storage.folders import Folder
 
@@ -44,10 +44,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """`checkpoint`, and the value of an aggregate that is computed in the same pass."""
-    observation = Observation()
-    rows = checkpoint(rows.observe(observation, aggregate.alias("value")))
-    return rows, observation.get["value"]
+    """`checkpoint`, and the value of an aggregate over the result."""
+    # An `Observation` would save this pass, but in Spark 4.1 using one makes the session
+    # unserializable, which breaks every MLlib model that has a training summary.
+    rows = checkpoint(rows)
+    return rows, rows.agg(aggregate).collect()[0][0]
 
 
 def stage(rows: DataFrame) -> DataFrame:

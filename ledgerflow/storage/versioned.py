@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.operators.frames import empty_table, union_all
 from ledgerflow.operators.joins import Lookup, join_on
-from ledgerflow.storage.folders import Folder
+from ledgerflow.storage.folders import Folder, literal_path
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,8 @@ class VersionedTable:
         return Folder(self.spark, f"{self.path}/commits")
 
     def _read(self, kind: str, version: int, schema: StructType | None = None) -> DataFrame:
-        return self.spark.read.schema(schema or self.schema).parquet(f"{self.path}/{kind}/{version}")
+        reader = self.spark.read.schema(schema or self.schema)
+        return reader.parquet(literal_path(f"{self.path}/{kind}/{version}"))
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.path}/{kind}/{version}", mode="overwrite")

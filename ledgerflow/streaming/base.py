@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.sources.tables import SCHEMAS
-from ledgerflow.storage.folders import literal_path
+from ledgerflow.storage.folders import Folder, literal_path
 from ledgerflow.storage.versioned import VersionedTable
 
 FILES_PER_BATCH = 10_000
@@ -53,6 +53,7 @@ class StreamJob(ABC):
 
     def records(self, table: str) -> DataFrame:
         """The rows of the Parquet files that arrive in `<inbox>/<table>`, oldest file first."""
+        Folder(self.spark, f"{self.inbox}/{table}").create()
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.schema(SCHEMAS[table]).parquet(literal_path(f"{self.inbox}/{table}"))
 

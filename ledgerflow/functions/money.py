@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import as_column
-from ledgerflow.functions.text import whole
+from ledgerflow.functions.text import strip, whole
 from ledgerflow.schema import MONEY
 
 NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -25,6 +25,21 @@ def parse_amount(text: Column | str) -> Column:
     return F.when(size < 1e-3, F.lit(0).cast(MONEY)).when(size < 1e17, number.try_cast(MONEY))
 
 
+def parse_formatted_amount(text: Column | str) -> Column:
+    """An amount as people write it: "$12.50", "1,234.50", "1.234,50", or "(12.50)" for a credit.
+
+    A comma before exactly three digits is taken to group thousands.
+    """
+    signed = F.regexp_replace(F.replace(strip(text), F.lit("$")), r"\A\((.*)\)\z", "-$1")
+    has_decimal_comma = signed.rlike(r"\A-?(?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})++),[0-9]{1,2}\z")
+    has_grouping_commas = signed.rlike(r"\A-?[0-9]{1,3}(?:,[0-9]{3})++(?:\.[0-9]+)?\z")
+    return parse_amount(
+        F.when(has_decimal_comma, F.translate(signed, ",.", "."))
+        .when(has_grouping_commas, F.replace(signed, F.lit(",")))
+        .otherwise(signed)
+    )
+
+
 def wide(amount: Column, scale: int = 2) -> Column:
     """The amount in the widest decimal type, which is what reports hold their sums in."""
     return amount.cast(f"decimal(38,{scale})")

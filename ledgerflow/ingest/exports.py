@@ -16,8 +16,8 @@ from ledgerflow.functions.billing import (
     normalize_status,
 )
 from ledgerflow.functions.dates import form_number, parse_date, year_month
-from ledgerflow.functions.money import parse_amount
-from ledgerflow.functions.text import ascii_lower, matches, strip
+from ledgerflow.functions.money import money_sum, parse_amount, parse_formatted_amount
+from ledgerflow.functions.text import ascii_lower, ascii_upper, matches, strip
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.merge import keep_first_row
 from ledgerflow.schema import AMOUNTS, CLIENT_COLUMNS
@@ -116,3 +116,17 @@ def validate_invoices(export: DataFrame) -> DataFrame:
         *(parse_amount(amount).alias(amount) for amount in AMOUNTS),
         known_shipment_type("ship_mode").alias("shipment_type"),
     )
+
+
+def recover_amounts(export: DataFrame) -> DataFrame:
+    """The amounts that validation turns into null, each with its value if it can be made out."""
+    texts = export.unpivot("row_id", list(AMOUNTS), "column_name", "text").dropna()
+    return texts.where(parse_amount("text").isNull()).withColumn("amount", parse_formatted_amount("text"))
+
+
+def currency_exposure(export: DataFrame) -> DataFrame:
+    """Per month and currency other than dollars: the totals that reports would add up as dollars."""
+    rows = export.withColumn("currency", ascii_upper(strip("currency"))).where(F.col("currency") != "USD")
+    return rows.groupBy(year_month(parse_date("issued_on")).alias("year_month"), "currency").agg(
+        F.count("*").alias("n_rows"), money_sum(parse_amount("total")).alias("total")
+    )

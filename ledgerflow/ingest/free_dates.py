@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import DATE_FORMS, DateForm, parse_date
@@ -39,8 +39,13 @@ READINGS = {
     "month_first": _forms("<M>[-/.]<D>[-/.]<Y>", "<M>[-/.]<D>[-/.]<y>"),
 }
 
-# Two groups of digits and a third group or a word, or else a bare number of five or eight digits.
-_DATE_LIKE = r"[0-9][-/.][0-9]+[-/.][0-9]|[0-9][a-zA-Z]*[-/ ,.]+[a-zA-Z']|[a-zA-Z][-/ ,.]+[0-9]+[a-zA-Z]*[-/ ,.]|\A\W*[0-9]{5}(?:[0-9]{3})?(?![0-9.,])"
+# A quick test that spares most cells the readings: 1/2/3, "1st May", "May 1,", or a bare number.
+_DATE_LIKE = (
+    "[0-9][-/.][0-9]++[-/.][0-9]"
+    "|[0-9][a-zA-Z]*+[-/ ,.]++[a-zA-Z]"
+    "|[a-zA-Z][-/ ,.]++[0-9]++[a-zA-Z]*+[-/ ,.]"
+    r"|\A\W*+[0-9]{5}(?:[0-9]{3})?(?![0-9.,])"
+)
 
 # Spreadsheets count days from this date. Only counts that fall in 1954 to 2064 are believed.
 _SERIAL_ORIGIN = date(1899, 12, 30)

@@ -2,10 +2,10 @@
 
 Columns are judged from left to right, each on the rows that the id and name columns before it let
 through. That looks sequential, but all columns of all files can be judged in one aggregate once it
-is known which columns screen rows. So the first pass assumes that none does, and each further pass
-assumes what the one before found. A file whose findings equal the assumption is settled. Every
-pass gets at least one more column right; in practice two or three settle all files. The passes
-read the small table of shapes, not the lines.
+is known which columns screen rows. So the first pass assumes the screens that a file's most common
+shape suggests, and each further pass assumes what the one before found. A file whose findings equal
+the assumption is settled. Every pass gets at least one more column right; a clean file needs one
+pass and a borderline one two or three. The passes read the small table of shapes, not the lines.
 """
 
 from __future__ import annotations
@@ -16,17 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.ingest.intake import Intake
-from ledgerflow.ingest.rules import ID_RULES, RULES, SCREENING_RULES, per_feed, rule_of
+from ledgerflow.ingest.rules import ID_RULES, SCREENING_RULES, per_feed, rule_of
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.schema import STANDARD_COLUMNS
 from ledgerflow.storage.scratch import checkpoint
 
-_FILE_COLUMNS = ("feed", "headers", "header_line_no")
-
 
 def infer_layouts(intake: Intake) -> Lookup:
-    """The layout of every read file. It has the columns of `Intake.read_files`, and:
+    """The layout of every read file. It has `feed`, `headers`, `width`, `header_line_no`, and:
 
     - `fired` and `roles`: for each column, the rule that fired on it and the standard column that
       it supplies, either of which may be null;
@@ -34,8 +32,9 @@ def infer_layouts(intake: Intake) -> Lookup:
     - `screens`: the `column_no` and `rule` of each column that drops the rows that fail it.
     """
     cells = _cells(intake.row_shapes())
-    no_screens = F.array().cast("array<struct<column_no: int, rule: string>>")
-    files = intake.read_files.select(*_FILE_COLUMNS, no_screens.alias("screens"))
+    common_rules = F.transform(F.split("common_shape", ""), lambda letter: rule_of(letter)["name"])
+    first_guess = _screens(_fired(common_rules)).alias("screens")
+    files = intake.read_files("feed", "headers", first_guess)
     # The first pass has a row for every file, so its measured size covers the later ones too.
     first = Lookup.of(_judge(cells, files), "file_path")
     passes = [first.rows]
@@ -69,8 +68,8 @@ def _cells(shapes: DataFrame) -> DataFrame:
 def _judge(cells: DataFrame, files: Lookup) -> DataFrame:
     """The findings for `files` on the assumption that their `screens` are right."""
     judged = files.join(_count_columns(files.select("screens").join(cells)))
-    judged = judged.withColumn("fired", _fired()).withColumnRenamed("screens", "assumed")
-    judged = judged.withColumn("screens", _screens())
+    judged = judged.withColumn("fired", _fired(F.col("counts.rule"))).withColumnRenamed("screens", "assumed")
+    judged = judged.withColumn("screens", _screens(F.col("fired")))
     return judged.withColumn("is_settled", F.col("screens") == F.col("assumed")).drop("assumed")
 
 
@@ -106,20 +105,20 @@ def _final_name(fired: Column, header: Column) -> Column:
     return F.coalesce(fired, header)
 
 
-def _fired() -> Column:
+def _fired(rules_met: Column) -> Column:
     """The rule that each column meets, unless it is an id rule whose name is taken at that point."""
 
-    def visit(fired: Column, column: Column) -> Column:
+    def visit(fired: Column, rule: Column) -> Column:
         names_now = F.zip_with(fired, "headers", _final_name)
-        is_taken = column.rule.isin(*ID_RULES) & F.array_contains(names_now, column.rule)
-        return F.concat(fired, F.array(F.when(~is_taken, column.rule)))
+        is_taken = rule.isin(*ID_RULES) & F.array_contains(names_now, rule)
+        return F.concat(fired, F.array(F.when(~is_taken, rule)))
 
-    return F.aggregate("counts", F.array().cast("array<string>"), visit)
+    return F.aggregate(rules_met, F.array().cast("array<string>"), visit)
 
 
-def _screens() -> Column:
+def _screens(fired: Column) -> Column:
     columns = F.transform(
-        "fired", lambda rule, index: F.struct((index + 1).alias("column_no"), rule.alias("rule"))
+        fired, lambda rule, index: F.struct((index + 1).alias("column_no"), rule.alias("rule"))
     )
     return F.filter(columns, lambda column: column.rule.isin(*SCREENING_RULES))
 

@@ -27,18 +27,19 @@ _LINE_COUNTS = ("n_rows", "n_short", "n_too_long")
 class Intake:
     """What one pass over a landing's lines found.
 
-    `files` has each feed file's `feed`, `file_state`, `headers` and `header_line_no`. `tallies`
-    counts each file's non-blank lines by `shape`, the header among them.
+    `files` has each feed file's `feed`, `file_state`, `headers`, their number `width`, the
+    `header_line_no` and the most `common_shape`. `tallies` counts each file's non-blank lines by
+    `shape`, the header among them.
     """
 
     landing: Landing
     files: Lookup
     tallies: DataFrame
 
-    @property
-    def read_files(self) -> Lookup:
+    def read_files(self, *more: Column | str) -> Lookup:
+        """The read files with what `data_lines` needs of them, and any `more` columns."""
         is_read = F.col("file_state") == "read"
-        return self.files.where(is_read).select("feed", "headers", "header_line_no")
+        return self.files.where(is_read).select("header_line_no", "width", *more)
 
     def line_shapes(self) -> DataFrame:
         """The number of data lines, `n_rows`, per read file and shape.
@@ -47,11 +48,11 @@ class Intake:
         file without data has a row too.
         """
         has_header = F.col("first.line_no") == F.col("header_line_no")
-        return self.read_files.join(self.tallies).select(
+        return self.read_files("feed").join(self.tallies).select(
             "file_path",
             "feed",
             "shape",
-            F.size("headers").alias("width"),
+            "width",
             (F.col("n_lines") - has_header.cast("long")).alias("n_rows"),
         )
 
@@ -61,7 +62,7 @@ class Intake:
 
     def rows(self) -> DataFrame:
         """The `data_lines` of the read files, without the over-long ones."""
-        return data_lines(self.landing, self.read_files).where(~is_too_long())
+        return data_lines(self.landing, self.read_files("feed", "headers")).where(~is_too_long())
 
 
 def route_files(landing: Landing) -> DataFrame:
@@ -81,6 +82,7 @@ def take_in(landing: Landing, shape: Callable[[Column, Column], Column] = rule_s
         F.sum("n_lines").alias("n_lines"),
         F.bool_or("is_cut_off").alias("is_cut_off"),
         F.min("first").alias("header"),
+        F.max_by("shape", F.struct("n_lines", "first.line_no")).alias("common_shape"),
     )
     files = _route(landing.files, counts).where(F.isnotnull("feed"))
     files = files.select(
@@ -89,7 +91,8 @@ def take_in(landing: Landing, shape: Callable[[Column, Column], Column] = rule_s
         "file_state",
         split_fields(F.col("header.line")).alias("headers"),
         F.col("header.line_no").alias("header_line_no"),
-    )
+        "common_shape",
+    ).withColumn("width", F.size("headers"))
     return Intake(landing, Lookup.of(files, "file_path"), tallies)
 
 
@@ -103,7 +106,7 @@ def data_lines(landing: Landing, files: Lookup, feed: str | None = None) -> Data
 
 def is_too_long() -> Column:
     """Whether one of `data_lines` has more fields than its header."""
-    return F.size("fields") > F.size("headers")
+    return F.size("fields") > F.col("width")
 
 
 def cells(rows: DataFrame, *keep: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.csv_fields import cell_value
 from ledgerflow.functions.dates import SWAPPABLE_FORMS, form_number, parse_date, utc_day
+from ledgerflow.ingest.inference import column_roles
 from ledgerflow.ingest.intake import Intake, data_lines, file_report, is_too_long
-from ledgerflow.ingest.rules import rule_of, rule_shape, rules_of
+from ledgerflow.ingest.rules import per_feed, rule_of, rule_shape, rules_of
 from ledgerflow.ingest.standardize import role_index
 from ledgerflow.operators.joins import Lookup
+from ledgerflow.schema import STANDARD_COLUMNS
 from ledgerflow.sources.landing import Landing
 
 _LOTS = 2**62
@@ -58,12 +60,33 @@ def layout_drift(intake: Intake, layouts: Lookup) -> DataFrame:
     )
 
 
+def file_scorecard(intake: Intake, layouts: Lookup) -> DataFrame:
+    """Per feed file: how many lines were kept and lost, and the standard columns that it lacks.
+
+    A file without a column headed `total` loads without any error and then adds nothing to any
+    report; this is where that shows.
+    """
+    losses = column_roles(layouts).groupBy("file_path").agg(F.sum("n_dropped").alias("n_screened_out"))
+    missing = F.array_except(per_feed(F.col("feed"), STANDARD_COLUMNS), "roles")
+    gaps = layouts.rows.select("file_path", F.array_join(missing, ", ").alias("missing_columns"))
+    files = file_report(intake).join(losses.join(gaps, "file_path"), "file_path", "left").fillna(0)
+    return files.select(
+        "file_path",
+        "feed",
+        "file_state",
+        (F.col("n_rows") - F.col("n_screened_out")).alias("n_kept"),
+        "n_too_long",
+        "n_screened_out",
+        "missing_columns",
+    )
+
+
 def date_format_census(landing: Landing, layouts: Lookup) -> DataFrame:
     """The spellings in each file's date column, with the dates whose day could be a month.
 
     Cells that are no date have form -1. Rows that an id or name column drops are counted too.
     """
-    files = layouts.select("headers", "header_line_no", role_index("start_date").alias("index"))
+    files = layouts.select("width", "header_line_no", role_index("start_date").alias("index"))
     rows = data_lines(landing, files).where(~is_too_long())
     texts = rows.select("file_path", cell_value(F.get("fields", "index")).alias("text")).dropna()
     dates = texts.withColumn("day", parse_date("text"))

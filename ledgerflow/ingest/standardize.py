@@ -38,10 +38,10 @@ def standardize(landing: Landing, layouts: Lookup, feed: str, trim_codes: bool =
     """
     columns = STANDARD_COLUMNS[feed]
     files = layouts.where(F.col("feed") == feed).select(
-        "headers",
+        "width",
         "header_line_no",
         "screens",
-        "fired",
+        F.transform("fired", lambda rule: rule.isNotNull()).alias("has_fired"),
         *(role_index(column).alias(f"{column}_index") for column in columns),
     )
     kept = data_lines(landing, files, feed).where(~is_too_long() & _failed_screen().isNull())
@@ -54,7 +54,7 @@ def standardize(landing: Landing, layouts: Lookup, feed: str, trim_codes: bool =
         if column in _PARSERS:
             return _PARSERS[column](value)
         if column in _CLEANERS:
-            rule_fired = F.get("fired", f"{column}_index").isNotNull()
+            rule_fired = F.get("has_fired", f"{column}_index")
             value = F.when(rule_fired, _CLEANERS[column](value)).otherwise(value)
         return strip(value) if trim_codes and column in _CODES else value
 
@@ -63,7 +63,7 @@ def standardize(landing: Landing, layouts: Lookup, feed: str, trim_codes: bool =
 
 def rejected_lines(landing: Landing, layouts: Lookup) -> DataFrame:
     """The data lines that `standardize` leaves out, with the reason and the offending column."""
-    files = layouts.select("feed", "headers", "header_line_no", "screens")
+    files = layouts.select("feed", "width", "header_line_no", "screens")
     lines = data_lines(landing, files).where(is_too_long() | _failed_screen().isNotNull())
     return lines.withColumn("failed", F.when(~is_too_long(), _failed_screen())).select(
         "file_path",

@@ -14,17 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import money_sum
-from ledgerflow.ingest.inference import infer_layouts
-from ledgerflow.ingest.intake import report_intake, take_in
-from ledgerflow.ingest.standardize import source_order, standardize
-from ledgerflow.jobs.concurrency import side_by_side
+from ledgerflow.ingest.loading import Feeds
 from ledgerflow.operators.frames import one_row_each, union_all
 from ledgerflow.plans import pricing
 from ledgerflow.plans.growth import monthly_growth
 from ledgerflow.plans.ledger import Ledger
 from ledgerflow.plans.rankings import top_clients
 from ledgerflow.policy import Policy
-from ledgerflow.schema import CLIENTS, INVOICES
+from ledgerflow.session import side_by_side
 from ledgerflow.sources.landing import read_folder
 from ledgerflow.storage.csv_tables import read_csv, write_csv
 from ledgerflow.storage.scratch import checkpoint, stage
@@ -79,21 +76,13 @@ def run_billing(
 ) -> None:
     """Do the whole job."""
     policy = policy or Policy()
-    ledger = curate(spark, input_dir, output_dir, policy.trim_codes)
+    ledger = load_folder(spark, input_dir, output_dir, policy.trim_codes).ledger()
     write_reports(write_tables(ledger, output_dir), output_dir, policy)
 
 
-def curate(spark: SparkSession, input_dir: str, output_dir: str, trim_codes: bool = False) -> Ledger:
-    """Read, clean and merge the folder's feeds, and report the files and lines that were skipped."""
-    landing = read_folder(spark, input_dir)
-    intake = take_in(landing)
-    layouts, _ = side_by_side(
-        spark,
-        partial(infer_layouts, intake),
-        partial(report_intake, intake, f"{output_dir}/{INTAKE_REPORT}"),
-    )
-    invoices, clients = (standardize(landing, layouts, feed, trim_codes) for feed in (INVOICES, CLIENTS))
-    return Ledger.from_records(invoices, clients, source_order())
+def load_folder(spark: SparkSession, input_dir: str, output_dir: str, trim_codes: bool = False) -> Feeds:
+    """Load the folder's feeds, and report the files and lines that were skipped."""
+    return Feeds.load(read_folder(spark, input_dir), f"{output_dir}/{INTAKE_REPORT}", trim_codes)
 
 
 def write_tables(ledger: Ledger, output_dir: str) -> Ledger:

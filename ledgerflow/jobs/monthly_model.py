@@ -38,7 +38,7 @@ class MonthlyModel:
 
         Running a version again, finished or not, gives the same table and the same report.
         """
-        if version != self._manifests.latest(before=version + 1):
+        if not self._manifests.has(version):
             month = F.coalesce(year_month("start_date"), F.lit("undated"))
             rows = stage(model.select(*MODEL_COLUMNS, month.alias("year_month")))
             manifest = Lookup.of(self._compare(version, rows), "year_month")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.billing import type_label
-from ledgerflow.jobs.concurrency import side_by_side
 from ledgerflow.learning.scored import Scored
+from ledgerflow.session import side_by_side
 from ledgerflow.storage.scratch import checkpoint_and_measure
 
 _SHARES = {name: f"{type_label(name)}_share" for name in ("GROUND", "2DAY", "EXPRESS", "FREIGHT")}

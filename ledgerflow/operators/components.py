@@ -7,7 +7,7 @@ constant factor each time, so even one long chain takes a logarithmic number of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import Lookup
@@ -37,7 +37,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str):
+    def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
 
     lower_end = F.least(ranked("node"), ranked("other")).alias("lower_end")

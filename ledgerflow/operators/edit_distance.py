@@ -42,7 +42,7 @@ def similar_texts(
         _segments(targets.where(length > short_length), max_distance, (0,))
     )
     # The planner does not foresee how many signatures a text has and might broadcast them.
-    targets = targets.toDF("target", "signature").hint("shuffle_hash")
+    targets = targets.toDF("target", "signature").hint("merge")
     candidates = probes.toDF("probe", "signature").join(targets, "signature")
     distance = F.levenshtein("probe", "target", max_distance).alias("distance")
     return candidates.select("probe", "target", distance).where(F.col("distance") >= 0).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.session import shuffle_partitions
-from ledgerflow.storage.scratch import checkpoint_and_measure
+from ledgerflow.storage.scratch import checkpoint, checkpoint_and_measure
 
 BROADCAST_SETTING = "spark.ledgerflow.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -30,17 +30,23 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Lookup:
+        return cls.of_stored(checkpoint(rows), *keys)
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame, *keys: str) -> Lookup:
+        """For rows that come straight from storage, and so need no checkpoint of their own."""
         row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-        rows, size = checkpoint_and_measure(rows, F.sum(row_bytes))
+        size = rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
         limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        return cls(rows, keys, (size or 0) <= limit)
+        return cls(rows, keys, size <= limit)
 
     def where(self, condition: Column) -> Lookup:
         return replace(self, rows=self.rows.where(condition))
 
     def select(self, *columns: Column | str) -> Lookup:
-        """The keys and the given columns, which must not be larger than what was measured."""
-        return replace(self, rows=self.rows.select(*self.keys, *columns))
+        """The keys and some columns, or values of their size. A table that was too large may now fit."""
+        rows = self.rows.select(*self.keys, *columns)
+        return replace(self, rows=rows) if self.fits_broadcast else Lookup.of_stored(rows, *self.keys)
 
     def join(self, facts: DataFrame, how: str = "inner", null_safe: bool = False) -> DataFrame:
         """`facts` joined to this table; `how` is inner, left, semi or anti."""
@@ -48,6 +54,11 @@ class Lookup:
             return join_on(facts, F.broadcast(self.rows), self.keys, how, null_safe)
         return salted_join(facts, self.rows, self.keys, how, null_safe)
 
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """Those rows whose key, null included, is in this table. For rows without hot keys."""
+        keys = self.rows.select(*self.keys)
+        return join_on(rows, F.broadcast(keys) if self.fits_broadcast else keys, self.keys, "semi", True)
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
@@ -68,7 +79,8 @@ def salted_join(
     follows from a hash of its whole row, so that a retry deals it the same way; facts should
     therefore include a column that tells them apart.
     """
-    return _spread_join(facts, other, keys, _hot_keys(facts, keys), how, null_safe)
+    facts, other = _with_salts(facts, other, keys, _hot_keys(facts, keys))
+    return join_on(facts, other, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -84,20 +96,24 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     both = sizes(left, "n_left").join(sizes(right, "n_right"), "_key_hash")
     pairs = both.select("_key_hash", (F.col("n_left") * F.col("n_right")).alias("count"))
-    return _spread_join(left, right.hint("merge"), [key], _overfull(pairs), "inner", False)
+    sides = _with_salts(left, right, [key], _overfull(pairs))
+    # Going by the small inputs, Spark would otherwise merge the tasks again or broadcast a side.
+    left, right = (side.repartition(shuffle_partitions(side.sparkSession), key, "_salt") for side in sides)
+    return join_on(left, right.hint("merge"), [key, "_salt"], "inner").drop("_salt")
 
 
-def _spread_join(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame, how: str, null_safe: bool
-) -> DataFrame:
+def _with_salts(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Each fact with the `_salt` of one of its key's tasks, and each other row with that of all."""
+
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_tasks")
 
     one_task = F.when(F.isnotnull("_tasks"), F.pmod(F.xxhash64(*facts.columns), "_tasks"))
     every_task = F.explode(F.sequence(F.lit(0), F.coalesce("_tasks", F.lit(1)) - 1))
-    left, right = salted(facts, one_task.otherwise(0)), salted(other, every_task)
-    return join_on(left, right, [*keys, "_salt"], how, null_safe).drop("_salt")
+    return salted(facts, one_task.otherwise(0)), salted(other, every_task)
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A set of any size is reduced to a fixed signature by a map-side aggregate. Sets with the same
 signature are searched as one, so a large group of copies costs nothing until its pairs are listed.
+Candidates are checked inside the join that finds them, so only pairs of the result leave it.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import tiled_join
+from ledgerflow.operators.joins import Lookup, tiled_join
 from ledgerflow.storage.scratch import checkpoint
 
 # The estimate's standard error is at most 0.026. Sets of similarity 0.6 meet in some band with a
@@ -26,43 +27,48 @@ def similar_sets(members: DataFrame, min_similarity: float) -> DataFrame:
     `members` has two columns, a set's name and one of its elements. Repeats do not matter.
     """
     sets = checkpoint(_signatures(members.toDF("name", "element")))
-    contents = checkpoint(sets.groupBy("content").agg(F.first("signature").alias("signature")))
+    contents = sets.groupBy("content").agg(F.first("signature").alias("signature"), F.count("*").alias("n"))
+    copies = contents.where(F.col("n") > 1).select("content", "content", F.lit(1.0))
+    pairs = Lookup.of(_similar_contents(contents, min_similarity).union(copies), "content_a")
 
-    pairs = _candidates(contents)
-    for side in ("a", "b"):
-        pairs = pairs.join(contents.toDF(f"content_{side}", f"signature_{side}"), f"content_{side}")
-    agreeing = F.array_remove(F.zip_with("signature_a", "signature_b", F.equal_null), False)
-    pairs = pairs.select("content_a", "content_b", (F.size(agreeing) / _HASHES).alias("similarity"))
-
-    copied = sets.groupBy("content").count().where(F.col("count") > 1)
-    pairs = pairs.where(F.col("similarity") >= min_similarity).union(
-        copied.select("content", "content", F.lit(1.0))
-    )
-    pairs = pairs.withColumn("same_content", F.col("content_a") == F.col("content_b"))
-    for side in ("a", "b"):
-        names = sets.select("content", "name").toDF(f"content_{side}", side)
-        pairs = tiled_join(checkpoint(pairs), names, f"content_{side}")
-    return pairs.where(~F.col("same_content") | (F.col("a") < F.col("b"))).select(
+    names = sets.select("content", "name")
+    halves = pairs.join(names.toDF("content_a", "a"))
+    named = tiled_join(halves, names.toDF("content_b", "b"), "content_b")
+    return named.where((F.col("content_a") != F.col("content_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity"
     )
 
 
 def _signatures(members: DataFrame) -> DataFrame:
-    """The minima are taken in chunks, since Spark generates no code for hundreds of aggregates."""
+    """Each set's `signature`, which keeps 15 bits of each minimum, and its hash, the `content`.
+
+    The minima are taken in chunks, since Spark generates no code for hundreds of aggregates.
+    """
     chunks = F.explode(F.sequence(F.lit(1), F.lit(_HASHES // _CHUNK_SIZE))).alias("chunk")
     hashed = members.withColumn("element", F.xxhash64("element")).select("*", chunks)
     hashed = hashed.withColumn("element", F.xxhash64("element", "chunk"))
-    minima = F.array(*(F.min(F.xxhash64("element", F.lit(seed))) for seed in range(_CHUNK_SIZE)))
-    parts = hashed.groupBy("name", "chunk").agg(minima.alias("minima"))
+    minima = (F.min(F.xxhash64("element", F.lit(seed))).bitwiseAND(0x7FFF) for seed in range(_CHUNK_SIZE))
+    parts = hashed.groupBy("name", "chunk").agg(F.array(*minima).cast("array<short>").alias("minima"))
     signature = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "minima"))).minima)
     sets = parts.groupBy("name").agg(signature.alias("signature"))
     return sets.withColumn("content", F.xxhash64("signature"))
 
 
-def _candidates(contents: DataFrame) -> DataFrame:
-    """The pairs of different contents whose signatures are equal in at least one band."""
-    starts = F.explode(F.sequence(F.lit(1), F.lit(_HASHES), F.lit(_BAND_SIZE)))
-    band = F.xxhash64("start", F.slice("signature", "start", _BAND_SIZE)).alias("band")
-    bands = contents.withColumn("start", starts).select(band, "content")
-    met = tiled_join(bands.toDF("band", "content_a"), bands.toDF("band", "content_b"), "band")
-    return met.where(F.col("content_a") < F.col("content_b")).drop("band").distinct()
+def _similar_contents(contents: DataFrame, min_similarity: float) -> DataFrame:
+    """Each similar pair of different contents, taken from the first band that the two share."""
+    starts = F.sequence(F.lit(1), F.lit(_HASHES), F.lit(_BAND_SIZE))
+    bands = F.transform(starts, lambda start: F.xxhash64(start, F.slice("signature", start, _BAND_SIZE)))
+    contents = checkpoint(contents.withColumn("bands", bands))
+
+    # Most contents share no band with any other, and their signatures need not travel.
+    places = contents.select("content", F.posexplode("bands").alias("index", "band"))
+    shared = places.groupBy("band").count().where(F.col("count") > 1).select("band")
+    places = Lookup.of(shared, "band").join(places, "semi").join(contents, "content")
+    earlier = F.slice("bands", 1, "index").alias("earlier")
+    places = checkpoint(places.select("band", F.struct("content", "signature", earlier).alias("a")))
+
+    met = tiled_join(places, places.toDF("band", "b"), "band")
+    is_first = (F.col("a.content") < F.col("b.content")) & ~F.arrays_overlap("a.earlier", "b.earlier")
+    agreeing = F.size(F.array_remove(F.zip_with("a.signature", "b.signature", F.equal_null), False))
+    pairs = met.where(is_first).select("a.content", "b.content", agreeing / _HASHES)
+    return pairs.toDF("content_a", "content_b", "similarity").where(F.col("similarity") >= min_similarity)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import utc_day, year_month
 from ledgerflow.functions.money import money_sum, ratio, wide
 from ledgerflow.functions.text import ascii_upper, strip
 from ledgerflow.operators.frames import one_row_each, union_all
@@ -117,6 +118,21 @@ def source_contribution(records: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lag(records: DataFrame, deadlines: Sequence[int] = (7, 30, 90)) -> DataFrame:
+    """Per invoice month: the share of invoices that had a first record within each number of days.
+
+    It tells how long to wait before closing a month's books.
+    """
+    invoices = merge_invoices(records, "record_id", F.min("received_at").alias("first_received"))
+    invoices = invoices.withColumn("lag", F.datediff(utc_day("first_received"), "start_date"))
+    shares = (F.avg((F.col("lag") <= n).cast("int")).alias(f"within_{n}_days") for n in deadlines)
+    return (
+        invoices.where(F.isnotnull("start_date"))
+        .groupBy(year_month("start_date").alias("year_month"))
+        .agg(F.count("*").alias("n_invoices"), *shares, F.max("lag").alias("longest_lag"))
+    )
+
+
 def unmatched_invoices(ledger: Ledger) -> DataFrame:
     """The invoices that reach no named client, per client id, with the id that was probably meant."""
     totals = ledger.invoices.groupBy("client_id").agg(

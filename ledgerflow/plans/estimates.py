@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_of, year_month
+from ledgerflow.operators.joins import Lookup
 from ledgerflow.schema import MONEY
 from ledgerflow.storage.scratch import checkpoint
 
@@ -70,15 +71,13 @@ def overused_values(records: DataFrame, columns: Sequence[str], share: float = 0
     A frequent-items sketch names at most 2 / `share` suspects per column and misses no such value.
     A second scan counts just those, with all other values pooled under null.
     """
-    suspects = records.stat.freqItems(list(columns), share / 2).first()
-
-    def if_suspect(column: str, listed: list[str]) -> Column:
-        return F.when(F.col(column).isin(listed), F.col(column)).alias(column)
-
-    values = records.select(*map(if_suspect, columns, suspects))
+    keys = ["column_name", "id_value"]
+    lists = records.stat.freqItems(list(columns), share / 2).toDF(*columns).unpivot([], None, *keys)
+    suspects = lists.select("column_name", F.explode("id_value").alias("id_value"))
+    suspects = Lookup.of(suspects.withColumn("suspect", F.col("id_value")), *keys)
     counts = checkpoint(
-        values.unpivot([], list(columns), "column_name", "id_value")
-        .groupBy("column_name", "id_value")
+        suspects.join(records.unpivot([], list(columns), *keys), "left")
+        .groupBy("column_name", F.col("suspect").alias("id_value"))
         .agg(F.count("*").alias("n_records"))
     )
     n_rows = counts.select(F.sum("n_records") / len(columns)).scalar()

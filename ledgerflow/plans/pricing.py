@@ -15,6 +15,14 @@ from ledgerflow.plans.ledger import Ledger
 from ledgerflow.policy import AMOUNT_LIMIT, LIST_PRICE, PERCENT_LIMIT, REROUTED, Pricing
 
 
+def reprice(invoices: DataFrame, offer: Pricing = REROUTED) -> DataFrame:
+    """Each invoice with the type that it would ship by under an offer, and what it would cost."""
+    priced = invoices.withColumns(
+        {"routed_type": F.col("shipment_type"), "discounted_total": wide(offer.price(), offer.scale)}
+    )
+    return priced.replace(dict(offer.reroutes), subset="routed_type")
+
+
 def savings(ledger: Ledger, offer: Pricing = REROUTED, baseline: Pricing = LIST_PRICE) -> DataFrame:
     """What each client saves under `offer` against `baseline`. Both sums share one aggregate."""
     totals = ledger.per_client(

@@ -36,3 +36,13 @@ def validate_invoice_export(
 ) -> DataFrame:
     """Type the invoice export, and write its accepted and its rejected rows apart."""
     return split_invoice_export(invoice_export(spark, data_dir), output_folder(spark, output_dir))
+
+
+def recover_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported amounts that are lost for their formatting, and what they say."""
+    return exports.recover_amounts(invoice_export(spark, data_dir))
+
+
+def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly totals in other currencies, which no report converts."""
+    return exports.currency_exposure(invoice_export(spark, data_dir))

@@ -6,11 +6,13 @@ from ledgerflow.queries.inputs_sql import (
     INVOICE_ID,
     SHIPMENT_TYPE,
     amount,
+    ascii_upper,
     dates,
     matches,
     name,
     status,
     strip,
+    total,
 )
 
 CLIENT_VERSIONS = f"""
@@ -36,8 +38,7 @@ CLIENT_VERSION_DIFF = f"""WITH {CLIENT_VERSIONS}
 SELECT id AS client_id,
     bool_or(version_no = 1) AS in_v1, bool_or(version_no = 2) AS in_v2,
     bool_or(version_no = 3) AS in_v3,
-    count(DISTINCT translate({strip("client_name")},
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) > 1 AS name_differs,
+    count(DISTINCT {ascii_upper(strip("client_name"))}) > 1 AS name_differs,
     count(DISTINCT status) > 1 AS status_differs, count(DISTINCT start_date) > 1 AS date_differs
 FROM (
     SELECT *, {strip("client_id")} AS id FROM versions WHERE {matches("client_id", CLIENT_ID)}
@@ -57,3 +58,21 @@ SELECT row_id,
     {amount("subtotal")} AS subtotal, {amount("tax")} AS tax, {amount("total")} AS total,
     CASE WHEN {matches("ship_mode", SHIPMENT_TYPE)} THEN ship_mode END AS shipment_type
 FROM invoice_export LEFT JOIN dates ON issued_on = raw"""
+
+RECOVER_AMOUNTS = rf"""
+SELECT row_id, column_name, text, {amount("plain")} AS amount
+FROM (
+    SELECT row_id, column_name, text, replace({strip("text")}, '$', '') AS bare,
+        CASE WHEN bare LIKE '(%)' THEN '-' || bare[2:-2] ELSE bare END AS number,
+        CASE WHEN regexp_full_match(number, '-?(\d+|\d\d?\d?(\.\d\d\d)+),\d\d?')
+                THEN replace(replace(number, '.', ''), ',', '.')
+            WHEN regexp_full_match(number, '-?\d\d?\d?(,\d\d\d)+(\.\d+)?') THEN replace(number, ',', '')
+            ELSE number END AS plain
+    FROM invoice_export UNPIVOT (text FOR column_name IN (subtotal, tax, total))
+    WHERE {amount("text")} IS NULL)"""
+
+CURRENCY_EXPOSURE = f"""WITH {dates("SELECT issued_on FROM invoice_export")}
+SELECT strftime(day, '%Y-%m') AS year_month, code AS currency, count(*) AS n_rows,
+    {total(amount("total"))} AS total
+FROM (SELECT *, {ascii_upper(strip("currency"))} AS code FROM invoice_export)
+LEFT JOIN dates ON issued_on = raw WHERE code <> 'USD' GROUP BY 1, 2"""

@@ -49,7 +49,7 @@ def invoice_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restored_folder(archive: Landing) -> str:
     """A scratch folder that holds the archive's CSV files."""
-    folder = scratch_folder(archive.files.sparkSession, "landing")
+    folder = scratch_folder(archive.files.sparkSession, "landing").location
     restore_folder(archive, folder)
     return folder
 

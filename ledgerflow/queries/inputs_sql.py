@@ -16,6 +16,10 @@ def strip(text: str) -> str:
     return rf"regexp_replace({text}, '^[\t-\r\x{{85}}\pZ]+|[\t-\r\x{{85}}\pZ]+$', '', 'g')"
 
 
+def ascii_upper(text: str) -> str:
+    return f"translate({text}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+
+
 def matches(text: str, pattern: str) -> str:
     return f"coalesce(regexp_full_match({strip(text)}, '{pattern}'), false)"
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from ledgerflow.ingest import free_dates, intake, profiles, redeliveries
 from ledgerflow.ingest.inference import column_roles, infer_layouts
 from ledgerflow.ingest.intake import take_in
+from ledgerflow.ingest.loading import Feeds
 from ledgerflow.ingest.rules import plain_shape
 from ledgerflow.ingest.standardize import standardize
 from ledgerflow.jobs import billing
 from ledgerflow.jobs.quarantine import quarantine_lines
-from ledgerflow.plans.ledger import Ledger
 from ledgerflow.queries.inputs import output_folder, restored_folder
 from ledgerflow.schema import CLIENTS, INVOICES
 from ledgerflow.sources.landing import read_archive, read_folder
@@ -57,29 +57,29 @@ def billing_rerun(
 
     first = finished_run(1)
     restore_folder(archive.where(~is_early), folder)
-    billing.write_tables(billing.curate(spark, folder, output_dir), output_dir)
+    billing.write_tables(billing.load_folder(spark, folder, output_dir).ledger(), output_dir)
     return first.unionByName(finished_run(2))
 
 
 def client_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and write the client table from all client files."""
     output_dir = output_folder(spark, output_dir)
-    ledger = _curate(spark, data_dir, output_dir, CLIENTS)
-    return billing.CLIENT_TABLE.publish(ledger.clients, output_dir)
+    feeds = _load(spark, data_dir, output_dir, CLIENTS)
+    return billing.CLIENT_TABLE.publish(feeds.clients(), output_dir)
 
 
 def invoice_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and write the invoice table from all invoice files."""
     output_dir = output_folder(spark, output_dir)
-    ledger = _curate(spark, data_dir, output_dir, INVOICES)
-    return billing.INVOICE_TABLE.publish(ledger.invoices, output_dir)
+    feeds = _load(spark, data_dir, output_dir, INVOICES)
+    return billing.INVOICE_TABLE.publish(feeds.invoices(), output_dir)
 
 
 def landing_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and write the invoices with their clients' names, from the files of both feeds."""
     output_dir = output_folder(spark, output_dir)
-    ledger = _curate(spark, data_dir, output_dir, CLIENTS, INVOICES)
-    return billing.MODEL_TABLE.publish(ledger.model(), output_dir)
+    feeds = _load(spark, data_dir, output_dir, CLIENTS, INVOICES)
+    return billing.MODEL_TABLE.publish(feeds.ledger().model(), output_dir)
 
 
 def load_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -141,6 +141,12 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.layout_drift(taken, infer_layouts(taken))
 
 
+def file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each feed file kept and lost, and the standard columns not found in it."""
+    taken = take_in(read_archive(spark, data_dir))
+    return profiles.file_scorecard(taken, infer_layouts(taken))
+
+
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date spellings of each file, and how many dates could have day and month swapped."""
     landing = read_archive(spark, data_dir)
@@ -157,6 +163,6 @@ def near_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return redeliveries.near_duplicate_files(read_archive(spark, data_dir).lines)
 
 
-def _curate(spark: SparkSession, data_dir: str, output_dir: str, *feeds: str) -> Ledger:
+def _load(spark: SparkSession, data_dir: str, output_dir: str, *feeds: str) -> Feeds:
     archive = read_archive(spark, data_dir).of_feeds(*feeds)
-    return billing.curate(spark, restored_folder(archive), output_dir)
+    return billing.load_folder(spark, restored_folder(archive), output_dir)

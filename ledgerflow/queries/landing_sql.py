@@ -18,6 +18,9 @@ from ledgerflow.queries.inputs_sql import (
 )
 from ledgerflow.queries.reports_sql import REPORT_TABLES
 
+_STANDARD = f"""CASE feed WHEN 'clients' THEN 'client_id, {CLIENT_FIELDS}'
+    ELSE 'invoice_id, {INVOICE_FIELDS}' END"""
+
 _LOADING = r"""
 filled AS (SELECT * FROM landing_lines WHERE regexp_matches(line, '[^ \t]')),
 routed AS (
@@ -85,8 +88,7 @@ walk(file_path, column_no, names, kept, fired, n_tested) AS (
 roles AS MATERIALIZED (
     SELECT file_path, column_no, headers[column_no] AS header, fired, n_tested,
         n_tested - len(kept) AS n_dropped,
-        CASE WHEN list_contains(string_split(CASE feed WHEN 'clients' THEN 'client_id, {CLIENT_FIELDS}'
-                ELSE 'invoice_id, {INVOICE_FIELDS}' END, ', '), names[column_no])
+        CASE WHEN list_contains(string_split({_STANDARD}, ', '), names[column_no])
             AND row_number() OVER (PARTITION BY file_path, names[column_no]
                 ORDER BY names[column_no] <> headers[column_no], column_no) = 1
             THEN names[column_no] END AS column_role
@@ -181,6 +183,18 @@ FROM files JOIN listed USING (file_path) JOIN (
     FROM roles GROUP BY file_path) USING (file_path)
 GROUP BY 1, 2"""
 
+FILE_SCORECARD = f"""{WITH_LANDING}
+SELECT file_path, feed, file_state, n_kept, n_too_long, n_screened_out,
+    CASE WHEN file_state = 'read' THEN coalesce(array_to_string([
+        wanted FOR wanted IN string_split({_STANDARD}, ', ') IF NOT list_contains(found, wanted)
+    ], ', '), '') END AS missing_columns
+FROM (
+    SELECT file_path, feed, file_state, count(*) FILTER (excess <= 0 AND reason IS NULL) AS n_kept,
+        count(*) FILTER (excess > 0) AS n_too_long, count(reason) AS n_screened_out
+    FROM routed LEFT JOIN data_lines USING (file_path, feed)
+    LEFT JOIN screened_out USING (file_path, line_no) WHERE feed IS NOT NULL GROUP BY ALL)
+LEFT JOIN (SELECT file_path, list(column_role) AS found FROM roles GROUP BY 1) USING (file_path)"""
+
 DATE_FORMAT_CENSUS = f"""{WITH_LANDING}
 SELECT file_path, coalesce(t.form_no, -1) AS form_no, count(*) AS n_values,
     count(*) FILTER (t.form_no IN (1, 2, 8) AND day(day) <= 12 AND day(day) <> month(day))

@@ -25,6 +25,11 @@ def source_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.source_contribution(read_table(spark, data_dir, "invoice_records"))
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each month's invoices arrived."""
+    return audits.delivery_lag(read_table(spark, data_dir, "invoice_records"))
+
+
 def unmatched_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoiced money that no report includes because it reaches no named client."""
     return audits.unmatched_invoices(read_ledger(spark, data_dir))

@@ -5,9 +5,12 @@ from ledgerflow.queries.inputs_sql import (
     IN_PERIOD,
     INVOICE_FIELDS,
     LEDGER,
+    YEAR_MONTH,
+    ascii_upper,
     firsts,
     strip,
     total,
+    utc_day,
 )
 
 _STAGES = {
@@ -54,6 +57,17 @@ SELECT source_file, n_records, n_first,
     count(*) FILTER (text <> kept_value) AS n_overruled
 FROM files LEFT JOIN delivered USING (source_file) GROUP BY ALL"""
 
+DELIVERY_LAG = f"""
+SELECT {YEAR_MONTH} AS year_month, count(*) AS n_invoices,
+    count(*) FILTER (received - start_date <= 7) / n_invoices AS within_7_days,
+    count(*) FILTER (received - start_date <= 30) / n_invoices AS within_30_days,
+    count(*) FILTER (received - start_date <= 90) / n_invoices AS within_90_days,
+    max(received - start_date)::INT AS longest_lag
+FROM (
+    SELECT {firsts("start_date")}, {utc_day("min(received_at)")} AS received
+    FROM invoice_records GROUP BY invoice_id)
+WHERE start_date IS NOT NULL GROUP BY 1"""
+
 UNMATCHED_INVOICES = f"""WITH {LEDGER}
 SELECT client_id,
     CASE WHEN client_id IS NULL THEN 'no_client_id'
@@ -61,8 +75,7 @@ SELECT client_id,
         ELSE 'unknown_client' END AS reason,
     n_invoices, total, (
         SELECT c.client_id FROM clients c WHERE client_name IS NOT NULL
-            AND c.client_id = translate({strip("m.client_id")},
-                'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')) AS repair_id
+            AND c.client_id = {ascii_upper(strip("m.client_id"))}) AS repair_id
 FROM (
     SELECT client_id, count(*) AS n_invoices, {total()} AS total
     FROM model WHERE client_name IS NULL GROUP BY client_id) m"""

@@ -109,6 +109,16 @@ def savings_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.savings_breakdown(read_ledger(spark, data_dir))
 
 
+def reprice_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines behind the savings report: each invoice's new shipment type and price."""
+    return pricing.reprice(merged_invoices(spark, data_dir).drop("subtotal", "tax"))
+
+
+def compare_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What re-routing saves a client that has the discounts already."""
+    return pricing.savings(read_ledger(spark, data_dir), baseline=DISCOUNTED)
+
+
 def price_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's spend under every scenario in `rate_scenarios`."""
     rules = read_table(spark, data_dir, "rate_scenarios")

@@ -153,6 +153,18 @@ SELECT *, ground_savings + freight_savings + two_day_savings + reroute_savings A
     reroute_savings::DOUBLE / nullif(savings, 0)::DOUBLE AS reroute_share
 FROM parts"""
 
+REPRICE_INVOICES = f"""{_WITH}
+SELECT * EXCLUDE (subtotal, tax),
+    CASE shipment_type WHEN 'EXPRESS' THEN 'GROUND' ELSE shipment_type END AS routed_type,
+    ({WIDE_TOTAL} * {OFFER_RATE})::DECIMAL(38, 3) AS discounted_total
+FROM invoices"""
+
+COMPARE_SCENARIOS = f"""{_WITH}
+SELECT client_id, client_name, discounted AS old_total, offered AS discounted_total,
+    discounted - offered AS savings,
+    savings::DOUBLE / nullif(discounted, 0)::DOUBLE * 100 AS percent_savings
+FROM spend"""
+
 PRICE_SCENARIOS = f"""{_WITH}
 SELECT i.scenario, client_id, {total()} AS old_total,
     {total(f"{WIDE_TOTAL} * coalesce(price.rate, 1.00)", 4)} AS new_total,

@@ -79,7 +79,7 @@ def _new_job(kind: type[Job], spark: SparkSession, output_dir: str | None) -> Jo
     folder = f"{output_folder(spark, output_dir)}/Streams/{kind.__name__}"
     if Folder(spark, folder).names():
         raise FileExistsError(f"{folder} holds an earlier backfill, which would be counted twice")
-    return kind(spark, scratch_folder(spark, "inbox"), folder)
+    return kind(spark, scratch_folder(spark, "inbox").location, folder)
 
 
 def _backfill(

@@ -1,13 +1,16 @@
-"""A Spark session with the settings that suit these jobs.
+"""A Spark session with the settings that suit these jobs, and helpers for working in it.
 
-No result depends on them, so the library also runs in a session that it did not build.
+No result depends on the settings, so the library also runs in a session that it did not build.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,11 +19,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A long-running stream checkpoints in every batch; let Spark drop what it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Stream state grows with the number of invoices, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One batch of a stream generates more classes than the default of 100, and the next reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
@@ -39,13 +37,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def unless_configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a tuning setting another default for the length of a block."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Give tuning settings other defaults for the length of a block."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions together, so that small ones do not leave the cluster idle.
+
+    They run in the caller's job group. If one fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

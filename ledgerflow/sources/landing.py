@@ -57,7 +57,9 @@ def read_archive(spark: SparkSession, data_dir: str) -> Landing:
     return Landing(read_table(spark, data_dir, "landing_files"), lines)
 
 
-def read_folder(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> Landing:
+def read_folder(
+    spark: SparkSession, folder: str, only: Sequence[str] | None = None, scratch: str | None = None
+) -> Landing:
     """List a folder and read the lines of its feed files, or of those named in `only`.
 
     All files are read in one splittable scan, whatever their headers. The lines are staged, so
@@ -86,23 +88,23 @@ def read_folder(spark: SparkSession, folder: str, only: Sequence[str] | None = N
     )
     # Spark counts each file as 4 MB when it plans tasks. Among thousands of small files that leaves
     # most tasks nearly empty and all the work of a large file to a few.
-    with unless_configured(spark, "spark.sql.files.openCostInBytes", "64k"):
-        scanned = stage(scanned)
+    with unless_configured(spark, {"spark.sql.files.openCostInBytes": "4k"}):
+        scanned = stage(scanned, scratch)
     splits = Lookup.of(_number_splits(scanned, root), "uri", "split")
     line_no = (F.col("row_id") + F.col("id_to_line_no")).alias("line_no")
-    lines = splits.select("file_path", "id_to_line_no").join(scanned)
+    numbering = splits.select("file_path", "id_to_line_no")
+    lines = numbering.join(scanned).select("file_path", line_no, "line")
+    if not numbering.fits_broadcast:
+        lines = stage(lines, scratch)
     arrivals = splits.rows.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
-    return Landing(
-        files.join(arrivals, "file_path", "left"), lines.select("file_path", line_no, "line")
-    )
+    return Landing(files.join(arrivals, "file_path", "left"), lines)
 
 
 def delivered_name(uri: Column, root: str) -> Column:
     """The path below `root` of the file that the file or piece at `uri` belongs to."""
     name = _decode(_below(uri, root))
-    return F.when(name.rlike(PIECE_NAME), _decode(F.regexp_extract(name, PIECE_NAME, 1))).otherwise(
-        name
-    )
+    whole_name = _decode(F.regexp_extract(name, PIECE_NAME, 1))
+    return F.when(name.rlike(PIECE_NAME), whole_name).otherwise(name)
 
 
 def piece_number(uri: Column) -> Column:

@@ -42,7 +42,7 @@ def restore_folder(archive: Landing, folder: str, lines_per_piece: int = LINES_P
     is_awkward = path.rlike(_AWKWARD_PATH) | path.rlike(PIECE_NAME)
     first_name = F.when(is_awkward, F.concat(piece_stem, F.lit("0"))).otherwise(path)
     names = archive.files.select(path, first_name.alias("first"), piece_stem.alias("stem"))
-    files = Lookup.of(names, "file_path")
+    files = Lookup.of_stored(names, "file_path")
 
     # Each file also gets one row without a line, so that an empty file is created too.
     rows = files.join(archive.lines).unionByName(files.rows, allowMissingColumns=True)

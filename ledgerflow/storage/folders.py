@@ -38,18 +38,30 @@ class Folder:
         self._system.mkdirs(self._path)
 
     def names(self) -> list[str]:
-        """The entries of the folder; none if it does not exist."""
+        """The entries of the folder that are not hidden; none if it does not exist."""
         if not self._system.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return [name for name in names if not name.startswith((".", "_"))]
 
     def touch(self, name: str) -> None:
         """Create an empty file, which appears all at once on every file system."""
         self._system.createNewFile(self._new_path(self._path, name))
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+
+class OwnFolder(Folder):
+    """A new folder that this run creates, and that goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self._system.exists(self._path):
             raise FileExistsError(self.location)
         self.create()
         self._system.deleteOnExit(self._path)
+
+    def __enter__(self) -> str:
+        return self.location
+
+    def __exit__(self, *error: object) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

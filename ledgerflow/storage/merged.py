@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.operators.merge import merge_traced, origin, with_origins
 from ledgerflow.schema import ddl
@@ -43,26 +44,28 @@ class MergedTable:
     ) -> DataFrame:
         """The rows to commit as `version`: one for each key in `records`.
 
-        `before` is a struct of the fields as they were stored, or null for a new key. Each of
-        `tallies` fills an extra column from an aggregate over the key's new records and the
-        aggregate function that combines this with the stored figure.
+        Each of `tallies` fills an extra column from an aggregate over the key's new records and the
+        aggregate function that combines this with the stored figure. `before` is a struct of the
+        fields and tallies as they were stored, or null for a new key.
         """
         own = (aggregate.alias(name) for name, (aggregate, _) in tallies.items())
         batch = merge_traced(with_origins(records, self.fields, order), self.key, self.fields, *own)
+        before = F.struct(*self.fields, *tallies)
         if self.table.latest(before=version) is None:
-            return batch.withColumn("before", F.when(F.lit(False), F.struct(*self.fields)))
+            return batch.withColumn("before", F.when(F.lit(False), before))
 
         batch = checkpoint(batch)
-        stored = self.table.read(before=version, only=Lookup.of(batch.select(self.key), self.key))
-        stored = stored.select(*batch.columns, F.struct(*self.fields).alias("before"))
+        stored = self.table.read(before=version, only=Lookup.of_stored(batch.select(self.key), self.key))
         return merge_traced(
-            stored.unionByName(batch, allowMissingColumns=True),
+            union_all([stored.select(*batch.columns, before.alias("before")), batch]),
             self.key,
             self.fields,
             *(combine(name).alias(name) for name, (_, combine) in tallies.items()),
             F.first("before", ignorenulls=True).alias("before"),
         )
 
-    def is_changed(self) -> Column:
-        """Whether a row of `merge` is new or differs in a field from what was stored."""
-        return ~F.col("before").eqNullSafe(F.struct(*self.fields))
+    def is_changed(self, *tallies: str) -> Column:
+        """Whether a row of `merge` is new, or differs from `before` in a field or in those tallies."""
+        compared = [*self.fields, *tallies]
+        stored = F.struct(*(f"before.{name}" for name in compared))
+        return F.isnull("before") | (stored != F.struct(*compared))

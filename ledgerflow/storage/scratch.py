@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ledgerflow.storage.folders import Folder
+from ledgerflow.storage.folders import OwnFolder, literal_path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,11 +30,9 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ledgerflow/{purpose}-{uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    path = unused_path(spark, purpose)
-    Folder(spark, path).create_for_this_run()
-    return path
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new, empty folder. It lasts until the application ends, or until its `with` block does."""
+    return OwnFolder(spark, unused_path(spark, purpose))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -51,9 +49,9 @@ def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFram
     return rows, rows.agg(aggregate).collect()[0][0]
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for large tables whose readers each want few columns."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
+    path = f"{scratch or scratch_folder(spark, 'stage').location}/{uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))

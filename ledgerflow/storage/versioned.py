@@ -1,8 +1,8 @@
 """A Parquet table that takes numbered batches of changes, each exactly once.
 
-    <path>/changes/<version>/     the rows that a version added or replaced
-    <path>/snapshot/<version>/    now and then, the whole table as of that version
-    <path>/commits/               one empty file for each of those folders that is complete
+    <path>/<version>-0/         the rows that a version added or replaced
+    <path>/<version>-<level>/   several folders of the level below, combined to keep reads short
+    <path>/commits/             one empty file for each of those folders that is complete
 
 A batch writes only its own rows. Nothing committed is changed or removed, so a reader never sees
 half a batch, and a batch that is repeated after a crash can still read the table as it was before.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,15 @@ from ledgerflow.operators.joins import Lookup, join_on
 from ledgerflow.storage.folders import Folder, literal_path
 
 
+class _Part(NamedTuple):
+    version: int
+    level: int = 0
+
+    @property
+    def name(self) -> str:
+        return f"{self.version}-{self.level}"
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A version's rows replace all earlier rows with their `keys`. Without keys they are appended."""
@@ -30,75 +40,82 @@ class VersionedTable:
     path: str
     schema: str
     keys: Sequence[str] = ()
-    snapshot_every: int = 16
+    combine_every: int = 8
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest committed version, or the highest below `before`; None if there is none."""
-        return max(self._committed(before)["changes"], default=None)
+        return max((part.version for part in self._committed(before)), default=None)
+
+    def has(self, version: int) -> bool:
+        return _Part(version) in self._committed()
 
     def commit(self, version: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as a version unless it is there already, and return them as stored.
 
         Columns outside the table's schema are kept with the version, but `read` leaves them out.
         """
-        committed = self._committed()
-        if version not in committed["changes"]:
-            if any(version < later for later in committed["changes"]):
+        if not self.has(version):
+            if version < (self.latest() or 0):
                 raise ValueError(f"{self.path} has versions after {version}")
-            self._write("changes", version, rows)
-            if len(self._layers()[1]) >= self.snapshot_every:
-                self._write("snapshot", version, self.read())
-        return self.changes(version, rows.schema)
+            self._write(_Part(version), rows)
+            self._combine()
+        return self._read(_Part(version), rows.schema)
 
-    def changes(self, version: int, schema: StructType | None = None) -> DataFrame:
+    def changes(self, version: int) -> DataFrame:
         """The rows of one committed version."""
-        return self._read("changes", version, schema)
+        return self._read(_Part(version))
 
     def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
         """The current rows, or those before a version.
 
         `only` limits them to some keys. That is applied to the scans, so that looking up a small
-        batch shuffles no more than the rows that it finds.
+        batch shuffles no more than the rows that it finds. Limiting them by another column
+        therefore also finds rows that have since been replaced by ones that do not match.
         """
-
-        def layer(kind: str, version: int) -> DataFrame:
-            rows = self._read(kind, version)
-            return only.join(rows, "semi", null_safe=True) if only else rows
-
-        snapshot, versions = self._layers(before)
-        nothing = empty_table(self.spark, self.schema)
-        older = nothing if snapshot is None else layer("snapshot", snapshot)
-        if not versions:
-            return older
-        newer = union_all(layer("changes", v).withColumn("_version", F.lit(v)) for v in versions)
-        if self.keys:
-            older = join_on(older, newer.select(*self.keys), self.keys, "anti", null_safe=True)
-        if self.keys and len(versions) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        parts = [self._read(part) for part in self._current(before)]
+        if not parts:
+            return empty_table(self.spark, self.schema)
+        return self._newest([only.restrict(rows) for rows in parts] if only else parts)
+
+    def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """Each key's rows from the last of the parts that has it."""
+        if not self.keys or len(parts) == 1:
+            return union_all(parts)
+        oldest, *later = parts
+        newer = union_all(rows.withColumn("_part", F.lit(n)) for n, rows in enumerate(later))
+        # The oldest part is by far the largest, and an anti join can leave it unshuffled.
+        unchanged = join_on(oldest, newer.select(*self.keys), self.keys, "anti", null_safe=True)
+        if len(later) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
             newer = newer.withColumn("_age", age).where(F.col("_age") == 1)
-        return older.unionByName(newer.select(*older.columns))
-
-    def _layers(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        """The last snapshot and the versions since."""
-        committed = self._committed(before)
-        snapshot = max(committed["snapshot"], default=None)
-        return snapshot, [v for v in committed["changes"] if snapshot is None or v > snapshot]
-
-    def _committed(self, before: int | None = None) -> dict[str, list[int]]:
-        committed = {"changes": [], "snapshot": []}
-        for name in self._commits().names():
-            kind, _, version = name.partition("-")
-            if kind in committed and (before is None or int(version) < before):
-                committed[kind].append(int(version))
-        return committed
+        return unchanged.unionByName(newer.select(*oldest.columns))
+
+    def _combine(self) -> None:
+        """Combine parts of equal level, so that a row is rewritten only a logarithmic number of times."""
+        while True:
+            last = self._current()[-self.combine_every :]
+            version, level = last[-1]
+            if [part.level for part in last] != [level] * self.combine_every:
+                return
+            self._write(_Part(version, level + 1), self._newest([self._read(part) for part in last]))
+
+    def _current(self, before: int | None = None) -> list[_Part]:
+        """The parts that no combined part has replaced, oldest first."""
+        current: list[_Part] = []
+        for part in self._committed(before):
+            current = [*(earlier for earlier in current if earlier.level >= part.level), part]
+        return current
+
+    def _committed(self, before: int | None = None) -> list[_Part]:
+        parts = (_Part(*map(int, name.split("-"))) for name in self._commits().names())
+        return sorted(part for part in parts if before is None or part.version < before)
 
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/commits")
 
-    def _read(self, kind: str, version: int, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema or self.schema)
-        return reader.parquet(literal_path(f"{self.path}/{kind}/{version}"))
+    def _read(self, part: _Part, schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.schema(schema or self.schema).parquet(literal_path(f"{self.path}/{part.name}"))
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.path}/{kind}/{version}", mode="overwrite")
-        self._commits().touch(f"{kind}-{version}")
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self.path}/{part.name}", mode="overwrite")
+        self._commits().touch(part.name)

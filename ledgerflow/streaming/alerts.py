@@ -84,7 +84,7 @@ class SavingsAlerts(StreamJob):
         firsts = keep_first_row(records, "invoice_id", F.struct("received_at", "record_id"))
         firsts, open_day = checkpoint_and_measure(firsts, F.unix_date(utc_day(F.max("received_at"))))
         if previous is not None:
-            ids = Lookup.of(firsts.select("invoice_id"), "invoice_id")
+            ids = Lookup.of_stored(firsts.select("invoice_id"), "invoice_id")
             counted = self._invoices.read(before=version, only=ids).where("is_settled")
             firsts = firsts.join(counted, "invoice_id", "anti")
         is_settled = F.lit(closing) | (F.unix_date(utc_day("received_at")) < open_day)

@@ -8,12 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.session import unless_configured
 from ledgerflow.sources.tables import SCHEMAS
 from ledgerflow.storage.folders import Folder, literal_path
 from ledgerflow.storage.versioned import VersionedTable
 
 FILES_PER_BATCH = 10_000
 
+# Stream state grows with the number of invoices, so it does not belong on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that reads what arrives in `inbox` and keeps its checkpoint and tables in `folder`.
@@ -45,17 +54,25 @@ class StreamJob(ABC):
         """Start or resume with a trigger such as `processingTime="1 minute"`."""
         writer = self.source().writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with unless_configured(self.spark, _STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def watch(self, folder: str, file_format: str, schema: str) -> DataFrame:
+        """The rows of the files that arrive in a folder, oldest file first."""
+        Folder(self.spark, folder).create()
+        # By default Spark passes over a file that is moved in with a time stamp of over a week ago.
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
+        )
+        return reader.load(literal_path(folder), file_format, schema)
+
     def records(self, table: str) -> DataFrame:
-        """The rows of the Parquet files that arrive in `<inbox>/<table>`, oldest file first."""
-        Folder(self.spark, f"{self.inbox}/{table}").create()
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.schema(SCHEMAS[table]).parquet(literal_path(f"{self.inbox}/{table}"))
+        """The records that arrive as Parquet files in `<inbox>/<table>`."""
+        return self.watch(f"{self.inbox}/{table}", "parquet", SCHEMAS[table])
 
     def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)

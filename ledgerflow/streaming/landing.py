@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.ingest.inference import infer_layouts
-from ledgerflow.ingest.intake import report_intake, take_in
-from ledgerflow.ingest.standardize import source_order, standardize
-from ledgerflow.jobs.concurrency import side_by_side
+from ledgerflow.ingest.loading import Feeds
+from ledgerflow.ingest.standardize import source_order
 from ledgerflow.schema import INVOICE_COLUMNS, INVOICE_FIELDS, INVOICES
 from ledgerflow.sources.landing import delivered_name, feed_of, piece_number, read_folder
-from ledgerflow.storage.folders import Folder, literal_path
+from ledgerflow.storage.folders import Folder
 from ledgerflow.storage.merged import MergedTable
+from ledgerflow.storage.scratch import scratch_folder
 from ledgerflow.streaming.base import StreamJob
 
 
@@ -23,7 +22,8 @@ class LandingInvoices(StreamJob):
 
     The stream carries only the names of new files, since a file's columns must be judged on the
     whole file. A file has to appear whole, and the start of a file in pieces has to appear last.
-    What each batch skipped is reported in `<folder>/intake/<batch>`.
+    What each batch skipped is reported in `<folder>/intake/<batch>`, except for files of zero
+    bytes, which Spark does not announce.
     """
 
     @cached_property
@@ -38,11 +38,8 @@ class LandingInvoices(StreamJob):
         )
 
     def source(self) -> DataFrame:
-        reader = self.spark.readStream.format("binaryFile").options(
-            recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch
-        )
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        files = reader.schema(schema).load(literal_path(self.inbox))
+        files = self.watch(self.inbox, "binaryFile", schema)
         uri = F.col("_metadata.file_path")
         name = delivered_name(uri, Folder(self.spark, self.inbox).uri)
         return files.where((piece_number(uri) == 0) & (feed_of(name) == INVOICES)).select(name)
@@ -52,18 +49,13 @@ class LandingInvoices(StreamJob):
         names = [name for (name,) in batch.collect()]
         if not names:
             return
-        landing = read_folder(self.spark, self.inbox, only=names)
-        intake = take_in(landing)
-        layouts, _ = side_by_side(
-            self.spark,
-            partial(infer_layouts, intake),
-            partial(report_intake, intake, f"{self.folder}/intake/{batch_id}"),
-        )
-        rows = standardize(landing, layouts, INVOICES)
         # A file is in exactly one batch, so the batches' file counts add up.
         n_files = (F.count_distinct("file_path"), F.sum)
-        merged = self._invoices.merge(batch_id, rows, source_order(), n_files=n_files)
-        self._invoices.table.commit(batch_id, merged.drop("before"))
+        with scratch_folder(self.spark, "batch") as scratch:
+            landing = read_folder(self.spark, self.inbox, names, scratch)
+            rows = Feeds.load(landing, f"{self.folder}/intake/{batch_id}").rows(INVOICES)
+            merged = self._invoices.merge(batch_id, rows, source_order(), n_files=n_files)
+            self._invoices.table.commit(batch_id, merged.drop("before"))
 
     def result(self) -> DataFrame:
         return self._invoices.table.read().select(*INVOICE_COLUMNS, "n_files")

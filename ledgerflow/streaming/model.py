@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.joins import Lookup
-from ledgerflow.operators.merge import keep_first_row
 from ledgerflow.schema import MODEL_COLUMNS
 from ledgerflow.storage.merged import MergedTable
+from ledgerflow.storage.scratch import checkpoint
 from ledgerflow.streaming.base import StreamJob
 
 _INVOICE_FIELDS = ("client_id", "start_date", "total", "shipment_type")
@@ -50,26 +50,19 @@ class BillingModel(StreamJob):
         touched = self._clients.merge(batch_id, records, first_received=first_received)
         touched = self._clients.table.commit(batch_id, touched)
 
-        records = batch.where(~F.col("is_client"))
-        arrived = self._model.merge(batch_id, records, first_received=first_received).drop("before")
-        if self._model.table.latest(before=batch_id) is not None:
-            affected = self._of_changed_clients(touched, batch_id).drop(*_FROM_CLIENT)
-            both = arrived.withColumn("age", F.lit(0)).unionByName(affected.withColumn("age", F.lit(1)))
-            arrived = keep_first_row(both, "invoice_id", "age").drop("age")
+        # A record that holds only an id changes no value, but has its invoice written anew.
+        changed = touched.where(self._clients.is_changed("first_received")).select("client_id")
+        affected = self._model.table.read(before=batch_id, only=Lookup.of_stored(changed, "client_id"))
+        records = union_all([batch.where(~F.col("is_client")), affected.select("invoice_id")])
+        invoices = checkpoint(self._model.merge(batch_id, records, first_received=first_received))
 
-        clients = self._clients.table.read(before=batch_id + 1).select(
+        needed = Lookup.of(invoices.select("client_id").distinct(), "client_id")
+        clients = self._clients.table.read(before=batch_id + 1, only=needed).select(
             "client_id", "client_name", F.col("first_received").alias("client_received")
         )
-        named = Lookup.of(clients, "client_id").join(arrived, "left")
+        named = Lookup.of(clients, "client_id").join(invoices, "left")
         named = named.withColumn("waited", F.col("client_received") > F.col("first_received"))
-        self._model.table.commit(batch_id, named.drop("client_received"))
+        self._model.table.commit(batch_id, named.drop("before", "client_received"))
 
     def result(self) -> DataFrame:
         return self._model.table.read().select(*MODEL_COLUMNS, "waited")
-
-    def _of_changed_clients(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        """The stored invoices of those touched clients that are new or differ from before."""
-        shown = ("client_id", "client_name", "first_received")
-        changed = touched.select(*shown).subtract(self._clients.table.read(before=batch_id).select(*shown))
-        changed = Lookup.of(changed.select("client_id"), "client_id")
-        return changed.join(self._model.table.read(before=batch_id), "semi")

@@ -38,7 +38,7 @@ GOOD = {
     "currency": ["USD", "USD", "USD", "usd"],
 }
 BAD = ["", "NA", " NA", "#N/A N/A", "x", "c00001", "$5", "1,234.50", "2/29/2023", "Zoë Vale", "ground", "#"]
-PADDING = [""] * 9 + [" ", "\t", "\xa0", "　"]
+PADDING = [""] * 9 + [" ", "\t", "\xa0", "\u3000"]
 
 _FILE_NAMES = [
     "clients_[1] (a+b) 100%.csv",
@@ -139,7 +139,7 @@ def _records(random):
     def gappy(values, every=4):
         return [*values, *[None] * (len(values) // every)]
 
-    clients = [*GOOD["client_id"], *["C00003"] * 8, " C00001", "c00002", "", "\U0001f4e6", "Ａ", None]
+    clients = [*GOOD["client_id"], *["C00003"] * 8, " C00001", "c00002", "", "\U0001f4e6", "\uff21", None]
     edges = [date(2023, 12, 31), date(2024, 1, 1), date(2025, 12, 31), date(2026, 1, 1), date(1970, 1, 1)]
     steps = (0, 0, 1, 7, 8, 30, 31, 61, 89, 90, 365, 500, 600)
     days = edges + [date(2024, 3, 1) + timedelta(days=step) for step in steps]

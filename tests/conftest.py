@@ -11,6 +11,8 @@ pytest.register_assert_rewrite("tests.helpers")
 
 @pytest.fixture(scope="session")
 def spark():
+    # The optimizing compiler costs more than it gains on tables this small.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = build_session(
         {
             "spark.master": "local[4]",

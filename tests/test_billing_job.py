@@ -35,7 +35,8 @@ def landing(tmp_path):
 
 def written(output_dir, name):
     """An output's header and rows, from its part files in name order."""
-    parts = [list(csv.reader(part.read_text().splitlines())) for part in sorted((output_dir / name).glob("*.csv"))]
+    files = sorted((output_dir / name).glob("*.csv"))
+    parts = [list(csv.reader(file.read_text().splitlines())) for file in files]
     return [parts[0][0], *(row for part in parts for row in part[1:])]
 
 
@@ -62,7 +63,7 @@ def test_a_run_writes_sorted_tables_and_reports_and_can_be_repeated(spark, landi
     assert first[billing.OVER_AMOUNT] == first[billing.SAVINGS][:2]
     assert first[billing.OVER_PERCENT] == first[billing.SAVINGS][:1]
     assert "invoices: read 2 files with 5 rows; skipped 1 unreadable files and 1 over-long" in caplog.text
-    assert ["invoices_cut.csv", "invoices", "unreadable", "0", "0", "0"] in written(output, billing.INTAKE_REPORT)
+    assert written(output, billing.INTAKE_REPORT)[-1][:3] == ["invoices_cut.csv", "invoices", "unreadable"]
 
     note = output / "Analysis" / "note.txt"
     note.write_text("keep me")

@@ -25,14 +25,16 @@ def test_distinct_counts_are_close(spark, data_root):
             FROM invoice_records WHERE start_date IS NOT NULL) GROUP BY 1""",
         folder,
     )
-    for row, wanted in zip(rows_of(quality.approx_billed_clients(spark, folder)), rows_of(exact), strict=True):
+    rows = rows_of(quality.approx_billed_clients(spark, folder))
+    for row, wanted in zip(rows, rows_of(exact), strict=True):
         assert row[:2] == wanted[:2]
         assert row[2:] == pytest.approx(wanted[2:], rel=0.03, abs=1)
 
 
 def test_empty_ids_are_counted_and_nulls_are_not(spark):
     records = invoice_records(spark, {"client_id": "", "start_date": "2024-01-01"}, {"client_id": "undated"})
-    assert rows_of(estimates.billed_clients(records)) == [(name, 1, 1, 0) for name in ("2024", "2024-01", "all")]
+    expected = [(period, 1, 1, 0) for period in ("2024", "2024-01", "all")]
+    assert rows_of(estimates.billed_clients(records)) == expected
 
 
 def test_percentiles_are_totals_near_their_rank(spark, data_root):

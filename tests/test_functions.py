@@ -19,7 +19,7 @@ from ledgerflow.functions.dates import (
     parse_date,
     utc_day,
 )
-from ledgerflow.functions.money import parse_amount
+from ledgerflow.functions.money import parse_amount, parse_formatted_amount
 from ledgerflow.functions.text import WHITE_SPACE, matches, strip
 from ledgerflow.ingest.rules import rule_shape
 from tests.helpers import instant, table
@@ -41,7 +41,7 @@ def check(spark, function, cases, data_type="string"):
 
 def test_all_unicode_white_space_is_padding(spark):
     padded = f"{WHITE_SPACE}A12345{WHITE_SPACE}"
-    check(spark, strip, {padded: "A12345", " a b ": "a b", "​x": "​x", "\xe0 ": "\xe0", None: None})
+    check(spark, strip, {padded: "A12345", " a b ": "a b", "\u200bx": "\u200bx", "\xe0 ": "\xe0", None: None})
     cases = {padded: True, "A123456": False, "A12345\nx": False, "A١٢٣٤٥": False, None: False}
     check(spark, lambda text: matches(text, CLIENT_ID), cases)
 
@@ -69,10 +69,18 @@ def test_amounts(spark, any_sql_mode):
         "1e-999999999": "0",
         "9999999999999999.994": "9999999999999999.99",
     }
-    others = ["9999999999999999.995", "1e999999999", "$5", "1,234.50", "(1)", "1d", "NaN", "inf", ".", "", None]
+    others = ["9999999999999999.995", "1e999999999", "$5", "1,234.50", "(1)"]
+    others += ["1d", "NaN", "inf", ".", "", None]
     check(spark, parse_amount, {text: Decimal(n) for text, n in numbers.items()} | dict.fromkeys(others))
 
 
+def test_formatted_amounts(spark):
+    numbers = {"$-3.50": "-3.5", " ($1,234.50)": "-1234.5", "1,234": "1234"}
+    numbers |= {"1.234,5": "1234.5", "7,17": "7.17"}
+    others = dict.fromkeys(["12,34,56", "1234,567", "(-1)", "tbc"])
+    check(spark, parse_formatted_amount, {text: Decimal(n) for text, n in numbers.items()} | others)
+
+
 def test_dates(spark, any_sql_mode):
     dates = {
         "2024-01-01T23:30:00-05:00": (date(2024, 1, 2), 0),
@@ -129,7 +137,8 @@ def test_utc_day_ignores_the_session_time_zone(spark):
 def test_splitting_undoes_a_standard_csv_writer(spark):
     random, expected = Random(1), {}
     for _ in range(400):
-        fields = ["".join(random.choices('a ,"\\é', k=random.randint(0, 4))) for _ in range(random.randint(2, 5))]
+        lengths = random.choices(range(5), k=random.randint(2, 5))
+        fields = ["".join(random.choices('a ,"\\é', k=length)) for length in lengths]
         text = io.StringIO()
         quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(text, lineterminator="", quoting=quoting).writerow(fields)

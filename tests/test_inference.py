@@ -78,7 +78,8 @@ def test_a_column_is_judged_on_the_rows_that_reach_it(found):
 
 
 def test_each_column_can_depend_on_the_one_before(found):
-    counts = [(column.fired, column.n_tested, column.n_dropped) for column in found.columns["clients_cascade.csv"]]
+    columns = found.columns["clients_cascade.csv"]
+    counts = [(column.fired, column.n_tested, column.n_dropped) for column in columns]
     assert counts == [("client_name", n, dropped) for n, dropped in [(29, 4), (25, 3), (22, 3), (19, 3)]]
 
 

@@ -111,7 +111,8 @@ def test_churned_clients_get_the_higher_risk(ledger, past_only):
 
 def test_column_roles_are_learned_without_the_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    intake, labels = take_in(read_archive(spark, folder), plain_shape), read_table(spark, folder, "column_labels")
+    intake = take_in(read_archive(spark, folder), plain_shape)
+    labels = read_table(spark, folder, "column_labels")
     scored = learn_column_roles(intake, labels)
     rows = rows_of(scored.rows)
     held_out = sorted({row[0] for row in rows})[3::4]

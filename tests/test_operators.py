@@ -46,7 +46,12 @@ def test_merging_in_parts_equals_merging_at_once(skewed):
 
 @pytest.mark.parametrize("by", [["key"], []])
 def test_running_equals_a_plain_window(skewed, as_if_large, by):
-    measures = {"n": position(), "sum": RunningSum("value"), "all": GroupSum("value"), "last": Previous("value")}
+    measures = {
+        "position": position(),
+        "so_far": RunningSum("value"),
+        "whole": GroupSum("value"),
+        "previous": Previous("value"),
+    }
     window = Window.partitionBy(*by).orderBy(F.desc("id"))
     expected = skewed.select(
         "*",
@@ -58,7 +63,9 @@ def test_running_equals_a_plain_window(skewed, as_if_large, by):
     assert rows_of(running(skewed, by, [-F.col("id")], **measures)) == rows_of(expected)
 
 
-@pytest.mark.parametrize("how, null_safe", [("inner", True), ("left", False), ("semi", True), ("anti", False)])
+@pytest.mark.parametrize(
+    "how, null_safe", [("inner", True), ("left", False), ("semi", True), ("anti", False)]
+)
 def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how, null_safe):
     other = table(spark, "key string, label int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("z", 5)])
     expected = join_on(skewed, other, ["key"], how, null_safe)

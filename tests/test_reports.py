@@ -17,7 +17,7 @@ def ledger_of(spark, *invoices):
     """A ledger from (client, total, shipment type, date). Clients A to F have a name; N has none."""
     columns = ("client_id", "total", "shipment_type", "start_date")
     records = ({"invoice_id": n, **dict(zip(columns, invoice))} for n, invoice in enumerate(invoices))
-    clients = ({"client_id": name, "client_name": "Same Name", "start_date": "2020-01-01"} for name in "ABCDEF")
+    clients = ({"client_id": key, "client_name": "Same Name", "start_date": "2020-01-01"} for key in "ABCDEF")
     return Ledger.from_records(
         invoice_records(spark, *records), client_records(spark, *clients, {"client_id": "N"})
     )
@@ -84,7 +84,8 @@ def test_the_savings_limits_are_strict(spark):
     )
     savings = pricing.savings(ledger)
     assert rows_of(pricing.over_amount(savings).select("client_id")) == [("B",)]
-    assert rows_of(pricing.over_percent(savings).select("client_id", "percent_savings")) == [("C", 80), ("D", 80)]
+    over_percent = pricing.over_percent(savings).select("client_id", "percent_savings")
+    assert rows_of(over_percent) == [("C", 80), ("D", 80)]
 
 
 def test_monthly_sums_respect_a_period_that_starts_within_a_month(spark):

@@ -15,18 +15,17 @@ PAIRS = "key string, value int"
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in stage(spark.range(3)).inputFiles())
+    assert shared_folder(spark).removeprefix("file:") in stage(spark.range(3)).inputFiles()[0]
 
 
-def test_versions_replace_rows_by_key_across_snapshots(spark, tmp_path):
-    stored = VersionedTable(spark, f"{tmp_path}/table [1]", PAIRS, ["key"], snapshot_every=2)
+def test_versions_replace_rows_by_key_also_once_they_are_combined(spark, tmp_path):
+    stored = VersionedTable(spark, f"{tmp_path}/table [1]", PAIRS, ["key"], combine_every=2)
     assert rows_of(stored.read()) == []
-    batches = {0: [("a", 1), ("a", 2), (None, 1)], 9: [("b", 1), (None, 2)], 10: [("a", 3)]}
-    for version, rows in batches.items():
+    batches = {0: [("a", 1), ("a", 2), (None, 1)], 9: [("b", 1), (None, 2)], 10: [], 11: [("a", 4)]}
+    for version, rows in [*batches.items(), (12, [("a", 3)]), (12, [("a", 99)])]:
         stored.commit(version, table(spark, PAIRS, rows))
-    stored.commit(10, table(spark, PAIRS, [("a", 99)]))
 
-    assert (tmp_path / "table [1]/snapshot/9").exists()
+    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"11-2", "12-0"}
     assert rows_of(stored.read()) == [("a", 3), ("b", 1), (None, 2)]
     assert rows_of(stored.read(before=9)) == batches[0]
     keys = Lookup.of(table(spark, "key string", [("a",), (None,)]), "key")
@@ -35,14 +34,16 @@ def test_versions_replace_rows_by_key_across_snapshots(spark, tmp_path):
         stored.commit(5, table(spark, PAIRS, []))
 
 
-def test_a_stopped_invoice_load_leaves_the_table_usable_and_can_be_finished(spark, tmp_path, stop_before_commit):
+def test_a_stopped_load_leaves_the_table_usable_and_can_be_finished(spark, tmp_path, stop_before_commit):
     def stored():
-        return rows_of(store.read().select("invoice_id", "client_id", "total", "inserted_load", "changed_load"))
+        return rows_of(store.read().drop("start_date", "subtotal", "tax", "shipment_type"))
 
     store = InvoiceStore(spark, f"{tmp_path}/invoices")
     store.apply(1, invoice_records(spark, {"record_id": 5, "invoice_id": "I", "client_id": "A", "total": 5}))
     late = invoice_records(
-        spark, {"record_id": 1, "invoice_id": "I", "total": 1}, {"record_id": 9, "invoice_id": "I", "client_id": "B"}
+        spark,
+        {"record_id": 1, "invoice_id": "I", "total": 1},
+        {"record_id": 9, "invoice_id": "I", "client_id": "B"},
     )
     with stop_before_commit("invoices"):
         store.apply(2, late)

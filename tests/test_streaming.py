@@ -19,8 +19,8 @@ def deliver(job, *records):
     rows.write.parquet(f"{job.inbox}/invoice_records", mode="append")
 
 
-def deliver_clients(job, *records):
-    client_records(job.spark, *records).write.parquet(f"{job.inbox}/client_records", mode="append")
+def deliver_client(job, **record):
+    client_records(job.spark, record).write.parquet(f"{job.inbox}/client_records", mode="append")
 
 
 def stop_and_resume(job, stopped):
@@ -45,7 +45,8 @@ def test_a_late_record_still_counts_in_its_seven_windows(spark, tmp_path, stop_b
     stop_and_resume(job, stop_before_commit("windows"))
     windows = rows_of(job.result().select("window_start", "n_records", "n_late"))
     assert len(windows) == 15
-    assert windows[:2] + windows[7:8] == [(date(2024, 3, 1), 1, 0), (date(2024, 3, 2), 2, 1), (date(2024, 3, 8), 1, 1)]
+    assert windows[:2] == [(date(2024, 3, 1), 1, 0), (date(2024, 3, 2), 2, 1)]
+    assert windows[7] == (date(2024, 3, 8), 1, 1)
 
 
 def test_a_late_invoice_joins_two_spells(spark, tmp_path, stop_before_commit):
@@ -76,10 +77,10 @@ def test_a_late_client_names_and_renames_its_invoices(spark, tmp_path, stop_befo
     deliver(job, {"invoice_id": "I", "client_id": "A", "received_at": "2024-02-01"})
     job.catch_up()
     assert names() == [(None, None)]
-    deliver_clients(job, {"record_id": 5, "client_id": "A", "client_name": "Old", "received_at": "2025-01-01"})
+    deliver_client(job, record_id=5, client_id="A", client_name="Old", received_at="2025-01-01")
     stop_and_resume(job, stop_before_commit("model"))
     assert names() == [("Old", True)]
-    deliver_clients(job, {"record_id": 1, "client_id": "A", "client_name": "New", "received_at": "2024-02-01"})
+    deliver_client(job, record_id=1, client_id="A", client_name="New", received_at="2024-02-01")
     job.catch_up()
     assert names() == [("New", False)]
 
@@ -94,7 +95,8 @@ def test_an_alert_waits_for_the_end_of_the_day_and_is_never_repeated(spark, tmp_
     job.catch_up()
     assert rows_of(job.result()) == []
 
-    deliver(job, charge("2", "B", 1_000_002, "01T09:00", record_id=3), charge("3", "A", -1_000_000, "01T23:00"))
+    deliver(job, charge("2", "B", 1_000_002, "01T09:00", record_id=3))
+    deliver(job, charge("3", "A", -1_000_000, "01T23:00"))
     job.catch_up()
     with stop_before_commit("alerts"):
         job.close_day()

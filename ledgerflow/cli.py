@@ -10,7 +10,7 @@ from pathlib import Path
 
 from ledgerflow.jobs.billing import control_totals, run_billing
 from ledgerflow.jobs.quarantine import quarantine_lines
-from ledgerflow.policy import Policy
+from ledgerflow.policy import STANDARD, Policy
 from ledgerflow.queries.catalog import QUERIES
 from ledgerflow.session import build_session
 from ledgerflow.sources.landing import read_folder
@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(options: Namespace) -> None:
     """turn a landing folder into three tables and six reports"""
-    policy = Policy.from_json(options.policy.read_text()) if options.policy else Policy()
+    policy = Policy.from_json(options.policy.read_text()) if options.policy else STANDARD
     spark = build_session()
     run_billing(spark, options.input_dir, options.output_dir, policy)
     control_totals(spark, options.output_dir, policy.rerouted.scale).show(truncate=False)
@@ -62,8 +62,7 @@ def _archive(options: Namespace) -> None:
 
 def _list(options: Namespace) -> None:
     """list the ready-made queries"""
-    for name, query in QUERIES.items():
-        print(f"{name:30}{query.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:30}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()))
 
 
 def _query(options: Namespace) -> None:

@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import constant
+
 # The exact field values that stand for "no value".
 NULL_MARKERS = (
     "",
@@ -78,7 +80,7 @@ def classify_fields(line: Column, patterns: Mapping[str, str], other: str) -> Co
 
 def cell_value(field: Column) -> Column:
     """The field, or null if it is a null marker."""
-    return F.when(~field.isin(*NULL_MARKERS), field)
+    return F.when(~F.array_contains(constant(NULL_MARKERS, "array<string>"), field), field)
 
 
 def _count(line: Column, character: str) -> Column:

@@ -80,7 +80,7 @@ def take_in(landing: Landing, shape: Callable[[Column, Column], Column] = rule_s
 
     counts = tallies.groupBy("file_path").agg(
         F.sum("n_lines").alias("n_lines"),
-        F.bool_or("is_cut_off").alias("is_cut_off"),
+        F.bool_or("is_damaged").alias("is_damaged"),
         F.min("first").alias("header"),
         F.max_by("shape", F.struct("n_lines", "first.line_no")).alias("common_shape"),
     )
@@ -166,14 +166,14 @@ def _feed_lines(landing: Landing) -> DataFrame:
 
 
 def _tally() -> tuple[Column, Column]:
-    is_cut_off = F.bool_or(has_open_quote(F.col("line")))
-    return F.count("*").alias("n_lines"), is_cut_off.alias("is_cut_off")
+    is_damaged = F.bool_or(has_open_quote(F.col("line")) | ~F.is_valid_utf8("line"))
+    return F.count("*").alias("n_lines"), is_damaged.alias("is_damaged")
 
 
 def _route(files: DataFrame, counts: DataFrame) -> DataFrame:
     state = (
         F.when(F.isnull("feed"), "ignored")
-        .when((F.col("n_lines") == 0) | F.col("is_cut_off"), "unreadable")
+        .when((F.col("n_lines") == 0) | F.col("is_damaged"), "unreadable")
         .otherwise("read")
     )
     files = files.select("file_path", feed_of(F.col("file_path")).alias("feed"))

@@ -20,9 +20,10 @@ from ledgerflow.plans import pricing
 from ledgerflow.plans.growth import monthly_growth
 from ledgerflow.plans.ledger import Ledger
 from ledgerflow.plans.rankings import top_clients
-from ledgerflow.policy import Policy
+from ledgerflow.policy import STANDARD, Policy
 from ledgerflow.session import side_by_side
 from ledgerflow.sources.landing import read_folder
+from ledgerflow.sources.line_breaks import join_quoted_lines
 from ledgerflow.storage.csv_tables import read_csv, write_csv
 from ledgerflow.storage.scratch import checkpoint, stage
 
@@ -71,18 +72,18 @@ REPORTS = (TOP_CLIENTS, GROWTH, TOP_DISCOUNTED, SAVINGS, OVER_PERCENT, OVER_AMOU
 INTAKE_REPORT = "Logs/Intake"
 
 
-def run_billing(
-    spark: SparkSession, input_dir: str, output_dir: str, policy: Policy | None = None
-) -> None:
+def run_billing(spark: SparkSession, input_dir: str, output_dir: str, policy: Policy = STANDARD) -> None:
     """Do the whole job."""
-    policy = policy or Policy()
-    ledger = load_folder(spark, input_dir, output_dir, policy.trim_codes).ledger()
+    ledger = load_folder(spark, input_dir, output_dir, policy).ledger()
     write_reports(write_tables(ledger, output_dir), output_dir, policy)
 
 
-def load_folder(spark: SparkSession, input_dir: str, output_dir: str, trim_codes: bool = False) -> Feeds:
+def load_folder(spark: SparkSession, input_dir: str, output_dir: str, policy: Policy = STANDARD) -> Feeds:
     """Load the folder's feeds, and report the files and lines that were skipped."""
-    return Feeds.load(read_folder(spark, input_dir), f"{output_dir}/{INTAKE_REPORT}", trim_codes)
+    landing = read_folder(spark, input_dir)
+    if policy.quoted_line_breaks:
+        landing = join_quoted_lines(landing)
+    return Feeds.load(landing, f"{output_dir}/{INTAKE_REPORT}", policy.trim_codes)
 
 
 def write_tables(ledger: Ledger, output_dir: str) -> Ledger:

@@ -89,7 +89,11 @@ AMOUNT_LIMIT = Decimal(500_000)
 
 @dataclass(frozen=True)
 class Policy:
-    """Everything that a billing run can be configured with."""
+    """Everything that a billing run can be configured with.
+
+    `trim_codes` stores ids and shipment types without padding. `quoted_line_breaks` lets a quoted
+    field span lines; without it, a line that ends inside quotes marks its file as cut off.
+    """
 
     period: Period = REPORTING_PERIOD
     rates: Mapping[str, Decimal] = field(default_factory=STANDARD_RATES.copy)
@@ -98,6 +102,7 @@ class Policy:
     percent_limit: Decimal = PERCENT_LIMIT
     amount_limit: Decimal = AMOUNT_LIMIT
     trim_codes: bool = False
+    quoted_line_breaks: bool = False
 
     @property
     def discounted(self) -> Pricing:
@@ -116,3 +121,6 @@ class Policy:
         if "rates" in settings:
             settings["rates"] = {name: Decimal(rate) for name, rate in settings["rates"].items()}
         return cls(**settings)
+
+
+STANDARD = Policy()

@@ -88,11 +88,14 @@ def test_the_command_line_takes_a_policy(spark, landing, tmp_path, configure):
         "reroutes": {"2DAY": "GROUND"},
         "top_count": 1,
         "trim_codes": True,
+        "quoted_line_breaks": True,
     }
+    (landing / "invoices_c.csv").write_text('invoice_id,memo,total\nINV-0000007,"two\nlines",7\n')
     (tmp_path / "policy.json").write_text(json.dumps(policy))
     main(["run", str(landing), str(tmp_path), "--policy", str(tmp_path / "policy.json")])
     assert written(tmp_path, billing.OVER_PERCENT.name)[1:] == [
         ["C00001", "Ann OLee", "105.00", "26.2500", "78.7500", "75.0"]
     ]
+    assert ["INV-0000007", "", "", "", "", "7.00", ""] in written(tmp_path, billing.INVOICE_TABLE.name)
     assert [row[2] for row in written(tmp_path, billing.GROWTH.name)[1:]] == ["2024-02"]
     assert [row[0] for row in written(tmp_path, billing.TOP_CLIENTS.name)[1:]] == ["C00002"]

@@ -3,6 +3,7 @@ import gzip
 from ledgerflow.ingest.intake import cells, file_report, route_files, take_in
 from ledgerflow.ingest.rules import plain_shape
 from ledgerflow.sources.landing import read_folder
+from ledgerflow.sources.line_breaks import join_quoted_lines
 from ledgerflow.sources.restore import restore_folder
 from tests.helpers import landing_of, rows_of
 
@@ -20,6 +21,7 @@ def test_files_are_routed_by_name_and_bad_ones_are_set_aside(spark, tmp_path):
         "invoices_broken.csv.gz": b"not gzip",
         "invoices_cut.csv": b'a,b\n1,"cut of',
         "invoices_empty.csv": b"",
+        "invoices_latin.csv": "a\nZoë\n".encode("latin-1"),
     }
     for name, content in contents.items():
         (folder / name).write_bytes(content)
@@ -30,6 +32,7 @@ def test_files_are_routed_by_name_and_bad_ones_are_set_aside(spark, tmp_path):
         ("invoices_broken.csv.gz", "invoices", "unreadable"),
         ("invoices_cut.csv", "invoices", "unreadable"),
         ("invoices_empty.csv", "invoices", "unreadable"),
+        ("invoices_latin.csv", "invoices", "unreadable"),
         ("invoices_zipped.csv.gz", "invoices", "read"),
         ("old_clients_1.csv.bak", "clients", "read"),
     ]
@@ -59,6 +62,18 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     assert rows_of(read_folder(spark, str(tmp_path)).lines) == expected
 
 
+def test_quoted_line_breaks_can_be_joined_without_hiding_damage(spark):
+    files = {
+        "invoices_memo.csv": ["a,b", '1,"one', "", 'two ""2""","x', 'y"', '"p', 'q",3', "4,5"],
+        "invoices_cut.csv": ["a", '"one', 'two"', '"cut'],
+        "invoices_stray.csv": ["a", '12" pipe', "x", "y", "z", '3" valve'],
+    }
+    landing = join_quoted_lines(landing_of(spark, files), max_record_lines=4)
+    memo = landing.lines.where("file_path = 'invoices_memo.csv'").drop("file_path")
+    assert rows_of(memo) == [(1, "a,b"), (2, '1,"one\n\ntwo ""2""","x\ny"'), (6, '"p\nq",3'), (8, "4,5")]
+    assert [state for *_, state in rows_of(route_files(landing))] == ["unreadable", "read", "unreadable"]
+
+
 def test_a_large_file_is_restored_in_pieces_and_read_back_whole(spark, tmp_path, as_if_large):
     files = {
         "invoices_large 100% [a+b].csv": [f"line {n}" for n in range(900)],

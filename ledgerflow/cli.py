@@ -57,7 +57,7 @@ def _archive(options: Namespace) -> None:
     """store a landing folder's feeds as the two tables that the landing queries read"""
     landing = read_folder(build_session(), options.input_dir)
     landing.files.write.parquet(f"{options.data_dir}/landing_files.parquet")
-    landing.lines.write.parquet(f"{options.data_dir}/landing_lines.parquet")
+    landing.lines.drop("feed").write.parquet(f"{options.data_dir}/landing_lines.parquet")
 
 
 def _list(options: Namespace) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -62,18 +62,18 @@ class Intake:
 
     def rows(self) -> DataFrame:
         """The `data_lines` of the read files, without the over-long ones."""
-        return data_lines(self.landing, self.read_files("feed", "headers")).where(~is_too_long())
+        return data_lines(self.landing, self.read_files("headers")).where(~is_too_long())
 
 
 def route_files(landing: Landing) -> DataFrame:
     """Each listed file's feed, its non-blank lines, and whether it is read, unreadable or ignored."""
-    counts = _filled_lines(landing).groupBy("file_path").agg(*_tally())
+    counts = _filled(landing.lines).groupBy("file_path").agg(*_tally())
     return _route(landing.files, counts).select("file_path", "feed", "n_lines", "file_state")
 
 
 def take_in(landing: Landing, shape: Callable[[Column, Column], Column] = rule_shape) -> Intake:
     """Tally the feed files' lines by shape. Only the tallies are shuffled, never the lines."""
-    lines = _feed_lines(landing).withColumn("feed", feed_of(F.col("file_path")))
+    lines = _filled(landing.feed_lines(*FEEDS))
     lines = lines.withColumn("shape", shape(F.col("line"), F.col("feed")))
     first = F.min(F.struct("line_no", "line")).alias("first")
     tallies = checkpoint(lines.groupBy("file_path", "shape").agg(*_tally(), first))
@@ -96,11 +96,9 @@ def take_in(landing: Landing, shape: Callable[[Column, Column], Column] = rule_s
     return Intake(landing, Lookup.of(files, "file_path"), tallies)
 
 
-def data_lines(landing: Landing, files: Lookup, feed: str | None = None) -> DataFrame:
-    """The lines after the header of each of `files`, with their `fields` and the file's columns."""
-    lines = _feed_lines(landing)
-    if feed is not None:
-        lines = lines.where(feed_of(F.col("file_path")) == feed)
+def data_lines(landing: Landing, files: Lookup, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """The lines after the header of each of `files`, with `feed`, `fields` and the file's columns."""
+    lines = _filled(landing.feed_lines(*feeds)).withColumn("fields", split_fields(F.col("line")))
     return files.join(lines).where(F.col("line_no") > F.col("header_line_no"))
 
 
@@ -156,13 +154,8 @@ def report_intake(intake: Intake, path: str) -> None:
         )
 
 
-def _filled_lines(landing: Landing) -> DataFrame:
-    return landing.lines.where(~is_blank(F.col("line")))
-
-
-def _feed_lines(landing: Landing) -> DataFrame:
-    lines = _filled_lines(landing).where(feed_of(F.col("file_path")).isNotNull())
-    return lines.withColumn("fields", split_fields(F.col("line")))
+def _filled(lines: DataFrame) -> DataFrame:
+    return lines.where(~is_blank(F.col("line")))
 
 
 def _tally() -> tuple[Column, Column]:

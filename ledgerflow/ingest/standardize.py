@@ -44,7 +44,7 @@ def standardize(landing: Landing, layouts: Lookup, feed: str, trim_codes: bool =
         F.transform("fired", lambda rule: rule.isNotNull()).alias("has_fired"),
         *(role_index(column).alias(f"{column}_index") for column in columns),
     )
-    kept = data_lines(landing, files, feed).where(~is_too_long() & _failed_screen().isNull())
+    kept = data_lines(landing, files, [feed]).where(~is_too_long() & _failed_screen().isNull())
     picked = kept.withColumns(
         {column: cell_value(F.get("fields", f"{column}_index")) for column in columns}
     )
@@ -63,7 +63,7 @@ def standardize(landing: Landing, layouts: Lookup, feed: str, trim_codes: bool =
 
 def rejected_lines(landing: Landing, layouts: Lookup) -> DataFrame:
     """The data lines that `standardize` leaves out, with the reason and the offending column."""
-    files = layouts.select("feed", "width", "header_line_no", "screens")
+    files = layouts.select("width", "header_line_no", "screens")
     lines = data_lines(landing, files).where(is_too_long() | _failed_screen().isNotNull())
     return lines.withColumn("failed", F.when(~is_too_long(), _failed_screen())).select(
         "file_path",

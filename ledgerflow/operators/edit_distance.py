@@ -32,7 +32,7 @@ def similar_texts(
     """
     # Texts are few and small next to their signatures, so Spark would leave them in few tasks.
     tasks = shuffle_partitions(probes.sparkSession)
-    probes, targets = (side.toDF("text").repartition(tasks, "text") for side in (probes, targets))
+    probes, targets = (side.toDF("text").repartition(tasks) for side in (probes, targets))
     length = F.length("text")
     # The target's length decides the method, so a probe near the limit needs both.
     probes = _deletions(probes.where(length <= short_length + max_distance), max_distance).union(

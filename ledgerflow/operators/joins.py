@@ -14,6 +14,8 @@ from ledgerflow.storage.scratch import checkpoint, checkpoint_and_measure
 BROADCAST_SETTING = "spark.ledgerflow.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 _SKEW_SAMPLE = 0.02
+# Hot keys are cut finer than a partition, so that it matters little which parts hash together.
+_SHARES_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class Lookup:
         return salted_join(facts, self.rows, self.keys, how, null_safe)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
-        """Those rows whose key, null included, is in this table. For rows without hot keys."""
+        """Those rows whose key, null included, is in this table. Any skew is left to Spark."""
         keys = self.rows.select(*self.keys)
         return join_on(rows, F.broadcast(keys) if self.fits_broadcast else keys, self.keys, "semi", True)
 
@@ -96,9 +98,10 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     both = sizes(left, "n_left").join(sizes(right, "n_right"), "_key_hash")
     pairs = both.select("_key_hash", (F.col("n_left") * F.col("n_right")).alias("count"))
+    partitions = shuffle_partitions(left.sparkSession)
     sides = _with_salts(left, right, [key], _overfull(pairs))
     # Going by the small inputs, Spark would otherwise merge the tasks again or broadcast a side.
-    left, right = (side.repartition(shuffle_partitions(side.sparkSession), key, "_salt") for side in sides)
+    left, right = (side.repartition(partitions, key, "_salt") for side in sides)
     return join_on(left, right.hint("merge"), [key, "_salt"], "inner").drop("_salt")
 
 
@@ -123,11 +126,11 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _overfull(counts: DataFrame) -> DataFrame:
-    """The keys whose `count` would overfill a shuffle partition, with the tasks that each needs.
+    """The keys whose `count` is more than one share of the work, with the tasks that each needs.
 
-    There are fewer such keys than partitions, which bounds their broadcast.
+    There are fewer such keys than shares, which bounds their broadcast.
     """
-    partitions = shuffle_partitions(counts.sparkSession)
+    shares = shuffle_partitions(counts.sparkSession) * _SHARES_PER_PARTITION
     counts, total = checkpoint_and_measure(counts, F.sum("count"))
-    tasks = F.ceil(F.col("count") * partitions / (total or 1))
+    tasks = F.ceil(F.col("count") * shares / (total or 1))
     return counts.select("_key_hash", tasks.alias("_tasks")).where(F.col("_tasks") > 1)

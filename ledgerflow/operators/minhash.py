@@ -40,15 +40,15 @@ def similar_sets(members: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _signatures(members: DataFrame) -> DataFrame:
-    """Each set's `signature`, which keeps 15 bits of each minimum, and its hash, the `content`.
+    """Each set's `signature`, which keeps 31 bits of each minimum, and its hash, the `content`.
 
     The minima are taken in chunks, since Spark generates no code for hundreds of aggregates.
     """
     chunks = F.explode(F.sequence(F.lit(1), F.lit(_HASHES // _CHUNK_SIZE))).alias("chunk")
     hashed = members.withColumn("element", F.xxhash64("element")).select("*", chunks)
     hashed = hashed.withColumn("element", F.xxhash64("element", "chunk"))
-    minima = (F.min(F.xxhash64("element", F.lit(seed))).bitwiseAND(0x7FFF) for seed in range(_CHUNK_SIZE))
-    parts = hashed.groupBy("name", "chunk").agg(F.array(*minima).cast("array<short>").alias("minima"))
+    minima = (F.min(F.xxhash64("element", F.lit(seed))).bitwiseAND(2**31 - 1) for seed in range(_CHUNK_SIZE))
+    parts = hashed.groupBy("name", "chunk").agg(F.array(*minima).cast("array<int>").alias("minima"))
     signature = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "minima"))).minima)
     sets = parts.groupBy("name").agg(signature.alias("signature"))
     return sets.withColumn("content", F.xxhash64("signature"))
@@ -69,6 +69,7 @@ def _similar_contents(contents: DataFrame, min_similarity: float) -> DataFrame:
 
     met = tiled_join(places, places.toDF("band", "b"), "band")
     is_first = (F.col("a.content") < F.col("b.content")) & ~F.arrays_overlap("a.earlier", "b.earlier")
-    agreeing = F.size(F.array_remove(F.zip_with("a.signature", "b.signature", F.equal_null), False))
+    # Each place has a hash function of its own, so values can be compared without their places.
+    agreeing = _HASHES - F.size(F.array_except("a.signature", "b.signature"))
     pairs = met.where(is_first).select("a.content", "b.content", agreeing / _HASHES)
     return pairs.toDF("content_a", "content_b", "similarity").where(F.col("similarity") >= min_similarity)

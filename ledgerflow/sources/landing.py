@@ -28,7 +28,8 @@ class Landing:
     """The content of a landing folder.
 
     `files` has `file_path` (relative to the folder) and `arrived_at`. `lines` has `file_path`,
-    `line_no` and `line`; lines of a file that is not in `files` are ignored.
+    `line_no` and `line`; lines of a file that is not in `files` are ignored. If `lines` is stored
+    with each line's `feed`, a scan for one feed can skip the other's.
     """
 
     files: DataFrame
@@ -38,6 +39,11 @@ class Landing:
         """The landing with only those files that meet the condition."""
         return Landing(self.files.where(condition), self.lines)
 
+    def feed_lines(self, *feeds: str) -> DataFrame:
+        """The lines of those feeds' files, with their `feed`."""
+        feed = F.col("feed") if "feed" in self.lines.columns else feed_of(F.col("file_path"))
+        return self.lines.withColumn("feed", feed).where(F.col("feed").isin(*feeds))
+
     def of_feeds(self, *feeds: str) -> Landing:
         """The landing with only the files of those feeds."""
         is_wanted = feed_of(F.col("file_path")).isin(*feeds)
@@ -74,7 +80,8 @@ def read_folder(
     uris = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
     files = uris.select(delivered_name(F.col("uri"), root).alias("file_path")).distinct()
     uri = F.col("_metadata.file_path")
-    wanted = feed_of(_below(uri, root)).isNotNull()
+    feed = feed_of(_below(uri, root))
+    wanted = feed.isNotNull()
     if only is not None:
         files = files.where(F.col("file_path").isin(*only))
         wanted &= delivered_name(uri, root).isin(*only)
@@ -85,6 +92,7 @@ def read_folder(
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
+        feed.alias("feed"),
     )
     # Spark counts each file as 4 MB when it plans tasks. Among thousands of small files that leaves
     # most tasks nearly empty and all the work of a large file to a few.
@@ -93,7 +101,7 @@ def read_folder(
     splits = Lookup.of(_number_splits(scanned, root), "uri", "split")
     line_no = (F.col("row_id") + F.col("id_to_line_no")).alias("line_no")
     numbering = splits.select("file_path", "id_to_line_no")
-    lines = numbering.join(scanned).select("file_path", line_no, "line")
+    lines = numbering.join(scanned).select("file_path", line_no, "line", "feed")
     if not numbering.fits_broadcast:
         lines = stage(lines, scratch)
     arrivals = splits.rows.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))

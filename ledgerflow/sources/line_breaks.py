@@ -18,7 +18,8 @@ def join_quoted_lines(landing: Landing, max_record_lines: int = 1000) -> Landing
     own multi-line reader. A quote that stays open for more than `max_record_lines` is taken for
     damage and left as it is, so that its file is reported as unreadable.
     """
-    odd = landing.lines.where(has_open_quote(F.col("line"))).select("file_path", "line_no")
+    lines = landing.lines.select("file_path", "line_no", "line")
+    odd = lines.where(has_open_quote(F.col("line"))).select("file_path", "line_no")
     odd = running(odd, ["file_path"], ["line_no"], place=position(), start=Previous("line_no"))
     closing = odd.where((F.col("place") % 2 == 0) & (F.col("line_no") - F.col("start") < max_record_lines))
     spans = closing.select("file_path", "start", F.explode(F.sequence("start", "line_no")).alias("line_no"))
@@ -26,9 +27,9 @@ def join_quoted_lines(landing: Landing, max_record_lines: int = 1000) -> Landing
 
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     records = (
-        broken.join(landing.lines)
+        broken.join(lines)
         .groupBy("file_path", "start")
         .agg(F.array_join(in_order.line, "\n").alias("line"))
         .withColumnRenamed("start", "line_no")
     )
-    return Landing(landing.files, broken.join(landing.lines, "anti").unionByName(records))
+    return Landing(landing.files, broken.join(lines, "anti").unionByName(records))

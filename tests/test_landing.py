@@ -59,7 +59,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     for name, size in sizes.items():
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, size + 1)))
     expected = [(name, n, str(n)) for name, size in sizes.items() for n in range(1, size + 1)]
-    assert rows_of(read_folder(spark, str(tmp_path)).lines) == expected
+    assert rows_of(read_folder(spark, str(tmp_path)).lines.drop("feed")) == expected
 
 
 def test_quoted_line_breaks_can_be_joined_without_hiding_damage(spark):
@@ -87,5 +87,5 @@ def test_a_large_file_is_restored_in_pieces_and_read_back_whole(spark, tmp_path,
     assert (tmp_path / "invoices_small.csv").read_text(encoding="utf-8") == 'a,b\n\n é ,"x"\n'
 
     restored = read_folder(spark, str(tmp_path))
-    assert rows_of(restored.lines) == rows_of(archive.lines)
+    assert rows_of(restored.lines.drop("feed")) == rows_of(archive.lines)
     assert rows_of(restored.files.select("file_path")) == [(name,) for name in sorted(files)]

@@ -14,12 +14,13 @@ from ledgerflow.learning.column_roles import learn_column_roles
 from ledgerflow.learning.forecast import forecast_revenue
 from ledgerflow.learning.segments import client_segments
 from ledgerflow.learning.shipment_types import predict_shipment_types
+from ledgerflow.policy import month_start
 from ledgerflow.queries.inputs import read_ledger
 from ledgerflow.queries.models import TEST_QUARTER
 from ledgerflow.sources.landing import read_archive
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import SCHEMAS, read_table
 from ledgerflow.storage.scratch import checkpoint
-from tests.helpers import invoice_records, rows_of
+from tests.helpers import client_records, invoice_records, landing_of, rows_of, table
 
 HISTORY = Period(date(2024, 1, 1), TEST_QUARTER - timedelta(days=1))
 
@@ -35,6 +36,26 @@ def past_only(ledger):
     return Ledger(ledger.invoices.where(F.col("start_date") < TEST_QUARTER), ledger.clients)
 
 
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Clients billed 100 a month: some throughout, and some until a while before the test quarter."""
+    ends = {f"steady {n}": 3 for n in range(30)} | {f"left {n} months early": -n for n in range(1, 15)}
+    ends |= {"no totals": 3, None: 3}
+    invoices = [
+        {
+            "invoice_id": (client, month),
+            "client_id": client,
+            "start_date": month_start(TEST_QUARTER, month).isoformat(),
+            "total": None if client == "no totals" else 100,
+        }
+        for client, end in ends.items()
+        for month in range(-27, end)
+    ]
+    clients = ({"client_id": client, "client_name": "Some Name"} for client in ends)
+    undated = {"client_id": "left 1 months early", "total": 5}
+    return Ledger.from_records(invoice_records(spark, *invoices, undated), client_records(spark, *clients))
+
+
 def test_segments_are_tight_and_each_client_is_nearest_its_own(ledger):
     scored = client_segments(ledger.invoices)
     rows = np.array([row[1:] for row in scored.rows.collect()])
@@ -67,12 +88,37 @@ def test_shipment_types(ledger):
     assert rows_of(blind.rows.drop("known_type")) == rows_of(scored.rows.drop("known_type"))
 
 
+def test_a_type_follows_the_amount_and_else_the_clients_habit(spark):
+    def invoice(name, client, total, shipment_type=None):
+        columns = {"client_id": client, "total": total, "shipment_type": shipment_type}
+        return {"invoice_id": name, "start_date": "2024-01-01", **columns}
+
+    examples = [invoice(f"a{n}", "A", 10 + n, "2DAY") for n in range(9)]
+    examples += [invoice(f"b{n}", "B", 9000 + 500 * n, "FREIGHT") for n in range(9)]
+    unknown = [invoice("1", "A", None), invoice("2", "B", 0, "freight"), invoice("3", None, -9000)]
+    predicted = predict_shipment_types(invoice_records(spark, *examples, *unknown), TEST_QUARTER).rows
+    assert rows_of(predicted) == [("1", None, "2DAY"), ("2", None, "FREIGHT"), ("3", None, "FREIGHT")]
+
+
 def test_a_type_is_predicted_even_with_nothing_to_learn_from(spark):
     scored = predict_shipment_types(invoice_records(spark, {"total": 0}), TEST_QUARTER)
     assert rows_of(scored.rows) == [(None, None, "GROUND")]
     assert scored.metrics == {"accuracy": None}
 
 
+def test_steady_clients_are_forecast_to_go_on_and_lapsed_ones_to_stay_away(planted):
+    forecasts = {row.client_id: row.forecast for row in forecast_revenue(planted, HISTORY).rows.collect()}
+    assert forecasts["steady 0"] == pytest.approx(100, rel=0.3)
+    assert forecasts["left 6 months early"] == forecasts["no totals"] == 0
+
+
+def test_clients_that_went_quiet_are_at_more_risk_than_steady_ones(planted):
+    scored = churn_risk(planted, TEST_QUARTER)
+    churned = {row.client_id for row in scored.rows.collect() if row.churned}
+    assert churned == {f"left {n} months early" for n in range(1, 6)}
+    assert scored.metrics == {"area_under_roc": 1}
+
+
 def test_the_forecast_beats_repeating_the_last_month(ledger, past_only):
     scored = forecast_revenue(ledger, HISTORY)
     rows = rows_of(scored.rows)
@@ -109,6 +155,20 @@ def test_churned_clients_get_the_higher_risk(ledger, past_only):
     assert [row[2] for row in blind] == pytest.approx(risk.tolist(), abs=1e-4)
 
 
+def test_amounts_and_tiers_are_told_apart_in_any_column_order(spark):
+    cells = {"total": "{n}080.50", "subtotal": "{n}000.25", "tax": "8{n}.25", "tier": "gold", "other": "NA"}
+    files, truth = {}, []
+    for number in range(8):
+        order = (list(cells) * 3)[number : number + len(cells)]
+        lines = [",".join(cells[role].format(n=n) for role in order) for n in range(1, 10)]
+        files[f"invoices_{number}.csv"] = ["a,b,c,d,e", *lines, "", "1,2,3,4,5,6"]
+        truth += [(f"invoices_{number}.csv", column_no, role) for column_no, role in enumerate(order, 1)]
+    odd_labels = [("invoices_0.csv", 1, None), ("invoices_0.csv", 9, "unheard of"), truth[0]]
+    labels = table(spark, SCHEMAS["column_labels"], truth + odd_labels)
+    scored = learn_column_roles(take_in(landing_of(spark, files), plain_shape), labels)
+    assert rows_of(scored.rows.drop("held_out")) == truth
+
+
 def test_column_roles_are_learned_without_the_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
     intake = take_in(read_archive(spark, folder), plain_shape)

@@ -27,7 +27,9 @@ _MEMBER_WEIGHT = 512
 _COLUMNS_PER_PRODUCT = 2048
 
 
-def crowd_links(members: DataFrame, sets: DataFrame, resemblance: Resemblance, tile_shingles: int) -> DataFrame:
+def crowd_links(
+    members: DataFrame, sets: DataFrame, resemblance: Resemblance, tile_shingles: int
+) -> DataFrame:
     """Pairs of roots that connect all components between which any crowd holds a link.
 
     `members` has crowd, node and the node's root, which equals `crowd` in the hubs' own component.
@@ -44,7 +46,8 @@ def crowd_links(members: DataFrame, sets: DataFrame, resemblance: Resemblance, t
         return F.ceil(F.sum(weight) / tile_shingles)
 
     weight = F.col("size") + _MEMBER_WEIGHT
-    grid = members.groupBy("crowd").agg(blocks(F.when(_is_outsider(), weight)).alias("rows"), blocks(weight).alias("columns"))
+    shape = blocks(F.when(_is_outsider(), weight)).alias("rows"), blocks(weight).alias("columns")
+    grid = members.groupBy("crowd").agg(*shape)
     members = Lookup.of(grid.where(F.isnotnull("rows")), "crowd").join(members).join(sets, "node")
 
     def dealt(rows: DataFrame, one: str, every: str) -> DataFrame:
@@ -70,7 +73,8 @@ def _of_divided_crowds(members: DataFrame) -> DataFrame:
 def _screened(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The members, with their `size`, that share enough with other components to have a link there."""
     nodes = members.select("node", "root").distinct().join(sets, "node")
-    held = checkpoint(nodes).select("node", "root", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    nodes = checkpoint(nodes.withColumn("size", F.size("shingles").cast("long")))
+    held = nodes.select("node", "root", "size", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
     shared = Lookup.of(spread.where("is_shared").select("shingle"), "shingle").join(held, "semi")
     counts = shared.groupBy("node", "size").agg(F.count("*").alias("shared"))

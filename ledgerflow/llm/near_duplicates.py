@@ -12,12 +12,12 @@ Only the sets of candidates are ever stored or shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import find_sorted, from_binary, to_lists
@@ -83,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return rows.select("row.*")
 
 
-def _precedence():
+def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("has_no_id"), *ROW_KEY)
 
 
@@ -104,7 +104,8 @@ def _candidates(nodes: DataFrame, small_bucket: int) -> tuple[DataFrame, DataFra
     small = members.where(F.col("size") <= small_bucket).groupBy("bucket")
     groups = small.agg(F.array_sort(F.collect_list("node")).alias("nodes"))
     neighbours = groups.select(F.explode("nodes").alias("hub"), "nodes")
-    neighbours = neighbours.select("hub", F.explode(F.filter("nodes", lambda node: node > F.col("hub"))).alias("node"))
+    later = F.filter("nodes", lambda node: node > F.col("hub"))
+    neighbours = neighbours.select("hub", F.explode(later).alias("node"))
 
     full = members.where(F.col("size") > small_bucket)
     ranked = full.withColumn("centrality", F.sum("size").over(Window.partitionBy("node")))
@@ -115,12 +116,16 @@ def _candidates(nodes: DataFrame, small_bucket: int) -> tuple[DataFrame, DataFra
 def _sets_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The `shingles` of each `node` that is in any pair, from a second scan of the texts."""
     involved = pairs.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
-    wanted = Lookup.of(nodes.join(involved, "node").select("node", "first.doc_id", "first.text_hash"), *ROW_KEY)
-    found = wanted.join(texts, null_safe=True).select("node", "text").dropDuplicates(["node"])
-    return stage(map_texts(found, lambda column: [to_lists(*resemblance.sets(column))], "shingles array<bigint>"))
+    wanted = nodes.join(involved, "node").select("node", "first.doc_id", "first.text_hash")
+    found = Lookup.of(wanted, *ROW_KEY).join(texts, null_safe=True).dropDuplicates(["node"])
 
+    def shingles(column: pa.Array) -> list[pa.Array]:
+        return [to_lists(*resemblance.sets(column))]
 
-def _passing(pairs: DataFrame, nodes: DataFrame, column: str, test) -> DataFrame:
+    return stage(map_texts(found.select("node", "text"), shingles, "shingles array<bigint>"))
+
+
+def _passing(pairs: DataFrame, nodes: DataFrame, column: str, test: Callable) -> DataFrame:
     """The pairs that pass a test of their nodes' `column`.
 
     Hubs are joined last, with no grouping after them, which lets Spark split the pairs of a large one.
@@ -130,7 +135,8 @@ def _passing(pairs: DataFrame, nodes: DataFrame, column: str, test) -> DataFrame
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.select(["hub", "node"]).filter(pa.array(test(batch["of_hub"], batch["of_node"]), pa.bool_()))
+            passed = pa.array(test(batch["of_hub"], batch["of_node"]), pa.bool_())
+            yield batch.select(["hub", "node"]).filter(passed)
 
     return pairs.mapInArrow(keep, _PAIRS)
 
@@ -142,7 +148,7 @@ def _signatures_agree(resemblance: Resemblance, left: pa.Array, right: pa.Array)
 
 def _sets_resemble(resemblance: Resemblance, left: pa.Array, right: pa.Array) -> list[bool]:
     pairs = zip(left.to_numpy(zero_copy_only=False), right.to_numpy(zero_copy_only=False))
-    return [resemblance.is_link(len(find_sorted(one, other)[0]), len(one), len(other)) for one, other in pairs]
+    return [resemblance.is_link(len(find_sorted(a, b)[0]), len(a), len(b)) for a, b in pairs]
 
 
 def _rooted(rows: DataFrame, roots: Lookup) -> DataFrame:

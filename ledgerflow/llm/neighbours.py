@@ -69,7 +69,7 @@ def nearest_neighbours(
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     rows = rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0))
-    rows = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
+    rows = rows.groupBy(F.col("vec_id").cast("long")).agg(F.max("embedding")).toDF("vec_id", "embedding")
     return stage(rows.withColumn("width", F.size("embedding")))
 
 
@@ -90,7 +90,8 @@ class Quantised:
         exact = np.float32 if self.codes.shape[1] * 127**2 < 2**24 else np.float64
         products = self.codes.astype(exact) @ other.codes.astype(exact).T
         # With x = x' + e and y = y' + f: |x.y - x'.y'| <= |e||y| + (|x| + |e|)|f|.
-        margins = np.column_stack([self.errors, self.norms + self.errors]) @ np.stack([other.norms, other.errors])
+        own_norms = np.column_stack([self.errors, self.norms + self.errors])
+        margins = own_norms @ np.stack([other.norms, other.errors])
         return products * self.scales[:, None] * other.scales, margins
 
 
@@ -107,11 +108,13 @@ class _Search:
         step = max(1, _RECOMPUTED_NUMBERS // candidates.vectors.shape[1])
         for first in range(0, len(query), step):
             pairs = slice(first, first + step)
-            scores[pairs] = (self._queries.vectors[query[pairs]] * candidates.vectors[candidate[pairs]]).sum(1)
+            products = self._queries.vectors[query[pairs]] * candidates.vectors[candidate[pairs]]
+            scores[pairs] = products.sum(axis=1)
 
         # Copies of one vector all survive, so only each query's best of this tile go on.
         ids = candidates.ids[candidate]
-        best = np.lexsort([ids, -scores, query])[np.arange(len(query)) - np.searchsorted(query, query) < self._count]
+        ranks = np.arange(len(query)) - np.searchsorted(query, query)
+        best = np.lexsort([ids, -scores, query])[ranks < self._count]
         for row, score, vec_id in zip(query[best].tolist(), scores[best].tolist(), ids[best].tolist()):
             heap = self._heaps[row]
             (heapq.heappush if len(heap) < self._count else heapq.heappushpop)(heap, (score, -vec_id))
@@ -146,7 +149,8 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, Qua
             size = _TILE_CANDIDATES if side[first] else _TILE_QUERIES
             for start in range(first, end, size):
                 rows = batch[start : min(start + size, end)]
-                yield key, side[first], Quantised(rows["vec_id"].to_numpy(), to_matrix(rows["embedding"], key[-1]))
+                vectors = to_matrix(rows["embedding"], width=key[-1])
+                yield key, side[first], Quantised(rows["vec_id"].to_numpy(), vectors)
 
 
 def _search_cells(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.decontamination import find_contamination
 from ledgerflow.llm.kneser_ney import train_kneser_ney
+from ledgerflow.llm.language_id import page_evidence, train_language_model
 from ledgerflow.llm.near_duplicates import find_near_duplicates
 from ledgerflow.llm.neighbours import nearest_neighbours
 from ledgerflow.llm.packing import pack
+from ledgerflow.llm.quality import score_quality
 from ledgerflow.llm.sharding import stored_size, write_shards
+from ledgerflow.llm.toxicity import train_toxicity
 from ledgerflow.storage.scratch import scratch_folder
 
+TOXIC_FROM = 0.7
 SHARDS = 40
 NEIGHBOURS = 20
 QUERY_SPACING = 20
@@ -30,6 +34,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, under a model that has not seen the labels of a third of them."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(1, of=3)
+    scores = train_toxicity(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_restored")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -43,6 +56,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's language, from its text, markup and address; the documents teach the languages."""
+    docs, pages = (read_corpus_table(spark, data_dir, name) for name in ("documents", "pages"))
+    found = train_language_model(docs).identify(page_evidence(pages))
+    return found.drop("text_hash").withColumnRenamed("doc_id", "page_id")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram model that six in seven of them trained."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -86,13 +106,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by its content, by its metadata and by both."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, labels).drop("text_hash")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """`pack` with the byte-level vocabulary in `tokenizer_dir` or $TOKENIZER_DIR, and a checksum per piece."""
+    """`pack` by the byte-level vocabulary in `tokenizer_dir` or $TOKENIZER_DIR, with checksums."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     checksum = F.crc32("ids").alias("ids_crc32")
     pieces = pack(docs, tokenizer_file, END_OF_DOCUMENT_ID)

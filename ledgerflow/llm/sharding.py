@@ -67,7 +67,8 @@ def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None) ->
 def write_shards(docs: DataFrame, path: str, shards: int, tokens: Column | None = None) -> DataFrame:
     """Write `assign_shards` as Parquet to the new folder `path`, one subfolder per shard, and read it."""
     assigned = assign_shards(docs, shards, tokens)
-    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
+    writer = assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
+    writer.parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(assigned.schema).parquet(literal_path(path))
 
 
@@ -99,7 +100,8 @@ def _heavy_groups(measured: DataFrame, totals: np.ndarray, grain: int) -> DataFr
 
 def _in_lanes(rows: DataFrame, heavy: DataFrame, lanes: int) -> DataFrame:
     """Add `part`, which cuts a heavy group into units that no task feels, and the unit's `lane`."""
-    rows = rows.join(heavy, "group", "left").withColumn("part", F.coalesce(F.pmod("member", "parts"), F.lit(0)))
+    part = F.coalesce(F.pmod("member", "parts"), F.lit(0))
+    rows = rows.join(heavy, "group", "left").withColumn("part", part)
     return rows.withColumn("lane", F.pmod(F.pmod("group", lanes) + F.col("part"), lanes).cast("int"))
 
 

@@ -94,7 +94,9 @@ def sum_shards(
             parts += [_unpack(planes, decompressor) for planes in batch["planes"].drop_null().to_pylist()]
         columns = [np.concatenate(column) for column in zip(*parts)]
         parts.clear()
-        yield from finish(TaskContext.get().partitionId(), *Tally(columns[:n_keys], columns[n_keys:]).summed())
+        hashes, tally = Tally(columns[:n_keys], columns[n_keys:]).summed()
+        columns.clear()
+        yield from finish(TaskContext.get().partitionId(), hashes, tally)
 
     return blocks.repartitionById(target.shards, "shard").mapInArrow(gather, BLOCKS)
 

@@ -77,6 +77,13 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def examples_of(numbers: np.ndarray) -> np.ndarray:
+    """One place of each of the numbers, which are gapless from 0."""
+    places = np.empty(numbers.max(initial=-1) + 1, np.int64)
+    places[numbers] = np.arange(len(numbers))
+    return places
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of `wanted` are among the sorted `keys`, as positions in `wanted` and in `keys`."""
     places = np.searchsorted(keys, wanted)

@@ -20,7 +20,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from ledgerflow.llm.arrays import hash_rows, mix, narrowed, run_bounds, to_lists
+from ledgerflow.llm.arrays import examples_of, hash_rows, mix, narrowed, run_bounds, to_lists
 
 _BUCKET_BITS = 16
 _MOUNTED = "file:"
@@ -42,9 +42,8 @@ class HashArrays:
     def write(self, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
         """Store a shard's sorted hashes. A repeated task replaces the file at once, with equal bytes."""
         buckets, marks = _split(hashes)
-        numbers, distinct = pd.factorize(hash_rows(columns))
-        examples = np.empty(len(distinct), np.int64)
-        examples[numbers] = np.arange(len(numbers))
+        numbers, _ = pd.factorize(hash_rows(columns))
+        examples = examples_of(numbers)
         directory = np.searchsorted(buckets, np.arange((1 << _BUCKET_BITS) + 1)).astype(np.int32)
         arrays = [directory, marks, narrowed(numbers), *(narrowed(column[examples]) for column in columns)]
         batch = pa.record_batch({str(place): to_lists(array[None]) for place, array in enumerate(arrays)})

@@ -3,13 +3,15 @@
 One classifier sees only a text's content, the other only its page's metadata. In each round both
 score every unlabelled document, and each learns from what the other is confident about. Both are
 calibrated on true labels that they did not learn from, so a view that knows nothing is never
-confident and misleads nobody. The final score combines the views as independent evidence.
+confident and misleads nobody. Nor is a view confident about a document unlike any that it has seen.
+The final score combines the views as independent evidence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ _VIEWS = ("content", "metadata")
 _METADATA_SLOTS = 256
 _FOLDS = 3
 _PSEUDO_LABEL_WEIGHT = 0.25
+# How far a content feature may lie outside the range that was learned from, and still be familiar.
+_FAMILIAR_MARGIN = 0.2
 
 
 @dataclass(frozen=True)
@@ -104,29 +108,38 @@ def _sample(rows: DataFrame, by: str, limit: int, seed: int) -> pa.Table:
     return sample.sort_by([(name, "ascending") for name in ("text_hash", "doc_id", by)])
 
 
+class _View(NamedTuple):
+    logit: Column
+    is_familiar: Column
+
+
 def _co_train(truth: pa.Table, unlabelled: DataFrame, settings: CoTraining) -> dict[str, Column]:
     """Each view's calibrated logit after the last round."""
     margin = float(np.log(settings.confidence / (1 - settings.confidence)))
     taught = dict.fromkeys(_VIEWS, truth.select(["is_good", *_VIEWS])[:0])
-    logits = {view: _fit_view(view, truth, taught[view]) for view in _VIEWS}
+    views = {name: _fit_view(name, truth, taught[name]) for name in _VIEWS}
     for number in range(1, settings.rounds + 1):
-        scored = unlabelled.withColumns({f"{view}_logit": logit for view, logit in logits.items()})
-        lessons = F.array_compact(F.array(*(_lesson(pupil, margin) for pupil in range(len(_VIEWS)))))
-        offered = scored.withColumn("lesson", F.explode(lessons))
+        beliefs = {f"{name}_belief": _belief(view, margin) for name, view in views.items()}
+        lessons = F.array_compact(F.array(*map(_lesson, range(len(_VIEWS)))))
+        offered = unlabelled.withColumns(beliefs).withColumn("lesson", F.explode(lessons))
         new = _sample(offered, "lesson", settings.growth_per_class, seed=number)
         pupils, is_good = np.divmod(new["lesson"].to_numpy(), 2)
         new = new.select(_VIEWS).add_column(0, "is_good", [is_good == 1])
-        for pupil, view in enumerate(_VIEWS):
-            taught[view] = pa.concat_tables([taught[view], new.filter(pupils == pupil)])
-            logits[view] = _fit_view(view, truth, taught[view])
-    return logits
+        for pupil, name in enumerate(_VIEWS):
+            taught[name] = pa.concat_tables([taught[name], new.filter(pupils == pupil)])
+            views[name] = _fit_view(name, truth, taught[name])
+    return {name: view.logit for name, view in views.items()}
+
+
+def _belief(view: _View, margin: float) -> Column:
+    """1 if the view is sure that a document is good, -1 if it is sure that it is bad, or else 0."""
+    return F.when(view.is_familiar, F.signum((view.logit / margin).cast("int"))).otherwise(0)
 
 
-def _lesson(pupil: int, margin: float) -> Column:
-    """Twice the pupil's number plus the other view's label; null if that is unsure or firmly contradicted."""
-    own, teacher = (F.col(f"{_VIEWS[view]}_logit") for view in (pupil, 1 - pupil))
-    is_sound = (F.abs(teacher) >= margin) & (own * F.signum(teacher) > -margin)
-    return F.when(is_sound, 2 * pupil + (teacher > 0).cast("int"))
+def _lesson(pupil: int) -> Column:
+    """Twice the pupil's number plus the other view's label; null if that is unsure or contradicted."""
+    own, teacher = (F.col(f"{_VIEWS[view]}_belief") for view in (pupil, 1 - pupil))
+    return F.when((teacher != 0) & (own != -teacher), 2 * pupil + (teacher > 0).cast("int"))
 
 
 def _population_weights(truth: pa.Table) -> np.ndarray:
@@ -145,10 +158,11 @@ def _matrix(view: str, rows: pa.Table) -> np.ndarray:
     return matrix
 
 
-def _fit_view(view: str, truth: pa.Table, taught: pa.Table) -> Column:
+def _fit_view(view: str, truth: pa.Table, taught: pa.Table) -> _View:
     """The mean of one classifier per fold, scaled so that their held-out logits are calibrated."""
     features = np.vstack([_matrix(view, truth), _matrix(view, taught)])
-    used = np.flatnonzero(features.min(axis=0) < features.max(axis=0))
+    lowest, highest = features.min(axis=0), features.max(axis=0)
+    used = np.flatnonzero(lowest < highest)
     slopes = np.zeros(features.shape[1])
     features = features[:, used].astype(np.float64)
     centre = features.mean(axis=0)
@@ -170,7 +184,16 @@ def _fit_view(view: str, truth: pa.Table, taught: pa.Table) -> Column:
         calibration = Logistic.fit(np.zeros((len(truth), 1)), softened, weights)
     slopes[used] = calibration.slopes * np.mean([model.slopes for model in models], axis=0) / spread
     at_centre = calibration.logits(np.array([np.mean([model.intercept for model in models])]))
-    return _linear(view, slopes, float(at_centre - slopes[used] @ centre))
+    logit = _linear(view, slopes, float(at_centre - slopes[used] @ centre))
+    return _View(logit, _is_within(view, lowest, highest))
+
+
+def _is_within(view: str, lowest: np.ndarray, highest: np.ndarray) -> Column:
+    """Whether a document's features lie within ranges; for metadata, whether all its values were seen."""
+    low, high = F.lit(lowest - _FAMILIAR_MARGIN), F.lit(highest + _FAMILIAR_MARGIN)
+    if view == "content":
+        return F.size(F.filter(view, lambda value, place: ~value.between(low[place], high[place]))) == 0
+    return F.forall(view, lambda slot: F.lit(highest)[slot] > 0)
 
 
 def _linear(view: str, slopes: np.ndarray, intercept: float) -> Column:

@@ -21,11 +21,12 @@ from ledgerflow.storage.scratch import checkpoint, stage
 
 ROW_OVERHEAD_BYTES = 16
 # How much each kind of load counts in the dot product: where they conflict, bytes come first.
-LOAD_WEIGHTS = {"bytes": 1.0, "tokens": 0.25, "rows": 0.01}
+LOAD_WEIGHTS = {"bytes": 1.0, "tokens": 0.25, "rows": 0.03}
 _LOADS = list(LOAD_WEIGHTS)
 _PLACED = "lane int, group bigint, part bigint, shard int, rows bigint, rows_before bigint"
 _LEAST_LANE_ROWS_PER_SHARD = 100
 _MOST_LANE_ROWS = 2_000_000
+_SWEEP_GROUPS_PER_SHARD = 20
 
 
 def stored_size() -> Column:
@@ -75,11 +76,15 @@ def write_shards(docs: DataFrame, path: str, shards: int, tokens: Column | None
 def place(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
     """The shard of each row of `loads`, whose sum is taken off `room`, one row per shard.
 
-    Both are in units of a shard's capacity. Ties go to the earlier group and the lower shard.
+    Both are in units of a shard's capacity. After the very largest, groups come in several sweeps
+    from large to small, so that a shard that ran ahead in one load still meets groups of the shape
+    that evens it out. Ties go to the earlier group and the lower shard.
     """
     weighted = loads * list(LOAD_WEIGHTS.values())
+    largest, others = np.split(np.argsort(-weighted.sum(axis=1), kind="stable"), [len(room)])
+    sweeps = max(1, len(loads) // (len(room) * _SWEEP_GROUPS_PER_SHARD))
     chosen = np.empty(len(loads), np.int32)
-    for group in np.argsort(-weighted.sum(axis=1), kind="stable").tolist():
+    for group in np.concatenate([largest, *(others[sweep::sweeps] for sweep in range(sweeps))]).tolist():
         chosen[group] = shard = (room @ weighted[group]).argmax()
         room[shard] -= loads[group]
     return chosen

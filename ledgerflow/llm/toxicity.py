@@ -2,8 +2,8 @@
 
 A toxic text is mostly ordinary words, so the scorer looks for *cues*: words and word stems that are
 significantly more frequent in toxic texts. A noisy-or model weighs them, which keeps a cue from
-taking credit for the company it keeps. A logistic regression turns the sum of a text's cues and
-their density into a probability. Insults at the end of a long text count like any others.
+taking credit for the company it keeps. A logistic regression turns the weight and density of the cues
+in a text's worst passage into a probability, so no amount of clean text around it dilutes an insult.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import extend_hash, find_sorted, mix, rows_of, to_lists
+from ledgerflow.llm.arrays import bounds_of, examples_of, extend_hash, find_sorted, mix, rows_of, to_lists
 from ledgerflow.llm.deobfuscation import Restorer, train_character_model
 from ledgerflow.llm.logistic import Logistic, sigmoid
 from ledgerflow.llm.rows import bounded_sample
@@ -31,6 +31,7 @@ from ledgerflow.storage.scratch import checkpoint, stage
 _STEM_BYTES = range(4, 13)
 _LEAST_RATE_RATIO = 8
 _FITTING_ROUNDS = 100
+_PASSAGE_WORDS = 1_000
 _COUNTING_SLICE_BYTES = 1 << 21
 
 
@@ -74,16 +75,19 @@ def train_toxicity(
     sample = stage(sample.groupBy("is_toxic", "family").agg(F.min("text").alias("text")))
 
     cues = _significant_cues(sample, most_cues)
-    columns = "n_words bigint, cues array<bigint>, counts array<bigint>"
-    found = map_texts(sample.select("is_toxic", "text"), partial(_cue_counts, cues), columns)
-    found = found.limit(2 * sample_per_class).toArrow()
-    is_toxic = found["is_toxic"].to_numpy()
+
+    def measured(measure: Callable, columns: str) -> tuple[np.ndarray, pa.Table]:
+        rows = map_texts(sample.select("is_toxic", "text"), measure, columns)
+        rows = rows.limit(2 * sample_per_class).toArrow()
+        return rows["is_toxic"].to_numpy(), rows
+
+    is_toxic, found = measured(partial(_cue_counts, cues), "cues array<bigint>, counts array<bigint>")
     text = found["cues"].combine_chunks().value_parent_indices().to_numpy()
     cue, counts = (found[name].combine_chunks().flatten().to_numpy() for name in ("cues", "counts"))
-
     weights = _noisy_or_weights(text, cue, counts, is_toxic, len(cues))
-    evidence = np.bincount(text, counts * weights[cue], len(is_toxic))
-    calibration = Logistic.fit(_summary(evidence, found["n_words"].to_numpy()), is_toxic, ridge=0.3)
+
+    is_toxic, found = measured(partial(_worst_passage, cues, weights), "amount double, density double")
+    calibration = Logistic.fit(np.column_stack([found["amount"], found["density"]]), is_toxic, ridge=0.3)
     return ToxicityModel(characters, cues, weights, calibration)
 
 
@@ -105,13 +109,6 @@ def _with_family(restorer: _SharedRestorer, texts: pa.Array) -> list:
     return [restored, np.append(shingles, 0)[np.where(np.diff(bounds) > 0, bounds[:-1], -1)]]
 
 
-def _examples(numbers: np.ndarray, kinds: int) -> np.ndarray:
-    """One place of each number."""
-    places = np.empty(kinds, np.int64)
-    places[numbers] = np.arange(len(numbers))
-    return places
-
-
 def _features(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the chosen words and of their stems, each after its place in `chosen`."""
     starts, lengths = words.starts[chosen], words.lengths[chosen]
@@ -125,8 +122,8 @@ def _features(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _forms(words: Words) -> pd.DataFrame:
     """One row per `feature` of each distinct word of each `text`, with that word's `count` there."""
     text = rows_of(words.bounds)
-    numbers, distinct = pd.factorize(extend_hash(words.hashes(), text.view(np.uint64)))
-    examples = _examples(numbers, len(distinct))
+    numbers, _ = pd.factorize(extend_hash(words.hashes(), text.view(np.uint64)))
+    examples = examples_of(numbers)
     owner, feature = _features(words, examples)
     counts = np.bincount(numbers)
     return pd.DataFrame({"text": text[examples][owner], "feature": feature, "count": counts[owner]})
@@ -161,12 +158,11 @@ def _significant_cues(sample: DataFrame, limit: int) -> np.ndarray:
 
 
 def _cue_counts(cues: np.ndarray, texts: pa.Array) -> list:
-    words = Words(texts, LETTERS)
-    forms = _forms(words)
+    forms = _forms(Words(texts, LETTERS))
     found, cue = find_sorted(cues, forms["feature"].to_numpy())
     counts = forms.iloc[found].assign(cue=cue).groupby(["text", "cue"], as_index=False)["count"].sum()
     bounds = np.searchsorted(counts["text"], np.arange(len(texts) + 1))
-    return [words.counts, *(to_lists(counts[name].to_numpy(), bounds) for name in ("cue", "count"))]
+    return [to_lists(counts[name].to_numpy(), bounds) for name in ("cue", "count")]
 
 
 def _noisy_or_weights(
@@ -183,19 +179,28 @@ def _noisy_or_weights(
     return -np.log1p(-chances)
 
 
-def _summary(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """The amount of evidence and its density per hundred words, which is damped for short texts."""
-    return np.log1p(np.column_stack([evidence, 100 * evidence / (n_words + 50)]))
+def _worst_passage(cues: np.ndarray, weights: np.ndarray, texts: pa.Array) -> list[np.ndarray]:
+    """The logarithms of the most evidence in any passage of each text, and of its density there."""
+    words = Words(texts, LETTERS)
+    numbers, distinct = pd.factorize(words.hashes())
+    owner, features = _features(words, examples_of(numbers))
+    found, cue = find_sorted(cues, features)
+    evidence = np.bincount(owner[found], weights[cue], len(distinct))[numbers]
+
+    places = np.flatnonzero(evidence)
+    text = np.searchsorted(words.bounds, places, "right") - 1
+    ends = np.searchsorted(places, np.minimum(places + _PASSAGE_WORDS, words.bounds[text + 1]))
+    # Whole millionths add up exactly, so that a text's sums do not depend on the texts before it.
+    so_far = bounds_of(np.rint(evidence[places] * 1e6).astype(np.int64))
+    most = np.zeros(len(texts))
+    np.maximum.at(most, text, (so_far[ends] - so_far[:-1]) / 1e6)
+    per_hundred_words = 100 * most / (np.minimum(words.counts, _PASSAGE_WORDS) + 50)
+    return [np.log1p(most), np.log1p(per_hundred_words)]
 
 
 def _scores(
     restorer: _SharedRestorer, cues: np.ndarray, weights: np.ndarray, calibration: Logistic, texts: pa.Array
 ) -> list:
     restored, n_restored = restorer.restore(texts)
-    words = Words(restored, LETTERS)
-    numbers, distinct = pd.factorize(words.hashes())
-    owner, features = _features(words, _examples(numbers, len(distinct)))
-    found, cue = find_sorted(cues, features)
-    word_weights = np.bincount(owner[found], weights[cue], len(distinct))
-    evidence = np.bincount(rows_of(words.bounds), word_weights[numbers], len(texts))
-    return [sigmoid(calibration.logits(_summary(evidence, words.counts))), n_restored, restored]
+    logits = calibration.logits(np.column_stack(_worst_passage(cues, weights, restored)))
+    return [sigmoid(logits), n_restored, restored]

@@ -102,4 +102,5 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
             total += len(ids)
 
     schema = "doc_id bigint, part bigint, tokens_before bigint, doc_tokens bigint, ids binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, schema)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(tokenize, schema)

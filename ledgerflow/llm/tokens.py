@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ledgerflow.llm.arrays import bounds_of, from_binary, run_bounds, to_binary
+from ledgerflow.llm.arrays import bounds_of, from_binary, to_binary
 
 ID_TYPE = np.dtype("<u4")
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_STRING = 1 << 12
 
 
 class Encoder:
@@ -24,38 +27,57 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _stops_at_word_ends(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer) if _stops_at_word_ends(self._tokenizer) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds that cut them into texts. A null text has none."""
         data, bounds = from_binary(texts)
-        is_cut = _word_ends(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
+        if self._token_bytes is None:
+            return self._encode_strings(data, bounds)
+        is_cut = _word_ends(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = to_binary(data, cuts).dictionary_encode()
-        ids, piece_bounds = from_binary(self._each(pieces.dictionary).take(pieces.indices), ID_TYPE)
+        ids, piece_bounds = from_binary(self._encode_pieces(pieces.dictionary).take(pieces.indices), ID_TYPE)
         return ids, piece_bounds[np.searchsorted(cuts, bounds)]
 
-    def _each(self, pieces: pa.Array) -> pa.Array:
-        calls = run_bounds(from_binary(pieces)[1][:-1] // _BYTES_PER_CALL)
-        encoded = [pa.array([], pa.binary())]
-        for first, end in zip(calls[:-1], calls[1:]):
-            strings = [piece.decode(errors="replace") for piece in pieces[first:end].to_numpy(False)]
-            encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(strings))
-            encoded.append(to_binary(np.array(encoding.ids, ID_TYPE), bounds_of(counts)))
-        return pa.concat_arrays(encoded)
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Pieces that meet at a word end are tokenized as one string, and told apart again by length."""
+        data, bounds = from_binary(pieces)
+        is_break = ~_word_ends(data)[bounds] | (np.diff(bounds // _BYTES_PER_STRING, prepend=0) > 0)
+        is_break[-1] = True
+        ids, _ = self._encode_strings(data, bounds[is_break])
+        return to_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    def _encode_strings(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        encoded = []
+        for first, end in pairwise(bounds.tolist()):
+            string = data[first:end].tobytes().decode()
+            (encoding,) = self._tokenizer.encode_batch_fast([string], add_special_tokens=False)
+            encoded.append(np.array(encoding.ids, ID_TYPE))
+        return np.concatenate([np.empty(0, ID_TYPE), *encoded]), bounds_of([len(ids) for ids in encoded])
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text behind each id. A byte-level vocabulary spells each byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
 def _stops_at_word_ends(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
 
 

@@ -7,6 +7,8 @@ that share a signature are compared.
   bounded number of distinct texts can share one, so a common word makes no large bucket.
 - A long text would have too many of those. It is cut into segments, of which the edits can touch
   only a few, and has a signature for each way of leaving that many segments out.
+- Long texts that share most of their segments would crowd such a signature. What they left out
+  must then be within the distance too, and is a much shorter text that gets signatures in turn.
 """
 
 from __future__ import annotations
@@ -17,10 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import constant
+from ledgerflow.operators.frames import union_all
+from ledgerflow.operators.joins import Lookup
 from ledgerflow.session import shuffle_partitions
+from ledgerflow.storage.scratch import checkpoint
 
 SHORT_LENGTH = 48
 _SEGMENTS = 8
+_CROWD = 16
 
 
 def similar_texts(
@@ -28,66 +34,86 @@ def similar_texts(
 ) -> DataFrame:
     """Every pair of a `probe` and a `target` within `max_distance` edits, with its `distance`.
 
-    Each input has one column of distinct texts and is read twice.
+    Each input has one column of distinct texts and is read several times.
     """
+    distance = F.levenshtein("probe", "target", max_distance).alias("distance")
+    candidates = candidate_texts(probes, targets, max_distance, max(short_length, _SEGMENTS))
+    return candidates.select("probe", "target", distance).where(F.col("distance") >= 0).distinct()
+
+
+def candidate_texts(probes: DataFrame, targets: DataFrame, edits: int, short_length: int) -> DataFrame:
+    """Each `probe` and `target` once for every signature that they share."""
     # Texts are few and small next to their signatures, so Spark would leave them in few tasks.
     tasks = shuffle_partitions(probes.sparkSession)
-    probes, targets = (side.toDF("text").repartition(tasks) for side in (probes, targets))
-    length = F.length("text")
-    # The target's length decides the method, so a probe near the limit needs both.
-    probes = _deletions(probes.where(length <= short_length + max_distance), max_distance).union(
-        _segments(probes.where(length > short_length - max_distance), max_distance, (-1, 0, 1))
-    )
-    targets = _deletions(targets.where(length <= short_length), max_distance).union(
-        _segments(targets.where(length > short_length), max_distance, (0,))
-    )
+    # `rest` is the part of a text that is still to be matched, and `context` a hash of the other parts.
+    whole = F.col("text").alias("rest"), F.lit(0).cast("long").alias("context")
+    probes, targets = (side.toDF("text").select("text", *whole) for side in (probes, targets))
+    length, signed_probes, signed_targets = F.length("rest"), [], []
+    while True:
+        probes, targets = probes.repartition(tasks), targets.repartition(tasks)
+        # The target's length decides the method, so a probe near the limit needs both.
+        signed_probes.append(_deletions(probes.where(length <= short_length + edits), edits))
+        signed_targets.append(_deletions(targets.where(length <= short_length), edits))
+        probes = _segments(probes.where(length > short_length - edits), edits, (-1, 0, 1))
+        targets = _segments(targets.where(length > short_length), edits, (0,))
+
+        crowded = targets.groupBy("context").count().where(F.col("count") > _CROWD).select("context")
+        if crowded.isEmpty():
+            break
+        crowded = Lookup.of(crowded, "context")
+        signed_probes.append(crowded.join(probes, "anti"))
+        signed_targets.append(crowded.join(targets, "anti"))
+        probes, targets = (checkpoint(crowded.join(side, "semi").distinct()) for side in (probes, targets))
+
+    probes = union_all([*signed_probes, probes]).select(F.col("text").alias("probe"), "context")
+    targets = union_all([*signed_targets, targets]).select(F.col("text").alias("target"), "context")
     # The planner does not foresee how many signatures a text has and might broadcast them.
-    targets = targets.toDF("target", "signature").hint("merge")
-    candidates = probes.toDF("probe", "signature").join(targets, "signature")
-    distance = F.levenshtein("probe", "target", max_distance).alias("distance")
-    return candidates.select("probe", "target", distance).where(F.col("distance") >= 0).distinct()
+    return probes.join(targets.hint("merge"), "context").drop("context")
 
 
-def _deletions(texts: DataFrame, count: int) -> DataFrame:
-    """Delete from right to left, so that each set of places comes up once; place 0 deletes nothing."""
-    rows = texts.select("text", F.col("text").alias("rest"), (F.length("text") + 1).alias("place"))
+def _deletions(rows: DataFrame, count: int) -> DataFrame:
+    """Each distinct way to shorten `rest` by up to `count` characters, hashed into `context`.
+
+    Deleting from right to left, and only the last of equal neighbours, gives each result once.
+    Place 0 deletes nothing.
+    """
+    rows = rows.withColumn("place", F.length("rest") + 1)
     place, rest = F.col("place"), F.col("rest")
-    shorter = F.concat(F.left(rest, place - 1), F.substr(rest, place + 1))
+    ends_run = F.substr(rest, place, F.lit(1)) != F.substr(rest, place + 1, F.lit(1))
     for _ in range(count):
-        places = F.sequence(F.lit(0), F.greatest(place - 1, F.lit(0)))
-        rows = rows.select("text", "rest", F.explode(places).alias("place"))
-        rows = rows.withColumn("rest", shorter)
-    return rows.select("text", F.xxhash64("rest"))
+        rows = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.greatest(place - 1, F.lit(0)))))
+        rows = rows.where((place == 0) | ends_run)
+        rows = rows.withColumn("rest", F.concat(F.left(rest, place - 1), F.substr(rest, place + 1)))
+    return rows.select("text", F.xxhash64("context", "rest").alias("context"))
 
 
-def _segments(texts: DataFrame, count: int, growths: tuple[int, ...]) -> DataFrame:
-    """Hash the segments that remain when `count` are left out, each having grown by a `growths`.
+def _segments(rows: DataFrame, count: int, growths: tuple[int, ...]) -> DataFrame:
+    """Hash all but `count` segments into `context`; those, each grown by a `growths`, are the new `rest`.
 
     Segments are those of the target, whose length is the text's own less the total growth.
     """
-    schema = "array<struct<growth: int, shifts: array<int>>>"
-    rows = texts.select("text", F.inline(constant(_segment_cases(count, growths), schema)))
-    target_length = F.length("text") - F.col("growth")
+    schema = "array<struct<is_edited: array<boolean>, shifts: array<int>>>"
+    rows = rows.select("*", F.inline(constant(_segment_cases(count, growths), schema)))
+    target_length = F.length("rest") - F.col("shifts")[_SEGMENTS]
 
     def boundary(index: int) -> Column:
-        return F.floor(target_length * index / _SEGMENTS).cast("int")
+        return F.floor(target_length * index / _SEGMENTS).cast("int") + F.col("shifts")[index]
 
-    def segment(index: int) -> Column:
-        start = boundary(index) + F.col("shifts")[index] + 1
-        text = F.substr("text", start, boundary(index + 1) - boundary(index))
-        return F.coalesce(text, F.lit(""))
+    def segments(edited: bool) -> list[Column]:
+        texts = (F.substr("rest", boundary(n) + 1, boundary(n + 1) - boundary(n)) for n in range(_SEGMENTS))
+        return [F.when(F.col("is_edited")[n] == edited, text).otherwise("") for n, text in enumerate(texts)]
 
-    return rows.select("text", F.xxhash64(target_length, *map(segment, range(_SEGMENTS))))
+    context = F.xxhash64("context", target_length, "is_edited", *segments(edited=False))
+    return rows.select("text", F.concat(*segments(edited=True)).alias("rest"), context.alias("context"))
 
 
 def _segment_cases(count: int, growths: tuple[int, ...]) -> list[dict]:
-    """For each choice of edited segments and growths: how far each intact segment has moved."""
+    """For each choice of edited segments and growths: how far each boundary has moved."""
     cases = {}
     for edited in combinations(range(_SEGMENTS), count):
         for grown in product(growths, repeat=count):
-            shifts = tuple(
-                None if index in edited else sum(g for e, g in zip(edited, grown) if e < index)
-                for index in range(_SEGMENTS)
-            )
-            cases[sum(grown), shifts] = {"growth": sum(grown), "shifts": shifts}
+            shifts = [sum(g for e, g in zip(edited, grown) if e < index) for index in range(_SEGMENTS + 1)]
+            # It does not matter where the boundary between two edited segments lies.
+            intact = tuple(shift for index, shift in enumerate(shifts) if index not in edited)
+            cases[edited, intact] = {"is_edited": [n in edited for n in range(_SEGMENTS)], "shifts": shifts}
     return list(cases.values())

@@ -2,14 +2,15 @@
 
 A set of any size is reduced to a fixed signature by a map-side aggregate. Sets with the same
 signature are searched as one, so a large group of copies costs nothing until its pairs are listed.
-Candidates are checked inside the join that finds them, so only pairs of the result leave it.
+Candidates are pairs of ids, and signatures are attached only once they are distinct.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.joins import Lookup, tiled_join
 from ledgerflow.storage.scratch import checkpoint
 
@@ -20,13 +21,19 @@ _BAND_SIZE = 5
 _HASHES = _BANDS * _BAND_SIZE
 _CHUNK_SIZE = 20
 
+# A bucket is popular above the first size, and too full for all its pairs above the second.
+_POPULAR, _FULL = 8, 32
+# If what two sets have in common with a crowd makes them 60% similar, it is at least 75% of one of
+# them. That set then has 18 popular bands on average, and one that is half boilerplate has 2.4.
+_TYPICAL_BANDS = 10
+
 
 def similar_sets(members: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs `a` < `b` of sets whose estimated Jaccard `similarity` is at least the minimum.
 
     `members` has two columns, a set's name and one of its elements. Repeats do not matter.
     """
-    sets = checkpoint(_signatures(members.toDF("name", "element")))
+    sets = checkpoint(signatures(members.toDF("name", "element")))
     contents = sets.groupBy("content").agg(F.first("signature").alias("signature"), F.count("*").alias("n"))
     copies = contents.where(F.col("n") > 1).select("content", "content", F.lit(1.0))
     pairs = Lookup.of(_similar_contents(contents, min_similarity).union(copies), "content_a")
@@ -39,7 +46,7 @@ def similar_sets(members: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _signatures(members: DataFrame) -> DataFrame:
+def signatures(members: DataFrame) -> DataFrame:
     """Each set's `signature`, which keeps 31 bits of each minimum, and its hash, the `content`.
 
     The minima are taken in chunks, since Spark generates no code for hundreds of aggregates.
@@ -55,21 +62,65 @@ def _signatures(members: DataFrame) -> DataFrame:
 
 
 def _similar_contents(contents: DataFrame, min_similarity: float) -> DataFrame:
-    """Each similar pair of different contents, taken from the first band that the two share."""
-    starts = F.sequence(F.lit(1), F.lit(_HASHES), F.lit(_BAND_SIZE))
-    bands = F.transform(starts, lambda start: F.xxhash64(start, F.slice("signature", start, _BAND_SIZE)))
-    contents = checkpoint(contents.withColumn("bands", bands))
-
-    # Most contents share no band with any other, and their signatures need not travel.
-    places = contents.select("content", F.posexplode("bands").alias("index", "band"))
-    shared = places.groupBy("band").count().where(F.col("count") > 1).select("band")
-    places = Lookup.of(shared, "band").join(places, "semi").join(contents, "content")
-    earlier = F.slice("bands", 1, "index").alias("earlier")
-    places = checkpoint(places.select("band", F.struct("content", "signature", earlier).alias("a")))
-
-    met = tiled_join(places, places.toDF("band", "b"), "band")
-    is_first = (F.col("a.content") < F.col("b.content")) & ~F.arrays_overlap("a.earlier", "b.earlier")
+    """Each similar pair of different contents."""
+    contents = checkpoint(contents.select("content", "signature"))
+    pairs = candidate_contents(contents).distinct()
+    for side in "ab":
+        pairs = pairs.join(contents.toDF(f"content_{side}", side), f"content_{side}")
     # Each place has a hash function of its own, so values can be compared without their places.
-    agreeing = _HASHES - F.size(F.array_except("a.signature", "b.signature"))
-    pairs = met.where(is_first).select("a.content", "b.content", agreeing / _HASHES)
-    return pairs.toDF("content_a", "content_b", "similarity").where(F.col("similarity") >= min_similarity)
+    similarity = 1 - F.size(F.array_except("a", "b")) / _HASHES
+    pairs = pairs.select("content_a", "content_b", similarity.alias("similarity"))
+    return pairs.where(F.col("similarity") >= min_similarity)
+
+
+def candidate_contents(contents: DataFrame) -> DataFrame:
+    """The pairs of contents that share a bucket, once for each.
+
+    Shared boilerplate fills buckets with sets that are not similar. Such a bucket is divided by the
+    hashes of one further band after another until it is small, which keeps together the sets that
+    share more than the boilerplate. A set that consists mostly of what the crowd shares may be
+    similar to any of it, and is paired with all of its undivided buckets.
+    """
+    bands = F.explode(F.sequence(F.lit(0), F.lit(_BANDS - 1))).alias("band")
+    places = _in_shared_buckets(contents.select("*", bands).withColumn("bucket", _band_hash(0)))
+    full = places.where(F.col("size") > _FULL)
+    pairs = [_pairs_of_small_buckets(places)]
+    if full.isEmpty():
+        return pairs[0]
+
+    n_popular = F.count_if(F.col("size") > _POPULAR).over(Window.partitionBy("content"))
+    typical = checkpoint(places.withColumn("is_typical", n_popular >= _TYPICAL_BANDS).where("is_typical"))
+    others = full.select("bucket", F.col("content").alias("other"))
+    pairs.append(_ordered(tiled_join(others, typical.select("bucket", "content"), "bucket")))
+
+    full = full.join(typical.select("content"), "content", "anti")
+    for further in range(1, _BANDS):
+        finer = F.xxhash64("bucket", _band_hash(further))
+        places = _in_shared_buckets(full.join(contents, "content").withColumn("bucket", finer))
+        pairs.append(_pairs_of_small_buckets(places))
+        if (full := places.where(F.col("size") > _FULL)).isEmpty():
+            break
+    return union_all(pairs)
+
+
+def _band_hash(further: int) -> Column:
+    start = (F.col("band") + further) % _BANDS * _BAND_SIZE + 1
+    return F.xxhash64("band", F.slice("signature", start, _BAND_SIZE))
+
+
+def _in_shared_buckets(places: DataFrame) -> DataFrame:
+    places = places.select("content", "band", "bucket")
+    sizes = places.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return checkpoint(Lookup.of(sizes, "bucket").join(places))
+
+
+def _pairs_of_small_buckets(places: DataFrame) -> DataFrame:
+    small = places.where(F.col("size") <= _FULL)
+    buckets = small.groupBy("bucket").agg(F.collect_list("content").alias("all"))
+    pairs = buckets.withColumn("content", F.explode("all")).withColumn("other", F.explode("all"))
+    return _ordered(pairs.where(F.col("content") < F.col("other")))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    ends = F.least("content", "other").alias("content_a"), F.greatest("content", "other").alias("content_b")
+    return pairs.where(F.col("content") != F.col("other")).select(*ends)

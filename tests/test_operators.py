@@ -1,15 +1,16 @@
 from itertools import combinations, pairwise
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.components import connected_components
-from ledgerflow.operators.edit_distance import similar_texts
+from ledgerflow.operators.edit_distance import candidate_texts, similar_texts
 from ledgerflow.operators.joins import Lookup, join_on, salted_join, tiled_join
 from ledgerflow.operators.merge import keep_first_row, merge_records, merge_traced, with_origins
-from ledgerflow.operators.minhash import similar_sets
+from ledgerflow.operators.minhash import candidate_contents, signatures, similar_sets
 from ledgerflow.operators.ordered import GroupSum, Previous, RunningSum, position, running
 from tests.helpers import plan_of, rows_of, table
 
@@ -111,6 +112,18 @@ def test_similar_texts_equals_comparing_all_pairs(spark, max_distance, short_len
     assert rows_of(similar_texts(texts, texts, max_distance, short_length)) == rows_of(expected)
 
 
+def test_a_shared_prefix_makes_few_candidates_and_hides_no_match(spark):
+    random = Random(5)
+    prefix, *tails = ("".join(random.choices(ascii_lowercase, k=size)) for size in [53, *[12] * 400])
+    names = table(spark, "text string", [(prefix + tail,) for tail in tails])
+    assert candidate_texts(names, names, 2, 48).where("probe <> target").count() < len(tails)
+
+    typos = [prefix + tails[0][2:], prefix + f"x{tails[1]}x", prefix[1:] + tails[2][:-1]]
+    typos.append(prefix + tails[3][3:])
+    found = similar_texts(table(spark, "text string", [(typo,) for typo in typos]), names, 2)
+    assert rows_of(found) == sorted((typo, prefix + tail, 2) for typo, tail in zip(typos[:3], tails))
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = Random(4).sample(range(200), 200)
     star = [(1000, leaf) for leaf in range(1001, 1100)]
@@ -138,3 +151,23 @@ def test_similar_sets_against_exact_similarity(spark):
             assert exact >= 0.4
             assert found.pop((a, b)) == pytest.approx(exact, abs=0.1)
     assert not found
+
+
+def with_boilerplate(spark, n_sets):
+    """Sets of 40 elements, of which 20 are in all of them, so that any two have similarity 1/3."""
+    members = spark.range(n_sets * 40)
+    return members.selectExpr("id DIV 40 AS name", "if(id % 40 < 20, id % 40, id) AS element")
+
+
+def test_candidates_grow_about_linearly_with_sets_that_share_boilerplate(spark):
+    few, many = (candidate_contents(signatures(with_boilerplate(spark, n)).cache()) for n in (500, 2_000))
+    assert many.count() < 6 * few.count()
+
+
+def test_full_buckets_hide_neither_close_pairs_nor_a_large_family(spark):
+    crowd = with_boilerplate(spark, 600)
+    resent = crowd.where("name < 20 AND element % 40 < 34").selectExpr("name + 1000", "element")
+    family = with_boilerplate(spark, 150).where("element % 40 < 26").selectExpr("name + 2000", "-1 - element")
+    found = {(a, b) for a, b, _ in similar_sets(crowd.union(resent).union(family), 0.52).collect()}
+    assert {pair for pair in found if pair[0] < 1000} == {(n, n + 1000) for n in range(20)}
+    assert len({pair for pair in found if pair[0] >= 2000}) > 0.99 * 150 * 149 / 2

@@ -41,15 +41,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(options: Namespace) -> None:
     """turn a landing folder into three tables and six reports"""
-    policy = Policy.from_json(options.policy.read_text()) if options.policy else STANDARD
     spark = build_session()
-    run_billing(spark, options.input_dir, options.output_dir, policy)
-    control_totals(spark, options.output_dir, policy.rerouted.scale).show(truncate=False)
+    run_billing(spark, options.input_dir, options.output_dir, options.policy)
+    control_totals(spark, options.output_dir, options.policy.rerouted.scale).show(truncate=False)
 
 
 def _quarantine(options: Namespace) -> None:
     """collect the lines of a landing folder that cleaning rejects"""
-    rejected = quarantine_lines(read_folder(build_session(), options.input_dir), options.output_dir)
+    landing = read_folder(build_session(), options.input_dir)
+    rejected = quarantine_lines(landing, options.output_dir, options.policy)
     rejected.groupBy("feed", "reason").count().orderBy("feed", "reason").show()
 
 
@@ -75,14 +75,25 @@ def _query(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """bring a streaming job's tables up to date with its inbox"""
-    job = STREAMS[options.job](build_session(), options.inbox, options.folder)
+    job = STREAMS[options.job](build_session(), options.inbox, options.folder, policy=options.policy)
     if options.every:
-        job.start(processingTime=options.every).awaitTermination()
+        job.keep_up(options.every)
     else:
         job.catch_up()
         job.result().show()
 
 
+def _close_day(options: Namespace) -> None:
+    """bring the savings alerts up to date, and settle their last day too"""
+    job = SavingsAlerts(build_session(), options.inbox, options.folder, policy=options.policy)
+    job.close_day()
+    job.result().show()
+
+
+def _policy_file(path: str) -> Policy:
+    return Policy.from_json(Path(path).read_text())
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ledgerflow", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -93,13 +104,15 @@ def _parser() -> ArgumentParser:
         _list: (),
         _query: ("name", "data_dir", "output_dir"),
         _stream: ("job", "inbox", "folder"),
+        _close_day: ("inbox", "folder"),
     }
     choices = {"name": QUERIES, "job": STREAMS}
     for command, names in positionals.items():
-        own = commands.add_parser(command.__name__.removeprefix("_"), help=command.__doc__)
+        own = commands.add_parser(command.__name__[1:].replace("_", "-"), help=command.__doc__)
         own.set_defaults(command=command)
         for name in names:
             own.add_argument(name, choices=choices.get(name), metavar=name)
-    commands.choices["run"].add_argument("--policy", type=Path, help="a JSON file of business settings")
-    commands.choices["stream"].add_argument("--every", help='keep running at an interval such as "1 minute"')
+        if command in (_run, _quarantine, _stream, _close_day):
+            own.add_argument("--policy", type=_policy_file, default=STANDARD, help="a JSON file of settings")
+    commands.choices["stream"].add_argument("--every", type=float, help="keep running; the pause in seconds")
     return parser

@@ -37,6 +37,7 @@ NULL_MARKERS = (
 )
 
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_WHOLE_FIELD = f'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
 
 
 def is_blank(line: Column) -> Column:
@@ -48,6 +49,16 @@ def has_open_quote(line: Column) -> Column:
     return _count(line, '"') % 2 == 1
 
 
+def opens_field(line: Column) -> Column:
+    """Whether the line's last field starts with a quote that is not closed."""
+    return line.rlike(rf'\A(?:{_WHOLE_FIELD},)*+"{_INSIDE_QUOTES}\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether the line can be the end of a quoted field and then the rest of its record."""
+    return line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,{_WHOLE_FIELD})*+\r?\z')
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields, unquoted but untrimmed. Quotes inside an unquoted field are plain text."""
     unquoted = F.transform(_raw_fields(line), _unquote)

@@ -19,7 +19,7 @@ from ledgerflow.functions.dates import form_number, parse_date, year_month
 from ledgerflow.functions.money import money_sum, parse_amount, parse_formatted_amount
 from ledgerflow.functions.text import ascii_lower, ascii_upper, matches, strip
 from ledgerflow.operators.frames import union_all
-from ledgerflow.operators.merge import keep_first_row
+from ledgerflow.operators.merge import keep_first_row, merge_records
 from ledgerflow.schema import AMOUNTS, CLIENT_COLUMNS
 
 # For each version of the client list, its header for each of `CLIENT_COLUMNS`, if it has one.
@@ -125,8 +125,16 @@ def recover_amounts(export: DataFrame) -> DataFrame:
 
 
 def currency_exposure(export: DataFrame) -> DataFrame:
-    """Per month and currency other than dollars: the totals that reports would add up as dollars."""
-    rows = export.withColumn("currency", ascii_upper(strip("currency"))).where(F.col("currency") != "USD")
-    return rows.groupBy(year_month(parse_date("issued_on")).alias("year_month"), "currency").agg(
-        F.count("*").alias("n_rows"), money_sum(parse_amount("total")).alias("total")
+    """Per month and currency other than dollars: the totals that reports would add up as dollars.
+
+    As in the reports, only accepted rows count, merged per invoice. An invoice's currency is that of
+    the row that supplies its total.
+    """
+    rows = with_verdict(export).where(F.col("verdict") == ACCEPTED).withColumn("total", parse_amount("total"))
+    price = F.when(F.isnotnull("total"), F.struct("total", ascii_upper(strip("currency")).alias("currency")))
+    rows = rows.withColumns({"price": price, "start_date": parse_date("issued_on")})
+    invoices = merge_records(rows, "inv_no", ["price", "start_date"], "row_id")
+    foreign = invoices.select("start_date", "price.*").where(F.col("currency") != "USD")
+    return foreign.groupBy(year_month("start_date").alias("year_month"), "currency").agg(
+        F.count("*").alias("n_invoices"), money_sum("total").alias("total")
     )

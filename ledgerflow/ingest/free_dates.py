@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import DATE_FORMS, DateForm, parse_date
 from ledgerflow.functions.text import strip
 from ledgerflow.ingest.intake import Intake, cells
 from ledgerflow.operators.joins import Lookup
-from ledgerflow.storage.scratch import stage
 
 _WEEKDAY = r"(?i:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*\.?,? +)?"
 _MONTH = r"<Mon>(?i:uary|ruary|ch|il|e|y|ust|t|tember|ober|ember)?\.?"
@@ -38,6 +37,7 @@ READINGS = {
     "day_first": _forms("<D>[-/.]<M>[-/.]<Y>", "<D>[-/.]<M>[-/.]<y>"),
     "month_first": _forms("<M>[-/.]<D>[-/.]<Y>", "<M>[-/.]<D>[-/.]<y>"),
 }
+FREE_FORMS = tuple(form for forms in READINGS.values() for form in forms)
 
 # A quick test that spares most cells the readings: 1/2/3, "1st May", "May 1,", or a bare number.
 _DATE_LIKE = (
@@ -53,53 +53,65 @@ _SERIAL_RANGE = (20_000, 60_000)
 
 
 def parse_free_form_dates(intake: Intake, min_share: float = 0.4) -> DataFrame:
-    """Every date in every date column, with the `reading` that gave it.
-
-    A column is a date column if more than `min_share` of its rows read as a date in some way. For
-    text like 03/04/2024, the column's other dates with the same separator vote: those that exist
-    only day first against those that exist only month first. Without a majority slashes are month
-    first, and dashes and dots are day first. `is_guess` marks the dates that this decided, and
-    `is_new` those that the fixed spellings miss or read differently. The intake may have
-    `plain_shape`.
+    """Every filled cell of every date column, with its date and the `reading` that gave it, or nulls.
+
+    A column is a date column if more than `min_share` of its rows read as a date in some way.
+    `is_guess` marks the dates that the column's convention decided, and `is_new` those that the
+    fixed spellings miss or read differently. The intake may have `plain_shape`.
     """
-    texts = cells(intake.rows()).where(F.col("cell").rlike(_DATE_LIKE))
-    readings = {name: parse_date("cell", forms) for name, forms in READINGS.items()}
-    texts = stage(texts.drop("feed", "header").withColumns(readings))
-    texts = texts.withColumn("has_slash", F.col("cell").contains("/"))
-
-    voted = Lookup.of(_conventions(intake, texts, min_share), "file_path", "column_no").join(texts)
-    day_first, month_first = F.col("day_first"), F.col("month_first")
-    prefers_day = F.when(F.col("has_slash"), F.col("slash_lead") > 0).otherwise(F.col("dash_lead") >= 0)
-    serial = strip("cell").try_cast("int")
-    choices = {
-        "year_first": F.col("year_first"),
-        "month_name": F.col("month_name"),
-        "day_first": F.when(prefers_day | month_first.isNull(), day_first),
-        "month_first": month_first,
-        "serial": F.when(serial.between(*_SERIAL_RANGE), F.date_add(F.lit(_SERIAL_ORIGIN), serial)),
-    }
+    texts = cells(intake.rows()).where(F.isnotnull("cell"))
+    columns = with_readings(texts.where(F.col("cell").rlike(_DATE_LIKE))).groupBy("file_path", "column_no")
+    columns = columns.agg(F.count(F.coalesce(*READINGS)).alias("n_dates"), *day_first_leads())
+    sizes = intake.row_shapes().groupBy("file_path").agg(F.sum("n_rows").alias("n_rows"))
+    columns = columns.join(sizes, "file_path").where(F.col("n_dates") / F.col("n_rows") > min_share)
+
+    voted = with_readings(Lookup.of(columns, "file_path", "column_no").join(texts))
+    choices = conventional_days()
     reading = F.coalesce(*(F.when(day.isNotNull(), name) for name, day in choices.items()))
-    dates = voted.withColumns({"start_date": F.coalesce(*choices.values()), "reading": reading})
-    return dates.where(F.isnotnull("start_date")).select(
+    return voted.withColumns({"start_date": F.coalesce(*choices.values()), "reading": reading}).select(
         "file_path",
         "line_no",
         "column_no",
         "cell",
         "start_date",
         "reading",
-        (day_first != month_first).eqNullSafe(True).alias("is_guess"),
+        (F.col("day_first") != F.col("month_first")).eqNullSafe(True).alias("is_guess"),
         (~F.equal_null("start_date", parse_date("cell"))).alias("is_new"),
     )
 
 
-def _conventions(intake: Intake, texts: DataFrame, min_share: float) -> DataFrame:
-    """The date columns, each with the lead of day first over month first for either separator."""
+def with_readings(texts: DataFrame) -> DataFrame:
+    """Add the day that each of the `READINGS` makes of `cell`."""
+    return texts.withColumns({name: parse_date("cell", forms) for name, forms in READINGS.items()})
+
+
+def day_first_leads() -> list[Column]:
+    """The aggregates over `with_readings` that make up a column's convention.
+
+    Dates that exist only day first vote against those that exist only month first: those with
+    slashes in `slash_lead`, and those with dashes or dots in `dash_lead`.
+    """
     vote = F.isnotnull("day_first").cast("int") - F.isnotnull("month_first").cast("int")
-    columns = texts.groupBy("file_path", "column_no").agg(
-        F.count(F.coalesce(*READINGS)).alias("n_dates"),
-        F.sum(F.when(F.col("has_slash"), vote).otherwise(0)).alias("slash_lead"),
-        F.sum(F.when(F.col("has_slash"), 0).otherwise(vote)).alias("dash_lead"),
-    )
-    sizes = intake.row_shapes().groupBy("file_path").agg(F.sum("n_rows").alias("n_rows"))
-    columns = columns.join(sizes, "file_path").where(F.col("n_dates") / F.col("n_rows") > min_share)
-    return columns.drop("n_dates", "n_rows")
+    has_slash = F.col("cell").contains("/")
+    return [
+        F.sum(F.when(has_slash, vote).otherwise(0)).alias("slash_lead"),
+        F.sum(F.when(has_slash, 0).otherwise(vote)).alias("dash_lead"),
+    ]
+
+
+def conventional_days() -> dict[str, Column]:
+    """For a row `with_readings` and its column's leads: the candidates, of which the first non-null holds.
+
+    Text like 03/04/2024 follows the majority with its own separator. Without one, slashes are month
+    first, and dashes and dots are day first.
+    """
+    has_slash = F.col("cell").contains("/")
+    prefers_day = F.when(has_slash, F.col("slash_lead") > 0).otherwise(F.col("dash_lead") >= 0)
+    serial = strip("cell").try_cast("int")
+    return {
+        "year_first": F.col("year_first"),
+        "month_name": F.col("month_name"),
+        "day_first": F.when(prefers_day | F.isnull("month_first"), F.col("day_first")),
+        "month_first": F.col("month_first"),
+        "serial": F.when(serial.between(*_SERIAL_RANGE), F.date_add(F.lit(_SERIAL_ORIGIN), serial)),
+    }

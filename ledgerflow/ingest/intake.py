@@ -27,9 +27,9 @@ _LINE_COUNTS = ("n_rows", "n_short", "n_too_long")
 class Intake:
     """What one pass over a landing's lines found.
 
-    `files` has each feed file's `feed`, `file_state`, `headers`, their number `width`, the
-    `header_line_no` and the most `common_shape`. `tallies` counts each file's non-blank lines by
-    `shape`, the header among them.
+    `files` has each feed file's `feed`, `file_state`, the `reason` if it is unreadable, `headers`,
+    their number `width`, the `header_line_no` and the most `common_shape`. `tallies` counts each
+    file's non-blank lines by `shape`, the header among them.
     """
 
     landing: Landing
@@ -80,7 +80,7 @@ def take_in(landing: Landing, shape: Callable[[Column, Column], Column] = rule_s
 
     counts = tallies.groupBy("file_path").agg(
         F.sum("n_lines").alias("n_lines"),
-        F.bool_or("is_damaged").alias("is_damaged"),
+        F.min("damage").alias("damage"),
         F.min("first").alias("header"),
         F.max_by("shape", F.struct("n_lines", "first.line_no")).alias("common_shape"),
     )
@@ -89,6 +89,7 @@ def take_in(landing: Landing, shape: Callable[[Column, Column], Column] = rule_s
         "file_path",
         "feed",
         "file_state",
+        "reason",
         split_fields(F.col("header.line")).alias("headers"),
         F.col("header.line_no").alias("header_line_no"),
         "common_shape",
@@ -96,6 +97,24 @@ def take_in(landing: Landing, shape: Callable[[Column, Column], Column] = rule_s
     return Intake(landing, Lookup.of(files, "file_path"), tallies)
 
 
+def measure_files(landing: Landing) -> Lookup:
+    """Each read file's `header_line_no`, `width` and `n_rows`, from one pass that only counts commas."""
+    lines = _filled(landing.feed_lines(*FEEDS)).withColumn("width", count_fields(F.col("line")))
+    widths = lines.groupBy("file_path", "width").agg(*_tally(), F.min("line_no").alias("line_no"))
+    counts = widths.groupBy("file_path").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.min("damage").alias("damage"),
+        F.min("line_no").alias("header_line_no"),
+        F.min_by("width", "line_no").alias("width"),
+        F.collect_list(F.struct("width", "n_lines")).alias("widths"),
+    )
+    fitting = F.filter("widths", lambda entry: entry.width <= F.col("width"))
+    n_rows = F.aggregate(fitting, F.lit(-1).cast("long"), lambda total, entry: total + entry.n_lines)
+    files = _route(landing.files, counts).where(F.col("file_state") == "read")
+    files = files.select("file_path", "header_line_no", "width", n_rows.alias("n_rows"))
+    return Lookup.of(files, "file_path")
+
+
 def data_lines(landing: Landing, files: Lookup, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """The lines after the header of each of `files`, with `feed`, `fields` and the file's columns."""
     lines = _filled(landing.feed_lines(*feeds)).withColumn("fields", split_fields(F.col("line")))
@@ -122,12 +141,12 @@ def cells(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def file_report(intake: Intake) -> DataFrame:
-    """Per feed file: its state and its numbers of kept, short and over-long lines."""
+    """Per feed file: its state, why it is unreadable, and its kept, short and over-long lines."""
     excess = F.length("shape") - F.col("width")
     kinds = dict(zip(_LINE_COUNTS, (excess <= 0, excess < 0, excess > 0)))
     sums = (F.sum(F.when(kind, F.col("n_rows"))).alias(name) for name, kind in kinds.items())
     counts = intake.line_shapes().groupBy("file_path").agg(*sums)
-    files = intake.files.rows.select("file_path", "feed", "file_state")
+    files = intake.files.rows.select("file_path", "feed", "file_state", "reason")
     return files.join(counts, "file_path", "left").fillna(0)
 
 
@@ -159,16 +178,18 @@ def _filled(lines: DataFrame) -> DataFrame:
 
 
 def _tally() -> tuple[Column, Column]:
-    is_damaged = F.bool_or(has_open_quote(F.col("line")) | ~F.is_valid_utf8("line"))
-    return F.count("*").alias("n_lines"), is_damaged.alias("is_damaged")
+    damage = F.when(~F.is_valid_utf8("line"), 1).when(has_open_quote(F.col("line")), 2)
+    return F.count("*").alias("n_lines"), F.min(damage).alias("damage")
 
 
 def _route(files: DataFrame, counts: DataFrame) -> DataFrame:
-    state = (
-        F.when(F.isnull("feed"), "ignored")
-        .when((F.col("n_lines") == 0) | F.col("is_damaged"), "unreadable")
-        .otherwise("read")
+    reason = F.coalesce(
+        "read_error",
+        F.when(F.col("n_lines") == 0, "empty"),
+        F.elt("damage", F.lit("not UTF-8"), F.lit("unclosed quote")),
     )
-    files = files.select("file_path", feed_of(F.col("file_path")).alias("feed"))
+    state = F.when(F.isnull("feed"), "ignored").when(F.isnull("reason"), "read").otherwise("unreadable")
+    read_error = F.col("read_error") if "read_error" in files.columns else F.lit(None).alias("read_error")
+    files = files.select("file_path", feed_of(F.col("file_path")).alias("feed"), read_error)
     files = files.join(counts, "file_path", "left").fillna({"n_lines": 0})
-    return files.withColumn("file_state", state)
+    return files.withColumn("reason", reason).withColumn("file_state", state)

@@ -7,11 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ledgerflow.ingest.free_dates import FREE_FORMS
 from ledgerflow.ingest.inference import infer_layouts
 from ledgerflow.ingest.intake import report_intake, take_in
-from ledgerflow.ingest.standardize import source_order, standardize
+from ledgerflow.ingest.rules import rule_shape
+from ledgerflow.ingest.standardize import rejected_lines, source_order, standardize
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.plans.ledger import Ledger, merge_clients, merge_invoices
+from ledgerflow.policy import STANDARD, Policy
 from ledgerflow.schema import CLIENTS, INVOICES
 from ledgerflow.session import side_by_side
 from ledgerflow.sources.landing import Landing
@@ -19,22 +22,26 @@ from ledgerflow.sources.landing import Landing
 
 @dataclass(frozen=True)
 class Feeds:
-    """A landing whose files' layouts are known."""
+    """A landing of whole records whose files' layouts are known."""
 
     landing: Landing
     layouts: Lookup
-    trim_codes: bool = False
+    policy: Policy = STANDARD
 
     @classmethod
-    def load(cls, landing: Landing, report_path: str, trim_codes: bool = False) -> Feeds:
+    def load(cls, landing: Landing, report_path: str | None = None, policy: Policy = STANDARD) -> Feeds:
         """Work out the layouts, and report the files and lines that are skipped at `report_path`."""
-        intake = take_in(landing)
-        steps = partial(infer_layouts, intake), partial(report_intake, intake, report_path)
-        layouts, _ = side_by_side(landing.files.sparkSession, *steps)
-        return cls(landing, layouts, trim_codes)
+        more_dates = (*policy.extra_date_forms, *(FREE_FORMS if policy.own_date_conventions else ()))
+        intake = take_in(landing, partial(rule_shape, more_dates=more_dates))
+        report = [partial(report_intake, intake, report_path)] if report_path else []
+        layouts, *_ = side_by_side(landing.files.sparkSession, partial(infer_layouts, intake), *report)
+        return cls(landing, layouts, policy)
 
     def rows(self, feed: str) -> DataFrame:
-        return standardize(self.landing, self.layouts, feed, self.trim_codes)
+        return standardize(self.landing, self.layouts, feed, self.policy)
+
+    def rejected(self) -> DataFrame:
+        return rejected_lines(self.landing, self.layouts)
 
     def clients(self) -> DataFrame:
         return merge_clients(self.rows(CLIENTS), source_order())

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.csv_fields import cell_value
+from ledgerflow.functions.csv_fields import cell_value, count_fields
 from ledgerflow.functions.dates import SWAPPABLE_FORMS, form_number, parse_date, utc_day
 from ledgerflow.ingest.inference import column_roles
-from ledgerflow.ingest.intake import Intake, data_lines, file_report, is_too_long
+from ledgerflow.ingest.intake import Intake, data_lines, file_report, is_too_long, measure_files
 from ledgerflow.ingest.rules import per_feed, rule_of, rule_shape, rules_of
 from ledgerflow.ingest.standardize import role_index
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.schema import STANDARD_COLUMNS
+from ledgerflow.session import shuffle_partitions
 from ledgerflow.sources.landing import Landing
 
 _LOTS = 2**62
@@ -23,25 +24,22 @@ def profile_columns(intake: Intake) -> DataFrame:
     return _shares(intake.row_shapes().where(F.col("n_rows") > 0))
 
 
-def sampled_profile(intake: Intake, sample_size: int = 500, seed: int = 0) -> DataFrame:
+def sampled_profile(landing: Landing, sample_size: int = 500, seed: int = 0) -> DataFrame:
     """`profile_columns` estimated from `sample_size` rows of each file, drawn evenly at random.
 
-    Every row gets a lot from a hash of its place, and the lowest lots are drawn. Rows whose lot is
-    far too high for their file's size never reach the shuffle, and only drawn rows meet the rules.
-    The intake may have `plain_shape`.
+    Every line gets a lot from a hash of its place, and the lowest lots are drawn. A line whose lot
+    is far too high for its file's size is not even split, and only drawn rows meet the rules.
     """
-    sizes = intake.row_shapes().groupBy("file_path").agg(F.sum("n_rows").alias("file_rows"))
-    rows = Lookup.of(sizes, "file_path").join(intake.rows())
-    rows = rows.withColumn("lot", F.pmod(F.xxhash64("file_path", "line_no", F.lit(seed)), _LOTS))
+    lines = data_lines(landing, measure_files(landing)).drop("fields")
+    lines = lines.withColumn("lot", F.pmod(F.xxhash64("file_path", "line_no", F.lit(seed)), _LOTS))
     # The chance that fewer than `sample_size` rows make this shortlist is below 1e-20.
-    shortlist = 2 * sample_size + 100
-    rows = rows.where(F.col("lot") / _LOTS * F.col("file_rows") <= shortlist)
+    is_shortlisted = F.col("lot") / _LOTS * F.col("n_rows") <= 2 * sample_size + 100
+    rows = lines.where(is_shortlisted & (count_fields(F.col("line")) <= F.col("width")))
 
     place = F.row_number().over(Window.partitionBy("file_path").orderBy("lot", "line_no"))
+    rows = rows.repartition(shuffle_partitions(rows.sparkSession), "file_path")
     drawn = rows.withColumn("place", place).where(F.col("place") <= sample_size)
-    drawn = drawn.withColumns(
-        {"shape": rule_shape(F.col("line"), F.col("feed")), "width": F.size("headers")}
-    )
+    drawn = drawn.withColumn("shape", rule_shape(F.col("line"), F.col("feed")))
     shapes = drawn.groupBy("file_path", "feed", "shape", "width").agg(F.count("*").alias("n_rows"))
     return _shares(shapes).withColumnRenamed("n_rows", "n_sampled").drop("n_matches")
 

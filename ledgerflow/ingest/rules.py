@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.billing import CLIENT_ID, CLIENT_NAME, INVOICE_ID, SHIPMENT_TYPE, STATUS
 from ledgerflow.functions.columns import constant
 from ledgerflow.functions.csv_fields import classify_fields, count_fields
-from ledgerflow.functions.dates import date_pattern
+from ledgerflow.functions.dates import DateForm, date_pattern
 from ledgerflow.schema import CLIENTS, FEEDS, INVOICES
 
 NO_RULE = "."
@@ -50,11 +50,16 @@ ID_RULES = ("invoice_id", "client_id")
 SCREENING_RULES = {"invoice_id": INVOICE_ID, "client_id": CLIENT_ID, "client_name": CLIENT_NAME}
 
 
-def rule_shape(line: Column, feed: Column) -> Column:
-    """For each field, the letter of the rule that it matches: "ICD...T" for a typical invoice."""
+def rule_shape(line: Column, feed: Column, more_dates: Sequence[DateForm] = ()) -> Column:
+    """For each field, the letter of the rule that it matches: "ICD...T" for a typical invoice.
+
+    `more_dates` are spellings that count as dates besides the fixed ones.
+    """
 
     def shape_in(name: str) -> Column:
         patterns = {rule.letter: rule.patterns[name] for rule in RULES if name in rule.patterns}
+        if more_dates:
+            patterns["D"] += f"|(?=[^\\n0-9]*+[0-9])(?:{date_pattern(more_dates)})"
         return F.when(feed == name, classify_fields(line, patterns, NO_RULE))
 
     return F.coalesce(*map(shape_in, FEEDS))

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.billing import known_shipment_type, normalize_name, normalize_status
 from ledgerflow.functions.csv_fields import cell_value
-from ledgerflow.functions.dates import parse_date
+from ledgerflow.functions.dates import DATE_FORMS, parse_date
 from ledgerflow.functions.money import parse_amount
 from ledgerflow.functions.text import matches, strip
+from ledgerflow.ingest.free_dates import conventional_days, day_first_leads, with_readings
 from ledgerflow.ingest.intake import data_lines, is_too_long
 from ledgerflow.ingest.rules import SCREENING_RULES
 from ledgerflow.operators.joins import Lookup
+from ledgerflow.policy import STANDARD, Policy
 from ledgerflow.schema import AMOUNTS, STANDARD_COLUMNS
 from ledgerflow.sources.landing import Landing
 
 # Typed columns are always parsed. Text columns are cleaned only where their own rule fired.
-_PARSERS = {"start_date": parse_date, **dict.fromkeys(AMOUNTS, parse_amount)}
 _CLEANERS = {
     "client_name": normalize_name,
     "status": normalize_status,
@@ -30,11 +31,11 @@ _CLEANERS = {
 _CODES = ("invoice_id", "client_id", "shipment_type")
 
 
-def standardize(landing: Landing, layouts: Lookup, feed: str, trim_codes: bool = False) -> DataFrame:
+def standardize(landing: Landing, layouts: Lookup, feed: str, policy: Policy = STANDARD) -> DataFrame:
     """The feed's kept lines as `file_path`, `line_no` and the standard columns.
 
-    Ids and shipment types are tested without their padding but stored with it, unless `trim_codes`
-    is set. A padded id is then a key of its own, and a padded type earns no discount.
+    Ids and shipment types are tested without their padding but stored with it, unless the policy
+    trims them. A padded id is then a key of its own, and a padded type earns no discount.
     """
     columns = STANDARD_COLUMNS[feed]
     files = layouts.where(F.col("feed") == feed).select(
@@ -44,23 +45,35 @@ def standardize(landing: Landing, layouts: Lookup, feed: str, trim_codes: bool =
         F.transform("fired", lambda rule: rule.isNotNull()).alias("has_fired"),
         *(role_index(column).alias(f"{column}_index") for column in columns),
     )
-    kept = data_lines(landing, files, [feed]).where(~is_too_long() & _failed_screen().isNull())
-    picked = kept.withColumns(
-        {column: cell_value(F.get("fields", f"{column}_index")) for column in columns}
-    )
+    cells = {column: cell_value(F.get("fields", f"{column}_index")) for column in columns}
+    picked = kept_lines(landing, files, feed).withColumns(cells)
+    day = parse_date("start_date", (*DATE_FORMS, *policy.extra_date_forms))
+    if policy.own_date_conventions:
+        loaded = data_lines(landing, files, [feed]).where(~is_too_long())
+        texts = with_readings(loaded.select("file_path", cells["start_date"].alias("cell")))
+        conventions = Lookup.of(texts.groupBy("file_path").agg(*day_first_leads()), "file_path")
+        picked = conventions.join(with_readings(picked.withColumn("cell", F.col("start_date"))))
+        day = F.coalesce(*conventional_days().values(), day)
 
     def cleaned(column: str) -> Column:
         value = F.col(column)
-        if column in _PARSERS:
-            return _PARSERS[column](value)
+        if column == "start_date":
+            return day
+        if column in AMOUNTS:
+            return parse_amount(value)
         if column in _CLEANERS:
             rule_fired = F.get("has_fired", f"{column}_index")
             value = F.when(rule_fired, _CLEANERS[column](value)).otherwise(value)
-        return strip(value) if trim_codes and column in _CODES else value
+        return strip(value) if policy.trim_codes and column in _CODES else value
 
     return picked.select("file_path", "line_no", *(cleaned(name).alias(name) for name in columns))
 
 
+def kept_lines(landing: Landing, files: Lookup, feed: str) -> DataFrame:
+    """The `data_lines` that are not over-long and pass their file's `screens`."""
+    return data_lines(landing, files, [feed]).where(~is_too_long() & _failed_screen().isNull())
+
+
 def rejected_lines(landing: Landing, layouts: Lookup) -> DataFrame:
     """The data lines that `standardize` leaves out, with the reason and the offending column."""
     files = layouts.select("width", "header_line_no", "screens")

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import money_sum
 from ledgerflow.ingest.loading import Feeds
 from ledgerflow.operators.frames import one_row_each, union_all
+from ledgerflow.operators.joins import Lookup
 from ledgerflow.plans import pricing
 from ledgerflow.plans.growth import monthly_growth
 from ledgerflow.plans.ledger import Ledger
 from ledgerflow.plans.rankings import top_clients
 from ledgerflow.policy import STANDARD, Policy
+from ledgerflow.schema import MODEL_COLUMNS
 from ledgerflow.session import side_by_side
 from ledgerflow.sources.landing import read_folder
-from ledgerflow.sources.line_breaks import join_quoted_lines
 from ledgerflow.storage.csv_tables import read_csv, write_csv
 from ledgerflow.storage.scratch import checkpoint, stage
 
@@ -50,7 +51,7 @@ class Output:
 
     def publish(self, rows: DataFrame, output_dir: str) -> DataFrame:
         """Compute the rows once, write them, and return them in the written order."""
-        rows = checkpoint(rows)
+        rows = stage(rows)
         self.write(rows, output_dir)
         return self.in_order(rows)
 
@@ -72,25 +73,43 @@ REPORTS = (TOP_CLIENTS, GROWTH, TOP_DISCOUNTED, SAVINGS, OVER_PERCENT, OVER_AMOU
 INTAKE_REPORT = "Logs/Intake"
 
 
-def run_billing(spark: SparkSession, input_dir: str, output_dir: str, policy: Policy = STANDARD) -> None:
-    """Do the whole job."""
-    ledger = load_folder(spark, input_dir, output_dir, policy).ledger()
-    write_reports(write_tables(ledger, output_dir), output_dir, policy)
+def run_billing(spark: SparkSession, input_dir: str, output_dir: str, policy: Policy = STANDARD) -> Ledger:
+    """Do the whole job, and return the ledger that was written."""
+    return bill(load_folder(spark, input_dir, output_dir, policy), output_dir)
+
+
+def bill(feeds: Feeds, output_dir: str) -> Ledger:
+    """Write the tables and reports of loaded feeds."""
+    ledger = write_tables(feeds.ledger(), output_dir)
+    write_reports(ledger, output_dir, feeds.policy)
+    return ledger
 
 
 def load_folder(spark: SparkSession, input_dir: str, output_dir: str, policy: Policy = STANDARD) -> Feeds:
     """Load the folder's feeds, and report the files and lines that were skipped."""
-    landing = read_folder(spark, input_dir)
-    if policy.quoted_line_breaks:
-        landing = join_quoted_lines(landing)
-    return Feeds.load(landing, f"{output_dir}/{INTAKE_REPORT}", policy.trim_codes)
+    return Feeds.load(read_folder(spark, input_dir), f"{output_dir}/{INTAKE_REPORT}", policy)
 
 
 def write_tables(ledger: Ledger, output_dir: str) -> Ledger:
     """Write the clients, the invoices and the model. Returns the ledger, computed and staged."""
     spark = ledger.invoices.sparkSession
     ledger = Ledger(*side_by_side(spark, partial(stage, ledger.invoices), partial(stage, ledger.clients)))
-    _write_all(spark, dict(zip(TABLES, (ledger.clients, ledger.invoices, ledger.model()))), output_dir)
+
+    # The invoices are sorted once for both of their tables: a broadcast join keeps their order.
+    invoices = INVOICE_TABLE.in_order(ledger.invoices).persist()
+
+    def write_model() -> None:
+        names = Lookup.of_stored(ledger.clients.select("client_id", "client_name"), "client_id")
+        model = names.join(invoices, "left").select(*MODEL_COLUMNS)
+        in_order = model if names.fits_broadcast else MODEL_TABLE.in_order(model)
+        write_csv(in_order, f"{output_dir}/{MODEL_TABLE.name}")
+
+    write_invoices = partial(write_csv, invoices, f"{output_dir}/{INVOICE_TABLE.name}")
+    write_clients = partial(CLIENT_TABLE.write, ledger.clients, output_dir)
+    try:
+        side_by_side(spark, write_invoices, write_model, write_clients)
+    finally:
+        invoices.unpersist()
     return ledger
 
 

@@ -1,96 +1,92 @@
 """The model stored by invoice month, so that a refresh writes only the months that changed.
 
-    <path>/data/<version>/year_month=<month>/    the months that a refresh wrote
-    <path>/manifest/                             for each month, the version that holds it
+    <path>/data/year_month=<month>/    a plain partitioned Parquet table, for any reader
+    <path>/reports/                    what each refresh found
 
-Committing the manifest switches all months at once. Until then readers see the old table, which a
-partition overwrite in place could not promise. A month that became empty leaves the manifest.
+Months are replaced one by one, so a stopped refresh can leave old and new months side by side. The
+next refresh compares the model with what the folders really hold, and so finishes the work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from hashlib import sha256
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import year_month
 from ledgerflow.functions.money import or_zero, wide
-from ledgerflow.operators.frames import empty_table, union_all
-from ledgerflow.operators.joins import Lookup
+from ledgerflow.operators.frames import empty_table, fingerprint
 from ledgerflow.schema import MODEL_COLUMNS, ddl
-from ledgerflow.storage.folders import literal_path
-from ledgerflow.storage.scratch import stage
+from ledgerflow.storage.folders import Folder, literal_path
+from ledgerflow.storage.scratch import checkpoint, stage
 from ledgerflow.storage.versioned import VersionedTable
 
-_ROWS = f"{ddl(*MODEL_COLUMNS)}, year_month string"
-_MANIFEST = (
+_REPORT = (
     "year_month string, n_before bigint, n_after bigint, total decimal(38,2), rewritten boolean, "
-    "fingerprint string, version int"
+    "fingerprint string"
 )
 
 
 class MonthlyModel:
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        self._manifests = VersionedTable(spark, f"{path}/manifest", _MANIFEST, ["year_month"])
+        self._spark, self._data = spark, f"{path}/data"
+        self._reports = VersionedTable(spark, f"{path}/reports", _REPORT, ["year_month"])
+        Folder(spark, self._data).create()
+
+    def is_new(self) -> bool:
+        return self._reports.latest() is None
 
-    def refresh(self, version: int, model: DataFrame) -> DataFrame:
+    def refresh(self, model: DataFrame) -> DataFrame:
         """Make the table equal to `model`, and report each month's rows before and after.
 
-        Running a version again, finished or not, gives the same table and the same report.
+        Running it again with the same model, finished or not, gives the same table and report.
         """
-        if not self._manifests.has(version):
-            month = F.coalesce(year_month("start_date"), F.lit("undated"))
-            rows = stage(model.select(*MODEL_COLUMNS, month.alias("year_month")))
-            manifest = Lookup.of(self._compare(version, rows), "year_month")
-            changed = manifest.where(F.col("rewritten")).join(rows, "semi")
+        month = F.coalesce(year_month("start_date"), F.lit("undated"))
+        rows = stage(model.select(*MODEL_COLUMNS, month.alias("year_month")))
+        months = checkpoint(_by_month(rows))
+        wanted, held = _fingerprints(months), _fingerprints(_by_month(self.read()))
+
+        identity = sha256(repr(sorted(wanted.items())).encode()).hexdigest()
+        version = self._reports.first_version_for(identity)
+        report = self._reports.commit(version, self._compare(months, version), identity)
+
+        if changed := [name for name in wanted if wanted[name] != held.get(name)]:
             # Rebalancing splits a large month over tasks and gives a small one a single file.
-            writer = changed.hint("rebalance", "year_month").write.partitionBy("year_month")
-            writer.parquet(f"{self._path}/data/{version}", mode="overwrite")
-            self._manifests.commit(version, manifest.rows)
-        return self._manifests.changes(version).drop("fingerprint", "version")
+            rows = rows.where(F.col("year_month").isin(changed)).hint("rebalance", "year_month")
+            writer = rows.write.partitionBy("year_month").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._data, mode="overwrite")
+        no_rows = empty_table(self._spark, ddl(*MODEL_COLUMNS))
+        for name in held.keys() - wanted.keys():
+            no_rows.write.parquet(f"{self._data}/year_month={name}", mode="overwrite")
+        return report.drop("fingerprint")
 
     def read(self) -> DataFrame:
         """The current rows. A filter on `year_month` prunes the folders that are read."""
-        holders = self._stored_months().groupBy("version").agg(F.collect_list("year_month"))
-        parts = (
-            self._spark.read.schema(_ROWS)
-            .parquet(literal_path(f"{self._path}/data/{version}"))
-            .where(F.col("year_month").isin(months))
-            for version, months in holders.collect()
-        )
-        return union_all([empty_table(self._spark, _ROWS), *parts])
-
-    def _stored_months(self, before: int | None = None) -> DataFrame:
-        return self._manifests.read(before).where(F.col("n_after") > 0)
+        schema = f"{ddl(*MODEL_COLUMNS)}, year_month string"
+        return self._spark.read.schema(schema).parquet(literal_path(self._data))
 
-    def _compare(self, version: int, rows: DataFrame) -> DataFrame:
-        """The new manifest. Months are compared by fingerprint, so the stored rows are not read."""
-        stored = self._stored_months(before=version).select(
-            "year_month",
-            F.col("n_after").alias("n_before"),
-            F.struct("fingerprint", "version").alias("stored"),
-        )
-        wanted = rows.groupBy("year_month").agg(
-            F.count("*").alias("n_after"),
-            F.sum("total").alias("total"),
-            _fingerprint().alias("fingerprint"),
-        )
-        months = stored.join(wanted, "year_month", "full").fillna(0, ["n_before", "n_after"])
-        rewritten = ~F.equal_null("fingerprint", "stored.fingerprint")
+    def _compare(self, months: DataFrame, version: int) -> DataFrame:
+        before = self._reports.read(before=version).where(F.col("n_after") > 0)
+        before = before.selectExpr("year_month", "n_after AS n_before", "fingerprint AS earlier")
+        months = before.join(months, "year_month", "full").fillna(0, ["n_before", "n_after"])
         return months.select(
             "year_month",
             "n_before",
             "n_after",
             wide(or_zero("total")).alias("total"),
-            rewritten.alias("rewritten"),
+            (~F.equal_null("fingerprint", "earlier")).alias("rewritten"),
             "fingerprint",
-            F.when(rewritten, version).otherwise(F.col("stored.version")).alias("version"),
         )
 
 
-def _fingerprint() -> Column:
-    """Two sums of 64-bit row hashes, which identify a set of rows in any order."""
-    # The hash skips nulls, so it is also told where they are.
-    row = [part for column in MODEL_COLUMNS for part in (F.isnull(column), column)]
-    sums = (F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(28,0)")) for seed in (1, 2))
-    return F.concat_ws("/", *(total.cast("string") for total in sums))
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("year_month").agg(
+        F.count("*").alias("n_after"),
+        F.sum("total").alias("total"),
+        fingerprint(*MODEL_COLUMNS).alias("fingerprint"),
+    )
+
+
+def _fingerprints(months: DataFrame) -> dict[str, str]:
+    return dict(months.select("year_month", "fingerprint").collect())

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.ingest.exports import ACCEPTED, validate_invoices, with_verdict
-from ledgerflow.ingest.inference import infer_layouts
-from ledgerflow.ingest.intake import take_in
-from ledgerflow.ingest.standardize import rejected_lines
+from ledgerflow.ingest.loading import Feeds
+from ledgerflow.policy import STANDARD, Policy
 from ledgerflow.sources.landing import Landing
 from ledgerflow.storage.parquet_tables import replace_table
 
@@ -17,9 +16,9 @@ ACCEPTED_EXPORT = "Outputs/Invoice_Export"
 REJECTED_EXPORT = "Quarantine/Invoice_Export"
 
 
-def quarantine_lines(landing: Landing, output_dir: str) -> DataFrame:
+def quarantine_lines(landing: Landing, output_dir: str, policy: Policy = STANDARD) -> DataFrame:
     """Write the landing's rejected lines in place of the previous run's, and return them."""
-    rejected = rejected_lines(landing, infer_layouts(take_in(landing)))
+    rejected = Feeds.load(landing, policy=policy).rejected()
     return replace_table(rejected, f"{output_dir}/{REJECTED_LINES}")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.ingest.exports import acceptable_clients
+from ledgerflow.operators.frames import identity_of
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.plans.ledger import merge_clients
 from ledgerflow.schema import CLIENT_COLUMNS, CLIENT_FIELDS, INVOICE_COLUMNS, INVOICE_FIELDS, ddl
@@ -20,17 +21,26 @@ class InvoiceStore:
         loads = {"inserted_load": "int", "changed_load": "int"}
         self._invoices = MergedTable(spark, path, "invoice_id", INVOICE_FIELDS, extra_columns=loads)
 
-    def apply(self, load: int, records: DataFrame) -> None:
-        """Upsert a load of invoice records. Load numbers rise; a finished load is not redone."""
-        first_load = (F.min(F.lit(load)), F.min)
-        rows = self._invoices.merge(load, records, inserted_load=first_load, changed_load=first_load)
-        changed_load = F.when(self._invoices.is_changed(), load).otherwise(F.col("changed_load"))
-        self._invoices.table.commit(load, rows.withColumn("changed_load", changed_load).drop("before"))
+    def apply(self, *loads: DataFrame) -> None:
+        """Upsert loads of invoice records in turn, under the next free numbers from 1.
+
+        If the same loads were the last to be applied, those that finished are not redone.
+        """
+        table, identity = self._invoices.table, identity_of(*loads)
+        for load, records in enumerate(loads, start=table.first_version_for(identity)):
+            if not table.has(load):
+                table.commit(load, self._merged(load, records), identity)
 
     def read(self) -> DataFrame:
         """The invoices, each with the load that inserted it and the last that changed a value."""
         return self._invoices.table.read().select(*INVOICE_COLUMNS, "inserted_load", "changed_load")
 
+    def _merged(self, load: int, records: DataFrame) -> DataFrame:
+        first_load = (F.min(F.lit(load)), F.min)
+        rows = self._invoices.merge(load, records, inserted_load=first_load, changed_load=first_load)
+        changed_load = F.when(self._invoices.is_changed(), load).otherwise(F.col("changed_load"))
+        return rows.withColumn("changed_load", changed_load).drop("before")
+
 
 class ClientStore:
     """The client table. Exports add clients and fill its gaps, but never overwrite a value."""
@@ -39,8 +49,20 @@ class ClientStore:
         schema = f"{ddl(*CLIENT_COLUMNS)}, load int, outcome string"
         self._table = VersionedTable(spark, path, schema, ["client_id"])
 
-    def apply(self, load: int, clients: DataFrame) -> None:
-        """Upsert one row per client. Only the clients that are new or gain a value are written."""
+    def apply(self, *loads: DataFrame) -> None:
+        """Upsert tables of one row per client in turn, and as `InvoiceStore.apply` does."""
+        identity = identity_of(*loads)
+        for load, clients in enumerate(loads, start=self._table.first_version_for(identity)):
+            if not self._table.has(load):
+                self._table.commit(load, self._gains(load, clients), identity)
+
+    def read(self) -> DataFrame:
+        """The clients, each with what the last load did to it: inserted, filled or unchanged."""
+        outcome = F.when(F.col("load") == self._table.latest(), F.col("outcome"))
+        return self._table.read().select(*CLIENT_COLUMNS, outcome.otherwise("unchanged").alias("outcome"))
+
+    def _gains(self, load: int, clients: DataFrame) -> DataFrame:
+        """The clients that are new or gain a value."""
         incoming = Lookup.of(clients.select(*CLIENT_COLUMNS), "client_id")
         stored = self._table.read(before=load, only=incoming)
         stored = stored.select("client_id", F.struct(*CLIENT_FIELDS).alias("stored"))
@@ -51,13 +73,9 @@ class ClientStore:
             F.col("stored") != F.struct(*CLIENT_FIELDS), "filled"
         )
         rows = rows.select(*CLIENT_COLUMNS, F.lit(load).alias("load"), outcome.alias("outcome"))
-        self._table.commit(load, rows.where(F.isnotnull("outcome")))
+        return rows.where(F.isnotnull("outcome"))
 
-    def apply_export(self, load: int, export: DataFrame) -> None:
-        """Upsert the rows of one standardized export that have a good id and name."""
-        self.apply(load, merge_clients(acceptable_clients(export), "row_id"))
 
-    def read(self) -> DataFrame:
-        """The clients, each with what the last load did to it: inserted, filled or unchanged."""
-        outcome = F.when(F.col("load") == self._table.latest(), F.col("outcome"))
-        return self._table.read().select(*CLIENT_COLUMNS, outcome.otherwise("unchanged").alias("outcome"))
+def export_as_load(export: DataFrame) -> DataFrame:
+    """The rows of one standardized client export that have a good id and name, merged per client."""
+    return merge_clients(acceptable_clients(export), "row_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.billing import SHIPMENT_TYPES
 from ledgerflow.learning.scored import Scored
 from ledgerflow.operators.joins import Lookup
-from ledgerflow.storage.scratch import checkpoint, checkpoint_and_measure
+from ledgerflow.storage.scratch import checkpoint, checkpoint_and_measure, stage
 
 # A client's own history is blended with this many invoices of the average client.
 _BLEND = 3.0
@@ -42,7 +42,7 @@ def predict_shipment_types(invoices: DataFrame, learn_before: date) -> Scored:
     shipment_type = F.col("shipment_type")
     known_type = F.when(shipment_type.isin(*SHIPMENT_TYPES), shipment_type)
     is_example = known_type.isNotNull() & (F.col("start_date") < learn_before).eqNullSafe(True)
-    invoices = checkpoint(
+    invoices = stage(
         invoices.select(
             "invoice_id",
             "client_id",

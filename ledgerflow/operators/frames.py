@@ -24,6 +24,20 @@ def one_row_each(rows: DataFrame, key: str, values: Column) -> DataFrame:
     return rows.sparkSession.range(1).select(F.explode(values).alias(key)).join(rows, key, "left")
 
 
+def fingerprint(*columns: str) -> Column:
+    """The aggregate that identifies a set of rows in any order: two sums of 64-bit row hashes."""
+    # The hash skips nulls, so it is also told where they are.
+    row = [part for column in columns for part in (F.isnull(column), column)]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(28,0)")) for seed in (1, 2))
+    return F.concat_ws("/", *(total.cast("string") for total in sums))
+
+
+def identity_of(*tables: DataFrame) -> str:
+    """A short text that changes whenever the rows of any of the tables do."""
+    prints = (rows.agg(F.lit(n), fingerprint(*rows.columns)) for n, rows in enumerate(tables))
+    return ";".join(text for _, text in sorted(reduce(lambda a, b: a.union(b), prints).collect()))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly parsing.
 

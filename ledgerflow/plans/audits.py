@@ -11,7 +11,7 @@ from ledgerflow.functions.dates import utc_day, year_month
 from ledgerflow.functions.money import money_sum, ratio, wide
 from ledgerflow.functions.text import ascii_upper, strip
 from ledgerflow.operators.frames import one_row_each, union_all
-from ledgerflow.operators.joins import Lookup, salted_join
+from ledgerflow.operators.joins import Lookup, join_on, salted_join
 from ledgerflow.operators.merge import merge_traced, origin, with_origins
 from ledgerflow.plans.ledger import Ledger, merge_clients, merge_invoices
 from ledgerflow.policy import REPORTING_PERIOD, Period
@@ -121,18 +121,33 @@ def source_contribution(records: DataFrame) -> DataFrame:
 def delivery_lag(records: DataFrame, deadlines: Sequence[int] = (7, 30, 90)) -> DataFrame:
     """Per invoice month: the share of invoices that had a first record within each number of days.
 
-    It tells how long to wait before closing a month's books.
+    It tells how long to wait before closing a month's books. Invoices that were received before
+    their own date are counted in `n_postdated`, and in neither the shares nor the longest lag.
     """
     invoices = merge_invoices(records, "record_id", F.min("received_at").alias("first_received"))
-    invoices = invoices.withColumn("lag", F.datediff(utc_day("first_received"), "start_date"))
+    lag = F.datediff(utc_day("first_received"), "start_date")
+    invoices = invoices.withColumn("lag", F.when(lag >= 0, lag))
+    counts = F.count("*").alias("n_invoices"), F.count_if(F.isnull("lag")).alias("n_postdated")
     shares = (F.avg((F.col("lag") <= n).cast("int")).alias(f"within_{n}_days") for n in deadlines)
     return (
         invoices.where(F.isnotnull("start_date"))
         .groupBy(year_month("start_date").alias("year_month"))
-        .agg(F.count("*").alias("n_invoices"), *shares, F.max("lag").alias("longest_lag"))
+        .agg(*counts, *shares, F.max("lag").alias("longest_lag"))
     )
 
 
+def date_changes(invoices: DataFrame, by_default: DataFrame) -> DataFrame:
+    """`invoices` with the `default_date` of each, and whether theirs is the same, found, lost or moved."""
+    defaults = by_default.select("invoice_id", F.col("start_date").alias("default_date"))
+    outcome = (
+        F.when(F.equal_null("start_date", "default_date"), "same")
+        .when(F.isnull("default_date"), "found")
+        .when(F.isnull("start_date"), "lost")
+        .otherwise("moved")
+    )
+    return join_on(invoices, defaults, ["invoice_id"], "left", null_safe=True).withColumn("outcome", outcome)
+
+
 def unmatched_invoices(ledger: Ledger) -> DataFrame:
     """The invoices that reach no named client, per client id, with the id that was probably meant."""
     totals = ledger.invoices.groupBy("client_id").agg(

@@ -6,34 +6,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import or_zero, wide
-from ledgerflow.operators.joins import salted_join
-from ledgerflow.operators.ordered import RunningSum, position, running
+from ledgerflow.operators.frames import union_all
+from ledgerflow.operators.ordered import Previous, RunningSum, running
+from ledgerflow.storage.scratch import stage
 
 
 def client_statements(invoices: DataFrame, recent_days: int = 90) -> DataFrame:
     """Each client's invoices in date order, with the balance and the billing of the last days.
 
     The recent total covers whole days, the line's own day included, so it is worked out once per
-    client and day.
+    client and day. It then goes through the ordered pass as a row that precedes the day's lines.
     """
-    entries = invoices.select("invoice_id", "client_id", "start_date", "total")
-    entries = running(
-        entries.dropna(subset=["invoice_id", "client_id", "start_date"]),
+    keys = ["client_id", "start_date", "invoice_id"]
+    entries = stage(invoices.select(*keys, "total").dropna(subset=keys))
+    days = entries.groupBy("client_id", "start_date").agg(F.sum("total").alias("recent"))
+    last_days = Window.partitionBy("client_id").orderBy(F.unix_date("start_date"))
+    recent = F.sum("recent").over(last_days.rangeBetween(1 - recent_days, 0))
+    days = days.withColumn("recent", or_zero(recent))
+    lines = running(
+        union_all([entries, days]),
         by=["client_id"],
         order=["start_date", "invoice_id"],
-        entry_no=position(),
+        entry_no=RunningSum(F.isnotnull("invoice_id").cast("int")),
         balance=RunningSum("total"),
+        of_day=Previous("recent"),
     )
-    days = entries.groupBy("client_id", "start_date").agg(F.sum("total").alias("recent"))
-    last_days = Window.partitionBy("client_id").orderBy(F.unix_date("start_date"))
-    days = days.withColumn("recent", F.sum("recent").over(last_days.rangeBetween(1 - recent_days, 0)))
-    lines = salted_join(entries, days, ["client_id", "start_date"], "inner")
-    return lines.select(
+    return lines.where(F.isnotnull("invoice_id")).select(
         "invoice_id",
         "client_id",
         "entry_no",
         "start_date",
         "total",
         wide(F.col("balance")).alias("balance"),
-        wide(or_zero("recent")).alias(f"total_{recent_days}_days"),
+        wide(F.col("of_day")).alias(f"total_{recent_days}_days"),
     )

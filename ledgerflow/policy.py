@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import DateForm
 from ledgerflow.functions.money import money_sum
 
 
@@ -91,8 +92,9 @@ AMOUNT_LIMIT = Decimal(500_000)
 class Policy:
     """Everything that a billing run can be configured with.
 
-    `trim_codes` stores ids and shipment types without padding. `quoted_line_breaks` lets a quoted
-    field span lines; without it, a line that ends inside quotes marks its file as cut off.
+    `trim_codes` stores ids and shipment types without padding. `extra_date_forms` are tried after
+    the fixed spellings. `own_date_conventions` reads each date column the way that its own values
+    suggest, such as day first or with written-out months, in place of the fixed spellings.
     """
 
     period: Period = REPORTING_PERIOD
@@ -102,7 +104,8 @@ class Policy:
     percent_limit: Decimal = PERCENT_LIMIT
     amount_limit: Decimal = AMOUNT_LIMIT
     trim_codes: bool = False
-    quoted_line_breaks: bool = False
+    extra_date_forms: Sequence[DateForm] = ()
+    own_date_conventions: bool = False
 
     @property
     def discounted(self) -> Pricing:
@@ -120,6 +123,8 @@ class Policy:
             settings["period"] = Period(*map(date.fromisoformat, settings["period"]))
         if "rates" in settings:
             settings["rates"] = {name: Decimal(rate) for name, rate in settings["rates"].items()}
+        if "extra_date_forms" in settings:
+            settings["extra_date_forms"] = tuple(map(DateForm, settings["extra_date_forms"]))
         return cls(**settings)
 
 

@@ -8,6 +8,7 @@ from ledgerflow.queries.inputs_sql import (
     amount,
     ascii_upper,
     dates,
+    firsts,
     matches,
     name,
     status,
@@ -71,8 +72,13 @@ FROM (
     FROM invoice_export UNPIVOT (text FOR column_name IN (subtotal, tax, total))
     WHERE {amount("text")} IS NULL)"""
 
-CURRENCY_EXPOSURE = f"""WITH {dates("SELECT issued_on FROM invoice_export")}
-SELECT strftime(day, '%Y-%m') AS year_month, code AS currency, count(*) AS n_rows,
-    {total(amount("total"))} AS total
-FROM (SELECT *, {ascii_upper(strip("currency"))} AS code FROM invoice_export)
-LEFT JOIN dates ON issued_on = raw WHERE code <> 'USD' GROUP BY 1, 2"""
+CURRENCY_EXPOSURE = f"""
+SELECT strftime(start_date, '%Y-%m') AS year_month, code AS currency, count(*) AS n_invoices,
+    {total()} AS total
+FROM (
+    SELECT {firsts("start_date, total", "row_id")},
+        first(code ORDER BY row_id) FILTER (total IS NOT NULL) AS code
+    FROM ({VALIDATE_INVOICE_EXPORT})
+    JOIN (SELECT row_id, {ascii_upper(strip("currency"))} AS code FROM invoice_export) USING (row_id)
+    WHERE verdict = 'ok' GROUP BY invoice_id)
+WHERE code <> 'USD' GROUP BY 1, 2"""

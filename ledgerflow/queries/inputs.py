@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ledgerflow.ingest.exports import CLIENT_EXPORT_HEADERS, stack_client_exports
 from ledgerflow.operators.frames import use_all_cores
 from ledgerflow.plans.ledger import Ledger, merge_clients, merge_invoices
-from ledgerflow.sources.landing import Landing
+from ledgerflow.schema import FEEDS
+from ledgerflow.sources.landing import Landing, read_archive
 from ledgerflow.sources.restore import restore_folder
 from ledgerflow.sources.tables import read_table
 from ledgerflow.storage.scratch import scratch_folder, unused_path
@@ -47,6 +48,11 @@ def invoice_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "invoice_export"))
 
 
+def landing_records(spark: SparkSession, data_dir: str, *feeds: str) -> Landing:
+    """The archived landing's whole records, of the given feeds or of both."""
+    return read_archive(spark, data_dir).of_feeds(*(feeds or FEEDS)).whole_records()
+
+
 def restored_folder(archive: Landing) -> str:
     """A scratch folder that holds the archive's CSV files."""
     folder = scratch_folder(archive.files.sparkSession, "landing").location

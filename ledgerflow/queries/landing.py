@@ -11,15 +11,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.ingest import free_dates, intake, profiles, redeliveries
+from ledgerflow.ingest import amount_columns, free_dates, intake, profiles, redeliveries
 from ledgerflow.ingest.inference import column_roles, infer_layouts
 from ledgerflow.ingest.intake import take_in
 from ledgerflow.ingest.loading import Feeds
 from ledgerflow.ingest.rules import plain_shape
-from ledgerflow.ingest.standardize import standardize
 from ledgerflow.jobs import billing
 from ledgerflow.jobs.quarantine import quarantine_lines
-from ledgerflow.queries.inputs import output_folder, restored_folder
+from ledgerflow.plans.audits import date_changes
+from ledgerflow.policy import Policy
+from ledgerflow.queries.inputs import landing_records, output_folder, restored_folder
 from ledgerflow.schema import CLIENTS, INVOICES
 from ledgerflow.sources.landing import read_archive, read_folder
 from ledgerflow.sources.restore import restore_folder, with_archive_line_numbers
@@ -103,59 +104,71 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each column's values that pass each detection rule."""
-    return profiles.profile_columns(take_in(read_archive(spark, data_dir)))
+    return profiles.profile_columns(take_in(landing_records(spark, data_dir)))
 
 
 def sampled_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those shares estimated from 500 rows of each file."""
-    return profiles.sampled_profile(take_in(read_archive(spark, data_dir), plain_shape))
+    return profiles.sampled_profile(landing_records(spark, data_dir))
 
 
 def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each column of each file means, and how many rows it drops."""
-    return column_roles(infer_layouts(take_in(read_archive(spark, data_dir))))
+    return column_roles(infer_layouts(take_in(landing_records(spark, data_dir))))
 
 
 def standardize_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept lines of all client files, cleaned and in the five standard columns."""
-    landing = read_archive(spark, data_dir).of_feeds(CLIENTS)
-    return standardize(landing, infer_layouts(take_in(landing)), CLIENTS)
+    return Feeds.load(landing_records(spark, data_dir, CLIENTS)).rows(CLIENTS)
 
 
 def standardize_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept lines of all invoice files, cleaned and in the seven standard columns."""
-    landing = read_archive(spark, data_dir).of_feeds(INVOICES)
-    return standardize(landing, infer_layouts(take_in(landing)), INVOICES)
+    return Feeds.load(landing_records(spark, data_dir, INVOICES)).rows(INVOICES)
 
 
 def quarantine_rejected_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every line that loading or cleaning drops to a quarantine folder, with the reason."""
-    return quarantine_lines(read_archive(spark, data_dir), output_folder(spark, output_dir))
+    return quarantine_lines(landing_records(spark, data_dir), output_folder(spark, output_dir))
 
 
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts of each feed, when they were in use and how they were understood."""
-    taken = take_in(read_archive(spark, data_dir))
+    taken = take_in(landing_records(spark, data_dir))
     return profiles.layout_drift(taken, infer_layouts(taken))
 
 
 def file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that each feed file kept and lost, and the standard columns not found in it."""
-    taken = take_in(read_archive(spark, data_dir))
+    taken = take_in(landing_records(spark, data_dir))
     return profiles.file_scorecard(taken, infer_layouts(taken))
 
 
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date spellings of each file, and how many dates could have day and month swapped."""
-    landing = read_archive(spark, data_dir)
+    landing = landing_records(spark, data_dir)
     return profiles.date_format_census(landing, infer_layouts(take_in(landing)))
 
 
 def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date in the feed files, read by the convention that its own column shows."""
-    return free_dates.parse_free_form_dates(take_in(read_archive(spark, data_dir), plain_shape))
+    return free_dates.parse_free_form_dates(take_in(landing_records(spark, data_dir), plain_shape))
+
+
+def redate_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bill the branches' folder by each file's own date convention, and show whose date that changes."""
+    output_dir = output_folder(spark, output_dir)
+    folder = restored_folder(read_archive(spark, data_dir, "branch"))
+    feeds = billing.load_folder(spark, folder, output_dir, Policy(own_date_conventions=True))
+    by_default = Feeds.load(feeds.landing.of_feeds(INVOICES)).invoices()
+    return date_changes(billing.bill(feeds, output_dir).model(), by_default)
+
+
+def infer_amount_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each invoice file's amount columns by how they add up, and the money missed under other headers."""
+    return amount_columns.infer_amount_columns(Feeds.load(landing_records(spark, data_dir, INVOICES)))
 
 
 def near_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,26 @@ from ledgerflow.queries.reports_sql import REPORT_TABLES
 _STANDARD = f"""CASE feed WHEN 'clients' THEN 'client_id, {CLIENT_FIELDS}'
     ELSE 'invoice_id, {INVOICE_FIELDS}' END"""
 
+_AS_STORED = "records AS (FROM landing_lines)"
+_REJOINED = """
+rejoined AS (
+    SELECT file_path, min(line_no) AS line_no, string_agg(line, chr(10) ORDER BY line_no) AS line,
+        count(*) = 1 AS is_single
+    FROM (
+        SELECT *, count(*) FILTER (quotes_before % 2 = 0) OVER (PARTITION BY file_path ORDER BY line_no) AS n
+        FROM (
+            SELECT *, sum(quotes) OVER (PARTITION BY file_path ORDER BY line_no) - quotes AS quotes_before
+            FROM (SELECT *, len(string_split(line, '"')) - 1 AS quotes FROM landing_lines)))
+    GROUP BY file_path, n),
+damaged AS (
+    SELECT file_path FROM rejoined
+    WHERE NOT is_single AND NOT regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),)*')),
+records AS (
+    SELECT file_path, line_no, line FROM rejoined ANTI JOIN damaged USING (file_path)
+    UNION ALL SELECT file_path, line_no, line FROM landing_lines SEMI JOIN damaged USING (file_path))"""
+
 _LOADING = r"""
-filled AS (SELECT * FROM landing_lines WHERE regexp_matches(line, '[^ \t]')),
+filled AS (SELECT * FROM records WHERE regexp_matches(line, '[^ \t]')),
 routed AS (
     SELECT file_path,
         CASE WHEN contains(file_path, '/') OR NOT contains(file_path, '.csv') THEN NULL
@@ -134,14 +152,14 @@ model AS (
 named AS (SELECT * FROM model WHERE client_name IS NOT NULL)"""
 
 
-def _with_landing(condition: str = "true") -> str:
+def _with_landing(condition: str = "true", records: str = _REJOINED) -> str:
     listed = f"listed AS (SELECT * FROM landing_files WHERE {condition})"
-    return f"WITH RECURSIVE {listed}, {_LOADING}, {_INFERENCE}, {_TABLES}, {REPORT_TABLES}"
+    return f"WITH RECURSIVE {listed}, {records}, {_LOADING}, {_INFERENCE}, {_TABLES}, {REPORT_TABLES}"
 
 
 WITH_LANDING = _with_landing()
 
-ROUTE_FILES = f"{WITH_LANDING} SELECT * FROM routed"
+ROUTE_FILES = f"{_with_landing(records=_AS_STORED)} SELECT * FROM routed"
 LOAD_FEEDS = f"{WITH_LANDING} SELECT * FROM cells"
 INFER_COLUMN_ROLES = f"{WITH_LANDING} SELECT * FROM roles"
 STANDARDIZE_CLIENTS = f"{WITH_LANDING} SELECT * FROM client_rows"
@@ -150,7 +168,7 @@ CLIENT_DIMENSION = f"{WITH_LANDING} SELECT * FROM clients"
 INVOICE_FACT = f"{WITH_LANDING} SELECT * FROM invoices"
 LANDING_MODEL = f"{WITH_LANDING} SELECT * FROM model"
 
-INGEST_SUMMARY = f"""{WITH_LANDING}
+INGEST_SUMMARY = f"""{_with_landing(records=_AS_STORED)}
 SELECT feed, count(DISTINCT file_path) FILTER (file_state = 'read') AS n_files,
     count(*) FILTER (file_state = 'unreadable') AS n_unreadable,
     count(*) FILTER (excess <= 0) AS n_rows, count(*) FILTER (excess < 0) AS n_short,
@@ -203,6 +221,27 @@ SELECT file_path, coalesce(t.form_no, -1) AS form_no, count(*) AS n_values,
 FROM tested t JOIN roles USING (file_path, column_no)
 WHERE column_role = 'start_date' AND cell IS NOT NULL GROUP BY 1, 2"""
 
+INFER_AMOUNT_COLUMNS = f"""{WITH_LANDING},
+amounts AS MATERIALIZED (
+    FROM (SELECT file_path, line_no, column_no, ({amount("cell")})::DECIMAL(30, 2) AS value FROM cells)
+    WHERE value IS NOT NULL),
+best AS (
+    SELECT file_path, [a.column_no, b.column_no, c.column_no] AS triple, count(*) AS n
+    FROM amounts a JOIN amounts b USING (file_path, line_no) JOIN amounts c USING (file_path, line_no)
+    WHERE a.value + b.value = c.value AND abs(b.value) < abs(a.value)
+        AND c.column_no NOT IN (a.column_no, b.column_no)
+    GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY n DESC, triple) = 1),
+chosen AS (
+    SELECT file_path, n_tested AS n_rows, coalesce(n, 0) AS n_fitting,
+        CASE WHEN n * 5 > n_tested * 4 THEN triple END AS believed
+    FROM files JOIN roles USING (file_path) LEFT JOIN best USING (file_path)
+    WHERE feed = 'invoices' AND column_no = 1),
+unloaded AS (FROM amounts SEMI JOIN (FROM invoice_rows WHERE total IS NULL) USING (file_path, line_no))
+SELECT chosen.file_path, n_rows, n_fitting, believed[1] AS subtotal_no, believed[2] AS tax_no,
+    believed[3] AS total_no, {total("value")} AS missed_total
+FROM chosen LEFT JOIN unloaded ON chosen.file_path = unloaded.file_path AND column_no = believed[3]
+GROUP BY ALL"""
+
 _OUTPUTS = (
     ("Outputs/Clients_Merged_Cleaned", "clients", "0"),
     ("Outputs/Invoices_Merged_Cleaned", "invoices", "total"),

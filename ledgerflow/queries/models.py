@@ -10,8 +10,7 @@ from ledgerflow.ingest.intake import take_in
 from ledgerflow.ingest.rules import plain_shape
 from ledgerflow.learning import churn, column_roles, forecast, segments, shipment_types
 from ledgerflow.policy import REPORTING_PERIOD, Period
-from ledgerflow.queries.inputs import merged_invoices, output_folder, read_ledger
-from ledgerflow.sources.landing import read_archive
+from ledgerflow.queries.inputs import landing_records, merged_invoices, output_folder, read_ledger
 from ledgerflow.sources.tables import read_table
 
 # Models learn from the invoices dated before this day and are scored on those from it on.
@@ -28,7 +27,7 @@ def learn_column_roles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """What each column of the feed files holds, learned from `column_labels`."""
-    intake = take_in(read_archive(spark, data_dir), plain_shape)
+    intake = take_in(landing_records(spark, data_dir), plain_shape)
     scored = column_roles.learn_column_roles(intake, read_table(spark, data_dir, "column_labels"))
     return scored.report(f"{output_folder(spark, output_dir)}/Metrics/Column_Roles")
 

@@ -58,14 +58,16 @@ SELECT source_file, n_records, n_first,
 FROM files LEFT JOIN delivered USING (source_file) GROUP BY ALL"""
 
 DELIVERY_LAG = f"""
-SELECT {YEAR_MONTH} AS year_month, count(*) AS n_invoices,
-    count(*) FILTER (received - start_date <= 7) / n_invoices AS within_7_days,
-    count(*) FILTER (received - start_date <= 30) / n_invoices AS within_30_days,
-    count(*) FILTER (received - start_date <= 90) / n_invoices AS within_90_days,
-    max(received - start_date)::INT AS longest_lag
+SELECT {YEAR_MONTH} AS year_month, count(*) AS n_invoices, count(*) - count(days) AS n_postdated,
+    count(*) FILTER (days <= 7) / nullif(count(days), 0) AS within_7_days,
+    count(*) FILTER (days <= 30) / nullif(count(days), 0) AS within_30_days,
+    count(*) FILTER (days <= 90) / nullif(count(days), 0) AS within_90_days,
+    max(days)::INT AS longest_lag
 FROM (
-    SELECT {firsts("start_date")}, {utc_day("min(received_at)")} AS received
-    FROM invoice_records GROUP BY invoice_id)
+    SELECT start_date, CASE WHEN received >= start_date THEN received - start_date END AS days
+    FROM (
+        SELECT {firsts("start_date")}, {utc_day("min(received_at)")} AS received
+        FROM invoice_records GROUP BY invoice_id))
 WHERE start_date IS NOT NULL GROUP BY 1"""
 
 UNMATCHED_INVOICES = f"""WITH {LEDGER}

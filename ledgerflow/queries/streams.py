@@ -77,7 +77,7 @@ def stream_billing_spells(
 
 def _new_job(kind: type[Job], spark: SparkSession, output_dir: str | None) -> Job:
     folder = f"{output_folder(spark, output_dir)}/Streams/{kind.__name__}"
-    if Folder(spark, folder).names():
+    if Folder(spark, folder).exists():
         raise FileExistsError(f"{folder} holds an earlier backfill, which would be counted twice")
     return kind(spark, scratch_folder(spark, "inbox").location, folder)
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import utc_day
 from ledgerflow.jobs.monthly_model import MonthlyModel
-from ledgerflow.jobs.upserts import ClientStore, InvoiceStore
+from ledgerflow.jobs.upserts import ClientStore, InvoiceStore, export_as_load
+from ledgerflow.jobs.withdrawals import RevocableInvoices, invoice_outcomes
 from ledgerflow.plans import clients
+from ledgerflow.policy import Period
 from ledgerflow.queries.inputs import (
     BOOKS_CLOSED_AT,
     client_exports,
@@ -23,6 +26,7 @@ from ledgerflow.sources.tables import read_table
 from ledgerflow.storage.parquet_tables import replace_table
 
 LOAD_BOUNDARIES = (datetime(2025, 7, 1, tzinfo=UTC), BOOKS_CLOSED_AT)
+FAULTY_PERIOD = Period(date(2025, 3, 1), date(2025, 3, 31))
 
 
 def merge_client_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +74,11 @@ def upsert_invoice_fact(
     """Load the invoice records into a stored table, with a new load starting at each boundary."""
     records = read_table(spark, data_dir, "invoice_records")
     store = InvoiceStore(spark, f"{output_folder(spark, output_dir)}/Stores/Invoices")
-    for load, end in enumerate(boundaries, start=1):
-        store.apply(load, records.where(F.col("received_at") < end))
+    loads = []
+    for end in boundaries:
+        loads.append(records.where(F.col("received_at") < end))
         records = records.where(F.col("received_at") >= end)
-    store.apply(len(boundaries) + 1, records)
+    store.apply(*loads, records)
     return store.read()
 
 
@@ -82,18 +87,30 @@ def upsert_client_dimension(
 ) -> DataFrame:
     """Store the merged clients, then add clients and fill gaps from the second client export."""
     store = ClientStore(spark, f"{output_folder(spark, output_dir)}/Stores/Clients")
-    store.apply(1, merged_clients(spark, data_dir))
-    store.apply_export(2, client_exports(spark, data_dir, 2))
+    store.apply(merged_clients(spark, data_dir), export_as_load(client_exports(spark, data_dir, 2)))
     return store.read()
 
 
+def withdraw_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, faulty: Period = FAULTY_PERIOD
+) -> DataFrame:
+    """Store the invoices, take out each delivery with a record from the faulty days, and show the effect."""
+    records = read_table(spark, data_dir, "invoice_records")
+    store = RevocableInvoices(spark, f"{output_folder(spark, output_dir)}/Stores/Revocable_Invoices")
+    store.load(records)
+    before = store.read()
+    store.withdraw(records.where(utc_day("received_at").between(faulty.first, faulty.last)))
+    return invoice_outcomes(before, store.read())
+
+
 def publish_model_by_month(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     closed_at: datetime = BOOKS_CLOSED_AT,
 ) -> DataFrame:
-    """Store the model by month as it stood at `closed_at`, then refresh the months changed since."""
+    """Refresh the changed months of the stored model, which starts as it stood at `closed_at`."""
     table = MonthlyModel(spark, f"{output_folder(spark, output_dir)}/Stores/Model")
-    table.refresh(1, read_ledger(spark, data_dir, received_before=closed_at).model())
-    return table.refresh(2, read_ledger(spark, data_dir).model())
+    if table.is_new():
+        table.refresh(read_ledger(spark, data_dir, received_before=closed_at).model())
+    return table.refresh(read_ledger(spark, data_dir).model())

@@ -14,6 +14,7 @@ from ledgerflow.queries.inputs_sql import (
     matches,
     name,
     total,
+    utc_day,
 )
 
 MERGE_CLIENT_RECORDS = f"WITH {LEDGER} SELECT * FROM clients"
@@ -91,3 +92,15 @@ SELECT coalesce({YEAR_MONTH}, 'undated') AS year_month, sum(was)::BIGINT AS n_be
     sum(stays)::BIGINT AS n_after, {total("CASE WHEN stays = 1 THEN total END")} AS total,
     bool_or(was <> stays) AS rewritten
 FROM compared GROUP BY 1"""
+
+WITHDRAW_DELIVERIES = f"""WITH {LEDGER},
+faulty AS (
+    SELECT source_file FROM invoice_records
+    WHERE {utc_day("received_at")} BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'),
+{ledger("standing_", "source_file NOT IN (FROM faulty)")}
+SELECT was.invoice_id, kept.* EXCLUDE (invoice_id, stands),
+    CASE WHEN stands IS NULL THEN 'removed'
+        WHEN {" OR ".join(f"was.{each} IS DISTINCT FROM kept.{each}" for each in INVOICE_FIELDS.split(", "))}
+        THEN 'changed' ELSE 'unchanged' END AS outcome
+FROM invoices was LEFT JOIN (SELECT *, true AS stands FROM standing_invoices) kept
+    ON was.invoice_id IS NOT DISTINCT FROM kept.invoice_id"""

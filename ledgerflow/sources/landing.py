@@ -2,34 +2,27 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.frames import use_all_cores
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.schema import FEEDS
-from ledgerflow.session import unless_configured
+from ledgerflow.sources.files import list_files, read_ranges
+from ledgerflow.sources.line_breaks import join_quoted_lines
 from ledgerflow.sources.tables import read_table
-from ledgerflow.storage.folders import Folder, literal_path
-from ledgerflow.storage.scratch import stage
-
-# A file too large for one writer may continue in `<percent-encoded name>.piece-<number>` files.
-PIECE_MARK = ".piece-"
-PIECE_NAME = rf"(?s)\A(.+){re.escape(PIECE_MARK)}([0-9]{{1,9}})\z"
+from ledgerflow.storage.scratch import checkpoint, stage
 
 
 @dataclass(frozen=True)
 class Landing:
     """The content of a landing folder.
 
-    `files` has `file_path` (relative to the folder) and `arrived_at`. `lines` has `file_path`,
-    `line_no` and `line`; lines of a file that is not in `files` are ignored. If `lines` is stored
-    with each line's `feed`, a scan for one feed can skip the other's.
+    `files` has `file_path` (relative to the folder), `arrived_at` and perhaps a `read_error`.
+    `lines` has `file_path`, `line_no` and `line`; lines of a file that is not in `files` are
+    ignored. If `lines` is stored with each line's `feed`, a scan for one feed can skip the other's.
     """
 
     files: DataFrame
@@ -49,6 +42,10 @@ class Landing:
         is_wanted = feed_of(F.col("file_path")).isin(*feeds)
         return Landing(self.files.where(is_wanted), self.lines.where(is_wanted))
 
+    def whole_records(self, scratch: str | None = None) -> Landing:
+        """The feeds' lines, with each record whose quoted fields span several lines as one."""
+        return Landing(self.files, join_quoted_lines(self.feed_lines(*FEEDS), scratch))
+
 
 def feed_of(file_path: Column) -> Column:
     """The feed that a file belongs to by its name, or null. Subfolders belong to none."""
@@ -57,90 +54,42 @@ def feed_of(file_path: Column) -> Column:
     return F.when(is_candidate, F.coalesce(*named))
 
 
-def read_archive(spark: SparkSession, data_dir: str) -> Landing:
-    """A landing folder that was archived as the tables `landing_files` and `landing_lines`."""
-    lines = use_all_cores(read_table(spark, data_dir, "landing_lines"))
-    return Landing(read_table(spark, data_dir, "landing_files"), lines)
+def read_archive(spark: SparkSession, data_dir: str, name: str = "landing") -> Landing:
+    """A folder that was archived as the tables `<name>_files` and `<name>_lines`, line by line."""
+    lines = use_all_cores(read_table(spark, data_dir, f"{name}_lines"))
+    return Landing(read_table(spark, data_dir, f"{name}_files"), lines)
 
 
-def read_folder(
-    spark: SparkSession, folder: str, only: Sequence[str] | None = None, scratch: str | None = None
-) -> Landing:
-    """List a folder and read the lines of its feed files, or of those named in `only`.
+def read_folder(spark: SparkSession, folder: str) -> Landing:
+    """List a folder, without its subfolders, and read the whole records of its feed files."""
+    return read_files(list_files(spark, folder), folder)
 
-    All files are read in one splittable scan, whatever their headers. The lines are staged, so
-    every later pass sees the same text under the same numbers even if the folder changes. A file
-    that cannot be opened or decompressed is listed without lines. As everywhere in Spark, names
-    that start with "." or "_" are hidden, which lets a sender upload under one and then rename.
-    """
-    root = Folder(spark, folder).uri
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-    text = reader.text(literal_path(folder))
-
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
-    files = uris.select(delivered_name(F.col("uri"), root).alias("file_path")).distinct()
-    uri = F.col("_metadata.file_path")
-    feed = feed_of(_below(uri, root))
-    wanted = feed.isNotNull()
-    if only is not None:
-        files = files.where(F.col("file_path").isin(*only))
-        wanted &= delivered_name(uri, root).isin(*only)
-
-    scanned = text.where(wanted).select(
-        uri.alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
-        feed.alias("feed"),
-    )
-    # Spark counts each file as 4 MB when it plans tasks. Among thousands of small files that leaves
-    # most tasks nearly empty and all the work of a large file to a few.
-    with unless_configured(spark, {"spark.sql.files.openCostInBytes": "4k"}):
-        scanned = stage(scanned, scratch)
-    splits = Lookup.of(_number_splits(scanned, root), "uri", "split")
-    line_no = (F.col("row_id") + F.col("id_to_line_no")).alias("line_no")
-    numbering = splits.select("file_path", "id_to_line_no")
-    lines = numbering.join(scanned).select("file_path", line_no, "line", "feed")
-    if not numbering.fits_broadcast:
-        lines = stage(lines, scratch)
-    arrivals = splits.rows.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
-    return Landing(files.join(arrivals, "file_path", "left"), lines)
-
-
-def delivered_name(uri: Column, root: str) -> Column:
-    """The path below `root` of the file that the file or piece at `uri` belongs to."""
-    name = _decode(_below(uri, root))
-    whole_name = _decode(F.regexp_extract(name, PIECE_NAME, 1))
-    return F.when(name.rlike(PIECE_NAME), whole_name).otherwise(name)
-
-
-def piece_number(uri: Column) -> Column:
-    """The place of a piece within its file; 0 for the start of a file."""
-    return F.coalesce(F.regexp_extract(uri, PIECE_NAME, 2).try_cast("int"), F.lit(0))
-
-
-def _number_splits(scanned: DataFrame, root: str) -> DataFrame:
-    """For each split of each file, what to add to a row id to get the line's number in its file.
-
-    Row ids are consecutive within a split, so line counts per split are all that is shuffled.
-    """
-    splits = scanned.groupBy("uri", "split").agg(
-        F.min("row_id").alias("first_id"),
-        F.count("*").alias("n_lines"),
-        F.max("arrived_at").alias("arrived_at"),
-    )
-    splits = splits.withColumn("file_path", delivered_name(F.col("uri"), root))
-    in_file = Window.partitionBy("file_path").orderBy(piece_number(F.col("uri")), "uri", "split")
-    first_line_no = F.sum("n_lines").over(in_file) - F.col("n_lines") + 1
-    shift = (first_line_no - F.col("first_id")).alias("id_to_line_no")
-    return splits.select("uri", "split", "file_path", "arrived_at", shift)
 
+def read_files(listing: DataFrame, folder: str, scratch: str | None = None) -> Landing:
+    """Read the whole records of the feed files among some of a folder's files.
 
-def _below(uri: Column, root: str) -> Column:
-    # A listing spells a local path "file:///", and a scan spells it "file:/".
-    return F.substr(F.replace(uri, F.lit(":///"), F.lit(":/")), F.lit(len(root) + 2))
-
-
-def _decode(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    All files are read in one splittable pass, whatever their headers. The lines are staged, so
+    every later pass sees the same text under the same numbers even if the folder changes.
+    """
+    listing, feed = checkpoint(listing), feed_of(F.col("file_path"))
+    scanned = stage(read_ranges(listing.where(feed.isNotNull()), folder).withColumn("feed", feed), scratch)
+    errors = scanned.where(F.isnotnull("read_error")).select("file_path", "read_error")
+    files = listing.drop("n_bytes").join(errors, "file_path", "left")
+    records = Landing(files, _numbered(scanned.where(F.isnull("read_error")))).whole_records(scratch).lines
+
+    # Only now is it known which CRs end a record and which lie inside quotes.
+    line = F.col("line")
+    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return Landing(files, records.withColumn("line", line))
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Number lines through their whole file. Line counts per range are all that is shuffled."""
+    line_no = F.col("line_in_range")
+    if not scanned.where(F.col("start") > 0).isEmpty():
+        ranges = scanned.groupBy("file_path", "start").count()
+        before = F.sum("count").over(Window.partitionBy("file_path").orderBy("start")) - F.col("count")
+        later = ranges.select("file_path", "start", before.alias("lines_before")).where("lines_before > 0")
+        scanned = Lookup.of(later, "file_path", "start").join(scanned, "left")
+        line_no += F.coalesce("lines_before", F.lit(0))
+    return scanned.select("file_path", line_no.alias("line_no"), "line", "feed")

@@ -2,34 +2,44 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.csv_fields import has_open_quote
+from ledgerflow.functions.csv_fields import closes_field, has_open_quote, opens_field
 from ledgerflow.operators.joins import Lookup
-from ledgerflow.operators.ordered import Previous, position, running
-from ledgerflow.sources.landing import Landing
+from ledgerflow.operators.ordered import RunningSum, running
+from ledgerflow.storage.scratch import stage
 
 
-def join_quoted_lines(landing: Landing, max_record_lines: int = 1000) -> Landing:
-    """The landing with each such record as one line, under the number of its first.
+def join_quoted_lines(lines: DataFrame, scratch: str | None = None) -> DataFrame:
+    """The lines with each such record as one, joined by LF, under the number of its first line.
 
-    Of a file's lines with an odd number of quotes, the first opens a field, the second closes it,
-    and so on. Only those lines are sorted, so files stay splittable, which they do not for Spark's
-    own multi-line reader. A quote that stays open for more than `max_record_lines` is taken for
-    damage and left as it is, so that its file is reported as unreadable.
+    Of a file's lines with an odd number of quotes, the first must open a field, the second close
+    it, and so on, however far apart they are. Any other file is damaged and left as it is, so that
+    it is reported as unreadable. Only the files with such records are sorted, in even slices, so
+    they stay splittable, which they do not for Spark's own multi-line reader.
     """
-    lines = landing.lines.select("file_path", "line_no", "line")
-    odd = lines.where(has_open_quote(F.col("line"))).select("file_path", "line_no")
-    odd = running(odd, ["file_path"], ["line_no"], place=position(), start=Previous("line_no"))
-    closing = odd.where((F.col("place") % 2 == 0) & (F.col("line_no") - F.col("start") < max_record_lines))
-    spans = closing.select("file_path", "start", F.explode(F.sequence("start", "line_no")).alias("line_no"))
-    broken = Lookup.of(spans, "file_path", "line_no")
+    line = F.col("line")
+    odd = lines.where(line.contains('"') & has_open_quote(line))
+    half = F.count("*") / 2
+    n_pairs = F.least(F.count_if(opens_field(line)), F.count_if(closes_field(line)))
+    may_pair_up = (half % 1 == 0) & (n_pairs >= half)
+    candidates = odd.groupBy("file_path").agg(may_pair_up.alias("may_pair_up")).where("may_pair_up")
+    if candidates.isEmpty():
+        return lines
 
+    broken = Lookup.of(candidates.select("file_path"), "file_path").join(lines, "semi")
+    broken = broken.withColumn("is_odd", has_open_quote(line))
+    broken = running(broken, ["file_path"], ["line_no"], n_odd=RunningSum(F.col("is_odd").cast("int")))
+    broken = stage(broken.withColumn("ends_inside", F.col("n_odd") % 2 == 1), scratch)
+    fits = F.when(F.col("ends_inside"), opens_field(line)).otherwise(closes_field(line))
+    sound = broken.where("is_odd").groupBy("file_path").agg(F.every(fits).alias("fits")).where("fits")
+    sound = Lookup.of(sound.select("file_path"), "file_path")
+
+    broken, is_part = sound.join(broken, "semi"), F.col("is_odd") | F.col("ends_inside")
+    shared = [column for column in lines.columns if column not in ("line_no", "line")]
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    records = (
-        broken.join(lines)
-        .groupBy("file_path", "start")
-        .agg(F.array_join(in_order.line, "\n").alias("line"))
-        .withColumnRenamed("start", "line_no")
-    )
-    return Landing(landing.files, broken.join(lines, "anti").unionByName(records))
+    records = broken.where(is_part).groupBy(*shared, F.ceil(F.col("n_odd") / 2))
+    records = records.agg(F.min("line_no").alias("line_no"), F.array_join(in_order.line, "\n").alias("line"))
+    mended = stage(broken.where(~is_part).select(lines.columns).union(records.select(lines.columns)), scratch)
+    return sound.join(lines, "anti").union(mended)

@@ -2,107 +2,101 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
+from shutil import copyfileobj
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.joins import Lookup
-from ledgerflow.operators.ordered import position, running
-from ledgerflow.sources.landing import PIECE_MARK, PIECE_NAME, Landing
-from ledgerflow.storage.folders import Folder
+from ledgerflow.operators.ordered import RunningSum, running
+from ledgerflow.sources.files import codec_of, open_folder
+from ledgerflow.sources.landing import Landing
+from ledgerflow.storage.folders import Folder, OwnFolder
 
-LINES_PER_PIECE = 100_000
+_PIECES = "file_path string, place int, piece string"
 
-# Paths that Spark would hide, reject or try to decompress, or that would lead out of the folder.
-_AWKWARD_PATH = (
-    r"(?:\A|/)(?:[._/]|\z)|[:\p{Cntrl}]|(?i:\.(?:gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_))\z"
-)
 
+def restore_folder(archive: Landing, folder: str) -> None:
+    """Add the archive's files, which must not be there yet, to `folder` under their own names.
 
-def restore_folder(archive: Landing, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Add the archive's files, which must not be there yet, to `folder`.
-
-    The executors write the files. One of more than `lines_per_piece` lines is shared among several
-    tasks and continues in numbered pieces, which `read_folder` puts together again. A file whose
-    own name Spark could not read is stored as piece 0, under its encoded name.
+    Subfolders, which no job reads, are left out. Lines are sorted and written in even pieces, so a
+    large file is shared among tasks; what is left for one task is to copy its pieces' bytes
+    together, compressed if the name says so. A file appears whole or not at all.
     """
-    target = Folder(archive.files.sparkSession, folder)
-    target.create()
-
-    path = F.col("file_path")
-    piece_stem = F.concat(_encode(path), F.lit(PIECE_MARK))
-    is_awkward = path.rlike(_AWKWARD_PATH) | path.rlike(PIECE_NAME)
-    first_name = F.when(is_awkward, F.concat(piece_stem, F.lit("0"))).otherwise(path)
-    names = archive.files.select(path, first_name.alias("first"), piece_stem.alias("stem"))
-    files = Lookup.of_stored(names, "file_path")
-
+    spark, path = archive.files.sparkSession, F.col("file_path")
+    location = Folder(spark, folder).location
+    names = archive.files.where(~path.contains("/") & ~path.isin("", ".", "..")).select(path)
     # Each file also gets one row without a line, so that an empty file is created too.
-    rows = files.join(archive.lines).unionByName(files.rows, allowMissingColumns=True)
-    block = F.floor(F.greatest("line_no", F.lit(0)) / lines_per_piece)
-    piece_name = F.concat("stem", (F.spark_partition_id() + 1).cast("string"))
-    (
-        rows.repartitionByRange("file_path", block)
-        .sortWithinPartitions("file_path", "line_no")
-        .select(F.when(block == 0, F.col("first")).otherwise(piece_name).alias("name"), "line")
-        .mapInArrow(_file_writer(target.location), "name string")
-        .write.format("noop")
-        .save(mode="append")
-    )
+    rows = union_all([Lookup.of_stored(names, "file_path").join(archive.lines), names])
+    rows = rows.repartitionByRange("file_path", "line_no").sortWithinPartitions("file_path", "line_no")
+    rows = rows.select("file_path", F.spark_partition_id().alias("place"), "line")
+
+    with OwnFolder(spark, f"{location}/_restoring-{uuid4().hex}") as workshop:
+        pieces = rows.mapInArrow(partial(_write_pieces, workshop), _PIECES).groupBy("file_path")
+        files = pieces.agg(F.sort_array(F.collect_list(F.struct("place", "piece"))).piece.alias("pieces"))
+        finished = files.mapInArrow(partial(_assemble_files, workshop), "file_path string")
+        finished.write.format("noop").save(mode="append")
 
 
 def with_archive_line_numbers(restored: Landing, archive: Landing) -> Landing:
-    """Give a restored folder's lines the numbers that they have in its archive.
+    """Give a restored folder's records the numbers that they have in its archive.
 
-    A file counts its lines from 1, but an archive's numbers may have gaps.
+    A file counts its lines from 1, but an archive's numbers may have gaps, and one of its rows may
+    hold several lines. Only such files are joined.
     """
-    is_dense = (F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))
-    files = archive.lines.groupBy("file_path").agg(is_dense.alias("is_dense"))
-    with_gaps = Lookup.of(files.where(~F.col("is_dense")).select("file_path"), "file_path")
-    if with_gaps.rows.isEmpty():
+    rows = archive.lines.select("file_path", "line_no", F.size(F.split("line", "\n")).alias("n_lines"))
+    is_plain = (F.min("line_no") == 1) & (F.max("line_no") == F.count("*")) & (F.max("n_lines") == 1)
+    files = rows.groupBy("file_path").agg(is_plain.alias("is_plain"))
+    others = Lookup.of(files.where(~F.col("is_plain")).select("file_path"), "file_path")
+    if others.rows.isEmpty():
         return restored
-    numbers = archive.lines.select("file_path", F.col("line_no").alias("archive_no"))
-    numbers = running(with_gaps.join(numbers), ["file_path"], ["archive_no"], line_no=position())
-    lines = restored.lines.join(numbers, ["file_path", "line_no"], "left")
-    line_no = F.coalesce("archive_no", "line_no").alias("line_no")
-    return Landing(restored.files, lines.select("file_path", line_no, "line"))
-
-
-def _encode(path: Column) -> Column:
-    encoded = F.replace(F.url_encode(path), F.lit("+"), F.lit("%20"))
-    return F.regexp_replace(F.regexp_replace(encoded, r"\A_", "%5F"), r"\A\.", "%2E")
-
-
-def _file_writer(location: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function that streams each run of equally named rows into a file of that name.
-
-    A file is written under a hidden name and then moved, so a lost task leaves no half of one.
-    """
-    uri = quote(location.replace("s3a://", "s3://", 1), safe="/:@")
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
-        for batch in batches:
-            names, start = pc.run_end_encode(batch["name"]), 0
-            for name, end in zip(names.values.to_pylist(), names.run_ends.to_pylist()):
-                yield name, batch["line"][start:end].drop_null().to_pylist()
-                start = end
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = FileSystem.from_uri(uri)
-        for name, chunks in groupby(runs(batches), key=itemgetter(0)):
-            hidden, final = f"{folder}/.{uuid4().hex}", f"{folder}/{name}"
-            with system.open_output_stream(hidden) as stream:
-                for _, lines in chunks:
-                    stream.write("\n".join([*lines, ""]).encode())
-            system.create_dir(final.rpartition("/")[0])
-            system.move(hidden, final)
-        return iter(())
-
-    return write
+    numbers = running(others.join(rows), ["file_path"], ["line_no"], last_line=RunningSum("n_lines"))
+    first_line = F.col("last_line") - F.col("n_lines") + 1
+    numbers = numbers.select("file_path", first_line.alias("line_no"), F.col("line_no").alias("archive_no"))
+    renumbered = others.join(restored.lines, "semi").join(numbers, ["file_path", "line_no"], "left")
+    # A line break outside quotes starts a record that has no row of its own; it gets a negative number.
+    renumbered = renumbered.withColumn("line_no", F.coalesce("archive_no", -F.col("line_no")))
+    lines = union_all([others.join(restored.lines, "anti"), renumbered.drop("archive_no")])
+    return Landing(restored.files, lines)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[str]]]:
+    for batch in batches:
+        names, start = pc.run_end_encode(batch["file_path"]), 0
+        for name, end in zip(names.values.to_pylist(), names.run_ends.to_pylist()):
+            yield name, batch["place"][0].as_py(), batch["line"][start:end].drop_null().to_pylist()
+            start = end
+
+
+def _write_pieces(workshop: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = open_folder(workshop)
+    for (name, place), chunks in groupby(_runs(batches), key=itemgetter(0, 1)):
+        piece = f"{folder}/{uuid4().hex}"
+        with system.open_output_stream(piece) as stream:
+            for *_, lines in chunks:
+                stream.write("\n".join([*lines, ""]).encode())
+        yield pa.record_batch({"file_path": [name], "place": pa.array([place], pa.int32()), "piece": [piece]})
+
+
+def _assemble_files(workshop: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = open_folder(workshop)
+    for name, pieces in (row.values() for batch in batches for row in batch.to_pylist()):
+        whole, final = pieces[0], f"{folder.rpartition('/')[0]}/{name}"
+        # A task that is run again finds some of its files finished.
+        if system.get_file_info(final).is_file:
+            continue
+        if len(pieces) > 1 or codec_of(name):
+            whole = f"{folder}/{uuid4().hex}"
+            with system.open_output_stream(whole, compression=codec_of(name)) as target:
+                for piece in pieces:
+                    with system.open_input_stream(piece) as source:
+                        copyfileobj(source, target)
+        system.move(whole, final)
+    return iter(())

@@ -16,8 +16,8 @@ def _records(*columns: str) -> str:
 
 
 SCHEMAS = {
-    "landing_files": "file_path string, arrived_at timestamp",
-    "landing_lines": "file_path string, line_no bigint, line string",
+    **dict.fromkeys(["landing_files", "branch_files"], "file_path string, arrived_at timestamp"),
+    **dict.fromkeys(["landing_lines", "branch_lines"], "file_path string, line_no bigint, line string"),
     "column_labels": "file_path string, column_no int, label string",
     "client_export_v1": _export("client_id", "client_name", "status", "created_at"),
     "client_export_v2": _export("id", "name", "tier", "acct_open_date"),

@@ -6,6 +6,7 @@ They go through the session's Hadoop configuration, so a path means what it mean
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,24 +30,28 @@ class Folder:
         """The absolute path with its scheme."""
         return self._path.toString().rstrip("/")
 
-    @property
-    def uri(self) -> str:
-        """`location`, percent-encoded as Spark reports the paths of scanned files."""
-        return self._path.toUri().toString().rstrip("/")
-
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The entries of the folder that are not hidden; none if it does not exist."""
-        if not self._system.exists(self._path):
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
-        return [name for name in names if not name.startswith((".", "_"))]
-
-    def touch(self, name: str) -> None:
-        """Create an empty file, which appears all at once on every file system."""
-        self._system.createNewFile(self._new_path(self._path, name))
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder, or the given entry of it, is there."""
+        return self._system.exists(self._new_path(self._path, name))
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._new_path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish(self, name: str, text: str) -> None:
+        """Create a small file that appears all at once."""
+        draft = self._new_path(self._path, f"_{name}")
+        with closing(self._system.create(draft, True)) as stream:
+            stream.write(text.encode())
+        if not self._system.rename(draft, self._new_path(self._path, name)):
+            raise FileExistsError(f"{self.location}/{name}")
 
 
 class OwnFolder(Folder):

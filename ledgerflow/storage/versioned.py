@@ -1,20 +1,25 @@
 """A Parquet table that takes numbered batches of changes, each exactly once.
 
-    <path>/<version>-0/         the rows that a version added or replaced
-    <path>/<version>-<level>/   several folders of the level below, combined to keep reads short
-    <path>/commits/             one empty file for each of those folders that is complete
+    <path>/<version>/           the rows that a version added or replaced
+    <path>/<version>-<level>/   a large such folder cut into buckets, or several folders combined
+    <path>/commits/<n>          the n-th commit: its version, and the folders that then make the table
 
-A batch writes only its own rows. Nothing committed is changed or removed, so a reader never sees
-half a batch, and a batch that is repeated after a crash can still read the table as it was before.
+A batch writes only its own rows, and reads only the buckets that its keys hash to. Nothing
+committed is changed or removed, so a reader never sees half a batch, and a batch that is repeated
+after a crash can still read the table as it was before.
 """
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,60 +27,127 @@ from ledgerflow.operators.frames import empty_table, union_all
 from ledgerflow.operators.joins import Lookup, join_on
 from ledgerflow.storage.folders import Folder, literal_path
 
+BUCKET_SETTING = "spark.ledgerflow.bucketBytes"
+_DEFAULT_BUCKET_BYTES = 32 * 1024 * 1024
+
 
 class _Part(NamedTuple):
-    version: int
+    name: str
     level: int = 0
+    buckets: int = 1
 
-    @property
-    def name(self) -> str:
-        return f"{self.version}-{self.level}"
+
+class _Commit(NamedTuple):
+    version: int
+    identity: str | None
+    parts: list[_Part]
+
+
+class _Commits(Sequence):
+    """The commits in order. They are numbered without gaps, so no call has to list them."""
+
+    def __init__(self, folder: Folder):
+        self._folder, self._known = folder, 0
+        self._read: dict[int, _Commit] = {}
+
+    def __len__(self) -> int:
+        step = 1
+        while step:
+            found = self._folder.exists(str(self._known + step - 1))
+            self._known, step = (self._known + step, step * 2) if found else (self._known, step // 2)
+        return self._known
+
+    def __getitem__(self, number: int) -> _Commit:
+        if number not in self._read:
+            version, identity, parts = json.loads(self._folder.read_text(str(number)))
+            self._read[number] = _Commit(version, identity, [_Part(*part) for part in parts])
+        return self._read[number]
+
+    def append(self, commit: _Commit) -> None:
+        self._folder.publish(str(len(self)), json.dumps(commit))
+
+    def last(self, before: int | None = None) -> _Commit | None:
+        count = len(self) if before is None else bisect_left(self, before, key=attrgetter("version"))
+        return self[count - 1] if count else None
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A version's rows replace all earlier rows with their `keys`. Without keys they are appended."""
+    """A version's rows replace all earlier rows with their `keys`. Without keys they are appended.
+
+    Folders above `spark.ledgerflow.bucketBytes` are bucketed by `lookup_by`, or else by the keys.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
+    lookup_by: Sequence[str] = ()
     combine_every: int = 8
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest committed version, or the highest below `before`; None if there is none."""
-        return max((part.version for part in self._committed(before)), default=None)
+        commit = self._commits.last(before)
+        return commit and commit.version
 
     def has(self, version: int) -> bool:
-        return _Part(version) in self._committed()
+        return self.latest(before=version + 1) == version
 
-    def commit(self, version: int, rows: DataFrame) -> DataFrame:
+    def first_version_for(self, identity: str) -> int:
+        """Where a job with this input starts: at its own first version if it ran last, or else anew."""
+        version = (self.latest() or 0) + 1
+        while (commit := self._commits.last(before=version)) and commit.identity == identity:
+            version = commit.version
+        return version
+
+    def commit(self, version: int, rows: DataFrame, identity: str | None = None) -> DataFrame:
         """Store `rows` as a version unless it is there already, and return them as stored.
 
-        Columns outside the table's schema are kept with the version, but `read` leaves them out.
+        `identity` names the input behind the rows; a version is refused for another input than it
+        was stored with. Columns outside the schema are kept with the version, but not by `read`.
         """
-        if not self.has(version):
-            if version < (self.latest() or 0):
-                raise ValueError(f"{self.path} has versions after {version}")
-            self._write(_Part(version), rows)
-            self._combine()
-        return self._read(_Part(version), rows.schema)
+        last = self._commits.last()
+        if last is None or version > last.version:
+            rows.write.parquet(f"{self.path}/{version}", mode="overwrite")
+            parts = self._tidied([*(last.parts if last else ()), _Part(str(version))], version)
+            self._commits.append(_Commit(version, identity, parts))
+        elif not self.has(version):
+            raise ValueError(f"{self.path} has versions after {version}")
+        elif self._commits.last(before=version + 1).identity != identity:
+            raise ValueError(f"version {version} of {self.path} was made from other input")
+        return self._scan(str(version), rows.schema)
 
     def changes(self, version: int) -> DataFrame:
         """The rows of one committed version."""
-        return self._read(_Part(version))
+        return self._scan(str(version), self.schema)
 
     def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
         """The current rows, or those before a version.
 
-        `only` limits them to some keys. That is applied to the scans, so that looking up a small
-        batch shuffles no more than the rows that it finds. Limiting them by another column
-        therefore also finds rows that have since been replaced by ones that do not match.
+        `only` limits them to some values of the columns that the table is bucketed by. It prunes
+        the folders that are scanned and filters the scans, so nothing else is shuffled.
         """
-        parts = [self._read(part) for part in self._current(before)]
-        if not parts:
+        commit = self._commits.last(before)
+        if commit is None:
             return empty_table(self.spark, self.schema)
-        return self._newest([only.restrict(rows) for rows in parts] if only else parts)
+        if only is None:
+            return self._newest([self._rows(part) for part in commit.parts])
+        if only.keys != self._bucket_columns:
+            raise ValueError(f"{self.path} is looked up by {self._bucket_columns}, not by {only.keys}")
+        most = max(part.buckets for part in commit.parts)
+        wanted = [b for (b,) in only.rows.select(self._bucket(most)).distinct().collect()] if most > 1 else []
+        return self._newest([only.restrict(self._rows(part, wanted)) for part in commit.parts])
+
+    @cached_property
+    def _commits(self) -> _Commits:
+        return _Commits(Folder(self.spark, f"{self.path}/commits"))
+
+    @property
+    def _bucket_columns(self) -> tuple[str, ...]:
+        return tuple(self.lookup_by or self.keys)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_columns), buckets)
 
     def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
         """Each key's rows from the last of the parts that has it."""
@@ -90,32 +162,38 @@ class VersionedTable:
             newer = newer.withColumn("_age", age).where(F.col("_age") == 1)
         return unchanged.unionByName(newer.select(*oldest.columns))
 
-    def _combine(self) -> None:
+    def _tidied(self, parts: list[_Part], version: int) -> list[_Part]:
         """Combine parts of equal level, so that a row is rewritten only a logarithmic number of times."""
-        while True:
-            last = self._current()[-self.combine_every :]
-            version, level = last[-1]
-            if [part.level for part in last] != [level] * self.combine_every:
-                return
-            self._write(_Part(version, level + 1), self._newest([self._read(part) for part in last]))
-
-    def _current(self, before: int | None = None) -> list[_Part]:
-        """The parts that no combined part has replaced, oldest first."""
-        current: list[_Part] = []
-        for part in self._committed(before):
-            current = [*(earlier for earlier in current if earlier.level >= part.level), part]
-        return current
-
-    def _committed(self, before: int | None = None) -> list[_Part]:
-        parts = (_Part(*map(int, name.split("-"))) for name in self._commits().names())
-        return sorted(part for part in parts if before is None or part.version < before)
-
-    def _commits(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/commits")
-
-    def _read(self, part: _Part, schema: StructType | None = None) -> DataFrame:
-        return self.spark.read.schema(schema or self.schema).parquet(literal_path(f"{self.path}/{part.name}"))
+        *kept, newest = parts
+        combined, level, others = [newest], 0, self.combine_every - 1
+        while [part.level for part in kept[-others:]] == [level] * others:
+            kept, combined, level = kept[:-others], kept[-others:] + combined, level + 1
+
+        size = sum(Folder(self.spark, f"{self.path}/{part.name}").size() for part in combined)
+        limit = int(self.spark.conf.get(BUCKET_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        # With powers of two, a key's bucket in the largest part gives its bucket in every other.
+        buckets = 1 << (size // limit).bit_length() if self._bucket_columns else 1
+        part = _Part(f"{version}-{level}", level, buckets)
+        if part.level == 0 and part.buckets == 1:
+            return parts
+        self._write(part, self._newest([self._rows(source) for source in combined]))
+        return [*kept, part]
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.path}/{part.name}", mode="overwrite")
-        self._commits().touch(part.name)
+        writer = rows.write
+        if part.buckets > 1:
+            rows = rows.withColumn("bucket", self._bucket(part.buckets)).hint("rebalance", "bucket")
+            writer = rows.sortWithinPartitions("bucket", *self._bucket_columns).write.partitionBy("bucket")
+        writer.parquet(f"{self.path}/{part.name}", mode="overwrite")
+
+    def _rows(self, part: _Part, buckets: Sequence[int] | None = None) -> DataFrame:
+        if part.buckets == 1:
+            return self._scan(part.name, self.schema)
+        rows = self._scan(part.name, f"{self.schema}, bucket int")
+        if buckets is not None:
+            own = sorted({-1, *(bucket % part.buckets for bucket in buckets)})
+            rows = rows.where(f"bucket IN ({', '.join(map(str, own))})")
+        return rows.drop("bucket")
+
+    def _scan(self, name: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(literal_path(f"{self.path}/{name}"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from ledgerflow.functions.money import wide
 from ledgerflow.operators.frames import empty_table, union_all
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.operators.merge import keep_first_row
-from ledgerflow.policy import AMOUNT_LIMIT, REROUTED
+from ledgerflow.storage.folders import Folder, literal_path
 from ledgerflow.storage.scratch import checkpoint_and_measure
 from ledgerflow.storage.versioned import VersionedTable
 from ledgerflow.streaming.base import StreamJob
@@ -21,13 +22,13 @@ from ledgerflow.streaming.base import StreamJob
 class SavingsAlerts(StreamJob):
     """Adds up what each invoice's earliest complete record would save, by UTC day of receipt.
 
-    The limit is tested at the end of a day, since a credit note later that day still counts. So
-    the newest day stays open until a later one arrives or `close_day` is called. Files must arrive
-    in order of receipt; a straggler is still counted, on top of the days already settled.
-    """
+    The files that are waiting when the job catches up may hold their records in any order. Batches
+    therefore only put records aside, and days are settled once no file is left waiting.
 
-    offer = REROUTED
-    limit = AMOUNT_LIMIT
+    The limit is tested at the end of a day, since a credit note later that day still counts. So the
+    newest day stays open until a later one arrives or `close_day` is called. A record that arrives
+    after its day was settled is still counted, on top of the settled days.
+    """
 
     @cached_property
     def _invoices(self) -> VersionedTable:
@@ -36,7 +37,7 @@ class SavingsAlerts(StreamJob):
             "invoice_id string, client_id string, received_at timestamp, record_id bigint, "
             f"savings {self._money}, is_settled boolean"
         )
-        return self.table("invoices", schema)
+        return self.table("invoices", schema, lookup_by=["invoice_id"])
 
     @cached_property
     def _balances(self) -> VersionedTable:
@@ -50,24 +51,37 @@ class SavingsAlerts(StreamJob):
 
     @property
     def _money(self) -> str:
-        return f"decimal(38,{self.offer.scale})"
+        return f"decimal(38,{self.policy.rerouted.scale})"
 
     def source(self) -> DataFrame:
         records = self.records("invoice_records").dropna(subset=["invoice_id", "client_id", "total"])
-        savings = wide(F.col("total") - self.offer.price(), self.offer.scale).alias("savings")
+        offer = self.policy.rerouted
+        savings = wide(F.col("total") - offer.price(), offer.scale).alias("savings")
         return records.select("invoice_id", "client_id", "received_at", "record_id", savings)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Batches take the even versions, which leaves one after each for `close_day`.
-        self._advance(batch, 2 * batch_id, closing=False)
+        _earliest(batch).write.parquet(f"{self.folder}/arrivals/{batch_id}", mode="overwrite")
+
+    def catch_up(self) -> None:
+        super().catch_up()
+        last = self._invoices.latest()
+        if self._alerts.latest() != last:
+            self._settle(last)
+        # A catch-up takes twice its last batch's number as its version, which leaves one for `close_day`.
+        arrivals = Folder(self.spark, f"{self.folder}/arrivals")
+        unsettled = count(0 if last is None else last // 2 + 1)
+        waiting = list(takewhile(lambda batch_id: arrivals.exists(str(batch_id)), unsettled))
+        if waiting:
+            records = self.spark.read.parquet(*(literal_path(f"{arrivals.location}/{n}") for n in waiting))
+            self._advance(records, 2 * waiting[-1], closing=False)
 
     def close_day(self) -> None:
         """Catch up and settle the open day, once it is known that no more records will come for it."""
         self.catch_up()
         last = self._invoices.latest()
-        if last is not None:
+        if last is not None and last % 2 == 0:
             nothing = empty_table(self.spark, self._invoices.schema).drop("is_settled")
-            self._advance(nothing, last | 1, closing=True)
+            self._advance(nothing, last + 1, closing=True)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -75,14 +89,11 @@ class SavingsAlerts(StreamJob):
     def _advance(self, records: DataFrame, version: int, closing: bool) -> None:
         previous = self._invoices.latest(before=version)
         if previous is not None:
-            # Spark repeats an unfinished batch, but not an unfinished `close_day`.
-            if self._alerts.latest(before=version) != previous:
-                self._settle(previous)
             still_open = self._invoices.changes(previous).where(~F.col("is_settled"))
             records = still_open.drop("is_settled").unionByName(records)
 
-        firsts = keep_first_row(records, "invoice_id", F.struct("received_at", "record_id"))
-        firsts, open_day = checkpoint_and_measure(firsts, F.unix_date(utc_day(F.max("received_at"))))
+        newest_day = F.unix_date(utc_day(F.max("received_at")))
+        firsts, open_day = checkpoint_and_measure(_earliest(records), newest_day)
         if previous is not None:
             ids = Lookup.of_stored(firsts.select("invoice_id"), "invoice_id")
             counted = self._invoices.read(before=version, only=ids).where("is_settled")
@@ -100,7 +111,8 @@ class SavingsAlerts(StreamJob):
             .agg(F.sum("savings").alias("savings"), F.count("*").alias("n_invoices"))
         )
         # An opening balance has no date and so comes before the client's days.
-        opening = self._balances.read(before=version).join(days, "client_id", "semi")
+        billed = Lookup.of(days.select("client_id").distinct(), "client_id")
+        opening = self._balances.read(before=version, only=billed)
         so_far = Window.partitionBy("client_id").orderBy("alert_date")
         days = union_all([opening, days]).withColumns(
             {name: F.sum(name).over(so_far) for name in ("savings", "n_invoices")}
@@ -108,7 +120,7 @@ class SavingsAlerts(StreamJob):
         day_end = F.struct("alert_date", "savings", "n_invoices")
         clients = days.groupBy("client_id").agg(
             F.max(day_end).alias("last"),
-            F.min(F.when(F.col("savings") > self.limit, day_end)).alias("first_over"),
+            F.min(F.when(F.col("savings") > self.policy.amount_limit, day_end)).alias("first_over"),
             F.bool_or(F.col("is_alerted").eqNullSafe(True)).alias("was_alerted"),
         )
         balances = clients.select(
@@ -120,3 +132,7 @@ class SavingsAlerts(StreamJob):
         )
         alerts = self._balances.commit(version, balances).where(F.isnotnull("alert"))
         self._alerts.commit(version, alerts.select("client_id", "alert.*"))
+
+
+def _earliest(records: DataFrame) -> DataFrame:
+    return keep_first_row(records, "invoice_id", F.struct("received_at", "record_id"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.policy import STANDARD, Policy
 from ledgerflow.session import unless_configured
 from ledgerflow.sources.tables import SCHEMAS
 from ledgerflow.storage.folders import Folder, literal_path
@@ -30,13 +31,19 @@ class StreamJob(ABC):
     After a stop, Spark repeats the unfinished batch with the same rows under the same number. The
     jobs read their tables as they were before that number and commit under it, which a table
     accepts only once. So a restart neither loses nor repeats anything, wherever the stop fell.
+    `files_per_batch` only limits the work that a stop can cost; no result depends on it.
     """
 
     def __init__(
-        self, spark: SparkSession, inbox: str, folder: str, files_per_batch: int = FILES_PER_BATCH
+        self,
+        spark: SparkSession,
+        inbox: str,
+        folder: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        policy: Policy = STANDARD,
     ):
         self.spark, self.inbox, self.folder = spark, inbox, folder
-        self.files_per_batch = files_per_batch
+        self.files_per_batch, self.policy = files_per_batch, policy
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -50,16 +57,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last finished batch."""
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume with a trigger such as `processingTime="1 minute"`."""
+    def catch_up(self) -> None:
+        """Start or resume, process everything that has arrived, and stop."""
         writer = self.source().writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         with unless_configured(self.spark, _STATE_ON_DISK):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived, and stop."""
-        self.start(availableNow=True).awaitTermination()
+    def keep_up(self, pause_seconds: float) -> None:
+        """Catch up again and again, until interrupted."""
+        while True:
+            self.catch_up()
+            time.sleep(pause_seconds)
 
     def watch(self, folder: str, file_format: str, schema: str) -> DataFrame:
         """The rows of the files that arrive in a folder, oldest file first."""
@@ -74,5 +84,7 @@ class StreamJob(ABC):
         """The records that arrive as Parquet files in `<inbox>/<table>`."""
         return self.watch(f"{self.inbox}/{table}", "parquet", SCHEMAS[table])
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def table(
+        self, name: str, schema: str, keys: Sequence[str] = (), lookup_by: Sequence[str] = ()
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, lookup_by)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.ingest.loading import Feeds
 from ledgerflow.ingest.standardize import source_order
 from ledgerflow.schema import INVOICE_COLUMNS, INVOICE_FIELDS, INVOICES
-from ledgerflow.sources.landing import delivered_name, feed_of, piece_number, read_folder
-from ledgerflow.storage.folders import Folder
+from ledgerflow.sources.files import LISTING, list_files
+from ledgerflow.sources.landing import feed_of, read_files
+from ledgerflow.storage.folders import Folder, literal_path
 from ledgerflow.storage.merged import MergedTable
-from ledgerflow.storage.scratch import scratch_folder
+from ledgerflow.storage.scratch import checkpoint, scratch_folder
 from ledgerflow.streaming.base import StreamJob
 
 
@@ -21,9 +22,11 @@ class LandingInvoices(StreamJob):
     """Cleans each new invoice file as the billing run does, and merges it into a stored table.
 
     The stream carries only the names of new files, since a file's columns must be judged on the
-    whole file. A file has to appear whole, and the start of a file in pieces has to appear last.
-    What each batch skipped is reported in `<folder>/intake/<batch>`, except for files of zero
-    bytes, which Spark does not announce.
+    whole file. A file has to appear whole. What each batch skipped is reported in
+    `<folder>/intake/<batch>`.
+
+    Spark's file source passes over files of zero bytes and those with hidden names. Each catch-up
+    first looks for such files itself, and announces them to the stream in `<folder>/overlooked`.
     """
 
     @cached_property
@@ -37,25 +40,45 @@ class LandingInvoices(StreamJob):
             extra_columns={"n_files": "bigint"},
         )
 
+    @property
+    def _overlooked(self) -> str:
+        return f"{self.folder}/overlooked"
+
     def source(self) -> DataFrame:
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        files = self.watch(self.inbox, "binaryFile", schema)
-        uri = F.col("_metadata.file_path")
-        name = delivered_name(uri, Folder(self.spark, self.inbox).uri)
-        return files.where((piece_number(uri) == 0) & (feed_of(name) == INVOICES)).select(name)
+        name = F.substr("path", F.lit(len(Folder(self.spark, self.inbox).location) + 2))
+        files = self.watch(self.inbox, "binaryFile", schema).select(name, "length", "modificationTime")
+        overlooked = self.watch(self._overlooked, "parquet", LISTING)
+        return files.toDF(*overlooked.columns).where(_is_invoice_file() & ~_is_overlooked()).union(overlooked)
+
+    def catch_up(self) -> None:
+        for folder in (self.inbox, self._overlooked):
+            Folder(self.spark, folder).create()
+        announced = self.spark.read.schema(LISTING).parquet(literal_path(self._overlooked))
+        found = list_files(self.spark, self.inbox).where(_is_invoice_file() & _is_overlooked())
+        new = checkpoint(found.join(announced, "file_path", "anti"))
+        if not new.isEmpty():
+            new.write.parquet(self._overlooked, mode="append")
+        super().catch_up()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # There are at most `files_per_batch` names.
-        names = [name for (name,) in batch.collect()]
-        if not names:
+        if batch.isEmpty():
             return
         # A file is in exactly one batch, so the batches' file counts add up.
         n_files = (F.count_distinct("file_path"), F.sum)
         with scratch_folder(self.spark, "batch") as scratch:
-            landing = read_folder(self.spark, self.inbox, names, scratch)
-            rows = Feeds.load(landing, f"{self.folder}/intake/{batch_id}").rows(INVOICES)
+            landing = read_files(batch, self.inbox, scratch)
+            rows = Feeds.load(landing, f"{self.folder}/intake/{batch_id}", self.policy).rows(INVOICES)
             merged = self._invoices.merge(batch_id, rows, source_order(), n_files=n_files)
             self._invoices.table.commit(batch_id, merged.drop("before"))
 
     def result(self) -> DataFrame:
         return self._invoices.table.read().select(*INVOICE_COLUMNS, "n_files")
+
+
+def _is_invoice_file() -> Column:
+    return feed_of(F.col("file_path")) == INVOICES
+
+
+def _is_overlooked() -> Column:
+    return (F.col("n_bytes") == 0) | F.col("file_path").rlike(r"\A[._]|\._COPYING_\z")

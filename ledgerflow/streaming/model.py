@@ -12,6 +12,7 @@ from ledgerflow.operators.joins import Lookup
 from ledgerflow.schema import MODEL_COLUMNS
 from ledgerflow.storage.merged import MergedTable
 from ledgerflow.storage.scratch import checkpoint
+from ledgerflow.storage.versioned import VersionedTable
 from ledgerflow.streaming.base import StreamJob
 
 _INVOICE_FIELDS = ("client_id", "start_date", "total", "shipment_type")
@@ -36,6 +37,11 @@ class BillingModel(StreamJob):
         path, extras = f"{self.folder}/model", _FIRST_RECEIVED | _FROM_CLIENT
         return MergedTable(self.spark, path, "invoice_id", _INVOICE_FIELDS, extra_columns=extras)
 
+    @cached_property
+    def _billed(self) -> VersionedTable:
+        """The invoices that each client has ever had, to find them without scanning the model."""
+        return self.table("billed", "client_id string, invoice_id string", lookup_by=["client_id"])
+
     def source(self) -> DataFrame:
         def side(table: str, *columns: str) -> DataFrame:
             is_client = F.lit(table == "client_records").alias("is_client")
@@ -52,9 +58,11 @@ class BillingModel(StreamJob):
 
         # A record that holds only an id changes no value, but has its invoice written anew.
         changed = touched.where(self._clients.is_changed("first_received")).select("client_id")
-        affected = self._model.table.read(before=batch_id, only=Lookup.of_stored(changed, "client_id"))
+        affected = self._billed.read(before=batch_id, only=Lookup.of_stored(changed, "client_id"))
         records = union_all([batch.where(~F.col("is_client")), affected.select("invoice_id")])
         invoices = checkpoint(self._model.merge(batch_id, records, first_received=first_received))
+        moved = invoices.where(F.isnotnull("client_id") & ~F.equal_null("client_id", "before.client_id"))
+        self._billed.commit(batch_id, moved.select("client_id", "invoice_id"))
 
         needed = Lookup.of(invoices.select("client_id").distinct(), "client_id")
         clients = self._clients.table.read(before=batch_id + 1, only=needed).select(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_of, year_month
 from ledgerflow.functions.money import money_sum, wide
-from ledgerflow.policy import DISCOUNTED
 from ledgerflow.storage.merged import MergedTable
 from ledgerflow.storage.versioned import VersionedTable
 from ledgerflow.streaming.base import StreamJob
@@ -25,8 +24,6 @@ class MonthlyRevenue(StreamJob):
     new ones. The summary is moved by these differences and never recomputed from all invoices.
     """
 
-    pricing = DISCOUNTED
-
     @cached_property
     def _invoices(self) -> MergedTable:
         return MergedTable(self.spark, f"{self.folder}/invoices", "invoice_id", _FIELDS)
@@ -35,7 +32,7 @@ class MonthlyRevenue(StreamJob):
     def _summary(self) -> VersionedTable:
         schema = (
             "year_month string, shipment_type string, n_invoices bigint, total decimal(38,2), "
-            f"discounted_total decimal(38,{self.pricing.scale})"
+            f"discounted_total decimal(38,{self.policy.discounted.scale})"
         )
         return self.table("summary", schema, _KEYS)
 
@@ -61,7 +58,7 @@ class MonthlyRevenue(StreamJob):
             .groupBy(*_KEYS)
             .agg(F.sum("n_invoices").alias("n_invoices"), money_sum("total").alias("total"))
         )
-        discounted = wide(self.pricing.price(), self.pricing.scale)
+        discounted = wide(self.policy.discounted.price(), self.policy.discounted.scale)
         self._summary.commit(batch_id, summary.withColumn("discounted_total", discounted))
 
     def result(self) -> DataFrame:

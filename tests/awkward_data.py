@@ -59,13 +59,25 @@ _FIXED_FILES = {
     "invoices_blank.csv": ["", " \t"],
     "invoices_header.csv": ["", "invoice_id,total"],
     "clients_cut.csv": ["id,name", "C00001,Lost Row", 'C00002,"Cut of'],
+    "invoices_0 breaks.csv": [
+        'invoice_id,"deliver',
+        'to",total',
+        'INV-0000001,"one\r\nrow",1',
+        'INV-0000002,"three\r',
+        "",
+        '""rows""",2',
+        'INV-0000003,"lone\rreturn",3',
+    ],
+    "invoices_inches.csv": ["memo,total", '12" pipe,1', '3" valve,2'],
     "clients_one.csv": ["client_id", "client_id", "NULL", ",", "\xa0"],
 }
 
 
 def write_awkward_data(folder, seed=0):
     random = Random(seed)
-    write_tables(folder, **_landing(random), **_exports(random), **_records(random))
+    landing = _landing(random)
+    branches = {f"branch_{name}": landing[f"landing_{name}"] for name in ("files", "lines")}
+    write_tables(folder, **landing, **branches, **_exports(random), **_records(random))
 
 
 def write_tables(folder, **tables):

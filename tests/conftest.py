@@ -67,16 +67,16 @@ def as_if_large(configure):
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Make the next commit to the table with the given name fail after its rows are written."""
-    touch = Folder.touch
+    publish = Folder.publish
 
     def arm(table_name):
-        def fail_once(folder, name):
+        def fail_once(folder, name, text):
             if folder.location.endswith(f"/{table_name}/commits"):
-                monkeypatch.setattr(Folder, "touch", touch)
+                monkeypatch.setattr(Folder, "publish", publish)
                 raise InterruptedError("stopped by the test")
-            touch(folder, name)
+            publish(folder, name, text)
 
-        monkeypatch.setattr(Folder, "touch", fail_once)
+        monkeypatch.setattr(Folder, "publish", fail_once)
         return pytest.raises(Exception, match="stopped by the test")
 
     return arm

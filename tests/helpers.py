@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerflow import Ledger
 from ledgerflow.schema import CLIENT_COLUMNS, INVOICE_COLUMNS
 from ledgerflow.sources.landing import Landing
 from ledgerflow.sources.tables import SCHEMAS
@@ -33,6 +34,16 @@ def landing_of(spark, files):
     )
 
 
+def ledger_of(spark, *invoices):
+    """A ledger from (client, total, shipment type, date). Clients A to F have a name; N has none."""
+    columns = ("client_id", "total", "shipment_type", "start_date")
+    records = ({"invoice_id": n, **dict(zip(columns, invoice))} for n, invoice in enumerate(invoices))
+    clients = ({"client_id": key, "client_name": "Same Name", "start_date": "2020-01-01"} for key in "ABCDEF")
+    return Ledger.from_records(
+        invoice_records(spark, *records), client_records(spark, *clients, {"client_id": "N"})
+    )
+
+
 def instant(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -52,7 +63,7 @@ def _records(spark, name, columns, records):
     def row(number, record):
         values = [None if record.get(c) is None else parsers.get(c, str)(record[c]) for c in columns]
         received_at = instant(record.get("received_at", "2024-01-01"))
-        return record.get("record_id", number), *values, "delivery", received_at
+        return record.get("record_id", number), *values, record.get("source_file", "delivery"), received_at
 
     return table(spark, SCHEMAS[name], [row(number, record) for number, record in enumerate(records)])
 

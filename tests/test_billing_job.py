@@ -1,6 +1,7 @@
 """The billing run from real files to real files."""
 
 import csv
+import gzip
 import json
 
 import pytest
@@ -8,6 +9,8 @@ import pytest
 from ledgerflow import run_billing
 from ledgerflow.cli import main
 from ledgerflow.jobs import billing
+from ledgerflow.streaming.landing import LandingInvoices
+from tests.helpers import rows_of
 
 FILES = {
     "clients_b.csv": 'id,name,tier\nC00002,bo ek," gold, ""old"" "\nC00001,Late Name,silver\n',
@@ -72,6 +75,23 @@ def test_a_run_writes_sorted_tables_and_reports_and_can_be_repeated(spark, landi
     assert note.read_text() == "keep me"
 
 
+def test_every_sound_file_is_billed_under_its_own_header_and_no_damaged_one(spark, tmp_path, as_if_large):
+    # The cut-off upload is made up for the test.
+    zipped = gzip.compress(b"invoice_id,total\n" + b"".join(b"Z%d,1\n" % n for n in range(50_000)))
+    contents = {
+        "_invoices_a.csv": b"invoice_id,total\nA,1\n",
+        "invoices_2024-01-01T10:30.csv": b"invoice_id,total\nB,2\n",
+        "invoices_x.csv": b"invoice_id,tax,total\nD,1,100\n",
+        "invoices_x.csv.piece-1": b"invoice_id,total,tax\nC,200,2\n",
+        "invoices_half.csv.gz": zipped[: len(zipped) // 2],
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    run_billing(spark, str(tmp_path), f"{tmp_path}/out")
+    model = written(tmp_path / "out", billing.MODEL_TABLE.name)[1:]
+    assert [(row[2], float(row[4])) for row in model] == [("A", 1), ("B", 2), ("C", 200), ("D", 100)]
+
+
 def test_an_empty_folder_gives_outputs_with_only_a_header(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     run_billing(spark, str(tmp_path / "landing"), str(tmp_path))
@@ -80,7 +100,7 @@ def test_an_empty_folder_gives_outputs_with_only_a_header(spark, tmp_path):
         assert "client_id" in header
 
 
-def test_the_command_line_takes_a_policy(spark, landing, tmp_path, configure):
+def test_run_quarantine_and_stream_agree_under_a_policy(spark, landing, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "UTC"})
     policy = {
         "period": ["2024-02-01", "2024-02-29"],
@@ -88,14 +108,21 @@ def test_the_command_line_takes_a_policy(spark, landing, tmp_path, configure):
         "reroutes": {"2DAY": "GROUND"},
         "top_count": 1,
         "trim_codes": True,
-        "quoted_line_breaks": True,
+        "extra_date_forms": ["<D>[.]<M>[.]<Y>"],
     }
-    (landing / "invoices_c.csv").write_text('invoice_id,memo,total\nINV-0000007,"two\nlines",7\n')
+    (landing / "invoices_c.csv").write_text('no,memo,total,on\nINV-0000007,"two\nlines",7,9.1.2024\n')
     (tmp_path / "policy.json").write_text(json.dumps(policy))
-    main(["run", str(landing), str(tmp_path), "--policy", str(tmp_path / "policy.json")])
+    for command in (["run"], ["quarantine"], ["stream", "landing-invoices"]):
+        main([*command, str(landing), str(tmp_path), "--policy", str(tmp_path / "policy.json")])
+
+    invoices = written(tmp_path, billing.INVOICE_TABLE.name)[1:]
+    streamed = rows_of(LandingInvoices(spark, str(landing), str(tmp_path)).result().drop("n_files"))
+    assert [["" if value is None else str(value) for value in row] for row in streamed] == invoices
+    rejected = spark.read.parquet(f"{tmp_path}/Quarantine/Lines").select("file_path", "line_no")
+    assert rows_of(rejected) == [("invoices_a.csv", 5)]
     assert written(tmp_path, billing.OVER_PERCENT.name)[1:] == [
         ["C00001", "Ann OLee", "105.00", "26.2500", "78.7500", "75.0"]
     ]
-    assert ["INV-0000007", "", "", "", "", "7.00", ""] in written(tmp_path, billing.INVOICE_TABLE.name)
+    assert ["INV-0000007", "", "2024-01-09", "", "", "7.00", ""] in invoices
     assert [row[2] for row in written(tmp_path, billing.GROWTH.name)[1:]] == ["2024-02"]
     assert [row[0] for row in written(tmp_path, billing.TOP_CLIENTS.name)[1:]] == ["C00002"]

@@ -8,9 +8,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerflow.ingest.intake import take_in
 from ledgerflow.ingest.profiles import sampled_profile
-from ledgerflow.ingest.rules import plain_shape
 from ledgerflow.plans import estimates
 from ledgerflow.queries import landing, landing_sql, quality
 from ledgerflow.queries.inputs_sql import LEDGER
@@ -76,8 +74,8 @@ def test_the_sampled_profile_is_exact_for_small_files_and_close_for_large_ones(s
 
 def test_the_sample_is_drawn_from_the_whole_file_and_is_repeatable(spark):
     lines = ["id", *["C00001"] * 3000, *["too,long"] * 3000, *["bad"] * 7000]
-    intake = take_in(landing_of(spark, {"clients_sorted.csv": lines}), plain_shape)
-    first, second = (rows_of(sampled_profile(intake).where("rule_name = 'client_id'")) for _ in range(2))
+    files = landing_of(spark, {"clients_sorted.csv": lines})
+    first, second = (rows_of(sampled_profile(files).where("rule_name = 'client_id'")) for _ in range(2))
     assert first == second == [("clients_sorted.csv", 1, "client_id", 500, pytest.approx(0.3, abs=0.07))]
 
 

@@ -6,12 +6,16 @@ from types import SimpleNamespace
 
 import pytest
 
+from ledgerflow.ingest.amount_columns import infer_amount_columns
 from ledgerflow.ingest.free_dates import parse_free_form_dates
 from ledgerflow.ingest.inference import column_roles, infer_layouts
 from ledgerflow.ingest.intake import take_in
+from ledgerflow.ingest.loading import Feeds
 from ledgerflow.ingest.rules import plain_shape
 from ledgerflow.ingest.standardize import rejected_lines, standardize
-from tests.helpers import landing_of
+from ledgerflow.queries.landing import redate_invoices
+from tests.awkward_data import write_tables
+from tests.helpers import landing_of, rows_of
 
 FILES = {
     "clients_80.csv": ["id", *["C00001"] * 8, "NA", "NA"],
@@ -132,11 +136,55 @@ def test_free_form_dates_follow_the_convention_of_their_own_column(spark):
         "invoices_memo.csv": ["memo", "1/2/2024", "call", "back"],
     }
     rows = sorted(parse_free_form_dates(take_in(landing_of(spark, files), plain_shape)).collect())
-    assert [(str(row.start_date), row.reading, row.is_guess, row.is_new) for row in rows[:5]] == [
+    assert [(str(row.start_date), row.reading, row.is_guess, row.is_new) for row in rows[:7]] == [
         ("2024-04-03", "day_first", True, True),
         ("2024-12-25", "day_first", False, True),
         ("2024-01-31", "day_first", False, True),
         ("2024-12-13", "month_first", False, False),
+        ("None", None, False, False),
         ("2024-03-04", "month_first", True, False),
+        ("None", None, False, False),
+    ]
+    assert [str(row.start_date) for row in rows[7:]] == list(written_out.values())
+
+
+def test_billing_by_each_files_convention_moves_and_finds_dates(spark, tmp_path):
+    files = {
+        # The only day above 12 is in a row that the id column drops, and still decides.
+        "_invoices_uk 10:30.csv": ["no,day", *["INV-0000001,03/04/2024"] * 5, "bad,25/12/2024"],
+        "invoices_us.csv": ["invoice_id,day", "2,03/04/2024", "3,TBD"],
+        ".invoices_words.csv": ["invoice_id,memo,day", '4,"a', 'b",5 March 2024', "5,,30 February 2024"],
+        "invoices_two.csv": ["invoice_id,issued,due", "6,1.2.2024,2024-03-01", ",,2024-03-02"],
+    }
+    archive = landing_of(spark, files)
+    write_tables(tmp_path, branch_files=rows_of(archive.files), branch_lines=rows_of(archive.lines))
+    rows = redate_invoices(spark, str(tmp_path), f"{tmp_path}/out")
+    dates = rows.selectExpr("invoice_id", "string(start_date)", "string(default_date)", "outcome")
+    assert rows_of(dates) == [
+        ("2", "2024-03-04", "2024-03-04", "same"),
+        ("3", None, None, "same"),
+        ("4", "2024-03-05", None, "found"),
+        ("5", None, None, "same"),
+        ("6", "2024-02-01", "2024-03-01", "moved"),
+        ("INV-0000001", "2024-04-03", "2024-03-04", "moved"),
+        (None, None, "2024-03-02", "lost"),
+    ]
+    written = "".join(part.read_text() for part in tmp_path.glob("out/Outputs/Clients_Invoices_Model/*.csv"))
+    assert "INV-0000001,2024-04-03" in written
+
+
+def test_amount_columns_are_found_by_their_sums(spark):
+    files = {
+        "invoices_100.csv": ["gross,vat,net", "110,10,100", "-11,-1,-10", "1,2,3,too long"],
+        "invoices_80.csv": ["a,b,c", *["100,10,110"] * 4, "5,5,10"],
+        "invoices_90.csv": ["id,a,b,c,total", *["C00001,9,1,10,10"] * 8, "bad,9,1,10,", "C00002,,,7,"],
+        "invoices_header.csv": ["a,b,c"],
+        "invoices_tied.csv": ["a,b,c", "5,0,5"],
+    }
+    assert rows_of(infer_amount_columns(Feeds.load(landing_of(spark, files)))) == [
+        ("invoices_100.csv", 2, 2, 3, 2, 1, 99),
+        ("invoices_80.csv", 5, 4, None, None, None, 0),
+        ("invoices_90.csv", 10, 9, 2, 3, 4, 7),
+        ("invoices_header.csv", 0, 0, None, None, None, 0),
+        ("invoices_tied.csv", 1, 1, 1, 2, 3, 5),
     ]
-    assert [str(row.start_date) for row in rows[5:]] == list(written_out.values())

@@ -1,46 +1,69 @@
+import bz2
 import gzip
+from functools import partial
+
+import pyarrow as pa
+import pytest
+from pyarrow.fs import LocalFileSystem
 
 from ledgerflow.ingest.intake import cells, file_report, route_files, take_in
 from ledgerflow.ingest.rules import plain_shape
+from ledgerflow.sources import files as file_reading
 from ledgerflow.sources.landing import read_folder
-from ledgerflow.sources.line_breaks import join_quoted_lines
 from ledgerflow.sources.restore import restore_folder
 from tests.helpers import landing_of, rows_of
 
 
-def test_files_are_routed_by_name_and_bad_ones_are_set_aside(spark, tmp_path):
+def test_files_are_routed_by_name_and_bad_ones_are_set_aside_with_a_reason(spark, tmp_path):
     folder = tmp_path / "landing [1] 50%"
     (folder / "day=1").mkdir(parents=True)
+    large = gzip.compress(b"\n".join(b"%d" % n for n in range(50_000)))
     # The damaged files are made up for the test.
     contents = {
-        "old_clients_1.csv.bak": b"a\n1\n",
-        "clients_invoices_1.csv": b"a\n",
-        "Clients_1.csv": b"a\n1\n",
-        "day=1/invoices_1.csv": b"a\n1\n",
-        "invoices_zipped.csv.gz": gzip.compress(b"a\n1\n"),
-        "invoices_broken.csv.gz": b"not gzip",
-        "invoices_cut.csv": b'a,b\n1,"cut of',
-        "invoices_empty.csv": b"",
-        "invoices_latin.csv": "a\nZoë\n".encode("latin-1"),
+        "old_clients_1.csv.bak": (b"a\n1\n", None),
+        "clients_invoices_1.csv": (b"a\n", None),
+        "_invoices_10:30.csv": (b"a\n1\n", None),
+        ".invoices_zipped.csv.gz": (large, None),
+        "invoices_zipped.csv.bz2": (bz2.compress(b"a\n1"), None),
+        "invoices_broken.csv.gz": (b"not gzip", "damaged gzip data"),
+        "invoices_half.csv.gz": (large[: len(large) // 2], "damaged gzip data"),
+        "invoices_cut.csv": (b'a,b\n1,"cut of', "unclosed quote"),
+        "invoices_empty.csv": (b"", "empty"),
+        "invoices_latin.csv": ("a\nZoë\n".encode("latin-1"), "not UTF-8"),
     }
-    for name, content in contents.items():
+    for name, (content, _) in contents.items():
         (folder / name).write_bytes(content)
-    assert rows_of(route_files(read_folder(spark, str(folder))).drop("n_lines")) == [
-        ("Clients_1.csv", None, "ignored"),
-        ("clients_invoices_1.csv", "clients", "read"),
-        ("day=1/invoices_1.csv", None, "ignored"),
-        ("invoices_broken.csv.gz", "invoices", "unreadable"),
-        ("invoices_cut.csv", "invoices", "unreadable"),
-        ("invoices_empty.csv", "invoices", "unreadable"),
-        ("invoices_latin.csv", "invoices", "unreadable"),
-        ("invoices_zipped.csv.gz", "invoices", "read"),
-        ("old_clients_1.csv.bak", "clients", "read"),
-    ]
+    for name in ("Clients_1.csv", "day=1/invoices_1.csv"):
+        (folder / name).write_text("a\n1\n")
+
+    landing = read_folder(spark, str(folder))
+    report = file_report(take_in(landing, plain_shape)).select("file_path", "file_state", "reason")
+    states = [(name, "unreadable" if reason else "read", reason) for name, (_, reason) in contents.items()]
+    assert rows_of(report) == sorted(states)
+    routes = {name: (feed, n_lines) for name, feed, n_lines, _ in rows_of(route_files(landing))}
+    assert routes.keys() == {*contents, "Clients_1.csv"} and routes["Clients_1.csv"] == (None, 0)
+    assert routes["clients_invoices_1.csv"] == ("clients", 1)
+    assert routes[".invoices_zipped.csv.gz"] == ("invoices", 50_000)
+    assert routes["invoices_half.csv.gz"] == ("invoices", 0)
+
+
+def test_a_storage_error_is_not_taken_for_a_damaged_file():
+    class FailingDisk(pa.BufferReader):
+        def open_input_stream(self, path, compression):
+            return self
+
+        def readinto(self, buffer):
+            raise OSError("connection reset")
+
+    with pytest.raises(Exception, match="connection reset"):
+        file_reading.decompresses(FailingDisk(b""), "invoices_1.csv.gz", "gzip")
 
 
 def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     (tmp_path / "clients_a.csv").write_bytes(b'\xef\xbb\xbfx,y\r\n"1,1",NA\r\n\r\n2\r\n3,3,\r\n')
     (tmp_path / "clients_b.csv").write_bytes(b"\n y \n NA")
+    (tmp_path / "clients_c.csv").write_bytes(b"z\r1\r")
+    (tmp_path / "clients_d.csv").write_bytes(b'z\r\n"1\r\n2\n3\r4"\r\n5\r\n')
     intake = take_in(read_folder(spark, str(tmp_path)), plain_shape)
     assert rows_of(cells(intake.rows()).drop("feed")) == [
         ("clients_a.csv", 2, 1, "x", "1,1"),
@@ -48,13 +71,16 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
         ("clients_a.csv", 4, 1, "x", "2"),
         ("clients_a.csv", 4, 2, "y", None),
         ("clients_b.csv", 3, 1, " y ", " NA"),
+        ("clients_c.csv", 2, 1, "z", "1"),
+        ("clients_d.csv", 2, 1, "z", "1\r\n2\n3\r4"),
+        ("clients_d.csv", 5, 1, "z", "5"),
     ]
     counts = file_report(intake).select("file_path", "n_rows", "n_short", "n_too_long")
-    assert rows_of(counts) == [("clients_a.csv", 2, 1, 1), ("clients_b.csv", 1, 0, 0)]
+    assert rows_of(counts)[:2] == [("clients_a.csv", 2, 1, 1), ("clients_b.csv", 1, 0, 0)]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    configure({file_reading.RANGE_SETTING: "1001"})
     sizes = {"invoices_large.csv": 5000, "invoices_small.csv": 30}
     for name, size in sizes.items():
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, size + 1)))
@@ -62,30 +88,41 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     assert rows_of(read_folder(spark, str(tmp_path)).lines.drop("feed")) == expected
 
 
-def test_quoted_line_breaks_can_be_joined_without_hiding_damage(spark):
+def test_ranges_of_any_size_give_every_line_once(tmp_path):
+    lines = [b"", b"a", b"", b"", b"longer line", b"bc"]
+    for ending in (b"", b"\n"):
+        (tmp_path / "file").write_bytes(b"\n".join(lines) + ending)
+        length = (tmp_path / "file").stat().st_size
+        for size in range(1, length + 2):
+            read = partial(file_reading.lines_in_range, LocalFileSystem(), f"{tmp_path}/file", size=size)
+            assert [line for start in range(0, length, size) for line in read(start)] == lines
+
+
+def test_quoted_line_breaks_are_joined_however_many_without_hiding_damage(spark):
     files = {
         "invoices_memo.csv": ["a,b", '1,"one', "", 'two ""2""","x', 'y"', '"p', 'q",3', "4,5"],
+        "invoices_long.csv": ["a", '"first', *["more"] * 5_000, 'last"'],
         "invoices_cut.csv": ["a", '"one', 'two"', '"cut'],
+        "invoices_cut_twice.csv": ["a,b", '1,"cut', '2,"cut'],
+        "invoices_reversed.csv": ["a,b", 'closed",1', '2,"opened'],
         "invoices_stray.csv": ["a", '12" pipe', "x", "y", "z", '3" valve'],
     }
-    landing = join_quoted_lines(landing_of(spark, files), max_record_lines=4)
-    memo = landing.lines.where("file_path = 'invoices_memo.csv'").drop("file_path")
+    landing = landing_of(spark, files).whole_records()
+    memo = landing.lines.where("file_path = 'invoices_memo.csv'").select("line_no", "line")
     assert rows_of(memo) == [(1, "a,b"), (2, '1,"one\n\ntwo ""2""","x\ny"'), (6, '"p\nq",3'), (8, "4,5")]
-    assert [state for *_, state in rows_of(route_files(landing))] == ["unreadable", "read", "unreadable"]
+    read = route_files(landing).where("file_state = 'read'").select("file_path", "n_lines")
+    assert rows_of(read) == [("invoices_long.csv", 2), ("invoices_memo.csv", 4)]
 
 
-def test_a_large_file_is_restored_in_pieces_and_read_back_whole(spark, tmp_path, as_if_large):
+def test_files_are_restored_whole_and_under_their_own_names(spark, tmp_path, as_if_large):
     files = {
         "invoices_large 100% [a+b].csv": [f"line {n}" for n in range(900)],
         "invoices_small.csv": ["a,b", "", ' é ,"x"'],
-        ".invoices_hidden.csv": ["a"],
+        ".invoices_hidden 10:30.csv.gz": ["a"],
         "invoices_empty.csv": [],
     }
     archive = landing_of(spark, files)
-    restore_folder(archive, str(tmp_path), lines_per_piece=50)
-    assert len(list(tmp_path.glob("invoices_large*"))) > 3
+    restore_folder(archive, str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == files.keys()
     assert (tmp_path / "invoices_small.csv").read_text(encoding="utf-8") == 'a,b\n\n é ,"x"\n'
-
-    restored = read_folder(spark, str(tmp_path))
-    assert rows_of(restored.lines.drop("feed")) == rows_of(archive.lines)
-    assert rows_of(restored.files.select("file_path")) == [(name,) for name in sorted(files)]
+    assert rows_of(read_folder(spark, str(tmp_path)).lines.drop("feed")) == rows_of(archive.lines)

@@ -10,17 +10,7 @@ from ledgerflow.plans import growth, pricing, rankings
 from ledgerflow.policy import DISCOUNTED, REROUTED
 from ledgerflow.queries.catalog import QUERIES
 from ledgerflow.queries.inputs import read_ledger
-from tests.helpers import client_records, invoice_records, plan_of, rows_of
-
-
-def ledger_of(spark, *invoices):
-    """A ledger from (client, total, shipment type, date). Clients A to F have a name; N has none."""
-    columns = ("client_id", "total", "shipment_type", "start_date")
-    records = ({"invoice_id": n, **dict(zip(columns, invoice))} for n, invoice in enumerate(invoices))
-    clients = ({"client_id": key, "client_name": "Same Name", "start_date": "2020-01-01"} for key in "ABCDEF")
-    return Ledger.from_records(
-        invoice_records(spark, *records), client_records(spark, *clients, {"client_id": "N"})
-    )
+from tests.helpers import ledger_of, plan_of, rows_of
 
 
 def test_invoices_without_a_named_client_are_in_the_model_but_in_no_report(spark):

@@ -1,14 +1,17 @@
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow.jobs.monthly_model import MonthlyModel
-from ledgerflow.jobs.upserts import ClientStore, InvoiceStore
+from ledgerflow.jobs.upserts import ClientStore, InvoiceStore, export_as_load
+from ledgerflow.jobs.withdrawals import RevocableInvoices, invoice_outcomes
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.schema import CLIENT_COLUMNS, MODEL_COLUMNS, ddl
 from ledgerflow.storage.scratch import shared_folder, stage
-from ledgerflow.storage.versioned import VersionedTable
+from ledgerflow.storage.versioned import BUCKET_SETTING, VersionedTable
 from tests.helpers import client_records, invoice_records, rows_of, table
 
 PAIRS = "key string, value int"
@@ -25,13 +28,32 @@ def test_versions_replace_rows_by_key_also_once_they_are_combined(spark, tmp_pat
     for version, rows in [*batches.items(), (12, [("a", 3)]), (12, [("a", 99)])]:
         stored.commit(version, table(spark, PAIRS, rows))
 
-    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"11-2", "12-0"}
+    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"11-2", "12"}
     assert rows_of(stored.read()) == [("a", 3), ("b", 1), (None, 2)]
     assert rows_of(stored.read(before=9)) == batches[0]
     keys = Lookup.of(table(spark, "key string", [("a",), (None,)]), "key")
     assert rows_of(stored.read(only=keys)) == [("a", 3), (None, 2)]
     with pytest.raises(ValueError, match="versions after 5"):
         stored.commit(5, table(spark, PAIRS, []))
+    with pytest.raises(ValueError, match="other input"):
+        stored.commit(12, table(spark, PAIRS, []), identity="new")
+
+
+def test_a_small_batch_opens_only_its_own_buckets_and_few_commits(spark, tmp_path, configure):
+    configure({BUCKET_SETTING: "10000"})
+    stored = VersionedTable(spark, str(tmp_path), PAIRS, ["key"], combine_every=3)
+    stored.commit(0, spark.range(20_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    for version in range(1, 10):
+        stored.commit(version, table(spark, PAIRS, [("7", -version)]))
+
+    # Spoil whatever the lookup should not need: other buckets' files and the older commits.
+    buckets = list(tmp_path.glob("8-2/bucket=*/*.parquet"))
+    unneeded = [file for file in buckets if not {"7", "12345"} & set(pq.read_table(file)["key"].to_pylist())]
+    assert len(buckets) >= 16 and len(unneeded) >= len(buckets) - 2
+    for file in [*unneeded, *(tmp_path / f"commits/{number}" for number in range(9))]:
+        file.write_text("spoiled by the test")
+    keys = Lookup.of(table(spark, "key string", [("7",), ("12345",)]), "key")
+    assert rows_of(replace(stored).read(only=keys)) == [("12345", 12345), ("7", -9)]
 
 
 def test_a_stopped_load_leaves_the_table_usable_and_can_be_finished(spark, tmp_path, stop_before_commit):
@@ -39,27 +61,48 @@ def test_a_stopped_load_leaves_the_table_usable_and_can_be_finished(spark, tmp_p
         return rows_of(store.read().drop("start_date", "subtotal", "tax", "shipment_type"))
 
     store = InvoiceStore(spark, f"{tmp_path}/invoices")
-    store.apply(1, invoice_records(spark, {"record_id": 5, "invoice_id": "I", "client_id": "A", "total": 5}))
+    store.apply(invoice_records(spark, {"record_id": 5, "invoice_id": "I", "client_id": "A", "total": 5}))
     late = invoice_records(
         spark,
         {"record_id": 1, "invoice_id": "I", "total": 1},
         {"record_id": 9, "invoice_id": "I", "client_id": "B"},
     )
     with stop_before_commit("invoices"):
-        store.apply(2, late)
+        store.apply(late)
     assert stored() == [("I", "A", 5, 1, 1)]
-    for load in (2, 2, 3):
-        store.apply(load, late)
+    for loads in ([late], [late], [late, late]):
+        store.apply(*loads)
         assert stored() == [("I", "A", 1, 1, 2)]
+    store.apply(invoice_records(spark, {"invoice_id": "New"}))
+    assert stored() == [("I", "A", 1, 1, 2), ("New", None, None, 5, 5)]
+
+
+def test_withdrawing_a_delivery_restores_what_it_overruled(spark, tmp_path, stop_before_commit):
+    rows = [("bad", "I", 1), ("good", "I", 2), ("bad", "J", 3), ("good", None, 4), ("bad", None, 5)]
+    columns = ("source_file", "invoice_id", "total")
+    records = invoice_records(spark, *(dict(zip(columns, row)) for row in rows))
+    store = RevocableInvoices(spark, str(tmp_path))
+    store.load(records)
+    before, bad = store.read(), records.where("source_file = 'bad'")
+    with stop_before_commit("invoices"):
+        store.withdraw(bad)
+    assert rows_of(store.read()) == rows_of(before)
+
+    for step in (store.withdraw, store.load, store.withdraw):
+        step(bad)
+        assert rows_of(store.read().select("invoice_id", "total")) == [("I", 2), (None, 4)]
+    outcomes = invoice_outcomes(before, store.read()).select("invoice_id", "total", "outcome")
+    assert rows_of(outcomes) == [("I", 2, "changed"), ("J", None, "removed"), (None, 4, "unchanged")]
 
 
 def test_an_export_fills_gaps_once_and_overwrites_nothing(spark, tmp_path):
     store = ClientStore(spark, str(tmp_path))
-    store.apply(1, client_records(spark, {"client_id": "C00001", "client_name": "Kept Name"}))
+    store.apply(client_records(spark, {"client_id": "C00001", "client_name": "Kept Name"}))
     rows = [(1, "C00001", "new name", "gold"), (2, "C00002", "bo ek", None), (3, "C00003", "?", "gold")]
     export = [(row_id, client, name, None, None, tier) for row_id, client, name, tier in rows]
-    for load, outcomes in ((2, ("filled", "inserted")), (3, ("unchanged", "unchanged"))):
-        store.apply_export(load, table(spark, f"row_id long, {ddl(*CLIENT_COLUMNS)}", export))
+    load = export_as_load(table(spark, f"row_id long, {ddl(*CLIENT_COLUMNS)}", export))
+    for loads, outcomes in (([load], ("filled", "inserted")), ([load, load], ("unchanged", "unchanged"))):
+        store.apply(*loads)
         assert rows_of(store.read().drop("status", "start_date")) == [
             ("C00001", "Kept Name", "gold", outcomes[0]),
             ("C00002", "Bo Ek", None, outcomes[1]),
@@ -72,21 +115,24 @@ def test_a_refresh_writes_only_changed_months_and_drops_emptied_ones(spark, tmp_
         return table(spark, ddl(*MODEL_COLUMNS), rows)
 
     def january_files():
-        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("data/*/year_month=2024-01/*")}
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("data/year_month=2024-01/*")}
 
     stored = MonthlyModel(spark, str(tmp_path))
     before, after = model(date(2024, 1, 9), date(2024, 2, 9)), model(date(2024, 1, 9), None)
-    stored.refresh(1, before)
+    stored.refresh(before)
     untouched = january_files()
-    with stop_before_commit("manifest"):
-        stored.refresh(2, after)
+    with stop_before_commit("reports"):
+        stored.refresh(after)
     assert rows_of(stored.read().drop("year_month")) == rows_of(before)
 
     for _ in range(2):
-        assert rows_of(stored.refresh(2, after)) == [
+        # This is how February looks if a refresh stops before it has emptied that month.
+        before.where("invoice_id = '1'").write.parquet(f"{tmp_path}/data/year_month=2024-02", "overwrite")
+        assert rows_of(stored.refresh(after)) == [
             ("2024-01", 1, 1, 1, False),
             ("2024-02", 1, 0, 0, True),
             ("undated", 0, 1, 1, True),
         ]
-    assert rows_of(stored.read().select("invoice_id", "year_month")) == [("0", "2024-01"), ("1", "undated")]
+    plainly_read = spark.read.parquet(f"{tmp_path}/data").select("invoice_id", "year_month")
+    assert rows_of(plainly_read) == [("0", "2024-01"), ("1", "undated")]
     assert untouched and january_files() == untouched

@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import pytest
+
+from ledgerflow.storage.versioned import BUCKET_SETTING
 from ledgerflow.streaming.alerts import SavingsAlerts
 from ledgerflow.streaming.landing import LandingInvoices
 from ledgerflow.streaming.model import BillingModel
@@ -111,8 +114,54 @@ def test_a_late_file_with_an_earlier_name_overrules_stored_values(spark, tmp_pat
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "invoices_b [2].csv").write_text("no,total,tax\nINV-0000001,2,1\n")
-    (inbox / "invoices_a.csv.piece-1").write_text("7,INV-0000001\n")
+    (inbox / "invoices_empty.csv").touch()
     job.catch_up()
-    (inbox / "invoices_a.csv").write_text("total,ref\n")
+    (inbox / "invoices_a 10:30.csv").write_text("total,ref\n7,INV-0000001\n")
+    (inbox / "_invoices_c.csv").write_text("ref\nINV-0000001\n")
     stop_and_resume(job, stop_before_commit("invoices"))
-    assert rows_of(job.result().select("invoice_id", "total", "tax", "n_files")) == [("INV-0000001", 7, 1, 2)]
+    assert rows_of(job.result().select("invoice_id", "total", "tax", "n_files")) == [("INV-0000001", 7, 1, 3)]
+    reports = spark.read.csv(f"{job.folder}/intake/*", header=True)
+    assert rows_of(reports.select("file_path", "reason").dropna()) == [("invoices_empty.csv", "empty")]
+
+
+def test_the_invoice_table_does_not_depend_on_how_files_are_batched(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, amounts in (("b", "2,2"), ("a", "1,")):
+        (tmp_path / f"inbox/invoices_{name}.csv").write_text(f"invoice_id,total,tax\nI,{amounts}\n")
+    for size in (1, 10_000):
+        job = LandingInvoices(spark, f"{tmp_path}/inbox", f"{tmp_path}/{size}", files_per_batch=size)
+        job.catch_up()
+        assert rows_of(job.result().select("total", "tax", "n_files")) == [(1, 2, 2)]
+
+
+def unordered_wave(job):
+    """Three files, the oldest of which holds the newest records."""
+
+    def record(number, invoice, total, day):
+        fixed = {"client_id": "A", "shipment_type": "2DAY", "start_date": f"2024-{day:02}-01"}
+        own = {"record_id": number, "invoice_id": invoice, "total": total, "received_at": f"2024-06-0{day}"}
+        return own | fixed
+
+    deliver(job, record(1, "I", 9_000_000, 5), record(2, "J", 2, 3))
+    deliver(job, record(3, "K", 400_002, 2), record(4, "J", 2, 3))
+    deliver(job, record(5, "I", 600_000, 1))
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 10_000])
+def test_alerts_do_not_depend_on_how_a_wave_is_batched(spark, tmp_path, files_per_batch):
+    job = new_job(SavingsAlerts, spark, tmp_path, files_per_batch=files_per_batch)
+    unordered_wave(job)
+    job.catch_up()
+    assert rows_of(job.result()) == [("A", date(2024, 6, 2), 500_001, 2)]
+
+
+@pytest.mark.parametrize("kind", [DistinctRecords, FeedHealth, BillingSpells, MonthlyRevenue, BillingModel])
+def test_no_result_depends_on_batches_or_buckets(spark, tmp_path, configure, kind):
+    whole = new_job(kind, spark, tmp_path)
+    unordered_wave(whole)
+    deliver_client(whole, client_id="A", client_name="Late", received_at="2024-06-03")
+    whole.catch_up()
+    configure({BUCKET_SETTING: "2000"})
+    cut = kind(spark, whole.inbox, f"{tmp_path}/cut", files_per_batch=1)
+    cut.catch_up()
+    assert rows_of(cut.result()) == rows_of(whole.result()) != []

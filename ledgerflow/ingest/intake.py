@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.csv_fields import cell_value, has_open_quote, is_blank, split_fields
+from ledgerflow.functions.csv_fields import cell_value, count_fields, has_open_quote, is_blank, split_fields
 from ledgerflow.ingest.rules import rule_shape
 from ledgerflow.operators.frames import one_row_each
 from ledgerflow.operators.joins import Lookup

@@ -3,12 +3,17 @@
 Each stage is a function of (spark, docs, sf_dir) that works on all that the one before it kept;
 `sf_dir` is the data folder, which holds `documents`, `labels` and `benchmark`. Every stage but the
 last returns rows of its input unchanged, with all their columns. An empty table stays empty.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow import build_session
 from ledgerflow.llm.decontamination import drop_contaminated
 from ledgerflow.llm.language_id import drop_unidentified
 from ledgerflow.llm.near_duplicates import drop_near_duplicates
@@ -57,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, function in STAGES:
         docs = stage(function(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

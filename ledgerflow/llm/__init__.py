@@ -3,10 +3,3 @@
 Nothing else in the library depends on this package. Its operators take DataFrames with fixed
 column names (`doc_id` and `text` for documents) and ignore every other column unless they say so.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need no installed copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

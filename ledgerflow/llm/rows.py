@@ -9,19 +9,22 @@ from ledgerflow.llm.texts import text_hash
 from ledgerflow.operators.joins import Lookup
 
 ROW_KEY = ("doc_id", "text_hash")
+_LEVELS_PER_DOUBLING = 16
 
 
 def bounded_sample(rows: DataFrame, by: str, limit: int, identity: Column) -> DataFrame:
     """At most `limit` rows for each non-null value of `by`: those whose `identity` hashes lowest.
 
-    A smaller class is kept whole. A larger one is thinned to about twice the limit as it is
-    scanned, so no task ranks more rows than that. `class_size` is the size before sampling.
+    A smaller class is kept whole. For a larger one, a histogram of the hashes gives the highest cut
+    that stays within the limit, which it misses by a few percent. No row is shuffled.
+    `class_size` is the size before sampling.
     """
-    sizes = Lookup.of(rows.groupBy(by).agg(F.count("*").alias("class_size")), by)
-    drawn = sizes.join(rows).withColumn("_draw", F.xxhash64(identity))
-    thinned = drawn.where((F.col("_draw") / 2.0**64 + 0.5) * F.col("class_size") <= 2 * limit + 50)
-    place = F.row_number().over(Window.partitionBy(by).orderBy("_draw"))
-    return thinned.withColumn("_place", place).where(F.col("_place") <= limit).drop("_draw", "_place")
+    draw = F.shiftrightunsigned(F.xxhash64(identity), 1) + 1.0
+    rows = rows.withColumn("_level", F.floor(F.log2(draw) * _LEVELS_PER_DOUBLING))
+    so_far = F.sum("count").over(Window.partitionBy(by).orderBy("_level"))
+    levels = rows.groupBy(by, "_level").count().withColumn("_cut", F.when(so_far <= limit, F.col("_level")))
+    cuts = levels.groupBy(by).agg(F.sum("count").alias("class_size"), F.max("_cut").alias("_cut"))
+    return Lookup.of(cuts, by).join(rows).where(F.col("_level") <= F.col("_cut")).drop("_level", "_cut")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -39,5 +39,6 @@ def test_a_sample_bounds_large_classes_and_keeps_small_ones(spark):
     kind = F.when(F.col("id") < 5, "rare").when(F.col("id") < 9_000, "common")
     rows = spark.range(10_000).withColumn("kind", kind)
     sample = bounded_sample(rows, "kind", 30, F.col("id"))
-    assert rows_of(sample.groupBy("kind", "class_size").count()) == [("common", 8_995, 30), ("rare", 5, 5)]
+    common, rare = rows_of(sample.groupBy("kind", "class_size").count())
+    assert rare == ("rare", 5, 5) and common[:2] == ("common", 8_995) and 27 <= common[2] <= 30
     assert rows_of(sample) == rows_of(bounded_sample(rows.repartition(3), "kind", 30, F.col("id")))

@@ -15,7 +15,7 @@ from ledgerflow.schema import FEEDS
 from ledgerflow.sources.landing import Landing, read_archive
 from ledgerflow.sources.restore import restore_folder
 from ledgerflow.sources.tables import read_table
-from ledgerflow.storage.scratch import scratch_folder, unused_path
+from ledgerflow.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,8 @@ def restored_folder(archive: Landing) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The given folder, or else one that lasts only as long as the application."""
     if output_dir is None:
-        output_dir = unused_path(spark, "output")
+        output_dir = scratch_folder(spark, "output").location
         log.info("writing to %s", output_dir)
     return output_dir

@@ -37,6 +37,9 @@ class Folder:
         """Whether the folder, or the given entry of it, is there."""
         return self._system.exists(self._new_path(self._path, name))
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from typing import Any
 from uuid import uuid4
@@ -20,19 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="ledgerflow-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def unused_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other job or call will get."""
-    return f"{shared_folder(spark)}/ledgerflow/{purpose}-{uuid4().hex}"
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty folder. It lasts until the application ends, or until its `with` block does."""
-    return OwnFolder(spark, unused_path(spark, purpose))
+    return OwnFolder(spark, f"{shared_folder(spark)}/ledgerflow/{purpose}-{uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

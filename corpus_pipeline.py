@@ -2,7 +2,9 @@
 
 Each stage is a function of (spark, docs, sf_dir) that works on all that the one before it kept;
 `sf_dir` is the data folder, which holds `documents`, `labels` and `benchmark`. Every stage but the
-last returns rows of its input unchanged, with all their columns. An empty table stays empty.
+last returns rows of its input unchanged, with all their columns. Texts are read whole, and an empty
+table stays empty. A verdict belongs to an id together with its text, so rows with null or repeated ids
+are judged each by itself, and a null in any other column is merely no evidence.
 
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """

@@ -8,6 +8,7 @@ model of the corpus. Leaving a span as it is is always one of the readings.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -26,8 +27,11 @@ LEETSPEAK = {
 }
 SEPARATORS = " .-_*"
 
-# What a reading costs, in nats per character.
-_LEET_COST, _SEPARATOR_COST, _REPEAT_COST, _SYMBOL_COST = 1.5, 1.0, 1.5, 4.0
+# What the readings cost, in nats: a symbol read as a letter, or as itself at a word's edge or inside it;
+# a separator dropped; a stretched or a double letter shortened; a word end within spaced-out letters.
+_LEET_COST, _EDGE_SYMBOL_COST, _INNER_SYMBOL_COST = 1.0, 5.0, 8.0
+_SEPARATOR_COST, _STRETCH_COST, _DOUBLE_COST, _WORD_END_COST = 1.0, 1.0, 4.0, 2.0
+_SPACED_OUT = re.compile(rf"(?s)(.([{re.escape(SEPARATORS)}]).(?:\2.)+)(.?)")
 _LEAST_SPACED_LETTERS = 3
 _CACHED_SPANS = 100_000
 
@@ -56,8 +60,12 @@ def train_character_model(docs: DataFrame) -> np.ndarray:
     cells = docs.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
     counts = np.zeros(_STATES * _SYMBOLS)
     counts[cells[0].to_numpy()] = cells[1].to_numpy()
-    counts = counts.reshape([_SYMBOLS] * (_CONTEXT + 1))
+    return _smoothed(counts.reshape([_SYMBOLS] * (_CONTEXT + 1)))
 
+
+def _smoothed(counts: np.ndarray) -> np.ndarray:
+    # People disguise rare words, which raw counts would drown among the frequent ones.
+    counts = np.sqrt(counts)
     chances = np.full(_SYMBOLS, 1 / _SYMBOLS)
     for forgotten in reversed(range(_CONTEXT + 1)):
         seen = counts.sum(axis=tuple(range(forgotten)))
@@ -92,9 +100,9 @@ class Restorer:
         """The likeliest reading of a lower-case span."""
         # Per model state: the best path's score, and its readings as a linked list.
         paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-        for character, run in groupby(span):
+        for arcs in lattice(span):
             extended: dict[int, tuple[float, tuple]] = {}
-            for reading, cost in readings(character, len(list(run))):
+            for reading, cost in arcs:
                 for state, (score, trail) in paths.items():
                     state, gain = self.advance(state, reading)
                     if state not in extended or score + gain - cost > extended[state][0]:
@@ -122,17 +130,36 @@ class Restorer:
         return None if plain == span else plain
 
 
-def readings(character: str, times: int) -> list[tuple[str, float]]:
-    """The lattice's arcs for a run of one character: what it may stand for, and at what cost."""
-    is_letter = character.isalpha()
-    is_odd = character in LEETSPEAK
-    arcs = [(character * times, _SYMBOL_COST if is_odd else 0.0)]
+def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
+    """For each step through a span: the texts that it may stand for, each with its cost."""
+    gap = tail = ""
+    if spaced := _SPACED_OUT.fullmatch(span):
+        span, gap, tail = spaced[1][::2], spaced[2], spaced[3]
+    runs = [(character, len(list(run))) for character, run in groupby(span)]
+    for place, (character, times) in enumerate(runs):
+        if gap and place:
+            yield [("", 0.0), (gap, _WORD_END_COST)]
+        symbol_cost = _INNER_SYMBOL_COST if 0 < place < len(runs) - 1 else _EDGE_SYMBOL_COST
+        symbol_cost *= min(times, 2) * (character in LEETSPEAK)
+        arcs = {character * times: symbol_cost, gap.join(character * times): symbol_cost}
+        yield [*arcs.items(), *_other_readings(character, times, runs[place - 1][0] if place else "")]
+    yield [(tail, 0.0)]
+
+
+def _letters_for(character: str) -> str:
+    return character if character.isalpha() else LEETSPEAK.get(character, "")
+
+
+def _other_readings(character: str, times: int, previous: str) -> Iterator[tuple[str, float]]:
+    is_letter, letters = character.isalpha(), _letters_for(character)
     if character in SEPARATORS:
-        arcs.append(("", _SEPARATOR_COST))
-    for letter in character if is_letter else LEETSPEAK.get(character, ""):
+        yield "", _SEPARATOR_COST
+    elif set(letters) & set(_letters_for(previous)):
+        yield "", _DOUBLE_COST
+    shortening_cost = _DOUBLE_COST if times == 2 else _STRETCH_COST
+    for letter in letters:
         for kept in range(1, min(times - is_letter, 2) + 1):
-            arcs.append((letter * kept, _LEET_COST * kept * is_odd + _REPEAT_COST * (kept < times)))
-    return arcs
+            yield letter * kept, _LEET_COST * (not is_letter) + shortening_cost * (kept < times)
 
 
 def _cells(texts: pa.Array) -> np.ndarray:

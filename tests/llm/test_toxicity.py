@@ -1,13 +1,13 @@
 """The insults and their disguises are made up for the tests."""
 
 import random
-from itertools import groupby, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerflow.llm.deobfuscation import Restorer, readings
+from ledgerflow.llm.deobfuscation import Restorer, lattice
 from ledgerflow.llm.toxicity import train_toxicity
 from tests.helpers import table
 from tests.llm.corpora import LABELS, by_id, documents, odd_documents, odd_rows, prose
@@ -40,6 +40,8 @@ def test_disguised_words_are_restored_and_others_left_alone(model):
         "l.o.s.e.r": "loser",
         "id*ot": "idiot",
         "1 d 1 0 t": "idiot",
+        "l o o o s 3 r": "loser",
+        "i d i o t l o s e r": "idiot loser",
     }
     plain = ["Ering THE ouan.", "In 2024 it cost $5!", "1 2 3", "i", "d", "i", "o", "t", "", "日本語"]
     restored, counts = Restorer(model.characters).restore(pa.array([*disguised, *plain, None]))
@@ -50,9 +52,9 @@ def test_disguised_words_are_restored_and_others_left_alone(model):
 def test_viterbi_finds_the_best_path_of_the_lattice(model):
     restorer, chance = Restorer(model.characters), random.Random(0)
     for _ in range(100):
-        span = "".join(chance.choices("1105@oost .", k=6))
+        span = chance.choice(["", " "]).join(chance.choices("1105@oost .", k=5))
         scores = {}
-        for path in product(*(readings(character, len(list(run))) for character, run in groupby(span))):
+        for path in product(*lattice(span)):
             text = "".join(reading for reading, _ in path)
             score = restorer.advance(0, text + " ")[1] - sum(cost for _, cost in path)
             scores[text] = max(score, scores.get(text, -np.inf))

@@ -8,7 +8,6 @@ an absent hash passes for a present one less than once in a hundred million look
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -16,25 +15,27 @@ from uuid import uuid4
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from ledgerflow.llm.arrays import examples_of, hash_rows, mix, narrowed, run_bounds, to_lists
+from ledgerflow.sources.files import open_folder
 
 _BUCKET_BITS = 16
-_MOUNTED = "file:"
 # Operating systems limit the mappings of a process; more shards than this are mapped on demand.
 _OPEN_SHARDS = 8192
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """Names one map in `folder`, which is a location with its scheme."""
+    """One map in a `folder` of its own, which is a location with its scheme and has a unique name.
+
+    Workers map the files where they lie if the folder `is_mounted`, and otherwise a local copy.
+    """
 
     folder: str
-    name: str
     shards: int
+    is_mounted: bool
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return narrowed(((mix(hashes) >> np.uint64(32)) * np.uint64(self.shards)) >> np.uint64(32))
@@ -48,14 +49,21 @@ class HashArrays:
         arrays = [directory, marks, narrowed(numbers), *(narrowed(column[examples]) for column in columns)]
         batch = pa.record_batch({str(place): to_lists(array[None]) for place, array in enumerate(arrays)})
 
-        files, folder = _file_system(self.folder)
+        files, folder = open_folder(self.folder)
         unfinished = f"{folder}/.{uuid4().hex}"
         with files.open_output_stream(unfinished) as out, pa.ipc.new_file(out, batch.schema) as writer:
             writer.write_batch(batch)
-        files.move(unfinished, f"{folder}/{self.file_name(shard)}")
+        files.move(unfinished, f"{folder}/{shard}.arrow")
+
+    def share_with_workers(self, spark: SparkSession) -> None:
+        """Once all shards are written: have Spark copy them to each executor, if that is needed."""
+        if not self.is_mounted:
+            spark.sparkContext.addFile(self.folder, recursive=True)
 
-    def file_name(self, shard: int) -> str:
-        return f"{self.name}-{shard}.arrow"
+    def local_path(self, shard: int) -> str:
+        if self.is_mounted:
+            return f"{self.folder.removeprefix('file:')}/{shard}.arrow"
+        return SparkFiles.get(f"{self.folder.rpartition('/')[2]}/{shard}.arrow")
 
 
 class MappedArrays:
@@ -99,8 +107,7 @@ class MappedArrays:
         if shard not in self._open:
             if len(self._open) == _OPEN_SHARDS:
                 self._open.popitem()
-            path = os.path.join(_local_folder(self._arrays.folder), self._arrays.file_name(shard))
-            with pa.memory_map(path) as file:
+            with pa.memory_map(self._arrays.local_path(shard)) as file:
                 batch = pa.ipc.open_file(file).get_batch(0)
             directory, marks, numbers, *counts = (column.values.to_numpy() for column in batch.columns)
             values = self._convert(*(np.append(column.astype(np.int64), 0) for column in counts))
@@ -108,24 +115,6 @@ class MappedArrays:
         return self._open[shard]
 
 
-def share_with_workers(spark: SparkSession, folder: str) -> None:
-    """A mounted folder is mapped in place. Spark copies any other to each executor, once."""
-    if not folder.startswith(_MOUNTED):
-        spark.sparkContext.addFile(folder, recursive=True)
-
-
-def _local_folder(folder: str) -> str:
-    if folder.startswith(_MOUNTED):
-        return folder.removeprefix(_MOUNTED)
-    return SparkFiles.get(folder.rpartition("/")[2])
-
-
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith(_MOUNTED):
-        return LocalFileSystem(), folder.removeprefix(_MOUNTED)
-    return FileSystem.from_uri(folder)
-
-
 def _split(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     top = hashes >> np.uint64(32 - _BUCKET_BITS)
     return (top >> np.uint64(32)).view(np.int64), top.astype(np.uint32)

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import hash_rows, narrowed, ranges, row_sums
-from ledgerflow.llm.hash_arrays import HashArrays, MappedArrays, share_with_workers
+from ledgerflow.llm.arrays import bounds_of, hash_rows, narrowed, ranges, row_sums
+from ledgerflow.llm.hash_arrays import HashArrays, MappedArrays
 from ledgerflow.llm.tallies import BLOCKS, Tally, report, reported_totals, sum_shards
 from ledgerflow.llm.texts import Words, map_texts, text_slices
 from ledgerflow.storage.folders import Folder
@@ -55,30 +55,39 @@ class KneserNeyModel:
 
         Columns: doc_id; n_tokens; n_known, the tokens seen in training; `score`, the log10
         probability of the whole text; its `perplexity`; and `base_score`, the log10 probability
-        under add-one word frequencies. A null or empty text is the end token alone.
+        under add-one word frequencies. A null or empty text is the end token alone, a long one is
+        scored whole, and an empty table gives no rows.
         """
-        share_with_workers(docs.sparkSession, self.vocabulary.folder)
+        for arrays in (self.vocabulary, *self.ngrams):
+            arrays.share_with_workers(docs.sparkSession)
         columns = "n_tokens bigint, n_known bigint, base_score double, score double"
         scores = map_texts(docs.select("doc_id", "text"), _Scorer(self), columns, _SCORING_SLICE_BYTES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
 def train_kneser_ney(
-    docs: DataFrame, order: int = 3, folder: str | None = None, task_ngrams: int = 1_500_000
+    docs: DataFrame,
+    order: int = 3,
+    folder: str | None = None,
+    task_ngrams: int = 1_500_000,
+    local_copies: bool = False,
 ) -> KneserNeyModel:
     """Count every n-gram of every `text`. A repeated row counts again; no rows give a uniform model.
 
-    The arrays go to a new subfolder of `folder`, or else to scratch space that lasts as long as the
-    application. They take about as many bytes as the text. A task holds about `task_ngrams`
-    n-grams, at 200 bytes each; larger executors can take more, and then need fewer files.
+    The arrays go to new subfolders of `folder`, or else to scratch space that lasts as long as the
+    application. They take about as many bytes as the text. Executors map them in place if the folder
+    is mounted, unless `local_copies` is set. A task holds about `task_ngrams` n-grams, at 200 bytes
+    each; larger executors can take more, and then need fewer files.
     """
     spark = docs.sparkSession
-    home = Folder(spark, f"{folder or scratch_folder(spark, 'models').location}/ngrams-{uuid4().hex}")
-    home.create()
+    folder = folder or scratch_folder(spark, "ngrams").location
 
     def arrays(name: str, entries: float) -> HashArrays:
         busy = min(spark.sparkContext.defaultParallelism, ceil(entries / _SMALLEST_SHARD))
-        return HashArrays(home.location, name, max(1, busy, ceil(entries / task_ngrams)))
+        home = Folder(spark, f"{folder}/{name}-{uuid4().hex}")
+        home.create()
+        is_mounted = home.location.startswith("file:") and not local_copies
+        return HashArrays(home.location, max(1, busy, ceil(entries / task_ngrams)), is_mounted)
 
     texts = docs.select("text")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
@@ -86,7 +95,7 @@ def train_kneser_ney(
     blocks = texts.mapInArrow(partial(_count_words, vocabulary, task_ngrams), BLOCKS)
     blocks = sum_shards(blocks, vocabulary, (1, 1), partial(_store_words, vocabulary))
     train_tokens, distinct_tokens = reported_totals(blocks)[0]
-    share_with_workers(spark, home.location)
+    vocabulary.share_with_workers(spark)
 
     ngrams = [arrays(f"{n}-grams", train_tokens if n > 1 else train_tokens / 4) for n in range(1, order + 1)]
     blocks = texts.mapInArrow(partial(_count_ngrams, vocabulary, ngrams, task_ngrams), BLOCKS)
@@ -215,7 +224,7 @@ class _Scorer:
         counts, ids = self._words.find(hash_rows([tokens]))
         base = (counts + 1.0) / (model.train_tokens + model.distinct_tokens + 1)
         chances = self._chances(*_padded(ids, lengths, len(model.ngrams)))
-        bounds = np.append(0, np.cumsum(lengths))
+        bounds = bounds_of(lengths)
         logs = [row_sums(np.log10(values), bounds) for values in (base, chances)]
         return [lengths, row_sums(counts > 0, bounds, np.int64), *logs]
 

@@ -94,10 +94,17 @@ def test_discounts_by_hand():
 def test_odd_rows_train_and_score_from_a_stored_model(spark, tmp_path):
     texts = [text for _, text in odd_rows()]
     model = train_kneser_ney(odd_documents(spark), folder=f"{tmp_path}/my models")
-    assert list(tmp_path.glob("my models/*/3-grams-0.arrow"))
+    assert list(tmp_path.glob("my models/3-grams-*/0.arrow"))
     assert_scores(pickle.loads(pickle.dumps(model)), BruteForce(texts, 3), odd_documents(spark), texts)
 
 
+def test_workers_can_map_their_own_copies_of_the_arrays(spark):
+    texts = [chained(seed) for seed in range(20)]
+    model = train_kneser_ney(documents(spark, texts), local_copies=True)
+    assert not model.vocabulary.is_mounted
+    assert_scores(model, BruteForce(texts, 3), documents(spark, texts), texts)
+
+
 def test_empty_table(spark):
     model = train_kneser_ney(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
@@ -106,7 +113,7 @@ def test_empty_table(spark):
 
 @pytest.mark.parametrize("size", [0, 1, 400_000])
 def test_hash_arrays_find_every_entry_and_nothing_else(tmp_path, size):
-    arrays = HashArrays(f"file:{tmp_path}", "numbers", shards=3)
+    arrays = HashArrays(f"file:{tmp_path}", shards=3, is_mounted=True)
     hashes = np.sort(mix(np.arange(size + 1_000, dtype=np.uint64)))
     values = np.random.default_rng(0).permutation(np.append(np.arange(1, size + 1), np.zeros(1_000, int)))
     for shard in range(3):

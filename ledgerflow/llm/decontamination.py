@@ -49,7 +49,8 @@ def find_contamination(
     characters of the original text. `item_ids` are the items that occur, as sorted strings.
 
     A null or empty text has no words and no hits, and a null or empty field has no windows. An item
-    without an id marks words but is not listed. Repeated documents give repeated rows.
+    without an id marks words but is not listed. Repeated documents give repeated rows, a long text
+    is scanned whole, and other columns are ignored. No documents give no rows, and no items no hits.
 
     An automaton takes about 300 bytes of a worker's memory per byte of benchmark. A benchmark of
     more than `automaton_bytes` is searched in several passes, with the same result.

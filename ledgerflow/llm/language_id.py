@@ -61,7 +61,8 @@ class LanguageModel:
 
         A null declaration or host is no evidence. A text that is null, has no letters or fits no
         known language is `UNDETERMINED`. That is never accepted, and other languages only with at
-        least `least_confidence`. A tie goes to the language that is first in the alphabet.
+        least `least_confidence`. A tie goes to the language that is first in the alphabet. A long
+        text counts whole, and an empty table gives no rows.
         """
         shared = rows.sparkSession.sparkContext.broadcast(self.log_chances)
         texts = rows.select("doc_id", text_hash(), "text", *_groups())
@@ -125,10 +126,13 @@ def drop_unidentified(docs: DataFrame, **options) -> DataFrame:
     """The rows of `docs`, with all their columns, that `identify` accepts.
 
     The model is learned from the rows' own `lang`, which is also their declaration, and `source`
-    stands in for the host. Null and empty texts go. If no row names a language, all go.
+    stands in for the host. Texts without letters go, and no others if no row names a language.
     """
+    model = train_language_model(docs)
+    if model.languages == (UNDETERMINED,):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    return without(docs, train_language_model(docs).identify(rows, **options).where(~F.col("accepted")))
+    return without(docs, model.identify(rows, **options).where(~F.col("accepted")))
 
 
 def _language_code(column: str) -> Column:

@@ -45,7 +45,8 @@ def find_near_duplicates(
     `component_id` is the smallest id that a chain of near copies reaches, `n_copies` the number of
     rows in that component, and `kept` marks its first document. A null id comes after all others,
     and the text's hash decides between equal ids. Repeated rows get equal results. A text that is
-    null or has no words is linked with nothing. Other columns are ignored.
+    null or has no words is linked with nothing, and a long one is compared whole. Other columns are
+    ignored, and an empty table gives no rows.
 
     `small_bucket` and `tile_shingles` divide the work, and lose no link.
     """

@@ -41,7 +41,7 @@ def nearest_neighbours(
     product of the original vectors, and ties go to the smaller id. A query is compared with every
     candidate of its own length but the one with its own id. Rows without an id, and vectors that
     are null, zero or hold a null or non-finite number, take no part. An id that is repeated counts
-    once, with its greatest vector.
+    once, with its greatest vector. If either table is empty, so is the result.
 
     A block of queries holds about `block_numbers` numbers. Candidates are shuffled once per block.
     """

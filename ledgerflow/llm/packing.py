@@ -34,8 +34,10 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int
     32-bit numbers. Every sequence but the last is full.
 
     A document is its tokens and then `end_id`, so a null or empty text is that id alone. Every row
-    is packed, in the order of the input, whether or not its id is null or repeated. Other columns
-    are ignored. `tokenizer_file` needs to exist only where this function is called.
+    is packed whole, in the order of the input, whether or not its id is null or repeated. Other
+    columns are ignored, and an empty table gives no pieces.
+
+    `tokenizer_file` needs to exist only where this function is called.
     """
     spark = docs.sparkSession
     # Once written, the partitions and their totals stay the same whichever executor is lost.

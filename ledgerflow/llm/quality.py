@@ -66,7 +66,8 @@ def score_quality(
     only train: no score is copied from one. `metadata` are categories, by default `page_metadata`,
     in which null is one more value. Other columns are ignored, and repeated rows tie.
 
-    A text that is null or has no words scores 0. Unless both classes have labels, all others score 0.5.
+    A text that is null or has no words scores 0. Unless both classes have labels, all others score
+    0.5. A long text is measured whole, and an empty table gives no rows.
     """
     table = _with_features(docs, labels, page_metadata() if metadata is None else metadata)
     usable = table.where(F.col("n_words") > 0)

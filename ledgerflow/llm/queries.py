@@ -20,6 +20,7 @@ from ledgerflow.llm.packing import pack
 from ledgerflow.llm.quality import score_quality
 from ledgerflow.llm.sharding import stored_size, write_shards
 from ledgerflow.llm.toxicity import train_toxicity
+from ledgerflow.storage.folders import Folder
 from ledgerflow.storage.scratch import scratch_folder
 
 TOXIC_FROM = 0.7
@@ -28,10 +29,16 @@ NEIGHBOURS = 20
 QUERY_SPACING = 20
 END_OF_DOCUMENT_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
+_ROW_GROUP_BYTES = range(1 << 21, 1 << 28)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table that is a single file of about one row group is spread out, or one task would get it all."""
+    path = f"{data_dir}/{name}.parquet"
+    rows, stored = spark.read.parquet(path), Folder(spark, path)
+    if stored.is_file() and stored.size() in _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

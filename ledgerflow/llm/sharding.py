@@ -40,7 +40,8 @@ def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None) ->
     `tokens` is a row's number of tokens; by default, its words. Equal texts share a shard, as do
     all null texts, unless their group is more than one shard can hold: that one is split by id.
     Rows are kept however they repeat, and with all their columns, except that any named `shard` or
-    `slot` are replaced. With fewer groups than shards, some shards stay empty.
+    `slot` are replaced. A text is never cut, even if it overfills its shard. With fewer groups than
+    shards, some shards stay empty, and an empty table gives no rows.
 
     Texts are shuffled once, and each task gets one run of slots of each shard.
     """

@@ -48,7 +48,8 @@ class ToxicityModel:
         """One row per row of `docs`: doc_id, `score` from 0 to 1, `n_restored` spans and `restored` text.
 
         The score depends on the text alone, so repeated texts tie and other columns are ignored. A
-        null text is scored and restored as an empty one, which has no cues.
+        null text is scored and restored as an empty one, which has no cues. A long text is searched
+        to its end, and an empty table gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.characters)
         scorer = partial(_scores, _SharedRestorer(shared), self.cues, self.weights, self.calibration)

@@ -77,5 +77,10 @@ def test_of_odd_rows_those_without_letters_go(spark):
     assert [row for row in kept if row[0] != 903] == rows_of(docs.where("length(text) > 100"))
 
 
+def test_without_any_named_language_nothing_is_rejected_as_foreign(spark):
+    docs = table(spark, DOCUMENTS, [(1, "some words", None, None, None), (2, "12", None, None, None)])
+    assert rows_of(drop_unidentified(docs).select("doc_id")) == [(1,)]
+
+
 def test_empty_table(spark):
     assert drop_unidentified(documents(spark, [])).collect() == []

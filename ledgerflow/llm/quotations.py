@@ -14,15 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.frames import union_all
+from ledgerflow.operators.joins import Lookup, join_on
 from ledgerflow.operators.ordered import Previous, running
 from ledgerflow.storage.scratch import stage
 
-# In these patterns only LF ends a line, and no repetition backtracks, whatever a text's length.
-_MARKER = r"(?md)(?:^|\G(?<=>))[ \t]*+>"
-_ATTRIBUTION = r"(?md)^.*(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]*+\n(?=\n?>)"
-_PARAGRAPH = r"(?md)^(>*+)[ \t]*+\S.*+(?:\n\1(?!>)[ \t]*+\S.*+)*+"
-_QUOTED_LINE = r"(?md)^>.*+\n*+"
-_OUTER_SPACE = r"\A\s++|(?<!\s)\s++\z"
+# How a line that introduces a quote ends, in English, German, French and Spanish.
+_ATTRIBUTION = r"(?:wrote|writes|schrieb|a écrit|escribió) ?:\z"
+_BLANKS = " \t"
 
 
 def link_quotations(messages: DataFrame, least_letters: int = 4) -> DataFrame:
@@ -40,15 +38,13 @@ def link_quotations(messages: DataFrame, least_letters: int = 4) -> DataFrame:
     "... wrote:" lines; a null text becomes empty.
 
     Repeated rows are one message. Null ids are one conversation. Null turns come last, and a hash
-    of role and text orders equal turns.
+    of role and text orders equal turns. A long text is kept whole, and an empty table gives no rows.
     """
-    rows = messages.select(_identity().alias("message"), "role", _canonical("text").alias("text"))
-    parsed = stage(rows.select("message", _passages("text", least_letters).alias("passages")))
-    tree = parsed.select("message").distinct().join(_parents(parsed), "message", "left")
-    own_text = F.regexp_replace(F.regexp_replace("text", _QUOTED_LINE, ""), _OUTER_SPACE, "")
-    spoken = rows.withColumn("text", own_text).dropDuplicates(["message"])
-    return spoken.join(_depth_first(stage(tree)), "message").select(
-        "message.conv_id", "position", "message.turn", "role", "text", "reply_to", "depth"
+    parsed = stage(_parsed(messages, least_letters))
+    distinct = parsed.groupBy("conv_id", "sent").agg(F.min("message").alias("message"))
+    tree = stage(distinct.join(_parents(parsed), "message", "left"))
+    return Lookup.of(_depth_first(tree), "message").join(parsed.drop("passages")).select(
+        "conv_id", "position", "sent.turn", "role", "text", "reply_to", "depth"
     )
 
 
@@ -72,44 +68,83 @@ def format_chats(linked: DataFrame, part_messages: int = 1_000) -> DataFrame:
     )
 
 
-def _identity() -> Column:
-    """A key that is never null, and that sorts a conversation's messages in the order of sending."""
+def _parsed(messages: DataFrame, least_letters: int) -> DataFrame:
+    """Each row with a `message` number, a key `sent` that orders it, its own `text` and its `passages`."""
     digest = F.xxhash64(F.isnull("role"), "role", "text").alias("digest")
-    return F.struct("conv_id", F.isnull("turn").alias("is_undated"), "turn", digest)
+    sent = F.struct(F.isnull("turn").alias("is_undated"), "turn", digest).alias("sent")
+    rows = messages.select("conv_id", sent, "role", _lines("text").alias("lines"))
+    rows = rows.withColumn("lines", F.filter("lines", lambda line, index: ~_is_attribution(line, index)))
+    return rows.select(
+        F.monotonically_increasing_id().alias("message"),
+        "conv_id",
+        "sent",
+        "role",
+        _own_text().alias("text"),
+        _passages(least_letters).alias("passages"),
+    )
+
+
+def _lines(column: str) -> Column:
+    """Each line's `text`, its quote `level`, and its `body` without markers or padding."""
+
+    def described(line: Column) -> Column:
+        markers = F.translate(F.regexp_extract(line, rf"\A[>{_BLANKS}]*+", 0), _BLANKS, "")
+        body = F.btrim(line, F.lit(f">{_BLANKS}"))
+        return F.struct(line.alias("text"), F.length(markers).alias("level"), body.alias("body"))
+
+    text = F.coalesce(column, F.lit(""))
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    return F.transform(F.split(text, "\n"), described)
 
 
-def _canonical(column: str) -> Column:
-    """The text with LF line ends, quote markers closed up, and no attribution lines."""
-    text = F.regexp_replace(F.coalesce(column, F.lit("")), r"\r\n?", "\n")
-    return F.regexp_replace(F.regexp_replace(text, _MARKER, ">"), _ATTRIBUTION, "")
+def _is_attribution(line: Column, index: Column) -> Column:
+    following = F.get("lines", index + 1)
+    next_level = F.when(following.body == "", F.get("lines", index + 2).level).otherwise(following.level)
+    introduces = line.body.endswith(":") & line.body.rlike(_ATTRIBUTION)
+    return introduces & (next_level > line.level).eqNullSafe(True)
 
 
-def _passages(column: str, least_letters: int) -> Column:
-    """The distinct (level, hash) of every paragraph and line; level 0 is the author's own."""
+def _own_text() -> Column:
+    """The unquoted lines, without the blank line that sets off a quote."""
 
-    def of_paragraph(paragraph: Column) -> Column:
-        level = F.length(F.regexp_extract(paragraph, "^>*+", 0))
-        lines = F.split(F.regexp_replace(F.lower(paragraph), r"[^\p{L}\p{N}\n]++", ""), "\n")
-        return F.struct(level.alias("level"), lines.alias("lines"))
+    def is_own(line: Column, index: Column) -> Column:
+        follows_quote = (F.get("lines", index - 1).level > 0).eqNullSafe(True)
+        return (line.level == 0) & ~(follows_quote & (line.body == ""))
+
+    return F.btrim(F.array_join(F.filter("lines", is_own).text, "\n"), F.lit(f"\n{_BLANKS}"))
+
+
+def _passages(least_letters: int) -> Column:
+    """The `level` and hashed `passage` of every paragraph and line; level 0 is the author's own."""
+
+    # Normalised lines hold only letters and digits, which leaves these marks free to separate them.
+    def marked(line: Column, index: Column) -> Column:
+        previous = F.get("lines", index - 1)
+        goes_on = (previous.level == line.level) & (previous.body != "")
+        opening = F.when(goes_on, "").otherwise(F.concat(F.lit(";"), line.level.cast("string")))
+        return F.concat(opening, F.lit(","), F.regexp_replace(F.lower(line.body), r"[^\p{L}\p{N}]++", ""))
 
     def hashed(paragraph: Column) -> Column:
-        texts = F.array_append(paragraph.lines, F.array_join(paragraph.lines, ""))
-        texts = F.filter(texts, lambda text: F.length(text) >= least_letters)
-        level = paragraph.level.alias("level")
-        return F.transform(texts, lambda text: F.struct(level, F.xxhash64(text).alias("hash")))
+        level, lines = paragraph[0].cast("int").alias("level"), F.slice(paragraph, 2, F.size(paragraph))
+        texts = F.array_union(lines, F.array(F.array_join(lines, "")))
+        texts = F.filter(texts, lambda text: F.length(text) >= max(least_letters, 1))
+        return F.transform(texts, lambda text: F.struct(level, F.xxhash64(text).alias("passage")))
 
-    paragraphs = F.regexp_extract_all(column, F.lit(_PARAGRAPH), 0)
-    return F.flatten(F.transform(F.transform(paragraphs, of_paragraph), hashed))
+    paragraphs = F.split(F.array_join(F.transform("lines", marked), ""), ";")
+    return F.flatten(F.transform(F.transform(paragraphs, lambda paragraph: F.split(paragraph, ",")), hashed))
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    passages = parsed.select("message", F.inline("passages"))
-    passages = passages.select("message", "level", F.struct("message.conv_id", "hash").alias("passage"))
+    """The `parent` of each `message` that has one, and its turn as `reply_to`."""
+    keys, own = ["conv_id", "passage"], F.struct("sent", "message")
+    passages = parsed.select("conv_id", "message", "sent", F.inline("passages"))
     # One original per passage, so that a much quoted or much repeated line multiplies nothing.
-    originals = passages.where(F.col("level") == 0).groupBy("passage").agg(F.min("message").alias("original"))
-    matches = passages.where(F.col("level") > 0).join(stage(originals), "passage")
-    best = F.max(F.struct(-F.col("level"), "original")).original.alias("parent")
-    return matches.where(F.col("original") < F.col("message")).groupBy("message").agg(best)
+    originals = passages.where(F.col("level") == 0).groupBy(*keys).agg(F.min(own).alias("original"))
+    matches = join_on(passages.where(F.col("level") > 0), stage(originals), keys, "inner", null_safe=True)
+    best = F.max(F.struct(-F.col("level"), "original")).original
+    earlier = matches.where(F.col("original.sent") < F.col("sent")).groupBy("message")
+    return earlier.agg(best.message.alias("parent"), best.sent.turn.alias("reply_to"))
 
 
 def _depth_first(tree: DataFrame) -> DataFrame:
@@ -119,26 +154,25 @@ def _depth_first(tree: DataFrame) -> DataFrame:
     before a message's own entry give its position and depth.
     """
 
-    def step(message: str, is_entry: bool) -> Column:
-        fields = F.col(message).alias("message"), F.lit(is_entry).alias("is_entry")
-        return F.when(F.isnotnull(message), F.struct(*fields))
+    def entering(message: str) -> Column:
+        return 2 * F.col(message)
+
+    def leaving(message: str) -> Column:
+        return 2 * F.col(message) + 1
 
-    siblings = tree.withColumn("conv_id", F.col("message.conv_id"))
-    siblings = running(siblings, ["conv_id", "parent"], ["message"], elder=Previous("message"))
-    before_entry = F.coalesce(step("elder", False), step("parent", True))
-    entries = siblings.select(step("message", True), before_entry, F.lit(1), F.lit(0))
+    siblings = running(tree, ["conv_id", "parent"], ["sent"], elder=Previous("message"))
+    before_entry = F.coalesce(leaving("elder"), entering("parent"))
+    entries = siblings.select(entering("message"), before_entry, F.lit(1), F.lit(0))
 
-    youngest = tree.groupBy("parent").agg(F.max("message")).toDF("message", "youngest")
-    before_exit = F.coalesce(step("youngest", False), step("message", True))
-    exits = tree.join(youngest, "message", "left")
-    exits = exits.select(step("message", False), before_exit, F.lit(0), F.lit(1))
+    youngest = tree.groupBy("parent").agg(F.max_by("message", "sent")).toDF("message", "youngest")
+    before_exit = F.coalesce(leaving("youngest"), entering("message"))
+    exits = tree.join(youngest, "message", "left").select(leaving("message"), before_exit, F.lit(0), F.lit(1))
 
     ranked = _sums_along(entries.union(exits).toDF("step", "before", "entries", "exits"))
     position = F.col("entries") - 1
-    depth = position - F.col("exits")
-    ranked = ranked.where("step.is_entry").select("step.message", position, depth)
-    replies = tree.select("message", F.col("parent.turn").alias("reply_to"))
-    return replies.join(ranked.toDF("message", "position", "depth"), "message")
+    return tree.join(ranked, F.col("step") == entering("message")).select(
+        "message", "reply_to", position.alias("position"), (position - F.col("exits")).alias("depth")
+    )
 
 
 def _sums_along(steps: DataFrame) -> DataFrame:

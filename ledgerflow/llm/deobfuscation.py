@@ -22,8 +22,22 @@ from ledgerflow.llm.texts import LETTERS, Words, byte_class, text_slices
 
 # The letters that each symbol may stand for, and the marks that are put between letters.
 LEETSPEAK = {
-    "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou",
+    "0": "o",
+    "1": "il",
+    "2": "z",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "6": "gb",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "i",
+    "|": "il",
+    "+": "t",
+    "*": "aeiou",
 }
 SEPARATORS = " .-_*"
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.arrays import to_lists, to_matrix
 from ledgerflow.llm.content_features import N_FEATURES, content_features
 from ledgerflow.llm.logistic import Logistic
-from ledgerflow.llm.rows import ROW_KEY, bounded_sample, without
+from ledgerflow.llm.rows import ROW_KEY, bounded_sample, population_weights, without
 from ledgerflow.llm.texts import map_texts, text_hash
 from ledgerflow.storage.scratch import stage
 
@@ -75,7 +75,7 @@ def score_quality(
     logits, prior = dict.fromkeys(_VIEWS, F.lit(0.0)), 0.0
     if pc.count_distinct(truth["is_good"]).as_py() == 2:
         logits = _co_train(truth, usable.where(F.isnull("is_good")), settings)
-        is_good, weights = truth["is_good"].to_numpy(), _population_weights(truth)
+        is_good, weights = truth["is_good"].to_numpy(), population_weights(truth, "is_good")
         prior = float(np.log(weights[is_good].sum() / weights[~is_good].sum()))
 
     def chance(logit: Column) -> Column:
@@ -143,13 +143,6 @@ def _lesson(pupil: int) -> Column:
     return F.when((teacher != 0) & (own != -teacher), 2 * pupil + (teacher > 0).cast("int"))
 
 
-def _population_weights(truth: pa.Table) -> np.ndarray:
-    """Weights with mean 1 that undo the sampling of each class by itself."""
-    is_good = truth["is_good"].to_numpy().astype(int)
-    weights = truth["class_size"].to_numpy() / np.bincount(is_good)[is_good]
-    return weights / weights.mean()
-
-
 def _matrix(view: str, rows: pa.Table) -> np.ndarray:
     if view == "content":
         return to_matrix(rows[view], N_FEATURES)
@@ -170,7 +163,7 @@ def _fit_view(view: str, truth: pa.Table, taught: pa.Table) -> _View:
     spread = features[: len(truth)].std(axis=0) + 0.01 if view == "content" else 1.0
     features = (features - centre) / spread
 
-    is_good, weights = truth["is_good"].to_numpy(), _population_weights(truth)
+    is_good, weights = truth["is_good"].to_numpy(), population_weights(truth, "is_good")
     targets = np.append(is_good, taught["is_good"].to_numpy())
     all_weights = np.append(weights, np.full(len(taught), _PSEUDO_LABEL_WEIGHT))
     # Copies of a text share a fold. Pseudo-labels are in none, so they are never held out.

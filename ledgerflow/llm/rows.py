@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,13 @@ def bounded_sample(rows: DataFrame, by: str, limit: int, identity: Column) -> Da
     return Lookup.of(cuts, by).join(rows).where(F.col("_level") <= F.col("_cut")).drop("_level", "_cut")
 
 
+def population_weights(sample: pa.Table, by: str) -> np.ndarray:
+    """Weights with mean 1 that give the classes of a `bounded_sample` their true proportions again."""
+    _, classes, counts = np.unique(sample[by].to_numpy(), return_inverse=True, return_counts=True)
+    weights = sample["class_size"].to_numpy() / counts[classes]
+    return weights * len(weights) / max(weights.sum(), 1)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """`ROW_KEY`, and the whole document as the struct `row`, where no name can clash."""
     return docs.select("doc_id", text_hash(), F.struct("*").alias("row"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.arrays import bounds_of, examples_of, extend_hash, find_sorted, mix, rows_of, to_lists
 from ledgerflow.llm.deobfuscation import Restorer, train_character_model
 from ledgerflow.llm.logistic import Logistic, sigmoid
-from ledgerflow.llm.rows import bounded_sample
+from ledgerflow.llm.rows import bounded_sample, population_weights
 from ledgerflow.llm.shingles import Resemblance
 from ledgerflow.llm.texts import LETTERS, Words, hash_spans, map_texts, text_slices
 from ledgerflow.storage.scratch import checkpoint, stage
@@ -71,24 +71,20 @@ def train_toxicity(
     restorer = _SharedRestorer(docs.sparkSession.sparkContext.broadcast(characters))
     verdicts = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
     chosen = bounded_sample(verdicts, "is_toxic", sample_per_class, F.col("doc_id"))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("is_toxic", "text")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
     sample = map_texts(sample, partial(_with_family, restorer), "text binary, family bigint")
-    sample = stage(sample.groupBy("is_toxic", "family").agg(F.min("text").alias("text")))
+    sample = stage(sample.groupBy("is_toxic", "class_size", "family").agg(F.min("text").alias("text")))
 
-    cues = _significant_cues(sample, most_cues)
-
-    def measured(measure: Callable, columns: str) -> tuple[np.ndarray, pa.Table]:
-        rows = map_texts(sample.select("is_toxic", "text"), measure, columns)
-        rows = rows.limit(2 * sample_per_class).toArrow()
-        return rows["is_toxic"].to_numpy(), rows
-
-    is_toxic, found = measured(partial(_cue_counts, cues), "cues array<bigint>, counts array<bigint>")
-    text = found["cues"].combine_chunks().value_parent_indices().to_numpy()
-    cue, counts = (found[name].combine_chunks().flatten().to_numpy() for name in ("cues", "counts"))
-    weights = _noisy_or_weights(text, cue, counts, is_toxic, len(cues))
+    def measured(measure: Callable, columns: str) -> pa.Table:
+        rows = map_texts(sample, measure, columns).limit(2 * sample_per_class).toArrow()
+        return rows.sort_by([("is_toxic", "ascending"), ("family", "ascending")])
 
-    is_toxic, found = measured(partial(_worst_passage, cues, weights), "amount double, density double")
-    calibration = Logistic.fit(np.column_stack([found["amount"], found["density"]]), is_toxic, ridge=0.3)
+    cues = _significant_cues(sample, most_cues)
+    found = measured(partial(_cue_counts, cues), "cues array<bigint>, counts array<bigint>")
+    weights = _noisy_or_weights(found, len(cues))
+    worst = measured(partial(_worst_passage, cues, weights), "amount double, density double")
+    features, is_toxic = np.column_stack([worst["amount"], worst["density"]]), worst["is_toxic"].to_numpy()
+    calibration = Logistic.fit(features, is_toxic, population_weights(worst, "is_toxic"), ridge=0.3)
     return ToxicityModel(characters, cues, weights, calibration)
 
 
@@ -166,10 +162,11 @@ def _cue_counts(cues: np.ndarray, texts: pa.Array) -> list:
     return [to_lists(counts[name].to_numpy(), bounds) for name in ("cue", "count")]
 
 
-def _noisy_or_weights(
-    text: np.ndarray, cue: np.ndarray, counts: np.ndarray, is_toxic: np.ndarray, n_cues: int
-) -> np.ndarray:
+def _noisy_or_weights(found: pa.Table, n_cues: int) -> np.ndarray:
     """-log(1 - q) per cue, where q is the chance that one occurrence makes a text toxic; fitted by EM."""
+    is_toxic = found["is_toxic"].to_numpy()
+    text = found["cues"].combine_chunks().value_parent_indices().to_numpy()
+    cue, counts = (found[name].combine_chunks().flatten().to_numpy() for name in ("cues", "counts"))
     chances, unexplained = np.full(n_cues, 0.3), 0.01
     occurrences = np.bincount(cue, counts, n_cues)
     for _ in range(_FITTING_ROUNDS):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm.arrays import from_binary, run_bounds, to_binary
-from ledgerflow.llm.texts import LETTERS, Words, byte_class, text_slices
+from ledgerflow.llm.texts import LETTERS, Words, byte_class, map_batches, text_slices
 
 # The letters that each symbol may stand for, and the marks that are put between letters.
 LEETSPEAK = {
@@ -71,7 +71,8 @@ def train_character_model(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"cell": seen, "n": totals[seen]})
 
-    cells = docs.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
+    cells = map_batches(docs.select("text"), count, "cell bigint, n bigint")
+    cells = cells.groupBy("cell").sum("n").toArrow()
     counts = np.zeros(_STATES * _SYMBOLS)
     counts[cells[0].to_numpy()] = cells[1].to_numpy()
     return _smoothed(counts.reshape([_SYMBOLS] * (_CONTEXT + 1)))

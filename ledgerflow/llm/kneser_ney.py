@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.arrays import bounds_of, hash_rows, narrowed, ranges, row_sums
 from ledgerflow.llm.hash_arrays import HashArrays, MappedArrays
 from ledgerflow.llm.tallies import BLOCKS, Tally, report, reported_totals, sum_shards
-from ledgerflow.llm.texts import Words, map_texts, text_slices
+from ledgerflow.llm.texts import Words, map_batches, map_texts, text_slices
 from ledgerflow.storage.folders import Folder
 from ledgerflow.storage.scratch import scratch_folder
 
@@ -92,13 +92,13 @@ def train_kneser_ney(
     texts = docs.select("text")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     vocabulary = arrays("words", text_bytes / _TEXT_BYTES_PER_DISTINCT_WORD)
-    blocks = texts.mapInArrow(partial(_count_words, vocabulary, task_ngrams), BLOCKS)
+    blocks = map_batches(texts, partial(_count_words, vocabulary, task_ngrams), BLOCKS)
     blocks = sum_shards(blocks, vocabulary, (1, 1), partial(_store_words, vocabulary))
     train_tokens, distinct_tokens = reported_totals(blocks)[0]
     vocabulary.share_with_workers(spark)
 
     ngrams = [arrays(f"{n}-grams", train_tokens if n > 1 else train_tokens / 4) for n in range(1, order + 1)]
-    blocks = texts.mapInArrow(partial(_count_ngrams, vocabulary, ngrams, task_ngrams), BLOCKS)
+    blocks = map_batches(texts, partial(_count_ngrams, vocabulary, ngrams, task_ngrams), BLOCKS)
     for n in range(order, 0, -1):
         widths = (n, 1 if n == order else 5)
         blocks = sum_shards(blocks, ngrams[n - 1], widths, partial(_store_ngrams, ngrams[:n]))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import bounds_of, from_binary, row_sums, rows_of, to_lists, to_matrix
 from ledgerflow.llm.rows import ROW_KEY, bounded_sample, without
-from ledgerflow.llm.texts import LETTERS, map_texts, text_hash, text_slices
+from ledgerflow.llm.texts import LETTERS, map_batches, map_texts, text_hash, text_slices
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.storage.scratch import checkpoint, stage
 
@@ -103,7 +103,7 @@ def train_language_model(
             cells, counts = np.unique(language << _BUCKET_BITS | trigrams, return_counts=True)
             yield pa.record_batch({"cell": cells, "n": counts})
 
-    cells = sample.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
+    cells = map_batches(sample, count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
     counts = np.zeros((len(languages) + 1, 1 << _BUCKET_BITS), np.float32)
     counts.ravel()[cells[0].to_numpy()] = cells[1].to_numpy()
     # Witten-Bell smoothing. The last row has no counts, and so becomes uniform.

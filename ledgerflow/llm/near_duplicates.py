@@ -25,7 +25,7 @@ from ledgerflow.llm.crowds import crowd_links
 from ledgerflow.llm.rows import ROW_KEY, keyed
 from ledgerflow.llm.shingles import SKETCH, Resemblance
 from ledgerflow.llm.stars import star_components
-from ledgerflow.llm.texts import map_texts, text_hash
+from ledgerflow.llm.texts import map_batches, map_texts, text_hash
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.storage.scratch import checkpoint, stage
 
@@ -139,7 +139,7 @@ def _passing(pairs: DataFrame, nodes: DataFrame, column: str, test: Callable) ->
             passed = pa.array(test(batch["of_hub"], batch["of_node"]), pa.bool_())
             yield batch.select(["hub", "node"]).filter(passed)
 
-    return pairs.mapInArrow(keep, _PAIRS)
+    return map_batches(pairs, keep, _PAIRS)
 
 
 def _signatures_agree(resemblance: Resemblance, left: pa.Array, right: pa.Array) -> np.ndarray:

@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import bounds_of, to_binary
-from ledgerflow.llm.texts import text_slices
+from ledgerflow.llm.texts import map_batches, text_slices
 from ledgerflow.llm.tokens import ID_TYPE, Encoder
 from ledgerflow.storage.scratch import stage
 
-# Large slices repeat more words, which are then tokenized only once.
-_SLICE_BYTES = 1 << 24
+_SLICE_BYTES = 1 << 21
 _BOUNDARY = ("offset", "doc_id", "start", "length", "doc_tokens")
 
 
@@ -84,12 +83,14 @@ def assemble(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> Dat
 
 
 def _tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = None, 0
+        # A worker keeps a broadcast value from task to task, and with it the words that it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder, total = shared.value["encoder"], 0
         for rows in text_slices(batches, _SLICE_BYTES):
-            encoder = encoder or Encoder(shared.value)
             ids, bounds = encoder.encode(rows["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield pa.record_batch(
@@ -105,4 +106,4 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
 
     schema = "doc_id bigint, part bigint, tokens_before bigint, doc_tokens bigint, ids binary"
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(tokenize, schema)
+    return map_batches(texts, tokenize, schema)

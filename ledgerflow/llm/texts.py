@@ -22,6 +22,7 @@ from ledgerflow.llm.arrays import (
 )
 
 SLICE_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def byte_class(members: Iterable[int]) -> bytes:
@@ -98,11 +99,29 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
     """The rows in runs of about `size` bytes of `text`. A longer text is never cut."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        cuts = run_bounds(bounds_of(lengths)[:-1] // size)
+        bounds = bounds_of(lengths)
+        cuts = run_bounds(bounds[:-1] * max(round(bounds[-1] / size), 1) // (bounds[-1] + 1))
         for first, last in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(first, last - first)
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that are large, with little memory outside the JVM's heap.
+
+    Unless the session limits the bytes of an Arrow batch, this sets a small limit for good: both
+    the JVM and the Python worker hold several copies of a batch.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_texts(
     rows: DataFrame, measure: Callable[[pa.Array], Sequence], added: str, size: int = SLICE_BYTES
 ) -> DataFrame:
@@ -115,4 +134,4 @@ def map_texts(
             columns = [*(part[field.name] for field in kept), *measure(part["text"])]
             yield pa.record_batch(columns, names=schema.names)
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)

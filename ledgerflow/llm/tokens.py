@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
@@ -14,13 +15,15 @@ from ledgerflow.llm.arrays import bounds_of, from_binary, to_binary
 
 ID_TYPE = np.dtype("<u4")
 _BYTES_PER_STRING = 1 << 12
+_REMEMBERED_BYTES = 1 << 22
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for many texts at once.
 
     Where no token can span the end of a word, the texts are cut there and each distinct piece is
-    tokenized once. Any other tokenizer sees whole texts.
+    tokenized once. The pieces met first, which include all frequent ones, are remembered for later
+    calls. Any other tokenizer sees whole texts.
     """
 
     def __init__(self, definition: str):
@@ -28,6 +31,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer) if _stops_at_word_ends(self._tokenizer) else None
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds that cut them into texts. A null text has none."""
@@ -38,9 +42,19 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = to_binary(data, cuts).dictionary_encode()
-        ids, piece_bounds = from_binary(self._encode_pieces(pieces.dictionary).take(pieces.indices), ID_TYPE)
+        ids, piece_bounds = from_binary(self._ids_of(pieces.dictionary).take(pieces.indices), ID_TYPE)
         return ids, piece_bounds[np.searchsorted(cuts, bounds)]
 
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        places = pc.index_in(pieces, self._known_pieces).fill_null(-1).to_numpy()
+        is_new = places < 0
+        new_pieces = pieces.filter(is_new)
+        ids = pa.concat_arrays([self._known_ids, self._encode_pieces(new_pieces)])
+        places = np.where(is_new, len(self._known_ids) + np.cumsum(is_new) - 1, places)
+        if self._known_pieces.nbytes < _REMEMBERED_BYTES:
+            self._known_pieces, self._known_ids = pa.concat_arrays([self._known_pieces, new_pieces]), ids
+        return ids.take(places)
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Pieces that meet at a word end are tokenized as one string, and told apart again by length."""
         data, bounds = from_binary(pieces)

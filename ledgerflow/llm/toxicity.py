@@ -25,14 +25,13 @@ from ledgerflow.llm.deobfuscation import Restorer, train_character_model
 from ledgerflow.llm.logistic import Logistic, sigmoid
 from ledgerflow.llm.rows import bounded_sample, population_weights
 from ledgerflow.llm.shingles import Resemblance
-from ledgerflow.llm.texts import LETTERS, Words, hash_spans, map_texts, text_slices
+from ledgerflow.llm.texts import LETTERS, Words, hash_spans, map_batches, map_texts, text_slices
 from ledgerflow.storage.scratch import checkpoint, stage
 
 _STEM_BYTES = range(4, 13)
 _LEAST_RATE_RATIO = 8
 _FITTING_ROUNDS = 100
 _PASSAGE_WORDS = 1_000
-_COUNTING_SLICE_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -127,7 +126,7 @@ def _forms(words: Words) -> pd.DataFrame:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches, _COUNTING_SLICE_BYTES):
+    for rows in text_slices(batches):
         forms = _forms(Words(rows["text"], LETTERS))
         toxic = rows["is_toxic"].to_numpy(zero_copy_only=False)[forms["text"]]
         is_first = ~forms.duplicated(["text", "feature"])
@@ -139,7 +138,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _significant_cues(sample: DataFrame, limit: int) -> np.ndarray:
     """The features that pass a likelihood-ratio test, corrected for the number of features tested."""
     columns = "feature bigint, toxic bigint, clean bigint, toxic_texts bigint"
-    counts = sample.mapInArrow(_count_features, columns)
+    counts = map_batches(sample, _count_features, columns)
     counts = checkpoint(counts.groupBy("feature").sum(*counts.columns[1:]).toDF(*counts.columns))
     tested, all_toxic, all_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).collect()[0]
     if not (all_toxic and all_clean):

@@ -58,7 +58,7 @@ def test_a_declaration_that_is_usually_wrong_is_not_believed(spark, model):
 
 
 def test_foreign_and_letterless_texts_are_undetermined(spark, model):
-    texts = ["Съешь же ещё этих мягких французских булок", "12 34 !!", "", None]
+    texts = ["Совсем другой язык", "12 34 !!", "", None]
     found = identified(spark, model, [(text, "en", "example.com") for text in texts])
     assert {(row.language, row.text_language, row.accepted) for row in found} == {("und", "und", False)}
 

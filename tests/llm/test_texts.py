@@ -30,7 +30,7 @@ def test_a_hash_covers_every_byte_of_a_long_word():
 
 
 def test_slices_keep_every_text_whole():
-    texts = ["a" * 4, None, "b" * 25, "c", "d" * 9]
+    texts = ["a" * 4, None, "b" * 25, "c" * 2, "d" * 9]
     slices = [rows["text"].to_pylist() for rows in text_slices([pa.record_batch({"text": texts})], size=10)]
     assert slices == [texts[:3], texts[3:4], texts[4:]]
 

@@ -9,8 +9,10 @@ import pytest
 from ledgerflow import run_billing
 from ledgerflow.cli import main
 from ledgerflow.jobs import billing
+from ledgerflow.queries.landing import billing_rerun
 from ledgerflow.streaming.landing import LandingInvoices
-from tests.helpers import rows_of
+from tests.awkward_data import write_tables
+from tests.helpers import instant, landing_of, rows_of
 
 FILES = {
     "clients_b.csv": 'id,name,tier\nC00002,bo ek," gold, ""old"" "\nC00001,Late Name,silver\n',
@@ -92,6 +94,15 @@ def test_every_sound_file_is_billed_under_its_own_header_and_no_damaged_one(spar
     assert [(row[2], float(row[4])) for row in model] == [("A", 1), ("B", 2), ("C", 200), ("D", 100)]
 
 
+@pytest.mark.slow
+def test_a_rerun_takes_in_a_file_that_arrived_at_the_very_time_of_the_first_run(spark, tmp_path):
+    files = [("invoices_b.csv", instant("2025-06-30T23:59:59")), ("invoices_a.csv", instant("2025-07-01"))]
+    texts = {"invoices_b.csv": ["invoice_id,total", "I,1"], "invoices_a.csv": ["invoice_id,total", "I,10"]}
+    write_tables(tmp_path, landing_files=files, landing_lines=rows_of(landing_of(spark, texts).lines))
+    totals = billing_rerun(spark, str(tmp_path)).where(f"output_name = '{billing.INVOICE_TABLE.name}'")
+    assert rows_of(totals.select("run_no", "n_rows", "amount")) == [(1, 1, 1), (2, 1, 10)]
+
+
 def test_an_empty_folder_gives_outputs_with_only_a_header(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     run_billing(spark, str(tmp_path / "landing"), str(tmp_path))

@@ -13,6 +13,7 @@ from ledgerflow.ingest.intake import take_in
 from ledgerflow.ingest.loading import Feeds
 from ledgerflow.ingest.rules import plain_shape
 from ledgerflow.ingest.standardize import rejected_lines, standardize
+from ledgerflow.policy import Policy
 from ledgerflow.queries.landing import redate_invoices
 from tests.awkward_data import write_tables
 from tests.helpers import landing_of, rows_of
@@ -55,7 +56,7 @@ def found(spark):
         columns=by_file(column_roles(layouts)),
         clients=by_file(standardize(landing, layouts, "clients")),
         invoices=by_file(standardize(landing, layouts, "invoices")),
-        trimmed=by_file(standardize(landing, layouts, "invoices", trim_codes=True)),
+        trimmed=by_file(standardize(landing, layouts, "invoices", Policy(trim_codes=True))),
         rejected=by_file(rejected_lines(landing, layouts)),
     )
 

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from ledgerflow.cli import main
 from ledgerflow.storage.versioned import BUCKET_SETTING
 from ledgerflow.streaming.alerts import SavingsAlerts
 from ledgerflow.streaming.landing import LandingInvoices
@@ -88,7 +89,9 @@ def test_a_late_client_names_and_renames_its_invoices(spark, tmp_path, stop_befo
     assert names() == [("New", False)]
 
 
-def test_an_alert_waits_for_the_end_of_the_day_and_is_never_repeated(spark, tmp_path, stop_before_commit):
+def test_an_alert_waits_for_the_end_of_the_day_and_is_never_repeated(
+    spark, tmp_path, stop_before_commit, configure
+):
     def charge(invoice, client, total, time, **more):
         record = {"invoice_id": invoice, "client_id": client, "total": total, "shipment_type": "2DAY"}
         return {**record, "received_at": f"2024-01-{time}", **more}
@@ -105,7 +108,8 @@ def test_an_alert_waits_for_the_end_of_the_day_and_is_never_repeated(spark, tmp_
         job.close_day()
 
     deliver(job, charge("1", "A", 9_000_000, "02"), charge("4", "A", 2, "03"), charge("5", "B", 2, "03"))
-    job.close_day()
+    configure({"spark.sql.session.timeZone": "UTC"})
+    main(["close-day", job.inbox, job.folder])
     assert rows_of(job.result()) == [("A", date(2024, 1, 3), 500_001, 3), ("B", date(2024, 1, 1), 500_001, 1)]
 
 

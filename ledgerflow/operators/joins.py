@@ -114,11 +114,17 @@ def _with_salts(
         marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_tasks")
 
-    one_task = F.when(F.isnotnull("_tasks"), F.pmod(F.xxhash64(*facts.columns), "_tasks"))
+    one_task = F.when(F.isnotnull("_tasks"), F.pmod(_row_hash(facts), "_tasks"))
     every_task = F.explode(F.sequence(F.lit(0), F.coalesce("_tasks", F.lit(1)) - 1))
     return salted(facts, one_task.otherwise(0)), salted(other, every_task)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark hashes neither maps nor variants, so a column that holds one is hashed as text."""
+    as_text = {name for name, kind in rows.dtypes if "map<" in kind or "variant" in kind}
+    return F.xxhash64(*(F.col(name).cast("string") if name in as_text else name for name in rows.columns))
+
+
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`_overfull` by a sample, which decides only where rows are joined and never which rows are."""
     sample = facts.select(F.xxhash64(*keys).alias("_key_hash")).sample(_SKEW_SAMPLE, seed=0)

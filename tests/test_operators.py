@@ -79,6 +79,13 @@ def test_a_salted_join_spreads_a_hot_key(spark, as_if_large, configure):
     assert largest_task_share(salted_join(facts, spark.range(30_000).toDF("key"), ["key"], "inner")) < 0.2
 
 
+@pytest.mark.parametrize("payload", ["struct(map('id', id))", "parse_json(string(id))"])
+def test_a_salted_join_spreads_rows_that_differ_in_a_map_or_variant(spark, as_if_large, payload):
+    facts = spark.range(5_000).selectExpr("0L AS key", f"{payload} AS payload")
+    joined = salted_join(facts, spark.range(3).toDF("key"), ["key"], "inner")
+    assert joined.count() == 5_000 and largest_task_share(joined) < 0.4
+
+
 def test_a_tiled_join_spreads_a_key_that_yields_most_pairs(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "24"})
     rows = spark.range(5_000).withColumn("key", F.greatest("id", F.lit(299)))

@@ -9,11 +9,12 @@ that share a signature are compared.
   only a few, and has a signature for each way of leaving that many segments out.
 - Long texts that share most of their segments would crowd such a signature. What they left out
   must then be within the distance too, and is a much shorter text that gets signatures in turn.
+  A start or end that the whole crowd shares changes no distance, and is cut off first.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from itertools import accumulate, combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +39,27 @@ def similar_texts(
     """
     distance = F.levenshtein("probe", "target", max_distance).alias("distance")
     candidates = candidate_texts(probes, targets, max_distance, max(short_length, _SEGMENTS))
-    return candidates.select("probe", "target", distance).where(F.col("distance") >= 0).distinct()
+    return candidates.select("probe", "target", distance).where(F.col("distance") >= 0)
 
 
 def candidate_texts(probes: DataFrame, targets: DataFrame, edits: int, short_length: int) -> DataFrame:
-    """Each `probe` and `target` once for every signature that they share."""
+    """Each `probe` and `target` that share a signature.
+
+    Signatures carry only a hash of their text. Texts with equal hashes just get each other's candidates.
+    """
+    pairs = _sharing_a_signature(probes, targets, edits, short_length).distinct()
+    for name, texts in (("probe", probes), ("target", targets)):
+        pairs = pairs.join(texts.toDF(name).hint("merge"), F.col(f"{name}_id") == F.xxhash64(name))
+    return pairs.select("probe", "target")
+
+
+def _sharing_a_signature(probes: DataFrame, targets: DataFrame, edits: int, short_length: int) -> DataFrame:
+    """The texts' hashes, `probe_id` and `target_id`, once for every signature that they share."""
     # Texts are few and small next to their signatures, so Spark would leave them in few tasks.
     tasks = shuffle_partitions(probes.sparkSession)
     # `rest` is the part of a text that is still to be matched, and `context` a hash of the other parts.
-    whole = F.col("text").alias("rest"), F.lit(0).cast("long").alias("context")
-    probes, targets = (side.toDF("text").select("text", *whole) for side in (probes, targets))
+    whole = F.xxhash64("rest").alias("id"), "rest", F.lit(0).cast("long").alias("context")
+    probes, targets = (side.toDF("rest").select(*whole) for side in (probes, targets))
     length, signed_probes, signed_targets = F.length("rest"), [], []
     while True:
         probes, targets = probes.repartition(tasks), targets.repartition(tasks)
@@ -64,13 +76,31 @@ def candidate_texts(probes: DataFrame, targets: DataFrame, edits: int, short_len
         signed_probes.append(crowded.join(probes, "anti"))
         signed_targets.append(crowded.join(targets, "anti"))
         probes, targets = (checkpoint(crowded.join(side, "semi").distinct()) for side in (probes, targets))
+        probes, targets = _without_shared_ends(probes, targets)
 
-    probes = union_all([*signed_probes, probes]).select(F.col("text").alias("probe"), "context")
-    targets = union_all([*signed_targets, targets]).select(F.col("text").alias("target"), "context")
+    probes = union_all([*signed_probes, probes]).select(F.col("id").alias("probe_id"), "context")
+    targets = union_all([*signed_targets, targets]).select(F.col("id").alias("target_id"), "context")
     # The planner does not foresee how many signatures a text has and might broadcast them.
     return probes.join(targets.hint("merge"), "context").drop("context")
 
 
+def _without_shared_ends(*sides: DataFrame) -> list[DataFrame]:
+    """Cut from each `rest` the start and the end that all rows of its `context` have, on every side."""
+    rest, shortest = F.col("rest"), F.min(F.length("rest"))
+    head = F.least(_common_start(rest), shortest)
+    tail = F.least(_common_start(F.reverse(rest)), shortest - head)
+    ends = union_all(sides).groupBy("context").agg(head.alias("head"), tail.alias("tail"))
+    ends = Lookup.of(ends, "context")
+    middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
+    return [ends.join(side).select("id", middle.alias("rest"), "context") for side in sides]
+
+
+def _common_start(text: Column) -> Column:
+    """The aggregate that counts a group's shared first characters: those of its least and greatest text."""
+    equal = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b))
+    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
+
+
 def _deletions(rows: DataFrame, count: int) -> DataFrame:
     """Each distinct way to shorten `rest` by up to `count` characters, hashed into `context`.
 
@@ -84,7 +114,7 @@ def _deletions(rows: DataFrame, count: int) -> DataFrame:
         rows = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.greatest(place - 1, F.lit(0)))))
         rows = rows.where((place == 0) | ends_run)
         rows = rows.withColumn("rest", F.concat(F.left(rest, place - 1), F.substr(rest, place + 1)))
-    return rows.select("text", F.xxhash64("context", "rest").alias("context"))
+    return rows.select("id", F.xxhash64("context", "rest").alias("context"))
 
 
 def _segments(rows: DataFrame, count: int, growths: tuple[int, ...]) -> DataFrame:
@@ -92,28 +122,31 @@ def _segments(rows: DataFrame, count: int, growths: tuple[int, ...]) -> DataFram
 
     Segments are those of the target, whose length is the text's own less the total growth.
     """
-    schema = "array<struct<is_edited: array<boolean>, shifts: array<int>>>"
+    schema = "array<struct<edited: array<int>, shifts: array<int>>>"
+    rows = rows.withColumn("length", F.length("rest"))
     rows = rows.select("*", F.inline(constant(_segment_cases(count, growths), schema)))
-    target_length = F.length("rest") - F.col("shifts")[_SEGMENTS]
-
-    def boundary(index: int) -> Column:
-        return F.floor(target_length * index / _SEGMENTS).cast("int") + F.col("shifts")[index]
+    edited, shifts = F.col("edited"), F.col("shifts")
+    rows = rows.withColumn("target_length", F.col("length") - shifts[count])
 
-    def segments(edited: bool) -> list[Column]:
-        texts = (F.substr("rest", boundary(n) + 1, boundary(n + 1) - boundary(n)) for n in range(_SEGMENTS))
-        return [F.when(F.col("is_edited")[n] == edited, text).otherwise("") for n, text in enumerate(texts)]
+    def boundary(index: Column) -> Column:
+        return (F.col("target_length") * index / _SEGMENTS).cast("int")
 
-    context = F.xxhash64("context", target_length, "is_edited", *segments(edited=False))
-    return rows.select("text", F.concat(*segments(edited=True)).alias("rest"), context.alias("context"))
+    # Cuts at both ends of every edited segment leave pieces that are intact and edited by turns.
+    ends = product(range(count), (0, 1))
+    cuts = {f"cut_{n}_{end}": boundary(edited[n] + end) + shifts[n + end] for n, end in ends}
+    places = [F.lit(0), *map(F.col, cuts), F.col("length")]
+    pieces = [F.substr("rest", first + 1, end - first) for first, end in pairwise(places)]
+    context = F.xxhash64("context", "target_length", edited, *pieces[::2]).alias("context")
+    return rows.withColumns(cuts).select("id", F.concat(*pieces[1::2]).alias("rest"), context)
 
 
 def _segment_cases(count: int, growths: tuple[int, ...]) -> list[dict]:
-    """For each choice of edited segments and growths: how far each boundary has moved."""
+    """For each choice of edited segments and growths: how far the text has moved before and after each."""
     cases = {}
     for edited in combinations(range(_SEGMENTS), count):
         for grown in product(growths, repeat=count):
-            shifts = [sum(g for e, g in zip(edited, grown) if e < index) for index in range(_SEGMENTS + 1)]
+            shifts = [0, *accumulate(grown)]
             # It does not matter where the boundary between two edited segments lies.
-            intact = tuple(shift for index, shift in enumerate(shifts) if index not in edited)
-            cases[edited, intact] = {"is_edited": [n in edited for n in range(_SEGMENTS)], "shifts": shifts}
+            intact = tuple(shift for index, shift in zip(edited, shifts[1:]) if index + 1 not in edited)
+            cases[edited, intact] = {"edited": edited, "shifts": shifts}
     return list(cases.values())

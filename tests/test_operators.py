@@ -131,6 +131,17 @@ def test_a_shared_prefix_makes_few_candidates_and_hides_no_match(spark):
     assert rows_of(found) == sorted((typo, prefix + tail, 2) for typo, tail in zip(typos[:3], tails))
 
 
+def test_crowds_with_shared_ends_equal_comparing_all_pairs(spark):
+    random = Random(6)
+    middles = {"".join(random.choices("aé😀", k=random.randint(0, 6))) for _ in range(250)}
+    names = ["xé😀a" * 8 + middle + "aé😀y" * 6 for middle in sorted(middles)]
+    targets = table(spark, "b string", [(name,) for name in names])
+    probes = table(spark, "a string", [(name,) for name in {*names[::2], names[9][1:], names[40][:-1]}])
+    pairs = probes.join(targets, F.levenshtein("a", "b") <= 2)
+    expected = pairs.select("a", "b", F.levenshtein("a", "b"))
+    assert rows_of(similar_texts(probes, targets, 2)) == rows_of(expected)
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = Random(4).sample(range(200), 200)
     star = [(1000, leaf) for leaf in range(1001, 1100)]

@@ -17,17 +17,21 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import bounds_of, ranges, run_bounds, to_lists
 from ledgerflow.llm.rows import without
-from ledgerflow.llm.texts import ALPHANUMERIC, Words, map_texts, text_hash
+from ledgerflow.llm.texts import ALPHANUMERIC, Words, filter_texts, map_texts, text_hash
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.operators.ordered import RunningSum, running
 from ledgerflow.storage.scratch import checkpoint, checkpoint_and_measure
 
+WINDOW_WORDS = 10
+AUTOMATON_BYTES = 1 << 20
+
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _SPANS = f"array<struct<{', '.join(f'{name}: bigint' for name in _SPAN_FIELDS)}>>"
 # The automaton searches a node's children one by one, so its alphabet is kept small.
@@ -38,8 +42,8 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
-    window: int = 10,
-    automaton_bytes: int = 1 << 20,
+    window: int = WINDOW_WORDS,
+    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """One row per row of `docs`: doc_id, text_hash, n_words, item_ids, spans and n_hit.
 
@@ -55,19 +59,31 @@ def find_contamination(
     An automaton takes about 300 bytes of a worker's memory per byte of benchmark. A benchmark of
     more than `automaton_bytes` is searched in several passes, with the same result.
     """
-    texts = docs.select("doc_id", text_hash(), "text")
     first, *others = _portions(benchmark, fields, automaton_bytes)
-    found = _scan(texts, first, window)
+    found = _scan(docs, first, window)
     if others:
-        passes = (_scan(texts, items, window).where(F.size("spans") > 0) for items in others)
-        found = _combined(found, union_all(checkpoint(hits) for hits in passes))
+        found = _combined(found, _hits(docs, others, window))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word)
     return found.withColumn("n_hit", n_hit)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, with all their columns, in which `find_contamination` hits no word."""
-    return without(docs, find_contamination(docs, benchmark, **options).where(F.col("n_hit") > 0))
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    fields: Sequence[str] = ("text",),
+    window: int = WINDOW_WORDS,
+    automaton_bytes: int = AUTOMATON_BYTES,
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, in which `find_contamination` hits no word.
+
+    This is a filter on one scan, and shuffles nothing however many rows go. Only the further passes
+    of a larger benchmark need a join, to take their hits out.
+    """
+    first, *others = _portions(benchmark, fields, automaton_bytes)
+    if others:
+        docs = without(docs, _hits(docs, others, window))
+    shared = _shared_matcher(first, window)
+    return filter_texts(docs, lambda texts: _Matcher(**shared.value).is_clean(texts))
 
 
 def _portions(benchmark: DataFrame, fields: Sequence[str], limit: int) -> list[DataFrame]:
@@ -82,12 +98,23 @@ def _portions(benchmark: DataFrame, fields: Sequence[str], limit: int) -> list[D
     return [items.where(portion == number) for number in range(total // limit + 1)]
 
 
-def _scan(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(vars(_Matcher.of(items.toArrow(), window)))
+def _shared_matcher(items: DataFrame, window: int) -> Broadcast:
+    """The fields of the `_Matcher` for one of the `_portions`."""
+    return items.sparkSession.sparkContext.broadcast(vars(_Matcher.of(items.toArrow(), window)))
+
+
+def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    shared, texts = _shared_matcher(items, window), docs.select("doc_id", text_hash(), "text")
     columns = f"n_words bigint, item_ids array<string>, spans {_SPANS}"
     return map_texts(texts, lambda column: _Matcher(**shared.value).scan(column), columns)
 
 
+def _hits(docs: DataFrame, portions: Sequence[DataFrame], window: int) -> DataFrame:
+    """The documents that each portion hits. Passes run one by one, so a worker holds one automaton."""
+    passes = (_scan(docs, items, window).where(F.size("spans") > 0) for items in portions)
+    return union_all(checkpoint(hits) for hits in passes)
+
+
 def _combined(found: DataFrame, more: DataFrame) -> DataFrame:
     """`found` with the hits of further passes added."""
     gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in ("item_ids", "spans"))
@@ -165,6 +192,14 @@ class _Matcher:
 
     def scan(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
         words = Words(texts, ALPHANUMERIC)
+        text, window, first, end = self._occurrences(words)
+        return words.counts, self._items(text, window, len(texts)), _spans(words, first, end)
+
+    def is_clean(self, texts: pa.Array) -> np.ndarray:
+        return np.bincount(self._occurrences(Words(texts, ALPHANUMERIC))[0], minlength=len(texts)) == 0
+
+    def _occurrences(self, words: Words) -> tuple[np.ndarray, ...]:
+        """Each occurrence's text, window, first word and end."""
         codes, width = _encode(words, self.vocabulary)
         matches = self.automaton.iter(codes) if len(self.window_words) else ()
         last_digit, window = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
@@ -173,8 +208,7 @@ class _Matcher:
         text = np.searchsorted(words.bounds, end) - 1
         # The texts of a slice are scanned as one string, so a match may reach back into another.
         whole = first >= words.bounds[text]
-        item_ids = self._items(text[whole], window[whole], len(texts))
-        return words.counts, item_ids, _spans(words, first[whole], end[whole])
+        return text[whole], window[whole], first[whole], end[whole]
 
     def _items(self, text: np.ndarray, window: np.ndarray, n_texts: int) -> pa.Array:
         text, window = _distinct_pairs(text, window)

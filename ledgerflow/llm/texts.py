@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,14 +106,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for rows that are large, with little memory outside the JVM's heap.
-
-    Unless the session limits the bytes of an Arrow batch, this sets a small limit for good: both
-    the JVM and the Python worker hold several copies of a batch.
-    """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    """`mapInArrow` for rows that are large, with little memory outside the JVM's heap."""
+    _use_small_batches(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
@@ -135,3 +129,25 @@ def map_texts(
             yield pa.record_batch(columns, names=schema.names)
 
     return map_batches(rows, apply, schema)
+
+
+def filter_texts(rows: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows that `keeps` marks in a slice of texts. No other column leaves the JVM."""
+    _use_small_batches(rows.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        marks = [keeps(part["text"]) for part in text_slices([pa.record_batch({"text": texts})])]
+        pa.default_memory_pool().release_unused()
+        return pa.array(np.concatenate([np.empty(0, bool), *marks]))
+
+    return rows.where(is_kept("text"))
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session limits the bytes of an Arrow batch, set a small limit for good.
+
+    Both the JVM and the Python worker hold several copies of a batch.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

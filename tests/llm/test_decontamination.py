@@ -3,7 +3,7 @@ import random
 import pytest
 
 from ledgerflow.llm.decontamination import drop_contaminated, find_contamination
-from tests.helpers import rows_of, table
+from tests.helpers import plan_of, rows_of, table
 from tests.llm.corpora import BENCHMARK, by_id, documents, odd_documents, odd_rows, prose, words_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -38,6 +38,8 @@ def test_hits_equal_brute_force_in_one_pass_and_in_several(spark, automaton_byte
     for doc_id, row in found.items():
         assert (row.n_words, row.n_hit, row.item_ids, len(row.spans)) == brute_force(texts[doc_id], items, 3)
     assert len(found) == 150 and 20 < sum(row.n_hit > 0 for row in found.values()) < 150
+    kept = drop_contaminated(documents(spark, texts), table(spark, BENCHMARK, items), **options)
+    assert by_id(kept).keys() == {doc_id for doc_id, row in found.items() if row.n_hit == 0}
 
 
 def test_spans_point_into_the_original_text(spark):
@@ -63,7 +65,17 @@ def test_odd_rows_keep_their_columns_and_a_leak_at_the_very_end_is_found(spark):
     assert rows_of(kept) == [row for row in rows_of(docs) if row[1] not in gone]
 
 
+def test_dropping_needs_neither_a_join_nor_a_shuffle(spark, as_if_large, capsys):
+    docs = spark.range(90).selectExpr("id AS doc_id", "concat('word ', id % 3) AS text", "map(1, id) AS tags")
+    kept = drop_contaminated(docs, table(spark, BENCHMARK, [(1, "Word: 2")]))
+    plan = plan_of(kept, capsys)
+    assert "Join" not in plan and "Exchange" not in plan
+    assert [row.tags for row in kept.collect()] == [{1: n} for n in range(90) if n % 3 != 2]
+
+
 def test_empty_tables(spark):
+    assert drop_contaminated(documents(spark, []), table(spark, BENCHMARK, [(1, "a")])).count() == 0
+    assert drop_contaminated(odd_documents(spark), table(spark, BENCHMARK, [])).count() == len(odd_rows())
     assert find_contamination(documents(spark, []), table(spark, BENCHMARK, [(1, "a")])).count() == 0
     found = find_contamination(odd_documents(spark), table(spark, BENCHMARK, []))
     assert [row.n_hit for row in found.collect()] == [0] * len(odd_rows())

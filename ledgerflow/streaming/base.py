@@ -23,6 +23,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamJob(ABC):
@@ -61,9 +62,10 @@ class StreamJob(ABC):
         """Start or resume, process everything that has arrived, and stop."""
         writer = self.source().writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with unless_configured(self.spark, _STATE_ON_DISK):
-            query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        # By default Spark looks up a batch's files with one task each, and again when it resumes.
+        listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with unless_configured(self.spark, _STATE_ON_DISK | listing):
+            writer.trigger(availableNow=True).start().awaitTermination()
 
     def keep_up(self, pause_seconds: float) -> None:
         """Catch up again and again, until interrupted."""

@@ -62,6 +62,8 @@ class LandingInvoices(StreamJob):
         super().catch_up()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark splits the batch as if the files' contents were read, which leaves a few names per task.
+        batch = batch.coalesce(self.spark.sparkContext.defaultParallelism)
         if batch.isEmpty():
             return
         # A file is in exactly one batch, so the batches' file counts add up.

@@ -138,6 +138,24 @@ def test_the_invoice_table_does_not_depend_on_how_files_are_batched(spark, tmp_p
         assert rows_of(job.result().select("total", "tax", "n_files")) == [(1, 2, 2)]
 
 
+def test_many_small_files_do_not_take_a_task_each(spark, tmp_path):
+    class Watched(LandingInvoices):
+        def apply(self, batch, batch_id):
+            self.group = str(spark.streams.active[0].runId)
+            super().apply(batch, batch_id)
+
+    (tmp_path / "inbox").mkdir()
+    for number in range(200):
+        (tmp_path / f"inbox/invoices_{number:03}.csv").write_text(f"invoice_id,total\nI,{number}\n")
+    job = new_job(Watched, spark, tmp_path)
+    job.catch_up()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job.group))
+    stages = [tracker.getStageInfo(stage) for info in jobs for stage in info.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 20
+    assert rows_of(job.result().select("total", "n_files")) == [(0, 200)]
+
+
 def unordered_wave(job):
     """Three files, the oldest of which holds the newest records."""
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.frames import identity_of
+from ledgerflow.operators.frames import identity_of, union_all
 from ledgerflow.operators.joins import Lookup, join_on
 from ledgerflow.operators.merge import merge_records
 from ledgerflow.schema import INVOICE_COLUMNS, INVOICE_FIELDS, ddl
@@ -36,9 +36,13 @@ class RevocableInvoices:
         identity = identity_of(records)
         version = self._invoices.first_version_for(identity)
         self._withdrawn.commit(version, records.select("source_file").limit(0), identity)
-        records = self._records.commit(version, records)
+        self._records.commit(version, records)
+        records = self._records.changes(version)
         touched = self._index.commit(version, records.select("source_file", "invoice_id").distinct())
-        self._merge_again(touched, version, identity)
+        # All of the load's own records take part, so only earlier ones have to be looked up.
+        if self._records.latest(before=version) is not None:
+            records = records.unionByName(self._records.read(before=version, only=_invoice_ids(touched)))
+        self._merge_again(records, version, identity)
 
     def withdraw(self, deliveries: DataFrame) -> None:
         """Stop counting every record of each `source_file`. Unknown or withdrawn ones change nothing."""
@@ -46,18 +50,16 @@ class RevocableInvoices:
         identity = identity_of(deliveries)
         version = self._invoices.first_version_for(identity)
         deliveries = Lookup.of_stored(self._withdrawn.commit(version, deliveries, identity), "source_file")
-        self._merge_again(self._index.read(only=deliveries), version, identity)
+        ids = _invoice_ids(self._index.read(only=deliveries))
+        # A row with nothing but the id keeps an invoice without records in the result, to mark it as gone.
+        self._merge_again(union_all([self._records.read(only=ids), ids.rows]), version, identity)
 
     def read(self) -> DataFrame:
         """The invoices as they stand now; later changes do not show in the result."""
         return self._invoices.read().where(F.col("n_records") > 0).select(*INVOICE_COLUMNS)
 
-    def _merge_again(self, touched: DataFrame, version: int, identity: str) -> None:
-        ids = Lookup.of(touched.select("invoice_id").distinct(), "invoice_id")
-        withdrawn = Lookup.of_stored(self._withdrawn.read(), "source_file")
-        standing = withdrawn.join(self._records.read(only=ids), "anti")
-        # A row with nothing but the id keeps an invoice without records in the result, to mark it as gone.
-        standing = standing.unionByName(ids.rows, allowMissingColumns=True)
+    def _merge_again(self, records: DataFrame, version: int, identity: str) -> None:
+        standing = Lookup.of_stored(self._withdrawn.read(), "source_file").join(records, "anti")
         n_records = F.count("record_id").alias("n_records")
         merged = merge_records(standing, "invoice_id", INVOICE_FIELDS, "record_id", n_records)
         self._invoices.commit(version, merged, identity)
@@ -72,3 +74,7 @@ def invoice_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     outcome = F.when(F.isnull("new"), "removed").when(F.col("old") != F.col("new"), "changed")
     both = join_on(old, new, ["invoice_id"], "left", null_safe=True)
     return both.select("invoice_id", "new.*", outcome.otherwise("unchanged").alias("outcome"))
+
+
+def _invoice_ids(rows: DataFrame) -> Lookup:
+    return Lookup.of(rows.select("invoice_id").distinct(), "invoice_id")

@@ -1,10 +1,11 @@
 """A Parquet table that takes numbered batches of changes, each exactly once.
 
-    <path>/<version>/           the rows that a version added or replaced
-    <path>/<version>-<level>/   a large such folder cut into buckets, or several folders combined
+    <path>/<version>/           the rows that a version added or replaced, each file sorted by bucket
+    <path>/<version>-<level>/   several folders combined, with a subfolder per bucket if they are large
     <path>/commits/<n>          the n-th commit: its version, and the folders that then make the table
 
-A batch writes only its own rows, and reads only the buckets that its keys hash to. Nothing
+A batch writes only its own rows, once and without a shuffle. It reads only the buckets that its keys
+hash to: Spark skips the other subfolders, and Parquet the other pages of a sorted file. Nothing
 committed is changed or removed, so a reader never sees half a batch, and a batch that is repeated
 after a crash can still read the table as it was before.
 """
@@ -29,12 +30,15 @@ from ledgerflow.storage.folders import Folder, literal_path
 
 BUCKET_SETTING = "spark.ledgerflow.bucketBytes"
 _DEFAULT_BUCKET_BYTES = 32 * 1024 * 1024
+# With powers of two, a key's bucket in the most finely cut part gives its bucket in every other.
+_BUCKETS_IN_FILE = 256
 
 
 class _Part(NamedTuple):
     name: str
     level: int = 0
     buckets: int = 1
+    has_subfolders: bool = True
 
 
 class _Commit(NamedTuple):
@@ -108,8 +112,7 @@ class VersionedTable:
         """
         last = self._commits.last()
         if last is None or version > last.version:
-            rows.write.parquet(f"{self.path}/{version}", mode="overwrite")
-            parts = self._tidied([*(last.parts if last else ()), _Part(str(version))], version)
+            parts = self._tidied([*(last.parts if last else ()), self._write_version(version, rows)], version)
             self._commits.append(_Commit(version, identity, parts))
         elif not self.has(version):
             raise ValueError(f"{self.path} has versions after {version}")
@@ -147,7 +150,12 @@ class VersionedTable:
         return tuple(self.lookup_by or self.keys)
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self._bucket_columns), buckets)
+        return F.pmod(F.xxhash64(*self._bucket_columns), buckets).cast("int")
+
+    def _buckets_for(self, parts: Sequence[_Part]) -> int:
+        size = sum(Folder(self.spark, f"{self.path}/{part.name}").size() for part in parts)
+        limit = int(self.spark.conf.get(BUCKET_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        return 1 << (size // limit).bit_length() if self._bucket_columns else 1
 
     def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
         """Each key's rows from the last of the parts that has it."""
@@ -168,18 +176,21 @@ class VersionedTable:
         combined, level, others = [newest], 0, self.combine_every - 1
         while [part.level for part in kept[-others:]] == [level] * others:
             kept, combined, level = kept[:-others], kept[-others:] + combined, level + 1
-
-        size = sum(Folder(self.spark, f"{self.path}/{part.name}").size() for part in combined)
-        limit = int(self.spark.conf.get(BUCKET_SETTING, str(_DEFAULT_BUCKET_BYTES)))
-        # With powers of two, a key's bucket in the largest part gives its bucket in every other.
-        buckets = 1 << (size // limit).bit_length() if self._bucket_columns else 1
-        part = _Part(f"{version}-{level}", level, buckets)
-        if part.level == 0 and part.buckets == 1:
+        if level == 0:
             return parts
-        self._write(part, self._newest([self._rows(source) for source in combined]))
+
+        part = _Part(f"{version}-{level}", level, self._buckets_for(combined))
+        self._write_combined(part, self._newest([self._rows(source) for source in combined]))
         return [*kept, part]
 
-    def _write(self, part: _Part, rows: DataFrame) -> None:
+    def _write_version(self, version: int, rows: DataFrame) -> _Part:
+        part = _Part(str(version), has_subfolders=False)
+        if self._bucket_columns:
+            rows = rows.withColumn("_bucket", self._bucket(_BUCKETS_IN_FILE)).sortWithinPartitions("_bucket")
+        rows.write.parquet(f"{self.path}/{part.name}", mode="overwrite")
+        return part._replace(buckets=_BUCKETS_IN_FILE) if self._buckets_for([part]) > 1 else part
+
+    def _write_combined(self, part: _Part, rows: DataFrame) -> None:
         writer = rows.write
         if part.buckets > 1:
             rows = rows.withColumn("bucket", self._bucket(part.buckets)).hint("rebalance", "bucket")
@@ -189,11 +200,11 @@ class VersionedTable:
     def _rows(self, part: _Part, buckets: Sequence[int] | None = None) -> DataFrame:
         if part.buckets == 1:
             return self._scan(part.name, self.schema)
-        rows = self._scan(part.name, f"{self.schema}, bucket int")
-        if buckets is not None:
-            own = sorted({-1, *(bucket % part.buckets for bucket in buckets)})
-            rows = rows.where(f"bucket IN ({', '.join(map(str, own))})")
-        return rows.drop("bucket")
+        column = "bucket" if part.has_subfolders else "_bucket"
+        rows = self._scan(part.name, f"{self.schema}, {column} int")
+        if buckets is not None and len(own := {bucket % part.buckets for bucket in buckets}) < part.buckets:
+            rows = rows.where(f"{column} IN ({', '.join(map(str, sorted(own or {-1})))})")
+        return rows.drop(column)
 
     def _scan(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal_path(f"{self.path}/{name}"))

@@ -56,6 +56,45 @@ def test_a_small_batch_opens_only_its_own_buckets_and_few_commits(spark, tmp_pat
     assert rows_of(replace(stored).read(only=keys)) == [("12345", 12345), ("7", -9)]
 
 
+def test_a_large_version_is_written_once_and_a_lookup_skips_most_of_it(spark, tmp_path, configure):
+    configure({BUCKET_SETTING: "10000", "parquet.block.size": "20000"})
+    stored = VersionedTable(spark, str(tmp_path), PAIRS, ["key"])
+    stored.commit(0, spark.range(0, 20_000, 1, 1).selectExpr("string(id) AS key", "int(id) AS value"))
+    (file,) = tmp_path.rglob("*.parquet")
+
+    # Spoil the row groups that hold neither key's bucket.
+    parquet, content = pq.ParquetFile(file), bytearray(file.read_bytes())
+    needed = set(pq.read_table(file, filters=[("key", "in", ["7", "12345"])])["_bucket"].to_pylist())
+    groups = range(parquet.num_row_groups)
+    unneeded = [n for n in groups if needed.isdisjoint(parquet.read_row_group(n)["_bucket"].to_pylist())]
+    assert len(unneeded) > len(groups) / 2
+    for number in unneeded:
+        start = parquet.metadata.row_group(number).column(0).data_page_offset
+        content[start : start + 64] = bytes(64)
+    file.write_bytes(content)
+    file.with_name(f".{file.name}.crc").unlink()
+    keys = Lookup.of(table(spark, "key string", [("7",), ("12345",)]), "key")
+    assert rows_of(stored.read(only=keys)) == [("12345", 12345), ("7", 7)]
+
+
+def test_a_load_looks_up_only_the_records_of_earlier_loads(spark, tmp_path, configure, monkeypatch):
+    def watched(lookup, rows):
+        searched.extend({path.split("/")[-2] for path in rows.inputFiles()})
+        return restrict(lookup, rows)
+
+    searched, restrict = [], Lookup.restrict
+    monkeypatch.setattr(Lookup, "restrict", watched)
+    configure({BUCKET_SETTING: "100"})
+    store = RevocableInvoices(spark, str(tmp_path))
+    store.load(invoice_records(spark, {"record_id": 5, "total": 5, "tax": 5}, {"invoice_id": "I"}))
+    late = invoice_records(spark, {"record_id": 2, "total": 2, "source_file": "late"})
+    store.load(late)
+    assert searched == ["1"]
+    assert rows_of(store.read().select("invoice_id", "total", "tax")) == [("I", None, None), (None, 2, 5)]
+    store.withdraw(late)
+    assert rows_of(store.read().select("invoice_id", "total", "tax")) == [("I", None, None), (None, 5, 5)]
+
+
 def test_a_stopped_load_leaves_the_table_usable_and_can_be_finished(spark, tmp_path, stop_before_commit):
     def stored():
         return rows_of(store.read().drop("start_date", "subtotal", "tax", "shipment_type"))

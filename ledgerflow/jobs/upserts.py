@@ -36,7 +36,7 @@ class InvoiceStore:
         return self._invoices.table.read().select(*INVOICE_COLUMNS, "inserted_load", "changed_load")
 
     def _merged(self, load: int, records: DataFrame) -> DataFrame:
-        first_load = (F.min(F.lit(load)), F.min)
+        first_load = (F.min(F.lit(load)), F.least)
         rows = self._invoices.merge(load, records, inserted_load=first_load, changed_load=first_load)
         changed_load = F.when(self._invoices.is_changed(), load).otherwise(F.col("changed_load"))
         return rows.withColumn("changed_load", changed_load).drop("before")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ _DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 _SKEW_SAMPLE = 0.02
 # Hot keys are cut finer than a partition, so that it matters little which parts hash together.
 _SHARES_PER_PARTITION = 16
+_KEYS_PER_WORD = 4
+_WORD_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -39,8 +42,7 @@ class Lookup:
         """For rows that come straight from storage, and so need no checkpoint of their own."""
         row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
         size = rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        return cls(rows, keys, size <= limit)
+        return cls(rows, keys, size <= _broadcast_limit(rows))
 
     def where(self, condition: Column) -> Lookup:
         return replace(self, rows=self.rows.where(condition))
@@ -57,9 +59,28 @@ class Lookup:
         return salted_join(facts, self.rows, self.keys, how, null_safe)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
-        """Those rows whose key, null included, is in this table. Any skew is left to Spark."""
+        """Those rows whose key, null included, is in this table. Any skew is left to Spark.
+
+        If the keys are too many to broadcast, their Bloom filter drops most other rows before the shuffle.
+        """
         keys = self.rows.select(*self.keys)
-        return join_on(rows, F.broadcast(keys) if self.fits_broadcast else keys, self.keys, "semi", True)
+        if self.fits_broadcast:
+            return join_on(rows, F.broadcast(keys), self.keys, "semi", True)
+        # Equal values of different types hash differently.
+        if rows.select(*self.keys).dtypes == keys.dtypes:
+            n_words, words = self._bloom_filter
+            word, bits = _word_and_bits(self.keys, n_words)
+            may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+            rows = rows.join(F.broadcast(words), may_match, "semi")
+        return join_on(rows, keys, self.keys, "semi", True)
+
+    @cached_property
+    def _bloom_filter(self) -> tuple[int, DataFrame]:
+        """The number of 64-bit words, at most as many as may be broadcast, and a row for each in use."""
+        most = _broadcast_limit(self.rows) // _WORD_ROW_BYTES
+        n_words = max(1, min(self.rows.count() // _KEYS_PER_WORD, most))
+        word, bits = _word_and_bits(self.keys, n_words)
+        return n_words, self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
 
 
 def join_on(
@@ -105,6 +126,19 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return join_on(left, right.hint("merge"), [key, "_salt"], "inner").drop("_salt")
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def _word_and_bits(keys: Sequence[str], n_words: int) -> tuple[Column, Column]:
+    """A key's word in a Bloom filter, and the three bits that it sets there."""
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*keys, F.lit(seed)), 64))
+        for seed in range(3)
+    )
+    return F.pmod(F.xxhash64(*keys), n_words), first.bitwiseOR(second).bitwiseOR(third)
+
+
 def _with_salts(
     facts: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,6 @@ from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.joins import Lookup
 from ledgerflow.operators.merge import merge_traced, origin, with_origins
 from ledgerflow.schema import ddl
-from ledgerflow.storage.scratch import checkpoint
 from ledgerflow.storage.versioned import VersionedTable
 
 
@@ -40,29 +39,32 @@ class MergedTable:
         version: int,
         records: DataFrame,
         order: Column | str = "record_id",
-        **tallies: tuple[Column, Callable[[str], Column]],
+        **tallies: tuple[Column, Callable[[Column, Column], Column]],
     ) -> DataFrame:
-        """The rows to commit as `version`: one for each key in `records`.
+        """The rows to commit as `version`: one for each key in `records`, which are read twice.
 
         Each of `tallies` fills an extra column from an aggregate over the key's new records and the
-        aggregate function that combines this with the stored figure. `before` is a struct of the
-        fields and tallies as they were stored, or null for a new key.
+        function that combines this with the stored figure where both exist. `before` is a struct of
+        the fields and tallies as they were stored, or null for a new key.
         """
         own = (aggregate.alias(name) for name, (aggregate, _) in tallies.items())
-        batch = merge_traced(with_origins(records, self.fields, order), self.key, self.fields, *own)
+        rows = with_origins(records, self.fields, order)
         before = F.struct(*self.fields, *tallies)
         if self.table.latest(before=version) is None:
-            return batch.withColumn("before", F.when(F.lit(False), before))
+            merged = merge_traced(rows, self.key, self.fields, *own)
+            return merged.withColumn("before", F.when(F.lit(False), before))
 
-        batch = checkpoint(batch)
-        stored = self.table.read(before=version, only=Lookup.of_stored(batch.select(self.key), self.key))
-        return merge_traced(
-            union_all([stored.select(*batch.columns, before.alias("before")), batch]),
-            self.key,
-            self.fields,
-            *(combine(name).alias(name) for name, (_, combine) in tallies.items()),
-            F.first("before", ignorenulls=True).alias("before"),
-        )
+        def combined(name: str, combine: Callable[[Column, Column], Column]) -> Column:
+            new, old = F.col(name), F.col("before")[name]
+            return F.coalesce(combine(new, old), new, old)
+
+        # New records and stored rows meet in one aggregate, so that their values are shuffled once.
+        keys = Lookup.of(records.select(self.key).distinct(), self.key)
+        stored = self.table.read(before=version, only=keys)
+        stored = stored.select(self.key, *self.fields, *map(origin, self.fields), before.alias("before"))
+        as_stored = F.first("before", ignorenulls=True).alias("before")
+        merged = merge_traced(union_all([stored, rows]), self.key, self.fields, *own, as_stored)
+        return merged.withColumns({name: combined(name, combine) for name, (_, combine) in tallies.items()})
 
     def is_changed(self, *tallies: str) -> Column:
         """Whether a row of `merge` is new, or differs from `before` in a field or in those tallies."""

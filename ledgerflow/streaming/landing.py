@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from ledgerflow.sources.files import LISTING, list_files
 from ledgerflow.sources.landing import feed_of, read_files
 from ledgerflow.storage.folders import Folder, literal_path
 from ledgerflow.storage.merged import MergedTable
-from ledgerflow.storage.scratch import checkpoint, scratch_folder
+from ledgerflow.storage.scratch import checkpoint, scratch_folder, stage
 from ledgerflow.streaming.base import StreamJob
 
 
@@ -67,11 +68,11 @@ class LandingInvoices(StreamJob):
         if batch.isEmpty():
             return
         # A file is in exactly one batch, so the batches' file counts add up.
-        n_files = (F.count_distinct("file_path"), F.sum)
+        n_files = (F.count_distinct("file_path"), add)
         with scratch_folder(self.spark, "batch") as scratch:
             landing = read_files(batch, self.inbox, scratch)
             rows = Feeds.load(landing, f"{self.folder}/intake/{batch_id}", self.policy).rows(INVOICES)
-            merged = self._invoices.merge(batch_id, rows, source_order(), n_files=n_files)
+            merged = self._invoices.merge(batch_id, stage(rows, scratch), source_order(), n_files=n_files)
             self._invoices.table.commit(batch_id, merged.drop("before"))
 
     def result(self) -> DataFrame:

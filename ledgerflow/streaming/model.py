@@ -51,7 +51,7 @@ class BillingModel(StreamJob):
         return union_all([invoices, side("client_records", "client_id", "client_name")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        first_received = (F.min("received_at"), F.min)
+        first_received = (F.min("received_at"), F.least)
         records = batch.where(F.col("is_client") & F.isnotnull("client_id"))
         touched = self._clients.merge(batch_id, records, first_received=first_received)
         touched = self._clients.table.commit(batch_id, touched)

@@ -1,18 +1,21 @@
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from operator import add
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.jobs.monthly_model import MonthlyModel
 from ledgerflow.jobs.upserts import ClientStore, InvoiceStore, export_as_load
 from ledgerflow.jobs.withdrawals import RevocableInvoices, invoice_outcomes
-from ledgerflow.operators.joins import Lookup
+from ledgerflow.operators.joins import BROADCAST_SETTING, Lookup, join_on
 from ledgerflow.schema import CLIENT_COLUMNS, MODEL_COLUMNS, ddl
+from ledgerflow.storage.merged import MergedTable
 from ledgerflow.storage.scratch import shared_folder, stage
 from ledgerflow.storage.versioned import BUCKET_SETTING, VersionedTable
-from tests.helpers import client_records, invoice_records, rows_of, table
+from tests.helpers import client_records, invoice_records, plan_of, rows_of, table
 
 PAIRS = "key string, value int"
 
@@ -95,6 +98,35 @@ def test_a_load_looks_up_only_the_records_of_earlier_loads(spark, tmp_path, conf
     assert rows_of(store.read().select("invoice_id", "total", "tax")) == [("I", None, None), (None, 5, 5)]
 
 
+def test_a_lookup_too_large_to_broadcast_shuffles_few_other_rows(spark, configure, monkeypatch):
+    def watched(rows, *how):
+        joined.append(rows.count())
+        return join_on(rows, *how)
+
+    joined = []
+    monkeypatch.setattr("ledgerflow.operators.joins.join_on", watched)
+    configure({BROADCAST_SETTING: "10000"})
+    rows, keys = (spark.range(0, 50_000, n).selectExpr("string(nullif(id, 0)) AS key") for n in (1, 50))
+    lookup = Lookup.of(keys, "key")
+    assert not lookup.fits_broadcast
+    assert rows_of(lookup.restrict(rows)) == rows_of(keys)
+    assert 1_000 <= max(joined) < 2_000
+
+
+def test_new_records_and_stored_rows_are_merged_in_one_shuffle(spark, tmp_path, capsys):
+    stored = MergedTable(spark, str(tmp_path), "invoice_id", ["total"], extra_columns={"n": "bigint"})
+    tally = (F.count("record_id"), add)
+    first = invoice_records(spark, {"record_id": 5, "total": 5}, {"record_id": 6, "invoice_id": "Other"})
+    stored.table.commit(0, stored.merge(0, first, n=tally))
+    late = invoice_records(spark, {}, {"total": 1}, {"invoice_id": "New", "total": 2})
+    merged = stored.merge(1, late, n=tally)
+    assert plan_of(merged, capsys).count("Exchange hashpartitioning") == 1
+    assert rows_of(merged.select("invoice_id", "total", "n", "before.n")) == [
+        ("New", 2, 1, None),
+        (None, 1, 3, 1),
+    ]
+
+
 def test_a_stopped_load_leaves_the_table_usable_and_can_be_finished(spark, tmp_path, stop_before_commit):
     def stored():
         return rows_of(store.read().drop("start_date", "subtotal", "tax", "shipment_type"))
